@@ -1,5 +1,6 @@
 """Months and clock times. A month is always the date of its first day."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -11,8 +12,9 @@ MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 )
-_SHORT_NAMES = tuple(name[:3] for name in MONTH_NAMES)
-_MONTH_TEXT = rf"(?i)\A *(?:{'|'.join(_SHORT_NAMES + MONTH_NAMES)}) [0-9]{{4}} *\z"
+_MONTH_NUMBERS = {
+    spelling: number for number, name in enumerate(MONTH_NAMES, 1) for spelling in (name[:3], name)
+}
 
 
 def as_month(value: Month) -> date:
@@ -40,10 +42,22 @@ def month_start(month: Month) -> Column:
 
 def parse_month(text: Column) -> Column:
     """Read 'Feb 2024' or 'February 2024', ignoring case and outer spaces; otherwise null."""
-    trimmed = F.trim(text)
-    number = F.find_in_set(F.lower(F.substring(trimmed, 1, 3)), F.lit(",".join(_SHORT_NAMES)))
-    year = F.substring(trimmed, -4, 4).cast("int")
-    return F.when(text.rlike(_MONTH_TEXT), F.make_date(year, number, F.lit(1)))
+    numbers = F.expr(f"map({', '.join(f'{name!r}, {n}' for name, n in _MONTH_NUMBERS.items())})")
+    number = numbers[F.lower(F.substring_index(F.ltrim(text), " ", 1))]
+    year = F.substring_index(F.rtrim(text), " ", -1).try_cast("int")
+    return F.when(text.rlike(r"\A *[A-Za-z]+ [0-9]{4} *\z"), F.make_date(year, number, F.lit(1)))
+
+
+def spells_month(text: Column, months: Collection[date | None]) -> Column:
+    """Whether `parse_month(text)` is among `months`, at a fraction of the cost of parsing it."""
+    spellings = [
+        f"{name} {month.year:04d}"
+        for month in sorted(filter(None, months))
+        for name, number in _MONTH_NUMBERS.items()
+        if number == month.month
+    ]
+    matches = F.coalesce(F.lower(F.trim(text)).isin(spellings), F.lit(False))
+    return matches | parse_month(text).isNull() if None in months else matches
 
 
 def month_label(month: Column | str) -> Column:

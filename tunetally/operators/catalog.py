@@ -110,9 +110,10 @@ def songs_by_album_or_artist(tables: Tables, album_names: Keys, artist_names: Ke
     """Each pair of song and main artist in which the album or the artist has a wanted name.
 
     An OR across two tables could only be tested after joining the whole catalog. Each half is
-    selective by itself, so the two are looked up apart and then merged.
+    selective by itself, so the two are looked up apart, the second without what the first finds.
     """
     columns = ["song_id", "artist_id", "title", "album_name", "released_on", "artist_name"]
     on_album = _by_album_name(tables, album_names).join(tables["artists"], "artist_id", "left")
-    by_artist = _by_artist_name(tables, artist_names)
-    return on_album.select(columns).unionByName(by_artist.select(columns)).distinct()
+    albums = matching(tables["albums"], "album_name", album_names, ignore_case=True)
+    elsewhere = _by_artist_name(tables, artist_names).join(albums, "album_id", "left_anti")
+    return on_album.select(columns).unionByName(elsewhere.select(columns))

@@ -63,7 +63,7 @@ def lapse_risk(subscribers: DataFrame, play_events: DataFrame, month: Month) ->
     """user_id, lapsed, the predicted `risk` of that, and plays, for every held-out account."""
     accounts, lapse_rate = materialize_and_measure(
         _with_features(subscribers, play_events, month),
-        F.avg(F.when(~F.col("held_out"), F.col("label"))),
+        or_zero(F.avg(F.when(~F.col("held_out"), F.col("label")))),
     )
     accounts = accounts.withColumn("habits", array_to_vector(F.col("habits")))
     held_out = accounts.where("held_out")

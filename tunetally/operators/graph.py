@@ -137,7 +137,7 @@ def influence(
     # The correction overshoots on long cycles, and is only certain to help while it is small.
     improved = score + remainder if decay < 1 / 3 else score
     ranks, error = _vertices(edges).withColumns({"score": F.lit(1.0), "before": F.lit(1.0)}), 1.0
-    while error > tolerance:
+    while error and error > tolerance:
         ranks = ranks.select("artist_id", improved.alias("score"), improved.alias("before"))
         for _ in range(_RANK_STEPS):
             ranks = _step(ranks, edges, *values)

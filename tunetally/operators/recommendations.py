@@ -35,11 +35,13 @@ def listens(tables: Tables, month: Month) -> DataFrame:
     )
 
 
-def candidates(played: DataFrame, song_genres: DataFrame, count: int) -> DataFrame:
-    """Songs that each user has not played, with their `listeners` and the model's `score`.
+def candidates(heard: DataFrame, song_genres: DataFrame, count: int) -> DataFrame:
+    """Songs that each user had not played earlier, with their `listeners` and the model's `score`.
 
-    They include the user's best `count` songs by either measure.
+    They include the user's best `count` songs by either measure. Of the `listens` in `heard`, the
+    later ones only set the flag `is_hit`.
     """
+    played = heard.where("earlier")
     first_genres = song_genres.where(F.col("position") == 0).select("song_id", "genre")
     charted = (
         played.join(first_genres, "song_id", "left")
@@ -70,17 +72,14 @@ def candidates(played: DataFrame, song_genres: DataFrame, count: int) -> DataFra
         reach.join(charts, ["chart", "position"])
         .groupBy("user_id", "song_id")
         .agg(F.max("listeners").alias("listeners"), F.max(F.col("listeners") * F.col("weight")).alias("score"))
-        .join(played, ["user_id", "song_id"], "left_anti")
+        .join(heard, ["user_id", "song_id"], "left")
+        .where(~F.col("earlier").eqNullSafe(True))
+        .select("user_id", "song_id", "listeners", "score", F.isnotnull("earlier").alias("is_hit"))
     )
 
 
 def top_songs(options: DataFrame, measure: str, count: int) -> DataFrame:
-    """user_id, position and song_id of each user's `count` best candidates by `measure`."""
+    """Each user's `count` best candidates by `measure`, with their `position`."""
     best_first = Window.partitionBy("user_id").orderBy(F.desc(measure), "song_id")
-    ranked = options.select("user_id", F.row_number().over(best_first).alias("position"), "song_id")
-    return ranked.where(F.col("position") <= count)
-
-
-def hits(recommended: DataFrame, played_later: DataFrame) -> int:
-    """How many recommendations the user went on to play."""
-    return recommended.join(played_later, ["user_id", "song_id"], "left_semi").count()
+    position = F.row_number().over(best_first).alias("position")
+    return options.select("user_id", position, "song_id", "is_hit").where(F.col("position") <= count)

@@ -1,5 +1,7 @@
 """Changing ids, and carrying each change into every table that refers to it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,11 @@ from tunetally.operators.integrity import key_values, stored_ids
 from tunetally.schemas import FOREIGN_KEYS, OWNER_KEYS, ForeignKey, id_column
 from tunetally.sources.scratch import materialize, materialize_and_measure
 
-# The columns that hold an id which may change: the id columns themselves and the keys that follow.
-_PLACES = (
-    *(ForeignKey(entity, id_column(entity), entity) for entity in edits.REKEYABLE),
-    *(key for key in FOREIGN_KEYS if key.follows_rekey),
-)
-_OWN_LISTS = tuple(key for key in OWNER_KEYS if key.parent in edits.REKEYABLE)
+
+def _places(entities: Collection[str]) -> list[ForeignKey]:
+    """The columns that change with the ids of these tables: their own, and the keys that follow."""
+    own = [ForeignKey(entity, id_column(entity), entity) for entity in entities]
+    return own + [key for key in FOREIGN_KEYS if key.follows_rekey and key.parent in entities]
 
 
 def judge_rekeys(tables: Tables, feed: DataFrame) -> DataFrame:
@@ -52,13 +53,15 @@ def judge_rekeys(tables: Tables, feed: DataFrame) -> DataFrame:
     )
 
 
-def rekey(tables: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
-    """Every table that holds ids, after the simultaneous changes (entity, old_id, new_id).
+def rekey(
+    tables: Tables, mapping: DataFrame, entities: Collection[str] = edits.REKEYABLE
+) -> dict[str, DataFrame]:
+    """The tables that hold ids of `entities`, after the changes (entity, old_id, new_id).
 
-    The play log is history and has no foreign key, so it keeps the old ids.
+    All changes happen at once. The play log is history and has no foreign key, so it keeps the old ids.
     """
     changed: dict[str, DataFrame] = {}
-    for key in _PLACES + _OWN_LISTS:
+    for key in _places(entities) + [key for key in OWNER_KEYS if key.parent in entities]:
         rows = changed[key.table] if key.table in changed else tables[key.table]
         moves = mapping.where(F.col("entity") == key.parent).select("old_id", "new_id")
         value = F.col(key.column)
@@ -68,19 +71,22 @@ def rekey(tables: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
             .withColumn(key.column, F.coalesce("new_id", value))
             .drop("old_id", "new_id")
         )
-    # A host's new id may already dangle on the same podcast, and must not be paid twice for it.
-    changed["podcast_hosts"] = changed["podcast_hosts"].distinct()
+    if "podcast_hosts" in changed:
+        # A host's new id may already dangle on the same podcast, which must not pay them twice.
+        changed["podcast_hosts"] = changed["podcast_hosts"].distinct()
     return changed
 
 
 def changed_rows(tables: Tables, mapping: DataFrame) -> DataFrame:
     """How many rows (`n`) each change of `mapping` touches in each place."""
-    counts = (
-        union_all(key_values(tables, key).withColumn("place", F.lit(key.place)) for key in _PLACES)
+    places = _places(edits.REKEYABLE)
+    return (
+        union_all(key_values(tables, key).withColumn("place", F.lit(key.place)) for key in places)
         .groupBy("entity", F.col("row_id").alias("old_id"), "place")
         .agg(F.count("*").alias("n"))
+        .join(mapping, ["entity", "old_id"])
+        .select("entity", "old_id", "place", "new_id", "n")
     )
-    return counts.join(mapping, ["entity", "old_id"]).select("entity", "old_id", "place", "new_id", "n")
 
 
 def resolve_chains(feed: DataFrame) -> DataFrame:

@@ -1,60 +1,46 @@
-"""Applying a whole edit feed in time order, with the result of applying it one edit at a time.
-
-Whether an edit is allowed depends on which earlier edits were, yet no task walks the feed. Every
-edit keeps a *view* of what it would find: the row at its own id, the row at the other id it names,
-and the number of rows that refer to its row. One pass lays the effects that follow from these views
-on a timeline per id, and reads fresh views off the timelines. An edit only depends on earlier ones,
-so the views stop changing after about as many passes as the longest chain of dependent edits, and
-views that no longer change are exactly those of the sequential run.
-
-A row is recognized by its *origin*: the id it was stored under, or a stand-in if the feed inserts
-it. References belong to the origin, so they follow the row through every change of id. A reference
-that dangles before the replay belongs to no row: it blocks nothing and is left as it is.
+"""Applying a whole edit feed in time order, with every constraint enforced at each step.
+
+This module says what each kind of edit demands, and builds the resulting tables. `timelines` works
+out which edits are applied. References belong to a row and follow it through every change of id.
+One that dangles before the replay belongs to no row: it blocks nothing and is left as it is.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunetally.functions.forms import broken_rule
 from tunetally.functions.money import or_zero
-from tunetally.operators import edits, maintenance, rekeys
+from tunetally.operators import edits, maintenance, rekeys, timelines
 from tunetally.operators.frames import Tables, union_all
 from tunetally.operators.integrity import blockers
-from tunetally.operators.skew import has_hot_group, with_history
 from tunetally.schemas import HOST, INSERT_FORMS, id_column
-from tunetally.sources.scratch import materialize, materialize_and_measure
+from tunetally.sources.scratch import materialize
 
 _ENTITIES = tuple(dict.fromkeys(edits.REKEYABLE + edits.DELETABLE))
-_FACTS = (*edits.HEADER, "other_entity", "other_id", "other_type")
-_VIEW = ("own_row", "other_row", "new_holds")
-_ROW = "struct<origin: string, earner_type: string, parent: string, holds: bigint>"
-_TIMELINE = ["on_entity", "on_id"]
-_PASSES_PER_WRITE = 4
-# Starts the origin of an inserted row. No id that came from a database holds a NUL character.
-_STAND_IN = "\0new/"
+_PARENTS = tuple(key.parent for name in edits.DELETABLE if (key := maintenance.parent_key(name)))
+# Starts the stand-in id of an inserted row. The NUL character keeps it apart from real ids.
+_STAND_IN = "\0new-"
 
 
 def judge_in_order(tables: Tables, feed: DataFrame) -> DataFrame:
-    """Each edit once, with the `reason` if it is refused and the origins of the rows it names."""
+    """Each edit once, with the `reason` if it is refused.
+
+    `own_origin` and `other_origin` tell which rows the edit found: by the id they were stored
+    under, or by a stand-in id if the feed inserted them.
+    """
     asked = materialize(feed.distinct().withColumn("flaw", _flaw()))
-    views = _blank_views(asked.where(F.col("flaw").isNull()))
-    opening = materialize(_stored_rows(tables, views))
-    views = _converge(views, opening)
-    verdicts = views.select(
-        "edit_id",
-        "edited_at",
-        "entity",
-        "edit_type",
-        F.col("own_row.origin").alias("own_origin"),
-        F.col("other_row.origin").alias("other_origin"),
-        _refusal().alias("reason"),
-    )
-    verdicts = _refuse_repeated_links(tables, verdicts).drop("edited_at", "entity", "edit_type")
-    return (
-        asked.join(verdicts, "edit_id", "left")
-        .withColumn("reason", F.coalesce("flaw", "reason"))
-        .withColumn("own_origin", F.when(_is("insert"), _stand_in()).otherwise(F.col("own_origin")))
-        .drop("flaw")
+    pending = _demands(asked.where(F.isnull("flaw")))
+    verdicts = timelines.decide(pending, materialize(_stored_rows(tables, pending)))
+    judged = asked.join(verdicts, "edit_id", "left").withColumns(
+        {
+            "reason": F.coalesce("flaw", "reason"),
+            "own_origin": _id_in("own_origin"),
+            "other_origin": _id_in("other_origin"),
+        }
     )
+    return _refuse_repeated_links(tables, judged.drop("flaw"))
 
 
 def apply_in_order(tables: Tables, judged: DataFrame) -> dict[str, DataFrame]:
@@ -64,10 +50,10 @@ def apply_in_order(tables: Tables, judged: DataFrame) -> dict[str, DataFrame]:
     updated and deleted as in a batch, and then all get their last id at once.
     """
     applied = maintenance.accepted(judged)
-    by_origin = applied.withColumns({"row_id": F.col("own_origin"), "other_id": F.col("other_origin")})
+    origins = {"row_id": F.col("own_origin"), "other_id": F.col("other_origin")}
 
     def of_kind(edit_type: str, entity: str) -> DataFrame:
-        return by_origin.where(_is(edit_type) & (F.col("entity") == entity))
+        return applied.where(_asks(edit_type, entity)).withColumns(origins)
 
     result = {}
     for entity in INSERT_FORMS:
@@ -77,58 +63,48 @@ def apply_in_order(tables: Tables, judged: DataFrame) -> dict[str, DataFrame]:
             added = added.withColumn(key.column, F.col("other_origin"))
         rows = tables[entity].unionByName(added.drop("other_origin"))
         if entity in edits.UPDATABLE:
-            rows = maintenance.apply_updates(rows, of_kind("update", entity), entity).drop("updated")
+            rows = maintenance.apply_updates(rows, of_kind("update", entity), entity)
         result[entity] = maintenance.delete_rows(rows, of_kind("delete", entity), entity)
     for entity, bridge in maintenance.BRIDGES.items():
         linked = maintenance.bridge_rows(of_kind("link", entity), entity)
         result[bridge.table] = tables[bridge.table].unionByName(linked)
 
-    given_id = F.when(_is("rekey"), F.col("other_id")).otherwise(F.col("row_id"))
+    is_rekey = F.col("edit_type") == "rekey"
+    given_id = F.when(is_rekey, F.col("other_id")).otherwise(F.col("row_id"))
     last_ids = (
-        applied.where(_is("insert", "rekey"))
+        applied.where(is_rekey | (F.col("edit_type") == "insert"))
         .groupBy("entity", F.col("own_origin").alias("old_id"))
         .agg(edits.latest(given_id).alias("new_id"))
     )
-    result |= rekeys.rekey(_Overlay(tables, result), materialize(last_ids))
+    result |= rekeys.rekey(ChainMap(result, tables), materialize(last_ids), _ENTITIES)
     # A new credit can end up equal to one that was dangling.
     result["song_credits"] = result["song_credits"].distinct()
     return result
 
 
-class _Overlay(dict):
-    """Changed tables, in front of the tables they came from."""
-
-    def __init__(self, base: Tables, changed: dict[str, DataFrame]):
-        super().__init__(changed)
-        self._base = base
-
-    def __missing__(self, name: str) -> DataFrame:
-        return self._base[name]
-
-
-def _is(*edit_types: str) -> Column:
-    return F.col("edit_type").isin(*edit_types)
+def _asks(edit_type: str, *entities: str) -> Column:
+    return (F.col("edit_type") == edit_type) & F.col("entity").isin(*entities)
 
 
-def _asks(edit_type: str, *entities: str) -> Column:
-    return _is(edit_type) & F.col("entity").isin(*entities)
+def _key(entity: Column | str, row_id: Column | str) -> Column:
+    """One text that tells the ids of all tables apart."""
+    return F.concat(F.lit(entity), F.lit("/"), row_id)
 
 
-def _stand_in() -> Column:
-    return F.concat(F.lit(_STAND_IN), "edit_id")
+def _id_in(key: str) -> Column:
+    return F.substr(key, F.instr(key, "/") + 1)
 
 
 def _flaw() -> Column:
     """Why an edit is refused whatever the tables hold."""
     lacks_row = F.when(F.isnull("row_id"), edits.MISSING)
     lacks_side = F.when(F.isnull("row_id") | F.isnull("other_id"), edits.MISSING)
+    new_id = F.col("other_id")
+    unusable_id = (new_id == F.col("row_id")) | broken_rule("row_id", new_id).isNotNull()
     flaw = (
         F.when(_asks("delete", *edits.DELETABLE), lacks_row)
         .when(_asks("link", *edits.LINKABLE), lacks_side)
-        .when(
-            _asks("rekey", *edits.REKEYABLE),
-            lacks_side.when(F.col("row_id") == F.col("other_id"), edits.INVALID),
-        )
+        .when(_asks("rekey", *edits.REKEYABLE), lacks_side.when(unusable_id, edits.INVALID))
     )
     for entity in INSERT_FORMS:
         flaw = flaw.when(_asks("insert", entity), edits.insert_flaw(entity))
@@ -138,187 +114,67 @@ def _flaw() -> Column:
     return flaw.otherwise(edits.UNSUPPORTED)
 
 
-def _blank_views(sound: DataFrame) -> DataFrame:
-    """Work out the other row that each edit names: a parent, a partner or the holder of a new id."""
-
-    def other(entity: Column, row_id: Column, earner_type: str | None = None) -> Column:
-        return F.struct(
-            entity.alias("other_entity"),
-            row_id.alias("other_id"),
-            F.lit(earner_type).cast("string").alias("other_type"),
-        )
-
-    named = F.when(_is("rekey"), other(F.col("entity"), F.col("other_id")))
-    for entity, bridge in maintenance.BRIDGES.items():
-        partner = other(F.lit(bridge.partner), F.col("other_id"), bridge.earner_type)
-        named = named.when(_asks("link", entity), partner)
-    for entity, form in INSERT_FORMS.items():
-        if key := maintenance.parent_key(entity):
-            parent = other(F.lit(key.parent), F.col(form.column)[key.column], key.earner_type)
-            named = named.when(_asks("insert", entity), parent)
-    return sound.withColumn("named", named).select(
-        *edits.HEADER,
-        "named.*",
-        F.lit(None).cast(_ROW).alias("own_row"),
-        F.lit(None).cast(_ROW).alias("other_row"),
-        F.lit(0).cast("bigint").alias("new_holds"),
-    )
-
-
-def _stored_rows(tables: Tables, views: DataFrame) -> DataFrame:
-    """The events that open the timelines: one for each stored row that some edit names."""
+def _demands(sound: DataFrame) -> DataFrame:
+    """The `timelines.EDIT_COLUMNS` of edits without a flaw."""
+
+    def other(entity: Column | str, row_id: Column | str, earner_type: str | None) -> Column:
+        wanted = F.lit(earner_type).cast("string")
+        return F.struct(_key(entity, row_id).alias("key"), wanted.alias("type"))
+
+    entity = F.col("entity")
+    named = F.when(_asks("rekey", *edits.REKEYABLE), other(entity, "other_id", None))
+    for name, bridge in maintenance.BRIDGES.items():
+        named = named.when(_asks("link", name), other(bridge.partner, "other_id", bridge.earner_type))
+    for name, form in INSERT_FORMS.items():
+        if key := maintenance.parent_key(name):
+            parent = other(key.parent, f"{form.column}.{key.column}", key.earner_type)
+            named = named.when(_asks("insert", name), parent)
+    stand_in = _key(entity, F.concat(F.lit(_STAND_IN), "edit_id"))
+    demands = {
+        "own_key": _key(entity, "row_id"),
+        "own_type": F.when(_asks("insert", "earners") | _asks("update", "earners"), HOST),
+        "new_origin": F.when(_asks("insert", *INSERT_FORMS), stand_in),
+        "other_key": named["key"],
+        "other_type": named["type"],
+        "needs_free": _asks("delete", *edits.DELETABLE) | _asks("rekey", "podcasts"),
+        "holds_own": _asks("link", "songs"),
+        "has_children": entity.isin(*_PARENTS),
+    }
+    return sound.withColumns(demands).select(*timelines.EDIT_COLUMNS)
+
+
+def _stored_rows(tables: Tables, pending: DataFrame) -> DataFrame:
+    """key, earner_type, parent and holds of the stored rows that some edit names."""
 
     def rows_of(entity: str) -> DataFrame:
-        key = maintenance.parent_key(entity)
-        return tables[entity].select(
-            F.lit(entity).alias("entity"),
-            F.col(id_column(entity)).alias("row_id"),
-            *(["earner_type"] if entity == "earners" else []),
-            *([F.col(key.column).alias("parent")] if key else []),
-        )
-
-    keys = ["entity", "row_id"]
-    named = views.select(keys).union(views.select("other_entity", "other_id")).distinct()
-    holds = blockers(tables, (*edits.DELETABLE, "podcasts")).groupBy(keys).agg(F.sum("n").alias("n"))
-    return (
-        union_all(map(rows_of, _ENTITIES))
-        .join(named, keys)
-        .join(holds, keys, "left")
-        .select(
-            F.col("entity").alias("on_entity"),
-            F.col("row_id").alias("on_id"),
-            F.lit(True).alias("occupied"),
-            F.struct("row_id", "earner_type", "parent", or_zero("n")).cast(_ROW).alias("arrival"),
-        )
-    )
-
-
-def _other_fits() -> Column:
-    right_type = F.isnull("other_type") | F.col("other_row.earner_type").eqNullSafe(F.col("other_type"))
-    return F.isnull("other_id") | (F.col("other_row").isNotNull() & right_type)
-
-
-def _must_be_free() -> Column:
-    return _is("delete") | _asks("rekey", "podcasts")
-
-
-def _is_blocked() -> Column:
-    return _must_be_free() & (or_zero("own_row.holds") + F.col("new_holds") > 0)
-
-
-def _refusal() -> Column:
-    """Why an edit is refused if its view is right; null if it is applied."""
-    not_a_host = _asks("update", "earners") & ~F.col("own_row.earner_type").eqNullSafe(HOST)
-    insert_refusal = F.when(F.col("own_row").isNotNull(), edits.DUPLICATE).when(~_other_fits(), edits.ORPHAN)
-    return (
-        F.when(_is("insert"), insert_refusal)
-        .when(F.isnull("own_row") | not_a_host | (_is("link") & ~_other_fits()), edits.UNKNOWN)
-        .when(_is_blocked(), edits.BLOCKED)
-        .when(_is("rekey") & F.col("other_row").isNotNull(), edits.DUPLICATE)
-    )
-
-
-def _events() -> Column:
-    """What an edit reads from and leaves on up to four timelines, given its `reason`.
-
-    An id is occupied after a sound insert or rekey into it, whether that edit was applied or found
-    it taken. Saying so at once lets a long history on one id settle in a few passes.
-    """
-
-    def event(reads: str | None, entity: Column, row_id: Column, **effects: Column) -> Column:
-        kinds = {"occupied": "boolean", "arrival": _ROW, "hold": "bigint"}
-        return F.struct(
-            F.lit(reads).cast("string").alias("reads"),
-            entity.alias("on_entity"),
-            row_id.alias("on_id"),
-            *(effects.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()),
-        )
-
-    applied, entity, own_row = F.isnull("reason"), F.col("entity"), F.col("own_row")
-    new_row = F.struct(_stand_in(), F.when(entity == "earners", HOST), "other_row.origin", F.lit(0))
-    moves = _is("rekey") & (applied | (F.col("reason") == edits.DUPLICATE))
-    parents = {name: maintenance.parent_key(name) for name in edits.DELETABLE}
-    parent_entity = F.coalesce(*(F.when(entity == name, key.parent) for name, key in parents.items() if key))
-    releases = _is("delete")
-    return F.array(
-        event(
-            "own_row",
-            entity,
-            F.col("row_id"),
-            occupied=F.when(_is("insert") & _other_fits(), True).when(_is("delete", "rekey") & applied, False),
-            arrival=F.when(_is("insert") & applied, new_row),
-        ),
-        event(
-            "other_row",
-            F.col("other_entity"),
-            F.col("other_id"),
-            occupied=F.when(moves, True),
-            arrival=F.when(moves & applied, own_row),
-        ),
-        event(
-            "new_holds",
-            entity,
-            F.when(_must_be_free() | _asks("link", "songs"), own_row["origin"]),
-            hold=F.when(_is("link") & applied, 1),
-        ),
-        event(
-            None,
-            F.when(releases, parent_entity).otherwise(F.col("other_entity")),
-            F.when(releases & applied, own_row["parent"])
-            .when(_is("insert", "link") & applied, F.col("other_row.origin")),
-            hold=F.when(releases, -1).otherwise(1),
-        ),
+        columns = [_key(entity, id_column(entity)).alias("key")]
+        if entity == "earners":
+            columns.append(F.col("earner_type"))
+        if key := maintenance.parent_key(entity):
+            columns.append(_key(key.parent, key.column).alias("parent"))
+        return tables[entity].select(columns)
+
+    named = pending.select(F.explode(F.array("own_key", "other_key")).alias("key")).distinct()
+    holds = (
+        blockers(tables, (*edits.DELETABLE, "podcasts"))
+        .groupBy(_key(F.col("entity"), "row_id").alias("key"))
+        .agg(F.sum("n").alias("holds"))
     )
+    rows = union_all(map(rows_of, _ENTITIES)).join(named, "key")
+    return rows.join(holds, "key", "left").withColumn("holds", or_zero("holds"))
 
 
-def _converge(views: DataFrame, opening: DataFrame) -> DataFrame:
-    """Refresh the views until a pass changes none of them."""
-    refusal, events, edit = _refusal(), F.inline(_events()), F.struct(*_FACTS, *_VIEW)
-    reads, row = F.col("reads"), F.when(F.col("was_occupied"), F.col("last_arrival"))
-    readings = [
-        F.max(F.when(reads == "own_row", row)).alias("own_row"),
-        F.max(F.when(reads == "other_row", row)).alias("other_row"),
-        or_zero(F.max(F.when(reads == "new_holds", F.col("holds_so_far")))).alias("new_holds"),
-        F.any_value("edit", True).alias("edit"),
-    ]
-    changed = F.struct(*_VIEW) != F.struct(*(f"edit.{name}" for name in _VIEW))
-
-    def timelines(current: DataFrame) -> DataFrame:
-        laid_out = current.withColumn("reason", refusal).select("edit_id", "edited_at", edit.alias("edit"), events)
-        return union_all([laid_out.withColumn("edit", F.when(reads == "own_row", F.col("edit"))), opening])
-
-    def refresh(current: DataFrame, hot: bool) -> DataFrame:
-        history = with_history(
-            timelines(current),
-            _TIMELINE,
-            ["edited_at", "edit_id"],
-            hot,
-            latest={"was_occupied": "occupied", "last_arrival": "arrival"},
-            totals={"holds_so_far": "hold"},
-        )
-        fresh = history.where(reads.isNotNull()).groupBy("edit_id").agg(*readings)
-        return fresh.select(*(f"edit.{name}" for name in _FACTS), *_VIEW, changed.alias("changed"))
-
-    unsettled = True
-    while unsettled:
-        hot = has_hot_group(timelines(views), _TIMELINE)
-        for _ in range(1 if hot else _PASSES_PER_WRITE):
-            views = refresh(views, hot)
-        views, unsettled = materialize_and_measure(views, F.count_if("changed"))
-    return views
-
-
-def _refuse_repeated_links(tables: Tables, verdicts: DataFrame) -> DataFrame:
+def _refuse_repeated_links(tables: Tables, judged: DataFrame) -> DataFrame:
     """A link that already exists changes nothing for later edits, so it can be found afterwards."""
     pair = ["entity", "own_origin", "other_origin"]
-    is_link = _is("link") & F.isnull("reason")
+    is_link = _asks("link", *edits.LINKABLE) & F.isnull("reason")
     stored = union_all(maintenance.stored_links(tables, entity) for entity in edits.LINKABLE)
     firsts = (
-        verdicts.where(is_link)
+        judged.where(is_link)
         .groupBy(pair)
         .agg(F.min_by("edit_id", F.struct("edited_at", "edit_id")).alias("edit_id"))
         .join(stored.toDF(*pair), pair, "left_anti")
         .select("edit_id", F.lit(True).alias("is_first"))
     )
     reason = F.when(is_link & F.isnull("is_first"), edits.DUPLICATE).otherwise(F.col("reason"))
-    return verdicts.join(firsts, "edit_id", "left").withColumn("reason", reason).drop("is_first")
+    return judged.join(firsts, "edit_id", "left").withColumn("reason", reason).drop("is_first")

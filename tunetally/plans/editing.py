@@ -105,7 +105,8 @@ def link_artists_and_hosts(spark: SparkSession, path: str) -> DataFrame:
         ),
         quarantine("link_artists_and_hosts", FEED, judged),
     )
-    return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    links = union_all([stored, accepted(judged)]).groupBy(link)
+    return links.agg(F.every(F.col("edit_id").isNotNull()).alias("is_new"))
 
 
 def rekey_cascade(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tunetally.defaults import OPEN_MONTH
 from tunetally.functions.dates import Month, add_months, as_month
 from tunetally.operators import churn, forecast, fraud, recommendations
 from tunetally.sources.dataset import Append, Dataset
-from tunetally.sources.scratch import materialize
+from tunetally.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +52,13 @@ def recommend_songs(spark: SparkSession, path: str, month: Month = OPEN_MONTH, c
     Both are scored by how many of their recommendations were played during `month`.
     """
     data = Dataset.open(spark, path)
-    listens = materialize(recommendations.listens(data, month))
-    options = materialize(recommendations.candidates(listens.where("earlier"), data["song_genres"], count))
+    heard = materialize(recommendations.listens(data, month))
+    options = materialize(recommendations.candidates(heard, data["song_genres"], count))
     by_taste = recommendations.top_songs(options, "score", count)
+    by_taste, hits = materialize_and_measure(by_taste, F.count_if("is_hit"))
     by_fame = recommendations.top_songs(options, "listeners", count)
-    hits = (recommendations.hits(songs, listens.where(~F.col("earlier"))) for songs in (by_taste, by_fame))
-    _record(data, "recommend_songs", month, "hits", *hits)
-    return by_taste
+    _record(data, "recommend_songs", month, "hits", hits, by_fame.where("is_hit").count())
+    return by_taste.drop("is_hit")
 
 
 def detect_play_fraud(

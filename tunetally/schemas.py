@@ -231,6 +231,10 @@ JOB_TABLES = {
         dict(artist_id=TEXT, monthly_listeners="bigint", edited_at=TIME, edit_id="bigint"),
         key=("artist_id",),
     ),
+    "seen_ids": Table(
+        dict(consumer=TEXT, word="bigint", bits="bigint", month="date"),
+        partition="month",
+    ),
     "model_scores": Table(
         dict(job=TEXT, month="date", metric=TEXT, model="double", baseline="double"),
     ),

@@ -13,7 +13,7 @@ DataFrame keeps showing the version it was read from.
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -22,15 +22,17 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetally.functions.dates import spells_month
 from tunetally.schemas import TABLES
 from tunetally.sources import exports, files, scratch
 
 log = logging.getLogger(__name__)
 
-Partitions = Sequence[date | str | None]
+# Months by their first day. None stands for the rows whose month is unreadable.
+Months = Sequence[date | None]
 
 _VERSIONS = "_versions"
 # Spark's folder name for a null partition value, such as an unreadable month.
@@ -51,11 +53,11 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Replace a table, or only the given `partitions` of it, with `rows`."""
+    """Replace a table, or only the given `months` of it, with `rows`."""
 
     table: str
     rows: DataFrame
-    partitions: Partitions | None = None
+    months: Months | None = None
 
 
 Change = Append | Replace
@@ -63,7 +65,7 @@ Change = Append | Replace
 
 @dataclass(frozen=True)
 class _Contents:
-    """A table is its written folders, plus the partitions of the export not replaced so far."""
+    """A table is its written folders, plus the months of the export not replaced so far."""
 
     folders: Sequence[str] = ()
     uses_export: bool = True
@@ -72,9 +74,9 @@ class _Contents:
     def after(self, change: Change, written: Sequence[str]) -> "_Contents":
         if isinstance(change, Append):
             return _Contents([*self.folders, *written], self.uses_export, self.replaced)
-        if change.partitions is None:
+        if change.months is None:
             return _Contents(written, uses_export=False)
-        gone = _partition_names(change.partitions)
+        gone = _partition_names(change.months)
         kept = [folder for folder in self.folders if _partition_name(folder) not in gone]
         return _Contents([*kept, *written], self.uses_export, sorted({*self.replaced, *gone}))
 
@@ -127,9 +129,9 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
-        """A table with its declared columns; only the given partitions, if any are given."""
-        parts = [self._exported_rows(name, partitions), self._written_rows(name, partitions)]
+    def read(self, name: str, months: Months | None = None) -> DataFrame:
+        """A table with its declared columns; only the given months, if any are given."""
+        parts = [self._exported_rows(name, months), self._written_rows(name, months)]
         parts = [part for part in parts if part is not None]
         if parts:
             return reduce(DataFrame.unionByName, parts)
@@ -140,9 +142,9 @@ class Dataset:
         """The folders that jobs have written for a table and that belong to this version."""
         return [f"{self.root}/{name}/{folder}" for folder in self._contents(name).folders]
 
-    def partitions(self, name: str) -> list[str]:
-        """The partitions of a table that jobs have written, as text and in order."""
-        return sorted({_partition_name(folder) for folder in self._contents(name).folders})
+    def written_months(self, name: str) -> list[date | None]:
+        """The months of a table that jobs have written."""
+        return _months({_partition_name(folder) for folder in self._contents(name).folders})
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes and publish them, with the marks, as one new version."""
@@ -183,21 +185,23 @@ class Dataset:
     def _contents(self, name: str) -> _Contents:
         return self._tables.get(name, _Contents())
 
-    def _exported_rows(self, name: str, partitions: Partitions | None) -> DataFrame | None:
+    def _exported_rows(self, name: str, months: Months | None) -> DataFrame | None:
         source, contents = exports.source_of(name), self._contents(name)
-        if source is None or not contents.uses_export:
+        replaced = set(_months(contents.replaced))
+        wanted = None if months is None else set(months) - replaced
+        if source is None or not contents.uses_export or wanted == set():
             return None
-        if partitions is not None and _partition_names(partitions) <= set(contents.replaced):
-            return None
-        rows = exports.conform(exports.read_table(self.spark, self.export, source), name)
-        if partitions is not None:
-            return rows.where(_is_in(name, _partition_names(partitions) - set(contents.replaced)))
-        return rows.where(~_is_in(name, set(contents.replaced))) if contents.replaced else rows
-
-    def _written_rows(self, name: str, partitions: Partitions | None) -> DataFrame | None:
+        rows = exports.read_table(self.spark, self.export, source)
+        if wanted:
+            rows = rows.where(spells_month(F.col("month_year"), wanted))
+        elif replaced:
+            rows = rows.where(~spells_month(F.col("month_year"), replaced))
+        return exports.conform(rows, name)
+
+    def _written_rows(self, name: str, months: Months | None) -> DataFrame | None:
         table, folders = TABLES[name], self.folders(name)
-        if partitions is not None:
-            wanted = _partition_names(partitions)
+        if months is not None:
+            wanted = _partition_names(months)
             folders = [folder for folder in folders if _partition_name(folder) in wanted]
         if not folders:
             return None
@@ -232,10 +236,10 @@ def _partition_name(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _partition_names(partitions: Partitions) -> set[str]:
-    return {_NULL_PARTITION if value is None else str(value) for value in partitions}
+def _partition_names(months: Months) -> set[str]:
+    return {_NULL_PARTITION if month is None else str(month) for month in months}
 
 
-def _is_in(name: str, partition_names: set[str]) -> Column:
-    value = F.col(TABLES[name].partition).cast("string")
-    return F.coalesce(value, F.lit(_NULL_PARTITION)).isin(sorted(partition_names))
+def _months(partition_names: Iterable[str]) -> list[date | None]:
+    names = sorted(partition_names)
+    return [None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names]

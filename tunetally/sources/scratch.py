@@ -7,6 +7,7 @@ what Spark checks before it broadcasts one side of a join.
 import tempfile
 from functools import cache
 from pathlib import Path
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,16 +37,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tunetally-{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and return them as written, in the session `spark` if one is given."""
-    spark = spark or rows.sparkSession
-    folder = new_folder(spark, "step")
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, and return them as written."""
+    folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """Like `materialize`, and evaluate one aggregate in the same pass; over no rows it is 0."""
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and evaluate one small aggregate of the rows in the same pass."""
     observation = Observation()
     written = materialize(rows.observe(observation, measure.alias("measure")))
-    return written, observation.get["measure"] or 0
+    return written, observation.get["measure"]

@@ -1,119 +1,110 @@
 """Consuming a feed as a stream, so that every row changes the tables exactly once.
 
-Copies of a row can arrive any time later and late rows count, so there is no watermark: the stream
-remembers every id it has seen, on disk in RocksDB. Each batch is published together with its batch
-number. After a stop, Spark offers the unfinished batch again, and it is skipped if it was published.
+Each batch publishes its changes together with the ids it has applied. When Spark offers a batch
+again after a stop, either none of it was published or all its rows are known and change nothing.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunetally.schemas import EXPORT_TABLES
+from tunetally.schemas import EXPORT_TABLES, id_column
 from tunetally.sources import exports, files
-from tunetally.sources.dataset import Change, Dataset
-from tunetally.sources.scratch import materialize
+from tunetally.sources.dataset import Append, Change, Dataset
+from tunetally.sources.scratch import materialize_and_measure
+from tunetally.streaming import seen
 
-# A backlog is worked off in at least this many batches, and no batch takes more files than this.
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, but no batch takes more files than this.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# A time that every row of the feed has, and shares with its copies.
+_FEED_TIMES = {"play_events": "logged_at", "catalog_edits": "edited_at"}
 
 
 @dataclass(frozen=True)
 class Consumer:
     """What one job does with a feed.
 
-    `select` picks the rows and columns it needs, including the feed's id. `summarize` reduces the
-    rows of one batch that were never seen before, and `merge` turns that summary into changes.
-    `prepare` gives changes to make once, before the first batch.
+    `select` filters the feed and may add columns. `merge` receives the `columns` of the selected
+    rows that the job has never seen, once each, and turns them into changes.
     """
 
     name: str
     feed: str
     select: Callable[[DataFrame], DataFrame]
-    summarize: Callable[[DataFrame], DataFrame]
+    columns: Sequence[str]
     merge: Callable[[DataFrame], Sequence[Change]]
-    prepare: Callable[[], Sequence[Change]] = tuple
 
 
 def consume(data: Dataset, consumer: Consumer, inbox: str | None = None) -> None:
     """Apply every file of the feed that the consumer has not applied yet, then return.
 
-    `inbox` is a folder in which the feed's Parquet files arrive; without one, the feed comes from
-    the dataset's export. The choice is made on the first run and kept.
+    `inbox` is a folder in which the feed's Parquet files arrive. Without one, the feed comes from
+    the dataset's export.
     """
-    mark = f"stream/{consumer.name}"
+    source = files.qualify(data.spark, inbox) if inbox else _exported_feed(data, consumer.feed)
+    mark = f"checkpoint/{consumer.name}/{source}"
     if mark not in data.marks:
-        home = files.qualify(data.spark, f"{data.root}/_streams/{uuid4().hex}")
-        source = files.qualify(data.spark, inbox or _exported_feed(data, consumer.feed, home))
-        progress = {"source": source, "checkpoint": f"{home}/checkpoint", "batch": -1}
-        data.commit(*consumer.prepare(), marks={mark: progress})
-    source = data.marks[mark]["source"]
-    if inbox and files.qualify(data.spark, inbox) != source:
-        raise ValueError(f"{consumer.name} already reads {source}")
-
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        # Also done for a batch that is skipped, because running it is what records its ids as seen.
-        summary = materialize(consumer.summarize(batch), data.spark)
-        if number > data.marks[mark]["batch"]:
-            data.commit(*consumer.merge(summary), marks={mark: {**data.marks[mark], "batch": number}})
-
-    table = EXPORT_TABLES[consumer.feed]
-    per_batch = min(max(_count_files(data.spark, source) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+        data.publish({mark: _new_stream_folder(data)})
+    per_batch = math.ceil(_count_files(data.spark, source) / BACKLOG_BATCHES)
     arrivals = (
-        data.spark.readStream.schema(table.ddl)
+        data.spark.readStream.schema(EXPORT_TABLES[consumer.feed].ddl)
+        .option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH))
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        .options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+        .option("maxFileAge", "36500d")
         .parquet(source)
     )
-    writer = (
+    query = (
         consumer.select(arrivals)
-        .dropDuplicates(list(table.key))
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", data.marks[mark]["checkpoint"])
+        .writeStream.foreachBatch(lambda batch, _: _apply_batch(data, consumer, batch))
+        .option("checkpointLocation", data.marks[mark])
         .trigger(availableNow=True)
+        .start()
     )
-    with _default_settings(data.spark, _STATE_SETTINGS):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _exported_feed(data: Dataset, feed: str, home: str) -> str:
+def _apply_batch(data: Dataset, consumer: Consumer, batch: DataFrame) -> None:
+    key = id_column(consumer.feed)
+    bitmap = seen.id_bitmap(batch, key, _FEED_TIMES[consumer.feed])
+    bitmap, months = materialize_and_measure(bitmap, F.collect_set("month"))
+    if not months:
+        return
+    rows = batch.select(key, *consumer.columns)
+    if set(months) & set(data.written_months("seen_ids")):
+        earlier = data.read("seen_ids", months).where(F.col("consumer") == consumer.name)
+        rows = seen.without_seen(rows, key, bitmap, earlier)
+    data.commit(
+        *consumer.merge(rows.distinct()),
+        Append("seen_ids", bitmap.withColumn("consumer", F.lit(consumer.name))),
+    )
+
+
+def _exported_feed(data: Dataset, feed: str) -> str:
     """The export's own folder for a feed, or a copy in more files if it has too few to batch."""
-    exported = exports.table_path(data.export, feed)
-    if _count_files(data.spark, exported) >= MIN_BATCHES:
+    exported = files.qualify(data.spark, exports.table_path(data.export, feed))
+    if _count_files(data.spark, exported) >= BACKLOG_BATCHES:
         return exported
-    rows = exports.read_table(data.spark, data.export, feed)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(f"{home}/feed")
-    return f"{home}/feed"
+    mark = f"feed/{feed}"
+    if mark not in data.marks:
+        rows, folder = exports.read_table(data.spark, data.export, feed), _new_stream_folder(data)
+        per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+        data.publish({mark: folder})
+    return data.marks[mark]
 
 
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return sum(not name.startswith(("_", ".")) for name in files.list_names(spark, folder))
+def _new_stream_folder(data: Dataset) -> str:
+    return files.qualify(data.spark, f"{data.root}/streams/{uuid4().hex}")
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(not name.startswith(("_", ".")) for name in files.list_names(spark, folder))

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from tunetally.defaults import OPEN_MONTH
 from tunetally.functions.dates import Month, add_months, as_month, month_of, month_start
+from tunetally.functions.forms import parse_counter
 from tunetally.operators import edits, listening, maintenance, play_counts, royalties
 from tunetally.operators.frames import accumulate
 from tunetally.operators.listening import SONG, plays_of
 from tunetally.sources.dataset import Change, Dataset, Replace
 from tunetally.sources.quarantine import quarantine
-from tunetally.sources.scratch import materialize
+from tunetally.sources.scratch import materialize, materialize_and_measure
 from tunetally.streaming.feed import Consumer, consume
 
 
-def _months_of(rows: DataFrame, moment: str) -> list[date]:
-    """The months that a batch touches. Only those partitions of a table are rewritten."""
-    return [row[0] for row in rows.select(month_of(moment)).distinct().collect()]
+def _count_plays(plays: DataFrame, *keys: str) -> tuple[DataFrame, list[date]]:
+    """A batch's plays per `month` and keys, and its months. Only those months are rewritten."""
+    counts = plays.groupBy("month", *keys).agg(F.count("*").alias("plays"))
+    return materialize_and_measure(counts, F.collect_set("month"))
 
 
 def stream_song_counters(
@@ -32,18 +34,16 @@ def stream_song_counters(
     played_at = F.col("played_at")
     in_month = (played_at >= month_start(month)) & (played_at < month_start(add_months(month, 1)))
 
-    def merge(counts: DataFrame) -> list[Change]:
+    def select(events: DataFrame) -> DataFrame:
+        return plays_of(events, SONG).where(in_month)
+
+    def merge(plays: DataFrame) -> list[Change]:
+        counts = plays.groupBy("song_id").agg(F.count("*").alias("added"))
         songs = maintenance.increment_counter(data["songs"], counts, ["song_id"], "current_plays")
         return [Replace("songs", songs)]
 
-    consumer = Consumer(
-        name=f"song_counters/{as_month(month)}",
-        feed="play_events",
-        select=lambda events: plays_of(events, SONG).where(in_month).select("play_id", "song_id"),
-        summarize=lambda plays: plays.groupBy("song_id").agg(F.count("*").alias("added")),
-        merge=merge,
-    )
-    consume(data, consumer, inbox)
+    name = f"song_counters/{as_month(month)}"
+    consume(data, Consumer(name, "play_events", select, ["song_id"], merge), inbox)
     return data["songs"].select("song_id", "current_plays")
 
 
@@ -54,93 +54,73 @@ def stream_play_log_upsert(spark: SparkSession, path: str, inbox: str | None = N
     """
     data = Dataset.open(spark, path)
     job = "stream_play_log_upsert"
+    unreadable = data.read("play_log", [None]).withColumn("reason", F.lit(edits.INVALID))
+    data.commit(quarantine(job, "play_log", unreadable), Replace("play_log", unreadable.limit(0), [None]))
 
-    def set_aside_unreadable() -> list[Change]:
-        unreadable = data.read("play_log", [None])
-        return [
-            quarantine(job, "play_log", unreadable.withColumn("reason", F.lit(edits.INVALID))),
-            Replace("play_log", unreadable.where(F.lit(False)), [None]),
-        ]
-
-    def summarize(plays: DataFrame) -> DataFrame:
-        # Sound plays collapse into counts, while each incomplete one stays a group of its own.
-        incomplete = F.when(F.isnull("media_id") | F.isnull("played_at"), F.struct(plays.columns))
-        return plays.groupBy(
-            F.col("media_id").alias("song_id"),
-            month_of("played_at").alias("month"),
-            incomplete.alias("incomplete"),
-        ).agg(F.count("*").alias("plays"))
-
-    def merge(summary: DataFrame) -> list[Change]:
-        counts = summary.where(F.isnull("incomplete"))
-        refused = summary.dropna(subset=["incomplete"]).select("incomplete.*")
-        months = _months_of(counts, "month")
+    def select(events: DataFrame) -> DataFrame:
+        # Sound plays collapse into counts, while an incomplete one travels whole to the quarantine.
+        is_incomplete = F.isnull("media_id") | F.isnull("played_at")
+        whole = F.when(is_incomplete, F.struct(events.columns))
+        return plays_of(events.withColumns({"incomplete": whole, "month": month_of("played_at")}), SONG)
+
+    def merge(plays: DataFrame) -> list[Change]:
+        counts, months = _count_plays(plays, "song_id", "incomplete")
+        log = play_counts.add_to_log(data.read("play_log", months), counts.where("incomplete IS NULL"))
+        refused = counts.where("incomplete IS NOT NULL").select("incomplete.*")
         return [
-            Replace("play_log", play_counts.add_to_log(data.read("play_log", months), counts), months),
+            Replace("play_log", log, months),
             quarantine(job, "play_events", refused.withColumn("reason", F.lit(edits.MISSING))),
         ]
 
-    consumer = Consumer(
-        name="play_log",
-        feed="play_events",
-        select=lambda events: events.where(F.col("media_type") == SONG),
-        summarize=summarize,
-        merge=merge,
-        prepare=set_aside_unreadable,
-    )
-    consume(data, consumer, inbox)
+    columns = ["song_id", "month", "incomplete"]
+    consume(data, Consumer("play_log", "play_events", select, columns, merge), inbox)
     return play_counts.song_plays(data["play_log"])
 
 
 def stream_label_accruals(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
     """Accrue each label's royalties by the day of the play, at the rates stored when the job starts."""
     data = Dataset.open(spark, path)
+    table = "label_accruals"
     rates = materialize(royalties.label_rates(data["artists"], data["song_credits"], data["songs"]))
 
     def select(events: DataFrame) -> DataFrame:
-        day = F.to_date("played_at").alias("day")
-        return plays_of(events, SONG).select("play_id", "song_id", day).dropna()
+        plays = plays_of(events, SONG).dropna(subset=["song_id", "played_at"])
+        return plays.withColumn("day", F.to_date("played_at"))
 
-    def merge(counts: DataFrame) -> list[Change]:
-        months = _months_of(counts, "day")
-        accrued = counts.join(rates, "song_id").withColumns(
-            {"amount": royalties.gross("plays"), "month": month_of("day")}
-        )
-        stored = data.read("label_accruals", months)
-        merged = accumulate(stored, accrued, ["label_id", "day", "month"], "plays", "amount")
-        return [Replace("label_accruals", merged, months)]
+    def merge(plays: DataFrame) -> list[Change]:
+        counts, months = _count_plays(plays.withColumn("month", month_of("day")), "song_id", "day")
+        accrued = counts.join(rates, "song_id").withColumn("amount", royalties.gross("plays"))
+        keys = ["label_id", "day", "month"]
+        merged = accumulate(data.read(table, months), accrued, keys, "plays", "amount")
+        return [Replace(table, merged, months)]
 
-    consumer = Consumer(
-        name="label_accruals",
-        feed="play_events",
-        select=select,
-        summarize=lambda plays: plays.groupBy("song_id", "day").agg(F.count("*").alias("plays")),
-        merge=merge,
-    )
-    consume(data, consumer, inbox)
-    return data["label_accruals"].drop("month")
+    consume(data, Consumer(table, "play_events", select, ["song_id", "day"], merge), inbox)
+    return data[table].drop("month")
 
 
 def stream_artist_updates(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
-    """Keep artists' monthly listeners at the value of their latest edit, in whatever order they come.
+    """Keep artists' monthly listeners at their latest edit, in whatever order the edits arrive.
 
     The winning edit of each artist is kept, so an older edit that arrives later loses against it.
     """
     data = Dataset.open(spark, path)
-    winner_columns = ["monthly_listeners", "edited_at", "edit_id"]
 
-    def merge(judged: DataFrame) -> list[Change]:
+    def select(feed: DataFrame) -> DataFrame:
+        return edits.updates(feed, "artists")
+
+    def merge(updates: DataFrame) -> list[Change]:
+        judged = materialize(maintenance.judge_updates(data, "artists", updates))
         arrived = maintenance.accepted(judged).select(
             F.col("row_id").alias("artist_id"),
-            F.col("new_value").cast("bigint").alias("monthly_listeners"),
+            parse_counter(F.col("new_value")).alias("monthly_listeners"),
             "edited_at",
             "edit_id",
         )
         winners = (
-            data["listener_edits"]
-            .unionByName(arrived)
+            arrived.unionByName(data["listener_edits"])
             .groupBy("artist_id")
-            .agg(*(edits.latest(F.col(name)).alias(name) for name in winner_columns))
+            .agg(edits.latest(F.struct("monthly_listeners", "edited_at", "edit_id")).alias("edit"))
+            .select("artist_id", "edit.*")
         )
         figures = winners.select("artist_id", "monthly_listeners")
         return [
@@ -149,16 +129,10 @@ def stream_artist_updates(spark: SparkSession, path: str, inbox: str | None = No
             quarantine("stream_artist_updates", "catalog_edits", judged),
         ]
 
-    consumer = Consumer(
-        name="artist_updates",
-        feed="catalog_edits",
-        select=lambda feed: edits.updates(feed, "artists"),
-        summarize=lambda updates: updates,
-        merge=lambda updates: merge(maintenance.judge_updates(data, "artists", updates)),
-    )
-    consume(data, consumer, inbox)
-    applied = data["listener_edits"].select("artist_id", "edit_id")
-    return data["artists"].join(applied, "artist_id", "left").select("artist_id", "monthly_listeners", "edit_id")
+    columns = ["edited_at", "entity", "edit_type", "row_id", "field_name", "new_value"]
+    consume(data, Consumer("artist_updates", "catalog_edits", select, columns, merge), inbox)
+    artists = data["artists"].select("artist_id", "monthly_listeners")
+    return artists.join(data["listener_edits"].select("artist_id", "edit_id"), "artist_id", "left")
 
 
 def stream_listening_sessions(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
@@ -169,18 +143,21 @@ def stream_listening_sessions(spark: SparkSession, path: str, inbox: str | None
     """
     data = Dataset.open(spark, path)
     table = "listening_sessions"
+    gap = F.make_dt_interval(mins=F.lit(listening.SESSION_GAP_MINUTES))
 
     def select(events: DataFrame) -> DataFrame:
-        plays = events.select("play_id", "user_id", "played_at", "played_s")
-        return plays.dropna(subset=["user_id", "played_at"])
-
-    def merge(spans: DataFrame) -> list[Change]:
-        gap = F.make_dt_interval(mins=F.lit(listening.SESSION_GAP_MINUTES))
-        earliest = spans.agg(month_of(F.min("started_at") - gap)).first()[0]
-        months = [month for month in data.partitions(table) if earliest and month >= str(earliest)]
-        sessions = listening.merge_sessions(data.read(table, months).drop("month").unionByName(spans))
+        return events.dropna(subset=["user_id", "played_at"])
+
+    def merge(plays: DataFrame) -> list[Change]:
+        spans, earliest = materialize_and_measure(
+            listening.listening_spans(plays), F.min(month_of(F.col("started_at") - gap))
+        )
+        if earliest is None:
+            return []
+        months = [month for month in data.written_months(table) if month >= earliest]
+        sessions = listening.merge_sessions(spans.unionByName(data.read(table, months).drop("month")))
         return [Replace(table, sessions.withColumn("month", month_of("last_play_at")), months)]
 
-    consumer = Consumer(table, "play_events", select, listening.listening_spans, merge)
-    consume(data, consumer, inbox)
+    columns = ["user_id", "played_at", "played_s"]
+    consume(data, Consumer(table, "play_events", select, columns, merge), inbox)
     return data[table].drop("month")

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,19 +22,37 @@ STATED = {name: (job, _statement(job)) for name, job in COMMANDS.items() if _sta
 STATED["run_command_sequence"] = (run_command_sequence, settlement_sql.RUN_COMMAND_SEQUENCE)
 
 
-@pytest.fixture(scope="module", params=["generated", "odd", "empty"])
-def source(request, data_dir, tmp_path_factory):
-    if request.param == "generated":
-        return str(data_dir / "sf0.001")
-    return write_export(tmp_path_factory.mktemp(request.param), ODD if request.param == "odd" else {})
+@pytest.fixture(scope="module")
+def sources(data_dir, tmp_path_factory):
+    return {
+        "generated": str(data_dir / "sf0.001"),
+        "odd": write_export(tmp_path_factory.mktemp("odd"), ODD),
+        "empty": write_export(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sources):
+    """The selected cases, run side by side because a job on so few rows mostly waits."""
+
+    def run(name, source):
+        result = STATED[name][0](spark, sources[source])
+        return result.columns, rows(result)
+
+    selected = (item for item in request.session.items if "runs" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["source"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("source", ["generated", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, source, name):
-    job, statement = STATED[name]
-    result, expected = job(spark, source), sql(source, statement)
-    assert result.columns == [column[0] for column in expected.description]
-    assert rows(result) == bag(expected.fetchall())
+def test_job_returns_what_its_sql_states(runs, sources, name, source):
+    columns, result = runs[name, source].result()
+    expected = sql(sources[source], STATED[name][1])
+    assert columns == [column[0] for column in expected.description]
+    assert result == bag(expected.fetchall())
 
 
 def test_only_estimates_models_and_the_replay_lack_a_statement():

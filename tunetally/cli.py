@@ -57,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.create_from:
         Dataset.create(spark, args.dataset, args.create_from)
     data = Dataset.open(spark, args.dataset)
-    for step in run_commands(data, args.commands, {"month": args.month, **dict(args.set)}):
+    for step in run_commands(data, args.month, args.commands, dict(args.set)):
         if args.output:
             step.save(args.output)
         elif step.result is not None:

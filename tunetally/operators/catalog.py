@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.frames import Tables, main_credits
 from tunetally.operators.podcasts import host_assignments
+from tunetally.operators.skew import left_join_many
 
 # One value, several, a DataFrame whose first column holds them, or None for all.
 Keys = str | Sequence[str] | DataFrame | None
@@ -74,11 +75,10 @@ def episodes_for_host(tables: Tables, host_ids: Keys = None) -> DataFrame:
 
 def episodes_by_podcast_name(tables: Tables, names: Keys, keep_empty: bool = True) -> DataFrame:
     """The episodes of the named podcasts. With `keep_empty`, one without episodes appears once."""
-    return (
-        matching(tables["podcasts"], "podcast_name", names, ignore_case=True)
-        .join(tables["episodes"], "podcast_id", "left" if keep_empty else "inner")
-        .select("podcast_id", "podcast_name", "episode_id", "title")
-    )
+    podcasts = matching(tables["podcasts"], "podcast_name", names, ignore_case=True)
+    join = left_join_many if keep_empty else DataFrame.join
+    found = join(podcasts, tables["episodes"], "podcast_id")
+    return found.select("podcast_id", "podcast_name", "episode_id", "title")
 
 
 def _by_artist_name(tables: Tables, names: Keys) -> DataFrame:
@@ -89,7 +89,7 @@ def _by_artist_name(tables: Tables, names: Keys) -> DataFrame:
 def _by_album_name(tables: Tables, names: Keys) -> DataFrame:
     albums = matching(tables["albums"], "album_name", names, ignore_case=True)
     songs = albums.join(tables["songs"], "album_id")
-    return songs.join(main_credits(tables["song_credits"]), "song_id", "left")
+    return left_join_many(songs, main_credits(tables["song_credits"]), "song_id")
 
 
 def songs_by_artist_name(tables: Tables, names: Keys) -> DataFrame:

@@ -75,10 +75,9 @@ def increment_counter(
     )
 
 
-def delete_rows(rows: DataFrame, doomed: DataFrame, entity: str) -> DataFrame:
-    """A catalog table without the rows whose id is a `row_id` of `doomed`."""
-    key = id_column(entity)
-    return rows.join(doomed.select(F.col("row_id").alias(key)), key, "left_anti")
+def delete_rows(rows: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in `doomed`."""
+    return rows.join(doomed.select(*keys), list(keys), "left_anti")
 
 
 def judge_inserts(tables: Tables, entity: str, feed: DataFrame) -> DataFrame:
@@ -129,7 +128,11 @@ def judge_deletes(tables: Tables, feed: DataFrame) -> DataFrame:
     asked = edits.requests(feed, "delete", edits.DELETABLE).select(*keys, "edit_type").distinct()
     stored = union_all(stored_ids(tables, entity) for entity in edits.DELETABLE)
     held = blockers(tables, edits.DELETABLE).select(keys).distinct()
-    reason = F.when(F.isnull("is_stored"), edits.UNKNOWN).when(F.col("is_held"), edits.BLOCKED)
+    reason = (
+        F.when(F.isnull("row_id"), edits.MISSING)
+        .when(F.isnull("is_stored"), edits.UNKNOWN)
+        .when(F.col("is_held"), edits.BLOCKED)
+    )
     return (
         asked.join(stored.withColumn("is_stored", F.lit(True)), keys, "left")
         .join(held.withColumn("is_held", F.lit(True)), keys, "left")
@@ -137,6 +140,12 @@ def judge_deletes(tables: Tables, feed: DataFrame) -> DataFrame:
     )
 
 
+def apply_deletes(rows: DataFrame, deletes: DataFrame, entity: str) -> DataFrame:
+    """A table after its accepted deletes."""
+    key = id_column(entity)
+    return delete_rows(rows, deletes.select(F.col("row_id").alias(key)), [key])
+
+
 def judge_links(tables: Tables, entity: str, feed: DataFrame) -> DataFrame:
     """Each request to credit an artist on a song, or to give a podcast a host, once."""
     bridge = BRIDGES[entity]

@@ -22,8 +22,11 @@ def song_plays(play_log: DataFrame) -> DataFrame:
 
 
 def artist_plays(play_log: DataFrame, song_credits: DataFrame) -> DataFrame:
-    """Plays per artist and month. A song counts in full for each of its main artists."""
-    return _plays_by(play_log.join(main_credits(song_credits), "song_id"), "artist_id")
+    """Plays per artist and month. A song counts in full for each of its main artists.
+
+    The log is summed first, or a song with many rows and many artists would multiply the two.
+    """
+    return _plays_by(song_plays(play_log).join(main_credits(song_credits), "song_id"), "artist_id")
 
 
 def album_plays(play_log: DataFrame, songs: DataFrame) -> DataFrame:

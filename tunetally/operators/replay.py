@@ -64,7 +64,7 @@ def apply_in_order(tables: Tables, judged: DataFrame) -> dict[str, DataFrame]:
         rows = tables[entity].unionByName(added.drop("other_origin"))
         if entity in edits.UPDATABLE:
             rows = maintenance.apply_updates(rows, of_kind("update", entity), entity)
-        result[entity] = maintenance.delete_rows(rows, of_kind("delete", entity), entity)
+        result[entity] = maintenance.apply_deletes(rows, of_kind("delete", entity), entity)
     for entity, bridge in maintenance.BRIDGES.items():
         linked = maintenance.bridge_rows(of_kind("link", entity), entity)
         result[bridge.table] = tables[bridge.table].unionByName(linked)

@@ -26,6 +26,17 @@ def splittable(side: DataFrame, key: str) -> DataFrame:
     return side.withColumn(key, F.concat(key, F.lit("")))
 
 
+def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join in which one parent may have a large part of the children.
+
+    Spark can neither split the right side of a left join nor broadcast its left side. It can do
+    both for an inner join, so the parents without children are added separately.
+    """
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    matched = splittable(parents, key).join(children, key)
+    return matched.unionByName(childless, allowMissingColumns=True)
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for a plain window. Runs one count over the key columns."""
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
@@ -53,11 +64,8 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot:
         F.sum("count").over(Window.partitionBy(*keys)).alias("group_size"),
     )
     in_slice = F.row_number().over(Window.partitionBy(*keys, "slice").orderBy(*order))
-    return (
-        sliced.join(shifts, [*keys, "slice"])
-        .withColumn("position", F.col("shift") + in_slice)
-        .drop("slice", "shift")
-    )
+    position = (F.col("shift") + in_slice).alias("position")
+    return sliced.join(shifts, [*keys, "slice"]).select(*rows.columns, position, "group_size")
 
 
 def with_history(

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.dates import Month, month_literal, month_of
 from tunetally.functions.money import money, sum_money
-from tunetally.operators.frames import union_all
-from tunetally.operators.skew import splittable
+from tunetally.operators.skew import left_join_many
 from tunetally.schemas import BALANCE_BOOK
 
 
@@ -62,14 +61,8 @@ def credit_services(services: DataFrame, subscribers: DataFrame) -> DataFrame:
 
 
 def service_statement(services: DataFrame, charges: DataFrame) -> DataFrame:
-    """Each brand with each of its charges. A brand without charges appears once, with nulls.
-
-    A left join from the brands would send all charges of a brand to one task. An inner join can be
-    broadcast or split instead, so the idle brands are added separately.
-    """
-    charged = charges.join(splittable(services, "service_name"), "service_name")
-    idle = services.join(charges.select("service_name").distinct(), "service_name", "left_anti")
-    return union_all([charged, idle]).select(
+    """Each brand with each of its charges. A brand without charges appears once, with nulls."""
+    return left_join_many(services, charges, "service_name").select(
         "service_name", "balance", "email", "month_number", "year", "amount"
     )
 

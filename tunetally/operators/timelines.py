@@ -15,6 +15,7 @@ number of rows that hold on to it by referring to it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunetally.functions.money import or_zero
 from tunetally.operators import edits
 from tunetally.operators.frames import union_all
 from tunetally.operators.skew import has_hot_group, splittable, with_history
@@ -37,9 +38,12 @@ EDIT_COLUMNS = (
 )
 
 _ROW = "struct<origin: string, earner_type: string, parent: string, holds: bigint>"
-_VIEW = ("own", "other", "released")
+# An edit's view: the two rows it finds, and how many holds on its own row have been released.
+_VIEW = {"own": _ROW, "other": _ROW, "released": "bigint"}
+# What an edit can leave on a timeline, and the warnings that it may yet change its mind.
 _EFFECTS = {"occupied": "boolean", "arrival": _ROW, "hold": "int", "release": "int"}
 _DOUBTS = {"row_doubt": "int", "hold_doubt": "int"}
+_ORDER = {"edited_at": TIME, "edit_id": "bigint"}
 _MOST_PASSES_PER_WRITE = 4
 
 
@@ -48,18 +52,10 @@ def decide(pending: DataFrame, stored: DataFrame) -> DataFrame:
 
     `pending` has the `EDIT_COLUMNS`. `stored` has key, earner_type, parent (a key) and holds.
     """
-    one_pass = _Pass()
-    unset = {"edited_at": TIME, "edit_id": "bigint", "hold": "int", "release": "int"}
-    facts = stored.select(
-        "key",
-        F.lit(True).alias("occupied"),
-        F.struct("key", "earner_type", "parent", "holds").cast(_ROW).alias("arrival"),
-        *(F.lit(None).cast(kind).alias(name) for name, kind in unset.items()),
-    )
-    nothing = F.struct(F.lit(None).cast(_ROW).alias("row"), F.lit(0).cast("bigint").alias("held"))
-    blank = {"own": nothing, "other": nothing, "released": F.lit(0).cast("bigint")}
-    views = pending.withColumns({**blank, "settled": F.lit(False)})
-    decided = []
+    stored_row = F.struct("key", "earner_type", "parent", "holds")
+    facts = stored.select("key", *_fields(_ORDER | _EFFECTS, occupied=F.lit(True), arrival=stored_row))
+    views = pending.select("*", *_fields(_VIEW), F.lit(False).alias("settled"))
+    one_pass, decided = _Pass(), []
     while True:
         hot = has_hot_group(union_all([one_pass.events(views), facts]), ["key"])
         for _ in range(1 if hot else min(2 ** len(decided), _MOST_PASSES_PER_WRITE)):
@@ -73,18 +69,23 @@ def decide(pending: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all([*decided, views]).select(
         "edit_id",
         _refusal().alias("reason"),
-        F.coalesce("new_origin", "own.row.origin").alias("own_origin"),
-        F.col("other.row.origin").alias("other_origin"),
+        F.coalesce("new_origin", "own.origin").alias("own_origin"),
+        F.col("other.origin").alias("other_origin"),
     )
 
 
 def _still_needed(facts: DataFrame, settled_events: DataFrame, views: DataFrame) -> DataFrame:
-    """The known effects that an unsettled edit may read. It reads releases under any origin."""
+    """The known effects that an unsettled edit may read. It may read releases under any origin."""
     effects = settled_events.select(facts.columns).dropna(how="all", subset=list(_EFFECTS))
     known = facts.unionByName(effects)
     keys = views.select(F.explode(F.array("own_key", "other_key")).alias("key")).distinct()
     on_open_keys = known.where(F.isnull("release")).join(splittable(keys, "key"), "key")
-    return on_open_keys.unionByName(known.where(F.col("release").isNotNull()))
+    return on_open_keys.unionByName(known.where(F.isnotnull("release")))
+
+
+def _fields(kinds: dict[str, str], **values: Column) -> list[Column]:
+    """Typed columns, which are null unless a value is given."""
+    return [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()]
 
 
 def _is(*edit_types: str) -> Column:
@@ -93,7 +94,7 @@ def _is(*edit_types: str) -> Column:
 
 def _fits(side: str) -> Column:
     """Whether there is a row on that side, and of the type that the edit needs."""
-    row, wanted = F.col(f"{side}.row"), F.col(f"{side}_type")
+    row, wanted = F.col(side), F.col(f"{side}_type")
     return row.isNotNull() & (wanted.isNull() | row["earner_type"].eqNullSafe(wanted))
 
 
@@ -101,107 +102,100 @@ def _has_parent() -> Column:
     return F.isnull("other_key") | _fits("other")
 
 
-def _holds() -> Column:
-    """The holds ever taken on the edit's row: those it arrived with, and those on its key since."""
-    return F.col("own.row.holds") + F.col("own.held")
+def _awaits_releases() -> Column:
+    """Whether the verdict hangs on deletes of other rows, which may be on any timeline."""
+    return F.col("needs_free") & F.col("has_children") & (or_zero("own.holds") > 0)
 
 
 def _refusal() -> Column:
     """Why an edit is refused if its view is right; null if it is applied."""
     return (
-        F.when(_is("insert") & F.col("own.row").isNotNull(), edits.DUPLICATE)
+        F.when(_is("insert") & F.isnotnull("own"), edits.DUPLICATE)
         .when(_is("insert"), F.when(~_has_parent(), edits.ORPHAN))
         .when(~_fits("own") | (_is("link") & ~_fits("other")), edits.UNKNOWN)
-        .when(F.col("needs_free") & (_holds() > F.col("released")), edits.BLOCKED)
-        .when(_is("rekey") & F.col("other.row").isNotNull(), edits.DUPLICATE)
+        .when(F.col("needs_free") & (F.col("own.holds") > F.col("released")), edits.BLOCKED)
+        .when(_is("rekey") & F.isnotnull("other"), edits.DUPLICATE)
     )
 
 
-def _event(side: str, key: Column, reads_holds: Column, **values: Column) -> Column:
-    kinds = (_EFFECTS | _DOUBTS).items()
-    fields = (values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds)
-    heading = (F.lit(side).alias("side"), key.alias("key"), reads_holds.alias("reads_holds"))
-    return F.struct(*heading, *fields)
-
-
 def _events() -> Column:
     """What an edit with a `reason` reads from, and leaves on, up to three timelines.
 
     A key is occupied after a sound insert or rekey into it, whether that edit was applied or found
     it taken. Saying so at once lets a long history on one key come to rest in a few passes.
-    An arriving row discounts the holds that earlier occupants of its key received.
     """
-    applied, in_doubt, own_row = F.isnull("reason"), ~F.col("settled"), F.col("own.row")
-    inserts, rekeys, deletes, links = _is("insert"), _is("rekey"), _is("delete"), _is("link")
-    new_row = F.struct("new_origin", "own_type", "other.row.origin", -F.col("own.held"))
-    moved_row = own_row.withField("holds", _holds() - F.col("other.held"))
-    at_own_key = _event(
+
+    def event(side: str, key: Column, **values: Column) -> Column:
+        fields = _fields({"reads_holds": "boolean"} | _EFFECTS | _DOUBTS, **values)
+        return F.struct(F.lit(side).alias("side"), key.alias("key"), *fields)
+
+    applied, in_doubt, own = F.isnull("reason"), ~F.col("settled"), F.col("own")
+    inserts, rekeys, removes = _is("insert"), _is("rekey"), _is("rekey", "delete")
+    at_own_key = event(
         "own",
         F.col("own_key"),
-        reads_holds=inserts | rekeys | deletes,
-        occupied=F.when(inserts & _has_parent(), True).when((rekeys | deletes) & applied, False),
-        arrival=F.when(inserts & applied, new_row),
+        reads_holds=removes,
+        occupied=F.when(inserts & _has_parent(), True).when(removes & applied, False),
+        arrival=F.when(inserts & applied, F.struct("new_origin", "own_type", "other.origin", F.lit(0))),
         hold=F.when(F.col("holds_own") & applied, 1),
-        row_doubt=(inserts | rekeys | deletes) & in_doubt,
+        row_doubt=(inserts | removes) & in_doubt,
         hold_doubt=F.col("holds_own") & in_doubt,
     )
-    at_other_key = _event(
+    at_other_key = event(
         "other",
         F.col("other_key"),
-        reads_holds=rekeys,
         occupied=F.when(rekeys & (applied | (F.col("reason") == edits.DUPLICATE)), True),
-        arrival=F.when(rekeys & applied, moved_row),
-        hold=F.when((inserts | links) & applied, 1),
+        arrival=F.when(rekeys & applied, own),
+        hold=F.when(~rekeys & applied, 1),
         row_doubt=rekeys & in_doubt,
-        hold_doubt=(inserts | links) & in_doubt,
+        hold_doubt=~rekeys & in_doubt,
     )
     # A deleted row does not know its parent's present key, so releases go by the parent's origin.
-    releases = deletes & applied & own_row["parent"].isNotNull()
-    at_origin = _event(
-        "origin",
-        F.when(_awaits_releases(), own_row["origin"]).when(releases, own_row["parent"]),
-        reads_holds=F.lit(False),
-        release=F.when(releases, 1),
-    )
-    return F.array(at_own_key, at_other_key, at_origin)
-
-
-def _awaits_releases() -> Column:
-    return F.col("needs_free") & F.col("has_children") & F.coalesce(_holds() > 0, F.lit(False))
+    releases = _is("delete") & applied & own["parent"].isNotNull()
+    origin = F.when(_awaits_releases(), own["origin"]).when(releases, own["parent"])
+    return F.array(at_own_key, at_other_key, event("origin", origin, release=F.when(releases, 1)))
 
 
 class _Pass:
-    """One pass over the timelines. Its expressions are built once and used for every pass."""
+    """One pass over the timelines. Its expressions are built once and serve every pass."""
 
     def __init__(self) -> None:
-        side, was = F.col("side"), F.col("edit")
+        side, before, reads_holds = F.col("side"), F.col("before"), F.col("reads_holds")
         self._reason = _refusal()
-        self._events = F.inline(_events())
-        self._edit = F.when(side == "own", F.struct(*EDIT_COLUMNS[1:], *_VIEW))
-        reading = F.struct(F.when(F.col("is_occupied"), F.col("occupant")).alias("row"), "held")
-        doubted = (F.col("row_doubts") > 0) | (F.col("reads_holds") & (F.col("hold_doubts") > 0))
+        self._events = [
+            *_ORDER,
+            F.struct(*EDIT_COLUMNS, *_VIEW).alias("before"),
+            F.inline(_events()),
+        ]
+        self._carried_once = F.when(side == "own", before)
+        self._held_on_arrival = F.when(F.isnotnull("arrival"), F.col("held"))
+
+        holds = F.col("occupant.holds") + F.col("held") - F.col("held_before_occupant")
+        row = F.when(F.col("is_occupied"), F.col("occupant").withField("holds", F.when(reads_holds, holds)))
+        doubts = F.col("row_doubts") + F.when(reads_holds, F.col("hold_doubts")).otherwise(0)
         released = F.when((side == "origin") & F.isnull("release"), F.col("releases")).otherwise(0)
         self._readings = [
-            *(F.any_value(F.when(side == name, reading), True).alias(name) for name in _VIEW[:2]),
+            *(F.any_value(F.when(side == name, row), True).alias(name) for name in ("own", "other")),
             F.max(released).alias("released"),
-            F.max(doubted).alias("doubted"),
-            F.any_value("edit", True).alias("edit"),
+            F.max(doubts).alias("doubts"),
+            F.any_value("before", True).alias("before"),
         ]
-        changed = F.struct(*_VIEW) != F.struct(*(was[name].alias(name) for name in _VIEW))
-        edit = (was[name].alias(name) for name in EDIT_COLUMNS[1:])
-        self._view = ["edit_id", *edit, *_VIEW, "doubted", changed.alias("changed")]
-        self._settled = ~F.col("doubted") & ~_awaits_releases()
+        changed = F.struct(*_VIEW) != F.struct(*(before[name].alias(name) for name in _VIEW))
+        edit = (before[name].alias(name) for name in EDIT_COLUMNS)
+        self._view = [*edit, *_VIEW, "doubts", changed.alias("changed")]
+        self._settled = (F.col("doubts") == 0) & ~_awaits_releases()
 
     def events(self, views: DataFrame) -> DataFrame:
-        laid_out = views.withColumn("reason", self._reason).select("*", self._events)
-        columns = ["key", "edited_at", "edit_id", "side", "reads_holds", *_EFFECTS, *_DOUBTS]
-        return laid_out.select(*columns, self._edit.alias("edit")).where("key IS NOT NULL")
+        """The edits laid out on their timelines. The edit itself travels with its first event."""
+        laid_out = views.withColumn("reason", self._reason).select(self._events)
+        return laid_out.where("key IS NOT NULL").withColumn("before", self._carried_once)
 
     def refresh(self, views: DataFrame, facts: DataFrame, hot: bool) -> DataFrame:
+        """The edits with fresh views, and whether each has `changed` and is `settled`."""
         history = with_history(
             union_all([self.events(views), facts]),
             ["key"],
-            ["edited_at", "edit_id"],
+            list(_ORDER),
             hot,
             latest={"is_occupied": "occupied", "occupant": "arrival"},
             totals={
@@ -211,5 +205,14 @@ class _Pass:
                 "hold_doubts": "hold_doubt",
             },
         )
+        # The holds that earlier occupants of a key received do not count against the present one.
+        history = with_history(
+            history.withColumn("held_on_arrival", self._held_on_arrival),
+            ["key"],
+            list(_ORDER),
+            hot,
+            latest={"held_before_occupant": "held_on_arrival"},
+            totals={},
+        )
         fresh = history.where("side IS NOT NULL").groupBy("edit_id").agg(*self._readings)
         return fresh.select(self._view).withColumn("settled", self._settled)

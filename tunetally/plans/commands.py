@@ -68,23 +68,26 @@ class Step:
 
 
 def run_commands(
-    data: Dataset, commands: Sequence[str], options: Mapping[str, Any]
+    data: Dataset, month: Month, commands: Sequence[str], options: Mapping[str, Any]
 ) -> Iterator[Step]:
     """Run the commands in order, yielding each as soon as its changes are published.
 
-    A job receives those `options` that it has a parameter for. An unknown command does nothing.
-    An error ends the sequence, and what the earlier commands published stays.
+    A job receives the month and those `options` that it has a parameter for. An unknown command
+    does nothing. An error ends the sequence, and what the earlier commands published stays.
     """
+    takes = {name: inspect.signature(COMMANDS[name]).parameters for name in COMMANDS.keys() & commands}
+    if unused := set(options).difference(*takes.values()):
+        raise TypeError(f"none of the commands takes {', '.join(sorted(unused))}")
     if data.version == 0:
         data.publish()
+    offered = {"month": month, **options}
     for number, command in enumerate(commands, 1):
-        job, result = COMMANDS.get(command), None
-        if job is None:
-            log.warning("skipping the unknown command %r", command)
+        if command in takes:
+            arguments = {name: value for name, value in offered.items() if name in takes[command]}
+            yield Step(number, command, COMMANDS[command](data.spark, data.root, **arguments))
         else:
-            taken = options.keys() & inspect.signature(job).parameters.keys()
-            result = job(data.spark, data.root, **{name: options[name] for name in taken})
-        yield Step(number, command, result)
+            log.warning("skipping the unknown command %r", command)
+            yield Step(number, command, None)
 
 
 def run_command_sequence(
@@ -105,7 +108,7 @@ def run_command_sequence(
     data = Dataset.open(spark, path)
     output = output or f"{data.root}/_reports/{uuid4().hex}"
     version, lines = max(data.version, 1), []
-    for step in run_commands(data, commands, {"month": month, **options}):
+    for step in run_commands(data, month, commands, options):
         after = Dataset.open(spark, data.root)
         if after.version == version:
             step.save(output)

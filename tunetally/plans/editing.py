@@ -39,11 +39,10 @@ def insert_catalog_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def _update(data: Dataset, entity: str, job: str) -> DataFrame:
     """Apply the latest valid update of each row and field; return the table with `updated`."""
-    asked = edits.updates(data[FEED], entity)
-    valid = asked.where(edits.update_flaw(entity).isNull())
-    updated = maintenance.apply_updates(data[entity], valid, entity)
-    refused = maintenance.judge_updates(data, entity, asked).dropna(subset=["reason"]).distinct()
-    data.commit(Replace(entity, updated), quarantine(job, FEED, refused))
+    asked = edits.updates(data[FEED], entity).distinct()
+    judged = materialize(maintenance.judge_updates(data, entity, asked))
+    updated = maintenance.apply_updates(data[entity], accepted(judged), entity)
+    data.commit(Replace(entity, updated), quarantine(job, FEED, judged))
     return updated
 
 
@@ -81,7 +80,7 @@ def delete_catalog_rows(spark: SparkSession, path: str) -> DataFrame:
     judged = materialize(maintenance.judge_deletes(data, data[FEED]))
     data.commit(
         *(
-            Replace(name, maintenance.delete_rows(data[name], accepted(judged, name), name))
+            Replace(name, maintenance.apply_deletes(data[name], accepted(judged, name), name))
             for name in edits.DELETABLE
         ),
         quarantine("delete_catalog_rows", FEED, judged),

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import cache, cached_property, partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -95,6 +95,8 @@ class Dataset:
         self.marks: dict[str, Any] = {}
         self._tables: dict[str, _Contents] = {}
         self._root = root
+        # Opening a table lists its files, which is worth doing only once.
+        self.exported = cache(partial(exports.read_table, spark, export))
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, export: str) -> "Dataset":
@@ -191,7 +193,7 @@ class Dataset:
         wanted = None if months is None else set(months) - replaced
         if source is None or not contents.uses_export or wanted == set():
             return None
-        rows = exports.read_table(self.spark, self.export, source)
+        rows = self.exported(source)
         if wanted:
             rows = rows.where(spells_month(F.col("month_year"), wanted))
         elif replaced:

@@ -37,7 +37,8 @@ def conform(exported: DataFrame, name: str) -> DataFrame:
     for column, (text, parse) in typed.items():
         if column in TABLES[name].columns:
             exported = exported.withColumn(column, parse(F.col(text)))
-    return exported.select(*TABLES[name].columns)
+    lists = [link.column for link in LINK_TABLES.values() if link.owner == name]
+    return exported.drop(*lists) if lists else exported
 
 
 def _list_entries(owners: DataFrame, name: str) -> DataFrame:

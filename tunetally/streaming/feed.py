@@ -78,12 +78,12 @@ def _apply_batch(data: Dataset, consumer: Consumer, batch: DataFrame) -> None:
     bitmap, months = materialize_and_measure(bitmap, F.collect_set("month"))
     if not months:
         return
-    rows = batch.select(key, *consumer.columns)
+    rows = batch.select(key, *consumer.columns).distinct()
     if set(months) & set(data.written_months("seen_ids")):
         earlier = data.read("seen_ids", months).where(F.col("consumer") == consumer.name)
         rows = seen.without_seen(rows, key, bitmap, earlier)
     data.commit(
-        *consumer.merge(rows.distinct()),
+        *consumer.merge(rows),
         Append("seen_ids", bitmap.withColumn("consumer", F.lit(consumer.name))),
     )
 
@@ -95,7 +95,7 @@ def _exported_feed(data: Dataset, feed: str) -> str:
         return exported
     mark = f"feed/{feed}"
     if mark not in data.marks:
-        rows, folder = exports.read_table(data.spark, data.export, feed), _new_stream_folder(data)
+        rows, folder = data.exported(feed), _new_stream_folder(data)
         per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
         rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
         data.publish({mark: folder})

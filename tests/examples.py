@@ -11,6 +11,14 @@ def _history(party, book, *amounts):
     return [(party, book, month, amount) for month, amount in zip(_QUARTER, amounts)]
 
 
+def _deletes(first_id, entity, *row_ids):
+    return [edit(n, "delete", entity, row_id) for n, row_id in enumerate(row_ids, first_id)]
+
+
+def _links(first_id, entity, row_id, *partners):
+    return [edit(n, "link", entity, row_id, other) for n, other in enumerate(partners, first_id)]
+
+
 # A tidy service with two labels, two artists, four songs and one podcast, small enough to settle
 # by hand.
 TIDY = dict(
@@ -54,7 +62,8 @@ _EMOJI_ID = "a\U0001f3b5"
 ODD = dict(
     subscribers=[
         ("u1", "", " O'Neil, \"Jo\"\n", True, 11, "same@example.test", date(2024, 7, 5), "Blue"),
-        ("u2", "名\U0001f3b5", "x" * 40_000, True, 11, "same@example.test", date(2024, 7, 9), "Blue"),
+        ("u2", "名\U0001f3b5", "x" * 40_000, True, 11, "same@example.test", date(2024, 7, 9),
+         "Blue"),
         ("u3", "C ", "c", False, 9, "", date(1999, 12, 31), "Red"),
         ("u4", "D", "d", True, 0, "junk", date(2024, 3, 10), "blue"),
         ("U4", "E", "e", True, 32767, "e@example.test", date(1500, 1, 1), None),
@@ -82,9 +91,13 @@ ODD = dict(
         (_EMOJI_ID, "l2", "Note", True, 0),
         ("a￮", "l2", "Circle", True, 0),
     ],
-    albums=[("al1", "drovane SESSIONS", None, 3), ("al2", "ñUMBREL", "", 1), ("al3", "Empty", None, 2)],
+    albums=[
+        ("al1", "drovane SESSIONS", None, 3), ("al2", "ñUMBREL", "", 1), ("al3", "Empty", None, 2)
+    ],
     songs=[
-        song("s1", 10, genres=["Rock", "rock", None, " rock"], duration="0:4:7", royalty_paid=False),
+        song(
+            "s1", 10, genres=["Rock", "rock", None, " rock"], duration="0:4:7", royalty_paid=False
+        ),
         song("s2", 3_000_000_001, "0.25", genres=[], duration="25:10:00"),
         song("s3", -7, "0.05", "al2", genres=["ÉLECTRO"], duration="0:75:10"),
         song("s4", 1, "0.05", "gone", genres=[None]),
@@ -116,17 +129,25 @@ ODD = dict(
     play_log=[
         *(("s1", 3 + 7 * n, text) for n, text in enumerate(_MONTH_TEXTS)),
         ("s2", 5_000_000_000, "Jan 2024"), ("s2", -1, "january 2024"), ("s3", -5, "Jan 2024"),
-        ("s4", 3, "Mar 2024"), ("s6", 17, "May 2024"), ("lost", 4, "Jun 2024"), ("lost", 0, "Jan 2021"),
+        ("s4", 3, "Mar 2024"), ("s6", 17, "May 2024"), ("lost", 4, "Jun 2024"), (
+            "lost", 0, "Jan 2021"
+        ),
     ],
     ledgers=[
         *(
             (party, book, text, f"{n - 3}.07")
             for n, text in enumerate(_MONTH_TEXTS)
-            for party, book in [("platform", "revenue"), ("l1", "earner"), ("h1", "earner"), ("a1", "artist")]
+            for party, book in [
+                ("platform", "revenue"), ("l1", "earner"), ("h1", "earner"), ("a1", "artist")
+            ]
         ),
         ("other", "revenue", "Jun 2024", "10000000.01"), ("l,3\r\n", "earner", "Jan 2024", 0),
-        ("x1", "earner", "Jun 2024", 5), ("x2", "earner", "Mar 2020", 5), ("gone", "earner", "Jun 2024", 6),
-        ("gone", "artist", "Jun 2024", 7), ("", "artist", "Jan 2024", "-0.50"), ("l1", "artist", "Jan 2024", 1),
+        ("x1", "earner", "Jun 2024", 5), ("x2", "earner", "Mar 2020", 5), (
+            "gone", "earner", "Jun 2024", 6
+        ),
+        ("gone", "artist", "Jun 2024", 7), ("", "artist", "Jan 2024", "-0.50"), (
+            "l1", "artist", "Jan 2024", 1
+        ),
         ("Blue", "balance", "May 2024", 100), ("Blue", "balance", "Jun 2024", "-0.01"),
         ("Red", "balance", "never", 0), ("h4", "petty cash", "Jun 2024", 1),
     ],
@@ -182,13 +203,13 @@ ODD = dict(
         update(42, "earners", "l1", "city", "Nowhere"),
         update(43, "artists", "a1", "monthly_listeners", "50"),
         update(44, "artists", "a2", "monthly_listeners", "5e3"),
-        *(edit(50 + n, "delete", "songs", row) for n, row in enumerate(["s1", "s5", "s5", "lost", None])),
-        *(edit(55 + n, "delete", "artists", row) for n, row in enumerate(["a1", "a5", "gone"])),
-        *(edit(60 + n, "delete", "earners", row) for n, row in enumerate(["l1", "l4", "h1", "h4"])),
-        *(edit(65 + n, "delete", "episodes", row) for n, row in enumerate(["e1", "e3"])),
+        *_deletes(50, "songs", "s1", "s5", "s5", "lost", None),
+        *_deletes(55, "artists", "a1", "a5", "gone"),
+        *_deletes(60, "earners", "l1", "l4", "h1", "h4"),
+        *_deletes(65, "episodes", "e1", "e3"),
         edit(67, "delete", "podcasts", "p3"),
-        *(edit(70 + n, "link", "songs", "s1", to) for n, to in enumerate(["a1", "a2", "a2", "n1", None])),
-        *(edit(75 + n, "link", "podcasts", "p1", to) for n, to in enumerate(["h1", "h4", "l2", "gone"])),
+        *_links(70, "songs", "s1", "a1", "a2", "a2", "n1", None),
+        *_links(75, "podcasts", "p1", "h1", "h4", "l2", "gone"),
         edit(80, "rekey", "artists", "a1", "gone"),
         edit(81, "rekey", "earners", "l1", "m1"),
         edit(82, "rekey", "earners", "m1", "m2"),

@@ -40,7 +40,9 @@ _VALID_INSERTS = {
     "songs": dict(title="New", album_id="al1", current_plays="5", royalty_rate="0.10",
                   royalty_paid="false", released_on="2024-02-29"),
     "artists": dict(label_id="l1", artist_name="New", is_active="1", monthly_listeners="0"),
-    "earners": dict(first_name="N", last_name="N", email="n@example.test", flat_fee="3", ad_bonus="1"),
+    "earners": dict(
+        first_name="N", last_name="N", email="n@example.test", flat_fee="3", ad_bonus="1"
+    ),
     "episodes": dict(title="New", podcast_id="p1"),
 }
 
@@ -49,7 +51,9 @@ def write_table(path: Path, name: str, given: list) -> None:
     """Write rows, as dicts or as tuples of the first columns. Required columns get a filler."""
     table = EXPORT_TABLES[name]
     fillers = {column: _FILLERS.get(table.columns[column], 0) for column in table.required}
-    records = [fillers | (row if isinstance(row, dict) else dict(zip(table.columns, row))) for row in given]
+    records = [
+        fillers | (row if isinstance(row, dict) else dict(zip(table.columns, row))) for row in given
+    ]
     for record in records:
         for column, value in record.items():
             if table.columns[column].startswith("decimal") and value is not None:
@@ -76,11 +80,15 @@ def label(earner_id, **columns):
 
 
 def host(earner_id, flat_fee=0, ad_bonus=0, **columns):
-    return dict(earner_id=earner_id, earner_type="host", flat_fee=flat_fee, ad_bonus=ad_bonus, **columns)
+    return dict(
+        earner_id=earner_id, earner_type="host", flat_fee=flat_fee, ad_bonus=ad_bonus, **columns
+    )
 
 
 def song(song_id, plays=0, rate="0.10", album_id="al1", **columns):
-    return dict(song_id=song_id, current_plays=plays, royalty_rate=rate, album_id=album_id, **columns)
+    return dict(
+        song_id=song_id, current_plays=plays, royalty_rate=rate, album_id=album_id, **columns
+    )
 
 
 def episode(episode_id, podcast_id, **columns):

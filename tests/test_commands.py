@@ -27,7 +27,9 @@ def test_an_error_ends_the_sequence(spark, dataset, monkeypatch):
     monkeypatch.setitem(COMMANDS, "pay_hosts", failing)
     path = dataset(**TIDY)
     with pytest.raises(OSError):
-        run_command_sequence(spark, path, commands=["collect_subscriptions", "pay_hosts", "pay_labels"])
+        run_command_sequence(
+            spark, path, commands=["collect_subscriptions", "pay_hosts", "pay_labels"]
+        )
     assert rows(reports.revenue_total(spark, path)) == bag([("129686.00",)])
 
 

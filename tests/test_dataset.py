@@ -1,6 +1,5 @@
 """Datasets change together or not at all, and never touch what is already there."""
 
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -40,7 +39,10 @@ def test_replacing_a_month_writes_that_month_and_keeps_the_others(spark, dataset
     assert data.written_months("ledgers") == [JUNE]
     assert stored(spark, path, "ledgers") == others + rows(kept)
 
+    (june_folder,) = data.folders("ledgers")
+    assert data.unused_folders("ledgers") == []
     data.commit(Replace("ledgers", kept.limit(0), [JUNE, None]))
+    assert str(Path(june_folder).parent) in data.unused_folders("ledgers")
     assert stored(spark, path, "ledgers") == bag(row for row in others.elements() if row[-1])
 
 
@@ -57,7 +59,9 @@ def test_a_failed_write_publishes_none_of_the_changes(spark, dataset):
     data = Dataset.open(spark, dataset(**TIDY))
     failing = data["songs"].withColumn("title", F.raise_error("made-up failure"))
     with pytest.raises(Exception, match="made-up failure"):
-        data.commit(Replace("albums", data["albums"].limit(0)), Replace("songs", failing), marks={"m": 1})
+        data.commit(
+            Replace("albums", data["albums"].limit(0)), Replace("songs", failing), marks={"m": 1}
+        )
     for reader in (data, Dataset.open(spark, data.root)):
         assert (reader.version, reader.marks, reader["albums"].count()) == (1, {}, 2)
 

@@ -32,7 +32,9 @@ def test_inserts_are_typed_and_added(spark, dataset):
     assert changes(before, "songs") == ([], [new_song])
     assert changes(before, "artists") == ([], [("n1", "l1", "New", True, 0, None, None, None)])
     assert changes(before, "episodes") == ([], [("n9", "New", "p1", 0, None, None, None, None)])
-    assert [(*row[:2], *row[-2:]) for row in changes(before, "earners")[1]] == [("n7", "host", "3.00", "1.00")]
+    assert [(*row[:2], *row[-2:]) for row in changes(before, "earners")[1]] == [
+        ("n7", "host", "3.00", "1.00")
+    ]
     assert refusals(spark, before.root) == {
         2: "duplicate", 3: "missing", 4: "duplicate", 5: "invalid", 6: "orphan",
         7: "missing", 8: "missing", 10: "orphan", 12: "invalid", 13: "invalid",
@@ -60,7 +62,9 @@ def test_updates_change_only_their_fields(spark, dataset):
 
 def test_rows_can_be_updated_and_deleted_by_a_composite_key(spark):
     table = spark.sql("VALUES ('s1', 1, 10), ('s1', 2, 20), ('s2', 1, 30) AS t(song, month, plays)")
-    change = spark.sql("VALUES ('s1', 1, NULL), ('s2', 1, 5), ('s2', 2, 6) AS t(song, month, plays)")
+    change = spark.sql(
+        "VALUES ('s1', 1, NULL), ('s2', 1, 5), ('s2', 2, 6) AS t(song, month, plays)"
+    )
     keys = ["song", "month"]
     assert rows(maintenance.update_rows(table, change, keys, null_clears=True)) == bag(
         [("s1", 1, None, True), ("s1", 2, 20, False), ("s2", 1, 5, True)]
@@ -86,7 +90,9 @@ def test_links_are_added_once(spark, dataset):
     editing.link_artists_and_hosts(spark, before.root)
     assert changes(before, "song_credits") == ([], [("s1", "a2", None)])
     assert changes(before, "podcast_hosts") == ([], [("p1", "h4")])
-    assert refusals(spark, before.root) == {73: "unknown", 74: "missing", 77: "unknown", 78: "unknown"}
+    assert refusals(spark, before.root) == {
+        73: "unknown", 74: "missing", 77: "unknown", 78: "unknown"
+    }
 
 
 def test_a_rekey_reaches_every_reference_but_not_the_play_log(spark, dataset):
@@ -109,7 +115,9 @@ def test_a_rekey_reaches_every_reference_but_not_the_play_log(spark, dataset):
     assert changes(before, "play_log") == ([], [])
     parties = rows(after["ledgers"].where(F.col("party_id").isin("l1", "m1")), "book", "party_id")
     assert parties.keys() == {("earner", "m1"), ("artist", "l1")}
-    assert rows(after["ledgers"], "month_year", "amount") == rows(before["ledgers"], "month_year", "amount")
+    assert rows(after["ledgers"], "month_year", "amount") == rows(
+        before["ledgers"], "month_year", "amount"
+    )
     assert refusals(spark, before.root) == {
         82: "unknown", 84: "duplicate", 85: "contested", 86: "contested", 87: "unknown",
         88: "blocked", 91: "missing", 92: "contested",
@@ -118,8 +126,12 @@ def test_a_rekey_reaches_every_reference_but_not_the_play_log(spark, dataset):
 
 def test_chains_of_any_length_are_resolved_beside_a_loop(spark, export):
     chain = [edit(n, "rekey", "songs", f"c{n}", f"c{n + 1}") for n in range(150)]
-    lasso = [edit(200 + n, "rekey", "songs", f"o{n}", f"o{n + 1 if n < 9 else 3}") for n in range(10)]
+    lasso = [
+        edit(200 + n, "rekey", "songs", f"o{n}", f"o{n + 1 if n < 9 else 3}") for n in range(10)
+    ]
     resolved = editing.resolve_rekey_chains(spark, export(**TIDY, catalog_edits=chain + lasso))
     assert rows(resolved, "old_id", "final_id", "hops") == bag(
-        [(f"c{n}", "c150", 150 - n) for n in range(150)] + [(f"o{n}", None, None) for n in range(10)]
+        [(f"c{n}", "c150", 150 - n) for n in range(150)] + [
+            (f"o{n}", None, None) for n in range(10)
+        ]
     )

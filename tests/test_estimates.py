@@ -18,8 +18,12 @@ def source(request, data_dir, tmp_path_factory):
     tables = ODD if request.param == "odd" else {}
     if request.param == "long tail":
         # More songs, listeners and payees than a sketch holds, and a flood of copies of one play.
-        songs = ["hit"] * 40_000 + ["edge"] * 120 + ["under"] * 59 + [f"s{n}" for n in range(79_820)]
-        events = [play(number, song, f"u{number}" if number else "") for number, song in enumerate(songs)]
+        songs = ["hit"] * 40_000 + ["edge"] * 120 + ["under"] * 59 + [
+            f"s{n}" for n in range(79_820)
+        ]
+        events = [
+            play(number, song, f"u{number}" if number else "") for number, song in enumerate(songs)
+        ]
         tables = dict(
             play_events=events + [play(-1, "copied")] * 60_000,
             song_credits=[("hit", "a1"), ("edge", "a1"), ("edge", "a2"), ("copied", "a3")],
@@ -33,9 +37,12 @@ def test_monthly_listeners(spark, source):
         source,
         f"""SELECT artist_id, date_trunc('month', played_at)::DATE, count(DISTINCT user_id)
             FROM play_events JOIN {MAIN_CREDITS} ON song_id = media_id
-            WHERE media_type = 'song' AND user_id IS NOT NULL AND played_at IS NOT NULL GROUP BY ALL""",
+            WHERE media_type = 'song' AND user_id IS NOT NULL AND played_at IS NOT NULL
+            GROUP BY ALL""",
     ).fetchall()
-    estimated = {row[:2]: row.listeners for row in plays.approx_monthly_listeners(spark, source).collect()}
+    estimated = {
+        row[:2]: row.listeners for row in plays.approx_monthly_listeners(spark, source).collect()
+    }
     assert estimated.keys() == {row[:2] for row in exact}
     for artist, month, listeners in exact:
         assert estimated[artist, month] == pytest.approx(listeners, rel=0.03)
@@ -62,7 +69,8 @@ def test_payment_quantiles(spark, source):
     exact = sql(
         source,
         f"""SELECT party_type, month, list(amount ORDER BY amount)
-            FROM (SELECT party_type, party_id, month, sum(amount) AS amount FROM {PARTY_ENTRIES} GROUP BY ALL)
+            FROM (SELECT party_type, party_id, month, sum(amount) AS amount
+                  FROM {PARTY_ENTRIES} GROUP BY ALL)
             WHERE party_type <> 'service' AND month IS NOT NULL GROUP BY ALL""",
     ).fetchall()
     estimated = {row[:2]: row for row in reports.approx_payment_quantiles(spark, source).collect()}

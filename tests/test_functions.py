@@ -16,7 +16,9 @@ from tunetally.functions import dates, forms, money
 def evaluate(spark, function, values):
     """Apply a column function to each of the values."""
     column = F.explode(F.array(*map(F.lit, values))).alias("value")
-    return [row[0] for row in spark.range(1).select(column).select(function(F.col("value"))).collect()]
+    return [
+        row[0] for row in spark.range(1).select(column).select(function(F.col("value"))).collect()
+    ]
 
 
 # The unreadable texts are deliberately broken.
@@ -26,7 +28,8 @@ def evaluate(spark, function, values):
         (
             dates.parse_month,
             {"Jun 2024": JUNE, "  jUNE 2024 ": JUNE, "May 0001": date(1, 5, 1)},
-            ["2024-06", "Jun 24", "Jun. 2024", "Jun  2024", "Sept 2024", "Jun 2024\n", "Jun +024", ""],
+            ["2024-06", "Jun 24", "Jun. 2024", "Jun  2024", "Sept 2024", "Jun 2024\n", "Jun +024",
+             ""],
         ),
         (
             forms.parse_duration,
@@ -44,7 +47,11 @@ def evaluate(spark, function, values):
             {"0.1": Decimal("0.10"), "-9999999.99": Decimal("-9999999.99")},
             [".5", "5.", "0.125", "12345678", "1,5", "NaN"],
         ),
-        (forms.parse_flag, {"TRUE": True, "False": False, "1": True, "0": False}, ["yes", "t", "01"]),
+        (
+            forms.parse_flag,
+            {"TRUE": True, "False": False, "1": True, "0": False},
+            ["yes", "t", "01"],
+        ),
         (
             forms.parse_date,
             {"2024-02-29": date(2024, 2, 29)},
@@ -81,7 +88,9 @@ def test_month_arithmetic():
 def test_time_slots_ignore_daylight_saving_in_the_session(spark):
     moments = [str(datetime(2024, 3, 10, hour, 30)) for hour in (1, 2, 3)]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        slots = evaluate(spark, lambda text: dates.time_slot(text.cast("timestamp_ntz"), 60), moments)
+        slots = evaluate(
+            spark, lambda text: dates.time_slot(text.cast("timestamp_ntz"), 60), moments
+        )
     assert [slot - slots[0] for slot in slots] == [0, 1, 2]
 
 
@@ -89,7 +98,9 @@ def test_time_slots_ignore_daylight_saving_in_the_session(spark):
 @given(st.lists(st.integers(-(10**15), 10**15), min_size=1, max_size=20), st.integers(0, 100))
 def test_percentages_are_exact(spark, cents, percent):
     amounts = [Decimal(value).scaleb(-2) for value in [*cents, 5, -5]]
-    expected = [(value * percent / 100).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in amounts]
+    expected = [
+        (value * percent / 100).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in amounts
+    ]
     assert evaluate(spark, lambda amount: money.percent_of(amount, percent), amounts) == expected
 
 
@@ -98,7 +109,9 @@ def test_percentages_are_exact(spark, cents, percent):
 def test_equal_shares_add_up_and_favour_the_first(spark, cents, parties):
     pool = Decimal(cents).scaleb(-2)
     shares = evaluate(
-        spark, lambda place: money.equal_share(F.lit(pool), place, F.lit(parties)), range(1, parties + 1)
+        spark,
+        lambda place: money.equal_share(F.lit(pool), place, F.lit(parties)),
+        range(1, parties + 1),
     )
     assert sum(shares) == pool
     assert shares == sorted(shares, reverse=True)

@@ -22,7 +22,9 @@ PAIRS = [
     (NAMES[135], NAMES[136]),
     (NAMES[136], NAMES[135]),
 ]
-NO_LINKS = [(NAMES[137], NAMES[137]), (NAMES[138], "gone"), ("gone", NAMES[139]), (NAMES[139], None)]
+NO_LINKS = [
+    (NAMES[137], NAMES[137]), (NAMES[138], "gone"), ("gone", NAMES[139]), (NAMES[139], None)
+]
 
 
 @pytest.fixture(scope="module")
@@ -61,18 +63,24 @@ def test_groups(spark, source):
     groups = collaborations.collaboration_groups(spark, source)
     members = {name: hops_from(name) for name in NAMES}
     assert mapping(groups, "artist_id", "group_id") == {name: min(members[name]) for name in NAMES}
-    assert mapping(groups, "artist_id", "group_size") == {name: len(members[name]) for name in NAMES}
+    assert mapping(groups, "artist_id", "group_size") == {
+        name: len(members[name]) for name in NAMES
+    }
 
 
-@pytest.mark.parametrize("start", [PATH[0], NAMES[137], "gone"], ids=["far end", "alone", "unknown"])
+@pytest.mark.parametrize(
+    "start", [PATH[0], NAMES[137], "gone"], ids=["far end", "alone", "unknown"]
+)
 def test_distances_from_a_given_artist(spark, source, start):
-    distances, expected = collaborations.collaboration_distance(spark, source, start), hops_from(start)
+    distances = collaborations.collaboration_distance(spark, source, start)
+    expected = hops_from(start)
     assert mapping(distances, "artist_id", "hops") == {name: expected.get(name) for name in NAMES}
 
 
 @pytest.mark.parametrize("which", ["shapes", "generated", "no collaborations"])
 def test_influence_solves_its_equations(spark, source, data_dir, export, which):
     alone = export(artists=[("a1",), ("a2",)])
-    folder = {"shapes": source, "generated": str(data_dir / "sf0.01"), "no collaborations": alone}[which]
+    generated = str(data_dir / "sf0.01")
+    folder = {"shapes": source, "generated": generated, "no collaborations": alone}[which]
     scores = mapping(collaborations.collaboration_influence(spark, folder), "artist_id", "score")
     assert scores == pytest.approx(exact_influence(folder), rel=1e-6)

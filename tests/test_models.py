@@ -1,7 +1,7 @@
 """The models beat their baselines on held-out data, and never see that data."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -35,12 +35,15 @@ def test_the_forecast_beats_repeating_the_last_month(spark, generated):
         f"""SELECT song_id, royalty_rate::DOUBLE AS rate,
                    greatest(sum(plays) FILTER (month = '2024-04-01'), 0) AS april,
                    greatest(sum(plays) FILTER (month = '2024-05-01'), 0) AS may
-            FROM {LOGGED} JOIN songs USING (song_id) GROUP BY ALL HAVING bool_or(month = '2024-04-01')""",
+            FROM {LOGGED} JOIN songs USING (song_id)
+            GROUP BY ALL HAVING bool_or(month = '2024-04-01')""",
     ).df().set_index("song_id")
     assert result.actual.to_dict() == truth.may.to_dict()
     assert (result.forecast_royalty - result.forecast * truth.rate).abs().max() < 1e-9
     model, baseline = (
-        ((np.log1p(guess) - np.log1p(truth.may)) ** 2).mean() for guess in (result.forecast, truth.april)
+        ((np.log1p(guess) - np.log1p(truth.may)) ** 2).mean() for guess in (
+            result.forecast, truth.april
+        )
     )
     assert model <= 0.9 * baseline
     assert recorded(generated) == pytest.approx((model, baseline))
@@ -48,9 +51,12 @@ def test_the_forecast_beats_repeating_the_last_month(spark, generated):
 
 def test_the_forecast_ignores_the_future(spark, data_dir, export):
     tables = read_export(data_dir / "sf0.001")
-    later = [(row["song_id"], 10**6, f"  {name} 2024") for row in tables["songs"] for name in ("May", "Jun")]
+    months = ("  May 2024", "  Jun 2024")
+    later = [(row["song_id"], 10**6, month) for row in tables["songs"] for month in months]
     altered = export(
-        play_log=tables["play_log"] + later, songs=[row | {"current_plays": 9} for row in tables["songs"]]
+        play_log=tables["play_log"] + later, songs=[
+            row | {"current_plays": 9} for row in tables["songs"]
+        ]
     )
     plain, tempted = (
         mapping(models.forecast_song_plays(spark, source), "song_id", "forecast")
@@ -60,7 +66,9 @@ def test_the_forecast_ignores_the_future(spark, data_dir, export):
 
 
 def test_a_forecast_without_history_to_learn_from_repeats_the_month(spark, export):
-    source = export(songs=[song("s1"), song("s2")], play_log=[("s1", 9, "May 2024"), ("s2", -4, "May 2024")])
+    source = export(
+        songs=[song("s1"), song("s2")], play_log=[("s1", 9, "May 2024"), ("s2", -4, "May 2024")]
+    )
     coming = models.forecast_song_plays(spark, source, back_test=False)
     assert mapping(coming, "song_id", "forecast") == pytest.approx({"s1": 9, "s2": 0})
 
@@ -70,8 +78,11 @@ def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
     return (scores.rank()[positive].sum() - count * (count + 1) / 2) / (count * (~positive).sum())
 
 
-def test_lapse_risk_beats_ranking_by_fewest_plays_without_seeing_the_answer(spark, generated, export):
-    result = models.predict_lapsed_subscribers(spark, generated.root).toPandas().set_index("user_id")
+def test_lapse_risk_beats_ranking_by_fewest_plays_without_seeing_the_answer(
+    spark, generated, export
+):
+    scored = models.predict_lapsed_subscribers(spark, generated.root)
+    result = scored.toPandas().set_index("user_id")
     truth = sql(
         generated.export,
         """SELECT user_id, NOT is_active AS lapsed, count(DISTINCT play_id) AS plays
@@ -121,7 +132,7 @@ def test_a_user_who_played_nearly_everything_gets_what_is_left(spark, export):
     heard = [("glutton", song_id) for song_id in ids[:-3]] + [("all", song_id) for song_id in ids]
     source = export(
         subscribers=[("glutton",), ("all",), ("new",)],
-        songs=[song(song_id, genres=["ALL"] if song_id < "s0700" else None) for song_id in [*ids, "fresh"]],
+        songs=[song(one, genres=["ALL"] if one < "s0700" else None) for one in [*ids, "fresh"]],
         play_events=[play(n, song_id, user, MAY) for n, (user, song_id) in enumerate(heard)]
         + [play(-1, "fresh", "new")],
     )
@@ -134,7 +145,9 @@ def test_a_user_who_played_nearly_everything_gets_what_is_left(spark, export):
 def test_fraud_flags_a_bot_and_anonymous_clipping_but_not_a_fan(spark, export):
     bot = [("s1", "bot", at(-5 * n), 31 + n % 2) for n in range(300)]
     fan = [("s1", "fan", at(-900 * n), 200) for n in range(100)]
-    anonymous = [("s2", None, at(-n), 30) for n in range(60)] + [("s3", None, at(-n), n) for n in range(200)]
+    anonymous = [("s2", None, at(-n), 30) for n in range(60)] + [
+        ("s3", None, at(-n), n) for n in range(200)
+    ]
     events = [play(n, *row[:3], played_s=row[3]) for n, row in enumerate(bot + fan + anonymous)]
     source = export(
         subscribers=[("bot",), ("fan",), ("echo",)],

@@ -123,7 +123,8 @@ class OneByOne:
             return "invalid"
         if row_id in self.rows[entity]:
             return "duplicate"
-        row = Row(row_id, {field: read(fields[field]) for (name, field), read in UPDATES.items() if name == entity})
+        typed = {key[1]: read(fields[key[1]]) for key, read in UPDATES.items() if key[0] == entity}
+        row = Row(row_id, typed)
         row.values["earner_type"] = "host"
         if entity in PARENTS:
             column, parent, earner_type = PARENTS[entity]
@@ -163,7 +164,9 @@ class OneByOne:
         if None in (row_id, asked["other_id"]):
             return "missing"
         partners, earner_type = ("artists", None) if entity == "songs" else ("earners", "host")
-        row, partner = self.find(entity, row_id), self.find(partners, asked["other_id"], earner_type)
+        row, partner = self.find(entity, row_id), self.find(
+            partners, asked["other_id"], earner_type
+        )
         if not (row and partner):
             return "unknown"
         if (row, partner, None) in self.links[entity]:
@@ -191,7 +194,7 @@ class OneByOne:
 
 
 def check_replay(spark, path):
-    """Replay the dataset's feed both ways, compare all outcomes and tables, and give the outcomes."""
+    """Replay the feed both ways, compare all outcomes and tables, and give the outcomes."""
     tables = read_export(Dataset.open(spark, path).export.removeprefix("file:"))
     expected = OneByOne(tables)
     feed = {(asked["edited_at"], asked["edit_id"]): asked for asked in tables["catalog_edits"]}
@@ -205,11 +208,16 @@ def check_replay(spark, path):
             (row.id, *(row.parent.id for _ in parent), *(row.values[field] for field in fields))
             for row in expected.rows[name].values()
         )
-    ids = {name: {tuple(row and row.id for row in link) for link in expected.links[name]} for name in expected.links}
+    ids = {
+        name: {tuple(row and row.id for row in link) for link in links}
+        for name, links in expected.links.items()
+    }
     assert stored(spark, path, "song_credits") == bag(ids["songs"])
     assert stored(spark, path, "podcast_hosts") == bag(link[:2] for link in ids["podcasts"])
     assert stored(spark, path, "song_genres", "song_id", "genre") == bag(
-        (row.id, genre) for row in expected.rows["songs"].values() for genre in row.values.get("genres") or ()
+        (row.id, genre)
+        for row in expected.rows["songs"].values()
+        for genre in row.values.get("genres") or ()
     )
     assert stored(spark, path, "ledgers", "book", "party_id", "amount") == bag(
         (book, party.id, amount) for book, party, amount in expected.ledgers
@@ -283,7 +291,9 @@ def crowded_feed(seed, edits, ids):
 def test_a_crowded_feed(spark, dataset, seed, group_rows):
     with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
         outcomes = check_replay(spark, dataset(**crowded_feed(seed, edits=300, ids=8)))
-    assert Counter(outcomes.values()).keys() >= {"applied", "blocked", "duplicate", "orphan", "unknown"}
+    assert Counter(outcomes.values()).keys() >= {
+        "applied", "blocked", "duplicate", "orphan", "unknown"
+    }
 
 
 @pytest.mark.parametrize("tables", [ODD, {}], ids=["odd", "empty"])

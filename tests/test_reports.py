@@ -16,9 +16,13 @@ def test_all_time_totals(spark, export):
     source = export(**TIDY)
     assert rows(reports.revenue_total(spark, source)) == bag([("129666.00",)])
     assert rows(reports.revenue_annual(spark, source)) == bag([(2023, "129666.00")])
-    assert rows(reports.label_payments_total(spark, source)) == bag([("l1", "19.80"), ("l2", "1980.00")])
+    assert rows(reports.label_payments_total(spark, source)) == bag(
+        [("l1", "19.80"), ("l2", "1980.00")]
+    )
     assert rows(reports.host_payments_total(spark, source)) == bag([("h1", "90.00")])
-    assert rows(reports.artist_payments_total(spark, source)) == bag([("a1", "25.20"), ("a2", "4571.00")])
+    assert rows(reports.artist_payments_total(spark, source)) == bag(
+        [("a1", "25.20"), ("a2", "4571.00")]
+    )
 
 
 def test_an_unknown_grain_is_an_error(spark, export):
@@ -37,7 +41,9 @@ def test_the_export_has_a_folder_per_report_and_replaces_the_earlier_one(spark,
     def files():
         return {
             folder.name.removeprefix("report="): sorted(
-                line for part in folder.glob("part-*") for line in part.read_text("utf-8").splitlines()
+                line
+                for part in folder.glob("part-*")
+                for line in part.read_text("utf-8").splitlines()
             )
             for folder in map(Path, Dataset.open(spark, path).folders("financial_reports"))
         }
@@ -46,7 +52,9 @@ def test_the_export_has_a_folder_per_report_and_replaces_the_earlier_one(spark,
     reports.financial_report_export(spark, path)
     assert len(files()) == 12
     assert files()["service_total"] == ["129666.00"]
-    assert files()["host_monthly"] == ["h1, Feb 2023: 30.00", "h1, Jan 2023: 20.00", "h1, Mar 2023: 40.00"]
+    assert files()["host_monthly"] == [
+        "h1, Feb 2023: 30.00", "h1, Jan 2023: 20.00", "h1, Mar 2023: 40.00"
+    ]
     assert files()["artist_annual"][-1] == "é 1, unknown: -0.07"
 
     settlement.collect_subscriptions(spark, path)
@@ -77,14 +85,18 @@ def test_a_lookup_takes_one_key_a_list_or_a_table(spark, export, lookup, key, co
 def test_keys_may_come_from_the_table_that_is_searched(spark, export):
     source = export(**TIDY)
     signed = Dataset.open(spark, source)["artists"].where("label_id = 'l2'")
-    assert rows(lookups.songs_for_artist(spark, source, signed), "song_id") == bag([("s3",), ("s4",)])
+    assert rows(lookups.songs_for_artist(spark, source, signed), "song_id") == bag(
+        [("s3",), ("s4",)]
+    )
 
 
 def test_podcasts_without_episodes_can_be_kept_or_dropped(spark, export):
     source = export(**ODD)
     kept = lookups.episodes_by_podcast_name(spark, source, "café vrindle")
     assert rows(kept) == bag([("p2", "CAFÉ VRINDLE", None, None)])
-    assert not rows(lookups.episodes_by_podcast_name(spark, source, "café vrindle", keep_empty=False))
+    assert not rows(
+        lookups.episodes_by_podcast_name(spark, source, "café vrindle", keep_empty=False)
+    )
 
 
 def test_closing_a_month_moves_every_play_once(spark, dataset):

@@ -51,9 +51,13 @@ def test_sliced_windows_equal_plain_ones_and_spread_the_hot_group(spark, lopside
         return skew.numbered(lopsided, ["key"], [F.desc("step")], hot)
 
     def summarize(hot):
-        return skew.with_history(lopsided, ["key"], ["step"], hot, {"last": "value"}, {"sum": "step"})
+        return skew.with_history(
+            lopsided, ["key"], ["step"], hot, {"last": "value"}, {"sum": "step"}
+        )
 
-    spread = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    spread = {
+        "spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False
+    }
     with settings(spark, spread):
         for window in (number, summarize):
             sliced = window(hot=True).withColumn("task", F.spark_partition_id()).collect()
@@ -63,7 +67,9 @@ def test_sliced_windows_equal_plain_ones_and_spread_the_hot_group(spark, lopside
 
 def test_spare_cents_stay_exact_when_a_song_is_split_over_tasks(spark, export):
     guests = [f"g{number}" for number in random.Random(5).sample(range(10_000), 700)]
-    source = export(**ODD | dict(song_credits=ODD["song_credits"] + [("s2", "a1", guest) for guest in guests]))
+    source = export(
+        **ODD | dict(song_credits=ODD["song_credits"] + [("s2", "a1", guest) for guest in guests])
+    )
     with settings(spark, {skew.GROUP_ROWS_SETTING: 50}):
         for job in (statements.artist_royalty_statement, statements.audit_artist_payments):
             statement = getattr(statements_sql, job.__name__.upper())
@@ -75,7 +81,9 @@ def test_joins_on_a_hot_key_are_split(spark, dataset, capsys):
     data = Dataset.open(
         spark,
         dataset(
-            subscribers=[dict(user_id=f"u{n}", email=f"{n}@example.test", service_name="Blue") for n in many],
+            subscribers=[
+                dict(user_id=f"u{n}", email=f"{n}@example.test", service_name="Blue") for n in many
+            ],
             ledgers=[("Blue", "balance", "May 2024", 1)],
             earners=[host("h1")],
             podcasts=[dict(podcast_id="p1", podcast_name="The Skolvin Hour", host_ids=["h1"])],
@@ -84,7 +92,9 @@ def test_joins_on_a_hot_key_are_split(spark, dataset, capsys):
             songs=[song(f"s{n}") for n in many],
         ),
     )
-    data.commit(*(Replace(name, data[name].repartition(4)) for name in ("subscribers", "episodes", "songs")))
+    data.commit(
+        *(Replace(name, data[name].repartition(4)) for name in ("subscribers", "episodes", "songs"))
+    )
     with settings(spark, AS_IF_HUGE):
         for job in (
             billing.service_statement,
@@ -98,12 +108,18 @@ def test_joins_on_a_hot_key_are_split(spark, dataset, capsys):
 @pytest.mark.parametrize(
     "job, arguments, expected",
     [
-        (reports.revenue_total, (), r"EqualTo\(book,revenue\).*\n.*struct<book:string,amount:[^,]*,2\)>"),
+        (
+            reports.revenue_total,
+            (),
+            r"EqualTo\(book,revenue\).*\n.*struct<book:string,amount:decimal\(18,2\)>",
+        ),
         (lookups.songs_for_album, ("al1",), r"(?s)(EqualTo\(album_id,al1\).*){2}"),
         (plays.reprice_plays, (), r"EqualTo\(media_type,song\)"),
         (plays.genre_charts, (), r"row_number\(\), 10, Partial"),
     ],
-    ids=["book filter and pruning", "key reaches both sides", "type filter", "top ten before shuffle"],
+    ids=[
+        "book filter and pruning", "key reaches both sides", "type filter", "top ten before shuffle"
+    ],
 )
 def test_work_is_cut_down_early(spark, export, capsys, job, arguments, expected):
     plan = executed_plan(job(spark, export(**TIDY), *arguments), capsys)

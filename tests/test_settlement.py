@@ -25,7 +25,9 @@ def postings(spark, path, step):
 
 def test_settling_a_new_month_twice_pays_twice_and_deducts_each_payment_once(spark, dataset):
     path = dataset(**TIDY)
-    assert balances(settlement.settle_month(spark, path, "2023-05")) == PAYOUTS | {"platform": "-10160.00"}
+    assert balances(settlement.settle_month(spark, path, "2023-05")) == PAYOUTS | {
+        "platform": "-10160.00"
+    }
     again = balances(settlement.settle_month(spark, path, "2023-05"))
     assert (again["h1"], again["a2"], again["platform"]) == ("20000.00", "112.00", "-20320.00")
 
@@ -150,7 +152,10 @@ def test_a_run_that_fails_resumes_without_paying_twice(spark, dataset, monkeypat
 
 @pytest.mark.parametrize(
     "job, table",
-    [(billing.subscription_charges, "charges"), (statements.label_royalties_by_service, "service_payments")],
+    [
+        (billing.subscription_charges, "charges"),
+        (statements.label_royalties_by_service, "service_payments"),
+    ],
 )
 def test_appending_jobs_keep_earlier_months(spark, dataset, job, table):
     path = dataset(**TIDY)

@@ -1,4 +1,4 @@
-"""The streaming jobs give one result however the feed is cut, reordered, repeated or interrupted."""
+"""A stream gives one result however its feed is cut, reordered, repeated or interrupted."""
 
 import random
 from datetime import date, datetime
@@ -23,7 +23,9 @@ from tunetally.streaming import jobs, jobs_sql
         (jobs.stream_artist_updates, "catalog_edits", {("catalog_edits",): 1}),
     ],
 )
-def test_a_shuffled_and_repeated_feed_over_two_runs(spark, dataset, export, tmp_path, job, feed, quarantined):
+def test_a_shuffled_and_repeated_feed_over_two_runs(
+    spark, dataset, export, tmp_path, job, feed, quarantined
+):
     path, inbox = dataset(**ODD), tmp_path / "inbox"
     arrivals = random.Random(1).sample(ODD[feed], len(ODD[feed]))
     third = len(arrivals) // 3
@@ -36,7 +38,9 @@ def test_a_shuffled_and_repeated_feed_over_two_runs(spark, dataset, export, tmp_
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_crash_in_the_second_batch_loses_and_doubles_nothing(spark, dataset, monkeypatch, published):
+def test_a_crash_in_the_second_batch_loses_and_doubles_nothing(
+    spark, dataset, monkeypatch, published
+):
     def counter():
         return mapping(Dataset.open(spark, path)["songs"], "song_id", "current_plays")["s1"]
 
@@ -73,8 +77,12 @@ def test_a_copy_that_arrives_after_the_month_was_closed_is_not_counted(spark, da
 
 def test_a_late_play_joins_two_sessions_across_months(spark, dataset, tmp_path):
     path, inbox = dataset(), tmp_path / "inbox"
-    april, may, june = datetime(2024, 4, 2), datetime(2024, 5, 31, 23, 40), datetime(2024, 6, 1, 0, 40)
-    first = [play(number, "s1", played_at=moment) for number, moment in enumerate([april, may, june])]
+    april, may, june = datetime(2024, 4, 2), datetime(2024, 5, 31, 23, 40), datetime(
+        2024, 6, 1, 0, 40
+    )
+    first = [
+        play(number, "s1", played_at=moment) for number, moment in enumerate([april, may, june])
+    ]
     write_table(inbox / "0.parquet", "play_events", first)
     assert jobs.stream_listening_sessions(spark, path, str(inbox)).count() == 3
     april_folder = Dataset.open(spark, path).folders("listening_sessions")[0]

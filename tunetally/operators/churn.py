@@ -1,4 +1,4 @@
-"""Telling lapsed subscriptions from active ones, by a logistic model of listening and account data."""
+"""Telling lapsed subscriptions from active ones, with a logistic model of habits and plans."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,7 +27,9 @@ def is_held_out() -> Column:
 def _with_features(subscribers: DataFrame, play_events: DataFrame, month: Month) -> DataFrame:
     today = month_literal(add_months(month, 1))
     days_ago = F.greatest(F.datediff(today, "played_at"), F.when(F.col("played_at").isNotNull(), 0))
-    counts = {"plays": F.count("*")} | {f"plays_{n}d": F.count_if(days_ago <= n) for n in _RECENT_DAYS}
+    counts = {"plays": F.count("*")} | {
+        f"plays_{n}d": F.count_if(days_ago <= n) for n in _RECENT_DAYS
+    }
     listening = (
         once_each(play_events.dropna(subset=["user_id"]), "user_id", "played_at")
         .groupBy("user_id")
@@ -70,11 +72,15 @@ def lapse_risk(subscribers: DataFrame, play_events: DataFrame, month: Month) ->
     if 0 < lapse_rate < 1:
         stages = [
             FeatureHasher(
-                inputCols=["service_name", "monthly_fee"], outputCol="plan", numFeatures=_PLAN_COLUMNS
+                inputCols=["service_name", "monthly_fee"],
+                outputCol="plan",
+                numFeatures=_PLAN_COLUMNS,
             ),
             VectorAssembler(inputCols=["habits", "plan"], outputCol="features"),
             # Newton steps need a handful of passes over the accounts where a gradient needs dozens.
-            GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="risk"),
+            GeneralizedLinearRegression(
+                family="binomial", regParam=1e-3, tol=1e-2, predictionCol="risk"
+            ),
         ]
         scored = Pipeline(stages=stages).fit(accounts.where(~F.col("held_out"))).transform(held_out)
     else:
@@ -86,7 +92,9 @@ def ranking_quality(scored: DataFrame) -> tuple[float, float]:
     """Area under the ROC curve of the model, and of ranking the accounts by fewest plays."""
 
     def area(score: Column) -> float:
-        labelled = scored.select(score.alias("rawPrediction"), F.col("lapsed").cast("double").alias("label"))
+        labelled = scored.select(
+            score.alias("rawPrediction"), F.col("lapsed").cast("double").alias("label")
+        )
         return BinaryClassificationEvaluator(numBins=0).evaluate(labelled)
 
     return area(F.col("risk")), area(-F.col("plays").cast("double"))

@@ -85,7 +85,7 @@ def typed_rows(new_rows: DataFrame, entity: str, *keep: str) -> DataFrame:
     return new_rows.select(*keep, *columns)
 
 
-def latest(value: Column, where: Column | None = None) -> Column:
+def latest(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the value of the edit with the latest time, and then the greatest id."""
     order = F.struct("edited_at", "edit_id")
     return F.max_by(value, order if where is None else F.when(where, order))

@@ -18,9 +18,6 @@ ARTIST = "artist"
 
 # The word for each grain in the name of a report.
 GRAINS = {"total": "total", "month": "monthly", "year": "annual"}
-REPORT_NAMES = tuple(
-    f"{party}_{word}" for party in (SERVICE, LABEL, HOST, ARTIST) for word in GRAINS.values()
-)
 
 
 def _book(ledgers: DataFrame, book: str) -> DataFrame:
@@ -40,7 +37,9 @@ def revenue_report(ledgers: DataFrame, grain: str) -> DataFrame:
     return _sum_by(_book(ledgers, REVENUE_BOOK), grain)
 
 
-def earner_report(ledgers: DataFrame, earners: DataFrame, earner_type: str, grain: str) -> DataFrame:
+def earner_report(
+    ledgers: DataFrame, earners: DataFrame, earner_type: str, grain: str
+) -> DataFrame:
     """What each label, or each host, was paid at one grain. The unpaid have no row."""
     paid = _sum_by(_book(ledgers, EARNER_BOOK), grain, F.col("party_id").alias("earner_id"))
     return paid.join(earners_of_type(earners, earner_type), "earner_id", "left_semi")
@@ -52,8 +51,7 @@ def artist_report(ledgers: DataFrame, grain: str) -> DataFrame:
 
 
 def _all_grains(entries: DataFrame, *parties: str) -> DataFrame:
-    """Every grain in one aggregation. Months are summed first, so only their sums are tripled."""
-    monthly = _sum_by(entries, "month", *map(F.col, parties)).withColumn("year", F.year("month"))
+    """Every grain from one scan and one shuffle."""
     grain = (
         F.when(F.grouping("year") == 1, "total")
         .when(F.grouping("month") == 1, "year")
@@ -61,7 +59,8 @@ def _all_grains(entries: DataFrame, *parties: str) -> DataFrame:
     )
     sets = [[*parties, "year", "month"], [*parties, "year"], [*parties]]
     return (
-        monthly.groupingSets(sets, *parties, "year", "month")
+        entries.withColumn("year", F.year("month"))
+        .groupingSets(sets, *parties, "year", "month")
         .agg(grain.alias("grain"), sum_money("amount").alias("amount"))
         .select(*parties, "grain", "year", "month", "amount")
     )

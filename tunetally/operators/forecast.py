@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.dates import Month, add_months, month_literal
+from tunetally.functions.money import or_zero
 from tunetally.sources.scratch import materialize_and_measure
 
 # How many earlier months describe a song, and how many earlier months serve as training targets.
@@ -23,9 +24,15 @@ def _log_plays(plays: Column) -> Column:
     return F.log1p(F.greatest(plays, F.lit(0)))
 
 
+def _believable(swing: Column) -> Column:
+    return F.greatest(F.least(swing, F.lit(_LARGEST_SWING)), F.lit(-_LARGEST_SWING))
+
+
 def _examples(play_log: DataFrame, songs: DataFrame, month: Month) -> DataFrame:
-    """One row per song and target month, `months_back` from `month`, that follows a logged month."""
-    months = [month_literal(add_months(month, -back)) for back in range(_TRAINING_MONTHS + _LAGS + 1)]
+    """One row per song and target month that follows a logged one, `months_back` from `month`."""
+    months = [
+        month_literal(add_months(month, -back)) for back in range(_TRAINING_MONTHS + _LAGS + 1)
+    ]
     series = F.array(*(F.sum(F.when(F.col("month") == one, F.col("plays"))) for one in months))
     back = F.col("months_back")
     return (
@@ -50,11 +57,8 @@ def _examples(play_log: DataFrame, songs: DataFrame, month: Month) -> DataFrame:
 def _with_features(examples: DataFrame) -> DataFrame:
     logs = F.transform("recent", lambda plays: F.when(plays.isNotNull(), _log_plays(plays)))
     known, count, level = F.col("known"), F.size("known"), F.col("level")
-    median = (known[F.floor((count - 1) / 2).cast("int")] + known[F.floor(count / 2).cast("int")]) / 2
-    swings = [
-        F.greatest(F.least(F.coalesce(F.col("logs")[lag], level) - level, F.lit(_LARGEST_SWING)), F.lit(-_LARGEST_SWING))
-        for lag in range(_LAGS)
-    ]
+    median = (known[((count - 1) / 2).cast("int")] + known[(count / 2).cast("int")]) / 2
+    swings = [_believable(or_zero(F.col("logs")[lag] - level)) for lag in range(_LAGS)]
     youth = [(count == months).cast("double") for months in range(1, _LAGS)]
     newness = 1 / (1 + F.col("age"))
     return (

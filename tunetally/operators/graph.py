@@ -5,6 +5,9 @@ arrives at the other end. An edge from every artist to itself carries the value
 steps run between two written tables, and there is no limit on the number of steps.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ _RANK_STEPS = 12
 
 
 def invitations(artists: DataFrame, song_credits: DataFrame) -> DataFrame:
-    """How often (`weight`) the artist `source` had `target` as a guest; both stored and different."""
+    """How often (`weight`) the stored artist `source` had another one, `target`, as a guest."""
     stored = artists.select("artist_id")
     return (
         song_credits.where(F.col("artist_id") != F.col("guest_id"))
@@ -31,21 +34,26 @@ def invitations(artists: DataFrame, song_credits: DataFrame) -> DataFrame:
 
 
 def _two_way_with_loops(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions with `length` 1, and a loop of length 0 at both its ends."""
     ends = F.array("source", "target")
     return (
-        edges.select(F.explode(ends).alias("from"), ends.alias("ends"))
-        .select(F.col("from").alias("source"), F.explode("ends").alias("target"))
+        edges.select(F.explode(ends).alias("start"), ends.alias("ends"))
+        .select(F.col("start").alias("source"), F.explode("ends").alias("target"))
         .distinct()
+        .withColumn("length", (F.col("source") != F.col("target")).cast("int"))
     )
 
 
-def _step(state: DataFrame, edges: DataFrame, *values: Column, on: tuple[str, ...] = ()) -> DataFrame:
+def _step(state: DataFrame, edges: DataFrame, *values: Column, on: Sequence[str] = ()) -> DataFrame:
+    """Send each artist's row along their edges, and aggregate `values` over what arrives."""
     sent = splittable(state, "artist_id").withColumnRenamed("artist_id", "source")
-    return sent.join(edges, ["source", *on]).groupBy(F.col("target").alias("artist_id")).agg(*values)
+    arrived = sent.join(edges, ["source", *on])
+    return arrived.groupBy(F.col("target").alias("artist_id")).agg(*values)
 
 
 def _vertices(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("source") == F.col("target")).select(F.col("source").alias("artist_id"))
+    loops = edges.where(F.col("source") == F.col("target"))
+    return loops.select(F.col("source").alias("artist_id"))
 
 
 def connected_groups(artists: DataFrame, song_credits: DataFrame) -> DataFrame:
@@ -65,20 +73,20 @@ def connected_groups(artists: DataFrame, song_credits: DataFrame) -> DataFrame:
         levels.append(materialize(leaders))
         edges, remaining = materialize_and_measure(_contracted(edges, levels[-1]), F.count("*"))
 
-    roots = artists.select("artist_id", F.col("artist_id").alias("leader"))
-    if levels:
-        upper = levels.pop()
-        for lower in reversed([roots, *levels]):
-            upper = lower.join(upper.toDF("leader", "root"), "leader", "left").select(
-                "artist_id", F.coalesce("root", "leader").alias("leader")
-            )
-        roots = materialize(upper)
+    everyone = artists.select("artist_id", F.col("artist_id").alias("leader"))
+    roots = materialize(reduce(_follow_leaders, reversed([everyone, *levels])))
     groups = roots.groupBy("leader").agg(
         F.min("artist_id").alias("group_id"), F.count("*").alias("group_size")
     )
     return roots.join(splittable(groups, "leader"), "leader").drop("leader")
 
 
+def _follow_leaders(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """Give the artists of one level their leader's leader on the levels above, if there is one."""
+    followed = lower.join(upper.toDF("leader", "root"), "leader", "left")
+    return followed.select("artist_id", F.coalesce("root", "leader").alias("leader"))
+
+
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     between_leaders = (
         edges.where(F.col("source") < F.col("target"))
@@ -99,20 +107,20 @@ def distances(artists: DataFrame, song_credits: DataFrame, source: str | None =
         start = artists.orderBy(F.desc("monthly_listeners"), "artist_id").limit(1)
     else:
         start = artists.where(F.col("artist_id") == source)
-    edges = _two_way_with_loops(invitations(artists, song_credits))
-    edges = materialize(edges.withColumn("length", (F.col("source") != F.col("target")).cast("int")))
+    edges = materialize(_two_way_with_loops(invitations(artists, song_credits)))
     hops = F.col("hops")
     nearest = F.min(hops + F.col("length")).alias("hops")
     reached = start.select("artist_id", F.lit(0).alias("hops"))
-    found, depth, frontier = [reached], 0, True
+    found, depth, frontier = [reached], 0, 1
     while frontier:
-        reached = reached.where(hops >= depth - 1)
-        for level in range(depth, depth + _DISTANCE_STEPS):
-            lengths = F.sequence(F.lit(0), (hops == level).cast("int"))
-            reached = _step(reached.withColumn("length", F.explode(lengths)), edges, nearest, on=("length",))
-        reached, frontier = materialize_and_measure(reached, F.count_if(hops == depth + _DISTANCE_STEPS))
-        found.append(reached.where(hops > depth))
-        depth += _DISTANCE_STEPS
+        known, depth = depth, depth + _DISTANCE_STEPS
+        reached = reached.where(hops >= known - 1)
+        for level in range(known, depth):
+            # Everyone takes their loop, and only the newest level takes its other edges too.
+            lengths = F.explode(F.sequence(F.lit(0), (hops == level).cast("int")))
+            reached = _step(reached.withColumn("length", lengths), edges, nearest, on=["length"])
+        reached, frontier = materialize_and_measure(reached, F.count_if(hops == depth))
+        found.append(reached.where(hops > known))
     return artists.select("artist_id").join(union_all(found), "artist_id", "left")
 
 
@@ -142,15 +150,16 @@ def influence(
         for _ in range(_RANK_STEPS):
             ranks = _step(ranks, edges, *values)
         ranks, error = materialize_and_measure(ranks, F.max(F.abs(remainder / score)))
-    everyone = artists.join(ranks, "artist_id", "left").select("artist_id", "score").fillna({"score": 1.0})
+    everyone = artists.join(ranks, "artist_id", "left").select("artist_id", "score").fillna(1.0)
     return everyone.withColumn("score", score / everyone.agg(F.avg("score")).scalar())
 
 
 def _outgoing_shares(edges: DataFrame) -> DataFrame:
-    """Each edge's share of its source's weight, and a loop without a share for everyone involved."""
+    """Each edge's share of its source's weight, and a loop with no share for everyone involved."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = edges.join(splittable(totals, "source"), "source").select(
         "source", "target", (F.col("weight") / F.col("total")).alias("share")
     )
     involved = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    return shares.unionByName(involved.withColumns({"target": F.col("source"), "share": F.lit(0.0)}))
+    loops = involved.withColumns({"target": F.col("source"), "share": F.lit(0.0)})
+    return shares.unionByName(loops)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.forms import broken_rule
@@ -58,8 +58,14 @@ def stored_ids(tables: Tables, entity: str, earner_type: str | None = None) -> D
     return rows.select(F.lit(entity).alias("entity"), F.col(id_column(entity)).alias("row_id"))
 
 
+def named_parent(key: ForeignKey) -> Column:
+    """The id that a row names through a foreign key; null in the other books of the ledgers."""
+    value = F.col(key.column)
+    return F.when(F.col("book") == key.book, value) if key.book else value
+
+
 def key_values(tables: Tables, key: ForeignKey) -> DataFrame:
-    """entity and row_id of the parent that each row names through a foreign key, if it names one."""
+    """entity and row_id of the parent that each row names through a foreign key, if any."""
     rows = tables[key.table].where(F.col(key.column).isNotNull())
     if key.book:
         rows = rows.where(F.col("book") == key.book)
@@ -106,7 +112,9 @@ def blockers(tables: Tables, entities: Iterable[str]) -> DataFrame:
         # A credit in which an artist is their own guest is one row, not two.
         guest = F.nullif("guest_id", "artist_id")
         sources["song_credits"] = sources["song_credits"].withColumn("guest_id", guest)
-    uses = union_all(key_values(sources, key).withColumn("blocker", F.lit(named[key])) for key in keys)
+    uses = union_all(
+        key_values(sources, key).withColumn("blocker", F.lit(named[key])) for key in keys
+    )
     return uses.groupBy("entity", "row_id", "blocker").agg(F.count("*").alias("n"))
 
 

@@ -100,7 +100,9 @@ def reprice(play_events: DataFrame, songs: DataFrame, changes: DataFrame) -> Dat
     whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_rate = F.last("new_rate", ignorenulls=True)
     slots = (
-        moments.withColumns({"rate": last_rate.over(in_slot), "closing_rate": last_rate.over(whole_slot)})
+        moments.withColumns(
+            {"rate": last_rate.over(in_slot), "closing_rate": last_rate.over(whole_slot)}
+        )
         .groupBy("song_id", "slot", "closing_rate", month_of("at").alias("month"))
         .agg(
             F.count_if(is_play).alias("plays"),
@@ -109,7 +111,9 @@ def reprice(play_events: DataFrame, songs: DataFrame, changes: DataFrame) -> Dat
         )
     )
 
-    earlier = Window.partitionBy("song_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("song_id").orderBy("slot").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     opening_rate = F.coalesce("inherited_rate", "royalty_rate")
     return (
         slots.withColumn("inherited_rate", F.last("closing_rate", ignorenulls=True).over(earlier))

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.forms import broken_rule
 from tunetally.operators.frames import Tables, with_month_text
-from tunetally.operators.integrity import flag_known, stored_ids
+from tunetally.operators.integrity import flag_known, named_parent, stored_ids
 from tunetally.schemas import EXPORT_TABLES, FOREIGN_KEYS, TABLES, TEXT
 
 INVALID = "invalid"
 ORPHANED = "orphaned"
 
-# Every table comes after its parents. The tables of one group can load side by side.
+# Every table comes after its parents. The tables of one group load side by side, so the large ones
+# that nothing waits for go last.
 LOAD_ORDER = (
-    ("subscribers", "earners", "albums", "podcasts", "play_log"),
+    ("earners", "albums", "podcasts"),
     ("artists", "songs", "episodes"),
-    ("song_credits", "ledgers"),
+    ("play_log", "ledgers", "song_credits", "subscribers"),
 )
 
 # The column that is added up when two rows of a monthly table turn out to share a key.
@@ -24,7 +25,9 @@ _MEASURES = {"play_log": "plays", "ledgers": "amount"}
 
 def _value_flaw(name: str) -> Column:
     table = EXPORT_TABLES[name]
-    absent = [F.when(F.isnull(column), f"{column} missing") for column in table.key + table.required]
+    absent = [
+        F.when(F.isnull(column), f"{column} missing") for column in table.key + table.required
+    ]
     unfit = [
         F.concat(F.lit(f"{column} "), broken_rule(column, F.col(column)))
         for column, kind in table.columns.items()
@@ -41,10 +44,11 @@ def judge_export(rows: DataFrame, name: str, loaded: Tables) -> DataFrame:
     reasons = [_value_flaw(name)]
     for number, key in enumerate(key for key in FOREIGN_KEYS if key.table == name):
         parent, found = f"parent_{number}", f"found_{number}"
-        value = F.when(F.col("book") == key.book, F.col(key.column)) if key.book else F.col(key.column)
         ids = stored_ids(loaded, key.parent, key.earner_type)
-        rows = flag_known(rows.withColumn(parent, value), parent, ids, found)
-        reasons.append(F.when(F.col(parent).isNotNull() & ~F.col(found), f"{ORPHANED}: {key.column}"))
+        rows = flag_known(rows.withColumn(parent, named_parent(key)), parent, ids, found)
+        reasons.append(
+            F.when(F.col(parent).isNotNull() & ~F.col(found), f"{ORPHANED}: {key.column}")
+        )
     return rows.select(*EXPORT_TABLES[name].columns, F.coalesce(*reasons).alias("reason"))
 
 

@@ -61,7 +61,8 @@ def update_rows(
         for name in fields
     }
     packed = changes.select(*keys, F.struct(*fields).alias("change"))
-    return rows.join(packed, list(keys), "left").withColumns({**values, "updated": matched}).drop("change")
+    joined = rows.join(packed, list(keys), "left")
+    return joined.withColumns({**values, "updated": matched}).drop("change")
 
 
 def increment_counter(
@@ -104,13 +105,14 @@ def judge_updates(tables: Tables, entity: str, asked: DataFrame) -> DataFrame:
     """Each of the `edits.updates` for one table. Of the earners, only hosts can be updated."""
     ids = stored_ids(tables, entity, HOST if entity == "earners" else None)
     reason = F.coalesce(edits.update_flaw(entity), F.when(~F.col("is_stored"), edits.UNKNOWN))
-    return flag_known(asked, "row_id", ids, "is_stored").withColumn("reason", reason).drop("is_stored")
+    flagged = flag_known(asked, "row_id", ids, "is_stored")
+    return flagged.withColumn("reason", reason).drop("is_stored")
 
 
 def winning_values(valid_updates: DataFrame, entity: str) -> DataFrame:
     """Per row, the typed value of the latest update of each field; null for a field without one."""
     winners = [
-        parse_field(field, edits.latest(F.col("new_value"), F.col("field_name") == field)).alias(field)
+        parse_field(field, edits.latest("new_value", F.col("field_name") == field)).alias(field)
         for field in edits.UPDATABLE[entity]
     ]
     return valid_updates.groupBy(F.col("row_id").alias(id_column(entity))).agg(*winners)
@@ -123,7 +125,7 @@ def apply_updates(rows: DataFrame, valid_updates: DataFrame, entity: str) -> Dat
 
 
 def judge_deletes(tables: Tables, feed: DataFrame) -> DataFrame:
-    """Each distinct row that the feed asks to delete. Deletes neither cascade nor free each other."""
+    """Each row that the feed asks to delete, once. Deletes neither cascade nor free each other."""
     keys = ["entity", "row_id"]
     asked = edits.requests(feed, "delete", edits.DELETABLE).select(*keys, "edit_type").distinct()
     stored = union_all(stored_ids(tables, entity) for entity in edits.DELETABLE)

@@ -52,7 +52,9 @@ def artist_trends(play_log: DataFrame, song_credits: DataFrame) -> DataFrame:
         .withColumn("silent_until", silent_until)
         .withColumnRenamed("month", "logged_month")
         .withColumn("month", F.explode(months))
-        .withColumn("plays", or_zero(F.when(F.col("month") == F.col("logged_month"), F.col("plays"))))
+        .withColumn(
+            "plays", or_zero(F.when(F.col("month") == F.col("logged_month"), F.col("plays")))
+        )
     )
     return unbroken.select(
         "artist_id",

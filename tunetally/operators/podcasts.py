@@ -79,7 +79,7 @@ def scorecard(
 def sponsor_and_guest_reach(
     podcast_sponsors: DataFrame, episode_guests: DataFrame, episodes: DataFrame
 ) -> DataFrame:
-    """The podcasts, episodes and listens of every sponsor and special guest, by lower-cased name."""
+    """The podcasts, episodes and listens of every sponsor and guest, by lower-cased name."""
     sponsored = _distinct_names(podcast_sponsors, "podcast_id", "sponsor").join(
         splittable(episode_totals(episodes), "podcast_id"), "podcast_id", "left"
     )

@@ -45,7 +45,8 @@ def candidates(heard: DataFrame, song_genres: DataFrame, count: int) -> DataFram
     first_genres = song_genres.where(F.col("position") == 0).select("song_id", "genre")
     charted = (
         played.join(first_genres, "song_id", "left")
-        .select("user_id", "song_id", F.explode(F.array(F.lit(_OVERALL), F.lower("genre"))).alias("chart"))
+        .withColumn("chart", F.explode(F.array(F.lit(_OVERALL), F.lower("genre"))))
+        .select("user_id", "song_id", "chart")
         .dropna()
     )
     entries = materialize(charted.groupBy("chart", "song_id").agg(F.count("*").alias("listeners")))
@@ -71,7 +72,10 @@ def candidates(heard: DataFrame, song_genres: DataFrame, count: int) -> DataFram
     return (
         reach.join(charts, ["chart", "position"])
         .groupBy("user_id", "song_id")
-        .agg(F.max("listeners").alias("listeners"), F.max(F.col("listeners") * F.col("weight")).alias("score"))
+        .agg(
+            F.max("listeners").alias("listeners"),
+            F.max(F.col("listeners") * F.col("weight")).alias("score"),
+        )
         .join(heard, ["user_id", "song_id"], "left")
         .where(~F.col("earlier").eqNullSafe(True))
         .select("user_id", "song_id", "listeners", "score", F.isnotnull("earlier").alias("is_hit"))
@@ -82,4 +86,6 @@ def top_songs(options: DataFrame, measure: str, count: int) -> DataFrame:
     """Each user's `count` best candidates by `measure`, with their `position`."""
     best_first = Window.partitionBy("user_id").orderBy(F.desc(measure), "song_id")
     position = F.row_number().over(best_first).alias("position")
-    return options.select("user_id", position, "song_id", "is_hit").where(F.col("position") <= count)
+    return options.select("user_id", position, "song_id", "is_hit").where(
+        F.col("position") <= count
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetally.operators import edits
 from tunetally.operators.frames import Tables, union_all
-from tunetally.operators.integrity import key_values, stored_ids
+from tunetally.operators.integrity import key_values, named_parent, stored_ids
 from tunetally.schemas import FOREIGN_KEYS, OWNER_KEYS, ForeignKey, id_column
 from tunetally.sources.scratch import materialize, materialize_and_measure
 
@@ -27,7 +27,9 @@ def judge_rekeys(tables: Tables, feed: DataFrame) -> DataFrame:
     asked = edits.requests(feed, "rekey", edits.REKEYABLE, "other_id").distinct()
     mentions = {
         "stored": union_all(stored_ids(tables, entity) for entity in edits.REKEYABLE),
-        "pinned": union_all(key_values(tables, key) for key in FOREIGN_KEYS if not key.follows_rekey),
+        "pinned": union_all(
+            key_values(tables, key) for key in FOREIGN_KEYS if not key.follows_rekey
+        ),
         "leaving": asked.select("entity", "row_id"),
         "arriving": asked.select("entity", F.col("other_id").alias("row_id")),
     }
@@ -58,17 +60,15 @@ def rekey(
 ) -> dict[str, DataFrame]:
     """The tables that hold ids of `entities`, after the changes (entity, old_id, new_id).
 
-    All changes happen at once. The play log is history and has no foreign key, so it keeps the old ids.
+    All changes happen at once. The play log has no foreign key, so it keeps the old ids.
     """
     changed: dict[str, DataFrame] = {}
     for key in _places(entities) + [key for key in OWNER_KEYS if key.parent in entities]:
         rows = changed[key.table] if key.table in changed else tables[key.table]
         moves = mapping.where(F.col("entity") == key.parent).select("old_id", "new_id")
-        value = F.col(key.column)
-        named = F.when(F.col("book") == key.book, value) if key.book else value
         changed[key.table] = (
-            rows.join(moves, named == F.col("old_id"), "left")
-            .withColumn(key.column, F.coalesce("new_id", value))
+            rows.join(moves, named_parent(key) == F.col("old_id"), "left")
+            .withColumn(key.column, F.coalesce("new_id", key.column))
             .drop("old_id", "new_id")
         )
     if "podcast_hosts" in changed:
@@ -99,7 +99,7 @@ def resolve_chains(feed: DataFrame) -> DataFrame:
         feed.where(F.col("edit_type") == "rekey")
         .dropna(subset=["row_id", "other_id"])
         .groupBy("entity", F.col("row_id").alias("old_id"))
-        .agg(edits.latest(F.col("other_id")).alias("reached"))
+        .agg(edits.latest("other_id").alias("reached"))
     )
     goes_on = successors.select("entity", F.col("old_id").alias("reached"), F.lit(True).alias("on"))
     walks, just_ended = materialize_and_measure(

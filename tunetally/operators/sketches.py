@@ -60,7 +60,9 @@ def most_played(play_events: DataFrame, share: float = 0.001) -> DataFrame:
     Every item that reaches the share is therefore listed, and none with less than half of it.
     """
     tracked, listed = int(16 / share), int(2 / share)
-    named = play_events.where(F.col("media_type").isin(SONG, EPISODE) & F.col("media_id").isNotNull())
+    named = play_events.where(
+        F.col("media_type").isin(SONG, EPISODE) & F.col("media_id").isNotNull()
+    )
     return (
         once_each(named, "media_type", "media_id")
         .groupBy("media_type", F.pmod(F.spark_partition_id(), F.lit(_MERGE_FAN_IN)))

@@ -94,7 +94,9 @@ def with_history(
     )
     inherited = _history(_before(keys, ["slice"]), latest, totals)
     openings = summaries.select(
-        *keys, "slice", F.struct(*(inherited[name].alias(name) for name in inherited)).alias("start")
+        *keys,
+        "slice",
+        F.struct(*(value.alias(name) for name, value in inherited.items())).alias("start"),
     )
     own = _history(_before([*keys, "slice"], order), latest, totals)
     combined = {name: F.coalesce(own[name], F.col("start")[name]) for name in latest}

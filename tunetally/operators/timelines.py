@@ -3,7 +3,7 @@
 Every edit keeps a *view* of the rows it would find at its own key and at the other key it names.
 One pass lays the effects that follow from these views on a timeline per key, and reads fresh views
 off the timelines. An edit depends only on earlier ones, so views that no longer change are exactly
-those of the sequential run. That takes about as many passes as the longest chain of dependent edits.
+those of the sequential run. That takes about one pass per link in the longest chain of dependence.
 
 Most edits are *settled* much sooner, because nothing before them on their timelines is in doubt.
 They leave the loop and only their effects stay, so the later passes are small.
@@ -53,7 +53,9 @@ def decide(pending: DataFrame, stored: DataFrame) -> DataFrame:
     `pending` has the `EDIT_COLUMNS`. `stored` has key, earner_type, parent (a key) and holds.
     """
     stored_row = F.struct("key", "earner_type", "parent", "holds")
-    facts = stored.select("key", *_fields(_ORDER | _EFFECTS, occupied=F.lit(True), arrival=stored_row))
+    facts = stored.select(
+        "key", *_fields(_ORDER | _EFFECTS, occupied=F.lit(True), arrival=stored_row)
+    )
     views = pending.select("*", *_fields(_VIEW), F.lit(False).alias("settled"))
     one_pass, decided = _Pass(), []
     while True:
@@ -136,7 +138,9 @@ def _events() -> Column:
         F.col("own_key"),
         reads_holds=removes,
         occupied=F.when(inserts & _has_parent(), True).when(removes & applied, False),
-        arrival=F.when(inserts & applied, F.struct("new_origin", "own_type", "other.origin", F.lit(0))),
+        arrival=F.when(
+            inserts & applied, F.struct("new_origin", "own_type", "other.origin", F.lit(0))
+        ),
         hold=F.when(F.col("holds_own") & applied, 1),
         row_doubt=(inserts | removes) & in_doubt,
         hold_doubt=F.col("holds_own") & in_doubt,
@@ -171,11 +175,14 @@ class _Pass:
         self._held_on_arrival = F.when(F.isnotnull("arrival"), F.col("held"))
 
         holds = F.col("occupant.holds") + F.col("held") - F.col("held_before_occupant")
-        row = F.when(F.col("is_occupied"), F.col("occupant").withField("holds", F.when(reads_holds, holds)))
+        row = F.when(
+            F.col("is_occupied"), F.col("occupant").withField("holds", F.when(reads_holds, holds))
+        )
         doubts = F.col("row_doubts") + F.when(reads_holds, F.col("hold_doubts")).otherwise(0)
         released = F.when((side == "origin") & F.isnull("release"), F.col("releases")).otherwise(0)
         self._readings = [
-            *(F.any_value(F.when(side == name, row), True).alias(name) for name in ("own", "other")),
+            F.any_value(F.when(side == "own", row), True).alias("own"),
+            F.any_value(F.when(side == "other", row), True).alias("other"),
             F.max(released).alias("released"),
             F.max(doubts).alias("doubts"),
             F.any_value("before", True).alias("before"),

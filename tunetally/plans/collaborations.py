@@ -12,13 +12,15 @@ def collaboration_groups(spark: SparkSession, path: str) -> DataFrame:
     return graph.connected_groups(data["artists"], data["song_credits"])
 
 
-def collaboration_distance(spark: SparkSession, path: str, source_artist: str | None = None) -> DataFrame:
+def collaboration_distance(
+    spark: SparkSession, path: str, source_artist: str | None = None
+) -> DataFrame:
     """How many collaborations lie between each artist and the source, by default the most heard."""
     data = Dataset.open(spark, path)
     return graph.distances(data["artists"], data["song_credits"], source_artist)
 
 
 def collaboration_influence(spark: SparkSession, path: str) -> DataFrame:
-    """How sought after each artist is as a guest, weighing invitations by the inviter's standing."""
+    """How sought after each artist is as a guest, weighing invitations by the inviter's score."""
     data = Dataset.open(spark, path)
     return graph.influence(data["artists"], data["song_credits"])

@@ -25,4 +25,5 @@ COLLABORATION_DISTANCE = f"""
         FROM levels JOIN links ON list_contains(members, one) AND NOT list_contains(seen, other)
         GROUP BY hops, seen)
     SELECT artist_id, hops
-    FROM artists LEFT JOIN (SELECT hops, unnest(members) AS artist_id FROM levels) USING (artist_id)"""
+    FROM artists
+    LEFT JOIN (SELECT hops, unnest(members) AS artist_id FROM levels) USING (artist_id)"""

@@ -75,7 +75,9 @@ def run_commands(
     A job receives the month and those `options` that it has a parameter for. An unknown command
     does nothing. An error ends the sequence, and what the earlier commands published stays.
     """
-    takes = {name: inspect.signature(COMMANDS[name]).parameters for name in COMMANDS.keys() & commands}
+    takes = {
+        name: inspect.signature(COMMANDS[name]).parameters for name in COMMANDS.keys() & commands
+    }
     if unused := set(options).difference(*takes.values()):
         raise TypeError(f"none of the commands takes {', '.join(sorted(unused))}")
     if data.version == 0:

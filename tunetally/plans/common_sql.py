@@ -93,4 +93,5 @@ def as_seconds(text: str) -> str:
     """H:M:S text as seconds, or null."""
     hours, minutes, seconds = (f"try_cast(split_part({text}, ':', {n}) AS INT)" for n in (1, 2, 3))
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{1,3}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
-        AND {minutes} < 60 AND {seconds} < 60 THEN {hours} * 3600 + {minutes} * 60 + {seconds} END"""
+        AND {minutes} < 60 AND {seconds} < 60
+        THEN {hours} * 3600 + {minutes} * 60 + {seconds} END"""

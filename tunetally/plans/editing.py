@@ -25,7 +25,7 @@ def conform_new_songs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def insert_catalog_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Add the new songs, artists, hosts and episodes that break no constraint; report each outcome."""
+    """Add the songs, artists, hosts and episodes that break no constraint; report each outcome."""
     data = Dataset.open(spark, path)
     judged = materialize(
         union_all(maintenance.judge_inserts(data, entity, data[FEED]) for entity in INSERT_FORMS)
@@ -65,11 +65,18 @@ def update_host_cities(spark: SparkSession, path: str) -> DataFrame:
 
 
 def increment_episode_listens(spark: SparkSession, path: str) -> DataFrame:
-    """Add the feed's episode plays to the listen counters. A counter that is null stays null."""
+    """Add the feed's episode plays to the listen counters. A counter that is null stays null.
+
+    The feed is taken as a batch of new plays, so running the job again adds them again.
+    """
     data = Dataset.open(spark, path)
-    plays = listening.once_each(listening.plays_of(data["play_events"], listening.EPISODE), "episode_id")
+    plays = listening.once_each(
+        listening.plays_of(data["play_events"], listening.EPISODE), "episode_id"
+    )
     counts = plays.groupBy("episode_id").agg(F.count("*").alias("added"))
-    episodes = maintenance.increment_counter(data["episodes"], materialize(counts), ["episode_id"], "listens")
+    episodes = maintenance.increment_counter(
+        data["episodes"], materialize(counts), ["episode_id"], "listens"
+    )
     data.commit(Replace("episodes", episodes))
     return episodes.select("episode_id", "added", "listens")
 
@@ -112,7 +119,9 @@ def rekey_cascade(spark: SparkSession, path: str) -> DataFrame:
     """Give rows their new ids everywhere at once; report how many rows changed in each place."""
     data = Dataset.open(spark, path)
     judged = materialize(rekeys.judge_rekeys(data, data[FEED]))
-    mapping = accepted(judged).select("entity", "row_id", "other_id").toDF("entity", "old_id", "new_id")
+    mapping = accepted(judged).select("entity", "row_id", "other_id").toDF(
+        "entity", "old_id", "new_id"
+    )
     report = rekeys.changed_rows(data, mapping)
     data.commit(
         *(Replace(name, rows) for name, rows in rekeys.rekey(data, mapping).items()),
@@ -127,7 +136,7 @@ def resolve_rekey_chains(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replay_edit_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Apply every edit in time order, each against what the earlier ones left; report each outcome."""
+    """Apply every edit in time order, against what the earlier ones left; report each outcome."""
     data = Dataset.open(spark, path)
     judged = materialize(replay.judge_in_order(data, data[FEED]))
     data.commit(

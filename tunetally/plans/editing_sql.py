@@ -30,7 +30,8 @@ def winning_edits(entity: str, field: str, value: str, valid: str = "value IS NO
     return f"""(
         SELECT row_id, edit_id, value FROM (SELECT *, {value} AS value FROM {EDITS})
         WHERE entity = '{entity}' AND edit_type = 'update' AND field_name = '{field}' AND {valid}
-        QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY edited_at DESC, edit_id DESC) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY row_id
+                                   ORDER BY edited_at DESC, edit_id DESC) = 1)"""
 
 
 WINNING_LISTENER_EDITS = winning_edits("artists", "monthly_listeners", as_counter("new_value"))
@@ -103,7 +104,8 @@ LINK_ARTISTS_AND_HOSTS = f"""
         FROM {MAIN_CREDITS}
         UNION ALL SELECT 'podcasts', podcast_id, earner_id, false FROM {LISTED_HOSTS}
         UNION ALL
-        SELECT entity, row_id, other_id, true FROM catalog_edits JOIN {STORED_IDS} USING (entity, row_id)
+        SELECT entity, row_id, other_id, true
+        FROM catalog_edits JOIN {STORED_IDS} USING (entity, row_id)
         WHERE edit_type = 'link' AND CASE entity
             WHEN 'songs' THEN other_id IN (SELECT artist_id FROM artists)
             WHEN 'podcasts' THEN other_id IN (SELECT earner_id FROM {HOSTS}) END)

@@ -39,12 +39,16 @@ def episodes_by_podcast_name(
     return catalog.episodes_by_podcast_name(Dataset.open(spark, path), podcast_names, keep_empty)
 
 
-def songs_by_artist_name(spark: SparkSession, path: str, artist_names: Keys = WATCHED_ARTISTS) -> DataFrame:
+def songs_by_artist_name(
+    spark: SparkSession, path: str, artist_names: Keys = WATCHED_ARTISTS
+) -> DataFrame:
     """The songs of the artists with these names, with album and release date."""
     return catalog.songs_by_artist_name(Dataset.open(spark, path), artist_names)
 
 
-def songs_by_album_name(spark: SparkSession, path: str, album_names: Keys = WATCHED_ALBUMS) -> DataFrame:
+def songs_by_album_name(
+    spark: SparkSession, path: str, album_names: Keys = WATCHED_ALBUMS
+) -> DataFrame:
     """The songs of the albums with these names, once for each main artist."""
     return catalog.songs_by_album_name(Dataset.open(spark, path), album_names)
 

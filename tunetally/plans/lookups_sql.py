@@ -3,7 +3,8 @@
 from tunetally.plans.common_sql import HOSTS, LISTED_HOSTS, MAIN_CREDITS, as_seconds
 
 _SONG = "title, current_plays, royalty_rate, royalty_paid, released_on, lang, duration"
-_EPISODE = f"episode_id, title, listens, ad_count, {as_seconds('duration')} AS duration_s, released_on"
+_EPISODE = f"""
+    episode_id, title, listens, ad_count, {as_seconds("duration")} AS duration_s, released_on"""
 
 SONGS_FOR_ARTIST = f"""
     SELECT artist_id, artist_name, song_id, album_id, {_SONG}

@@ -1,4 +1,4 @@
-"""Jobs that learn from listening. Each model records its score, and a baseline's, in `model_scores`."""
+"""Jobs that learn from listening. Models record their score and a baseline's in `model_scores`."""
 
 import logging
 
@@ -23,7 +23,9 @@ def _record(
     data.commit(Append("model_scores", data.spark.range(1, numPartitions=1).select(*columns)))
 
 
-def forecast_song_plays(spark: SparkSession, path: str, month: Month = OPEN_MONTH, back_test: bool = True) -> DataFrame:
+def forecast_song_plays(
+    spark: SparkSession, path: str, month: Month = OPEN_MONTH, back_test: bool = True
+) -> DataFrame:
     """Forecast each song's plays and royalties, against the baseline of repeating the last month.
 
     With `back_test` the forecast is for the last closed month before `month`, whose plays are
@@ -38,15 +40,21 @@ def forecast_song_plays(spark: SparkSession, path: str, month: Month = OPEN_MONT
     return forecasts.drop("previous")
 
 
-def predict_lapsed_subscribers(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
+def predict_lapsed_subscribers(
+    spark: SparkSession, path: str, month: Month = OPEN_MONTH
+) -> DataFrame:
     """Score held-out accounts by their risk of having lapsed, against ranking by fewest plays."""
     data = Dataset.open(spark, path)
     scored = churn.lapse_risk(data["subscribers"], data["play_events"], month)
-    _record(data, "predict_lapsed_subscribers", month, "area_under_roc", *churn.ranking_quality(scored))
+    _record(
+        data, "predict_lapsed_subscribers", month, "area_under_roc", *churn.ranking_quality(scored)
+    )
     return scored.drop("plays")
 
 
-def recommend_songs(spark: SparkSession, path: str, month: Month = OPEN_MONTH, count: int = 10) -> DataFrame:
+def recommend_songs(
+    spark: SparkSession, path: str, month: Month = OPEN_MONTH, count: int = 10
+) -> DataFrame:
     """Recommend unplayed songs from the plays before `month`, against the most listened to songs.
 
     Both are scored by how many of their recommendations were played during `month`.

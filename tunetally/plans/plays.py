@@ -39,15 +39,19 @@ def genre_charts(spark: SparkSession, path: str, size: int = 10) -> DataFrame:
 
 
 def close_play_month(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
-    """Move every song's counter into the month's play log and reset it; return the month as written.
+    """Move every song's counter into the play log and reset it; return the month as written.
 
-    Both tables change in one version, so no play is lost or counted twice, and closing again adds 0.
+    Both tables change in one version, so no play is lost or counted twice. Closing again adds 0.
     """
     data = Dataset.open(spark, path)
     months = [as_month(month)]
-    counters = data["songs"].select("song_id", month_literal(month), F.col("current_plays").alias("plays"))
+    counters = data["songs"].select(
+        "song_id", month_literal(month), F.col("current_plays").alias("plays")
+    )
     data.commit(
-        Replace("play_log", play_counts.add_to_log(data.read("play_log", months), counters), months),
+        Replace(
+            "play_log", play_counts.add_to_log(data.read("play_log", months), counters), months
+        ),
         Replace("songs", data["songs"].withColumn("current_plays", F.lit(0))),
     )
     closed = data.read("play_log", months).join(data["songs"], "song_id", "left")
@@ -55,7 +59,7 @@ def close_play_month(spark: SparkSession, path: str, month: Month = OPEN_MONTH)
 
 
 def reprice_plays(spark: SparkSession, path: str) -> DataFrame:
-    """Each song's monthly royalties, with every play priced at the rate in force when it happened."""
+    """Each song's monthly royalties, with every play priced at the rate in force at its time."""
     data = Dataset.open(spark, path)
     changes = listening.rate_changes(data["catalog_edits"])
     return listening.reprice(data["play_events"], data["songs"], changes)
@@ -64,7 +68,9 @@ def reprice_plays(spark: SparkSession, path: str) -> DataFrame:
 def sponsor_and_guest_reach(spark: SparkSession, path: str) -> DataFrame:
     """How many podcasts, episodes and listens each sponsor and each special guest reaches."""
     data = Dataset.open(spark, path)
-    return podcasts.sponsor_and_guest_reach(data["podcast_sponsors"], data["episode_guests"], data["episodes"])
+    return podcasts.sponsor_and_guest_reach(
+        data["podcast_sponsors"], data["episode_guests"], data["episodes"]
+    )
 
 
 def approx_monthly_listeners(spark: SparkSession, path: str) -> DataFrame:

@@ -64,6 +64,7 @@ SPONSOR_AND_GUEST_REACH = """
         FROM (SELECT DISTINCT podcast_id, lower(unnest(sponsors)) AS name FROM podcasts)
         LEFT JOIN episodes USING (podcast_id)
         UNION ALL
-        SELECT DISTINCT 'guest', lower(unnest(guests)), podcast_id, episode_id, listens FROM episodes)
+        SELECT DISTINCT 'guest', lower(unnest(guests)), podcast_id, episode_id, listens
+        FROM episodes)
     WHERE name IS NOT NULL
     GROUP BY kind, name"""

@@ -14,7 +14,8 @@ def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
     data = Dataset.open(spark, path)
     pending = edits.requests(data["catalog_edits"], "insert", INSERT_FORMS).distinct()
     ids = union_all([pending, *(integrity.stored_ids(data, entity) for entity in INSERT_FORMS)])
-    found = [integrity.duplicate_keys(ids.withColumnRenamed("entity", "table_name"), ["row_id"], "table_name")]
+    ids = ids.withColumnRenamed("entity", "table_name")
+    found = [integrity.duplicate_keys(ids, ["row_id"], "table_name")]
     for name in ("play_log", "ledgers"):
         rows = data[name].withColumn("table_name", F.lit(name))
         found.append(integrity.duplicate_keys(rows, TABLES[name].key, "table_name"))
@@ -39,7 +40,9 @@ def invalid_values(spark: SparkSession, path: str) -> DataFrame:
     """The values of pending inserts that are too long for their column or lack its form."""
     feed = Dataset.open(spark, path)["catalog_edits"]
     findings = union_all(
-        integrity.invalid_values(edits.inserts(feed, entity), ("row_id", *form.fields), "edit_id", "entity")
+        integrity.invalid_values(
+            edits.inserts(feed, entity), ("row_id", *form.fields), "edit_id", "entity"
+        )
         for entity, form in INSERT_FORMS.items()
     )
     return findings.select("edit_id", "field_name", "entity", "rule", "raw_value").distinct()

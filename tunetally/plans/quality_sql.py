@@ -22,13 +22,15 @@ def _fields_of(entity: str, struct: str) -> str:
     return f"""
         SELECT * FROM (SELECT edit_id, entity, row_id, unnest({struct})
                        FROM {INSERTS} WHERE entity = '{entity}')
-        UNPIVOT INCLUDE NULLS (raw_value FOR field_name IN (COLUMNS(* EXCLUDE (edit_id, entity))))"""
+        UNPIVOT INCLUDE NULLS (
+            raw_value FOR field_name IN (COLUMNS(* EXCLUDE (edit_id, entity))))"""
 
 
 # One row per insert and field.
 INSERT_FIELDS = f"""(
     {_fields_of("songs", "new_song")} UNION ALL {_fields_of("artists", "new_artist")}
-    UNION ALL {_fields_of("earners", "new_host")} UNION ALL {_fields_of("episodes", "new_episode")})"""
+    UNION ALL {_fields_of("earners", "new_host")}
+    UNION ALL {_fields_of("episodes", "new_episode")})"""
 
 REQUIRED_FIELDS = """(
     SELECT entity, unnest(string_split('row_id ' || names, ' ')) AS field_name
@@ -37,7 +39,7 @@ REQUIRED_FIELDS = """(
                  ('earners', 'first_name last_name email flat_fee ad_bonus'),
                  ('episodes', 'title podcast_id')) AS required(entity, names))"""
 
-# One row per foreign key value: its place, the parent table, the id and the type of earner it needs.
+# One row per foreign key value: its place, the parent table, the id and the earner type it needs.
 KEY_VALUES = f"""(
     SELECT 'artists.label_id' AS place, 'earners' AS entity, label_id AS row_id, 'label' AS needs
     FROM artists
@@ -57,7 +59,8 @@ HOLDS = f"""(
     UNION ALL SELECT 'songs', song_id, 'genres' FROM (SELECT song_id, unnest(genres) FROM songs)
     UNION ALL SELECT 'artists', unnest(list_distinct([artist_id, guest_id])), 'song_credits'
               FROM song_credits
-    UNION ALL SELECT book || 's', party_id, 'ledgers' FROM ledgers WHERE book IN ('earner', 'artist')
+    UNION ALL SELECT book || 's', party_id, 'ledgers' FROM ledgers
+              WHERE book IN ('earner', 'artist')
     UNION ALL SELECT 'earners', label_id, 'artists' FROM artists
     UNION ALL SELECT 'earners', earner_id, 'podcasts' FROM {LISTED_HOSTS}
     UNION ALL SELECT 'episodes', episode_id, 'guests'
@@ -80,7 +83,8 @@ DUPLICATE_KEYS = f"""
     GROUP BY table_name, key_text HAVING count(*) > 1"""
 
 MISSING_VALUES = f"""
-    SELECT entity, field_name, count(edit_id) AS checked, count(edit_id) - count(raw_value) AS missing
+    SELECT entity, field_name, count(edit_id) AS checked,
+           count(edit_id) - count(raw_value) AS missing
     FROM {REQUIRED_FIELDS} LEFT JOIN {INSERT_FIELDS} USING (entity, field_name)
     GROUP BY entity, field_name"""
 

@@ -89,7 +89,7 @@ def financial_summary(spark: SparkSession, path: str) -> DataFrame:
 def financial_report_export(spark: SparkSession, path: str) -> DataFrame:
     """Write the twelve reports as UTF-8 text, one folder each; return the lines as read back.
 
-    The files take the place of the earlier export. `Dataset.folders("financial_reports")` finds them.
+    The files replace the earlier export. `Dataset.folders("financial_reports")` finds them.
     """
     data = Dataset.open(spark, path)
     summary = finance.financial_summary(data["ledgers"], data["earners"])

@@ -11,7 +11,8 @@ PARTY_ENTRIES = f"""(
            CASE WHEN book <> 'revenue' THEN party_id END AS party_id,
            year(month)::INT AS year, month, amount
     FROM {ENTRIES} LEFT JOIN earners ON earner_id = party_id
-    WHERE book IN ('revenue', 'artist') OR (book = 'earner' AND earner_type IN ('label', 'host')))"""
+    WHERE book IN ('revenue', 'artist')
+          OR (book = 'earner' AND earner_type IN ('label', 'host')))"""
 
 
 def _report(party_type: str, *keys: str) -> str:
@@ -42,7 +43,8 @@ FINANCIAL_SUMMARY = f"""
     WITH entries AS {PARTY_ENTRIES}
     SELECT party_type, party_id, 'month' AS grain, year, month, {_AMOUNT} FROM entries GROUP BY ALL
     UNION ALL SELECT party_type, party_id, 'year', year, NULL, {_AMOUNT} FROM entries GROUP BY ALL
-    UNION ALL SELECT party_type, party_id, 'total', NULL, NULL, {_AMOUNT} FROM entries GROUP BY ALL"""
+    UNION ALL SELECT party_type, party_id, 'total', NULL, NULL, {_AMOUNT} FROM entries GROUP BY ALL
+"""
 
 FINANCIAL_REPORT_EXPORT = f"""
     SELECT party_type || CASE grain WHEN 'month' THEN '_monthly' WHEN 'year' THEN '_annual'
@@ -62,7 +64,7 @@ MONTHLY_INCOME_STATEMENT = f"""
         SELECT month, {money("sum(amount)")} AS income,
                {money("sum(amount) FILTER (kind = 'earner/host')")} AS host_paid,
                {money("sum(amount) FILTER (kind = 'earner/label')")} AS label_paid,
-               {money("sum(amount) FILTER (book = 'earner' AND kind NOT IN ('earner/host', 'earner/label'))")}
+               {money("sum(amount) FILTER (book = 'earner' AND kind !~ 'earner/(host|label)')")}
                    AS other_paid,
                {money("sum(amount) FILTER (book = 'revenue')")} AS net_revenue
         FROM (SELECT *, concat(book, '/', earner_type) AS kind

@@ -73,7 +73,9 @@ def _run_alone(data: Dataset, step: str, month: Month) -> DataFrame:
     return additions.join(_month_balances(data, month), ["book", "party_id"])
 
 
-def settle_in_steps(data: Dataset, month: Month, run_id: str, stop_after: str | None = None) -> None:
+def settle_in_steps(
+    data: Dataset, month: Month, run_id: str, stop_after: str | None = None
+) -> None:
     """Settle a month so that the run can be stopped, resumed and submitted again without harm.
 
     Each step publishes its postings to `run_postings` together with the run's progress, and is not
@@ -144,7 +146,8 @@ def pay_labels(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> Dat
 
 def pay_artists(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
     """Post every performer's share of the month's royalties to the artist book."""
-    return _run_alone(Dataset.open(spark, path), "artists", month).toDF("book", "artist_id", "posted", "amount").drop("book")
+    paid = _run_alone(Dataset.open(spark, path), "artists", month)
+    return paid.select(F.col("party_id").alias("artist_id"), "posted", "amount")
 
 
 def deduct_month_payouts(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
@@ -179,4 +182,6 @@ def settle_month_restart(
     stored = ledger.book_totals(before).unpivot([], books, "book", "stored")
     settled = ledger.book_totals(after).unpivot([], books, "book", "amount")
     difference = money(F.col("amount") - F.col("stored"))
-    return stored.join(settled, "book").select("book", "stored", difference.alias("posted"), "amount")
+    return stored.join(settled, "book").select(
+        "book", "stored", difference.alias("posted"), "amount"
+    )

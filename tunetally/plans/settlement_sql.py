@@ -68,10 +68,11 @@ COLLECT_SUBSCRIPTIONS = f"""{_OWED}
     GROUP BY month"""
 
 DEDUCT_MONTH_PAYOUTS = f"""
-    SELECT {JUNE} AS month, host_paid, label_paid, {money("stored - host_paid - label_paid")} AS revenue
+    SELECT {JUNE} AS month, host_paid, label_paid,
+           {money("stored - host_paid - label_paid")} AS revenue
     FROM (
-        SELECT {money("sum(amount) FILTER (book = 'earner' AND earner_type = 'host')")} AS host_paid,
-               {money("sum(amount) FILTER (book = 'earner' AND earner_type = 'label')")} AS label_paid,
+        SELECT {money("sum(amount) FILTER (book = 'earner' AND earner_type = 'host')")} host_paid,
+               {money("sum(amount) FILTER (book = 'earner' AND earner_type = 'label')")} label_paid,
                {money("sum(amount) FILTER (book = 'revenue')")} AS stored
         FROM {ENTRIES} LEFT JOIN earners ON earner_id = party_id
         WHERE month = {JUNE})"""
@@ -85,7 +86,8 @@ SETTLE_MONTH_RESTART = f"""{_OWED}
 
 RUN_COMMAND_SEQUENCE = f"""{_OWED}
     SELECT step, command,
-           {money(f"{_stored('revenue')} + collections * {_FEES} - payouts * {_EARNED}")} AS revenue_total,
+           {money(f"{_stored('revenue')} + collections * {_FEES} - payouts * {_EARNED}")}
+               AS revenue_total,
            {money(f"{_stored('earner')} + payouts * {_EARNED}")} AS earner_total,
            {money(f"{_stored('artist')} + payouts * {_SHARED}")} AS artist_total
     FROM (VALUES (1, 'collect_subscriptions', 1, 0), (2, 'pay_earners', 1, 1), (3, 'refresh', 1, 1),

@@ -18,7 +18,9 @@ def episode_payouts(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -
 def podcast_scorecard(spark: SparkSession, path: str) -> DataFrame:
     """Each podcast's audience and advertising beside the monthly cost of its hosts."""
     data = Dataset.open(spark, path)
-    return podcasts.scorecard(data["podcasts"], data["podcast_hosts"], data["earners"], data["episodes"])
+    return podcasts.scorecard(
+        data["podcasts"], data["podcast_hosts"], data["earners"], data["episodes"]
+    )
 
 
 def song_royalty_lines(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
@@ -28,10 +30,14 @@ def song_royalty_lines(spark: SparkSession, path: str, month: Month = OPEN_MONTH
     return lines.select("label_id", "artist_id", "song_id", month_literal(month), "amount")
 
 
-def label_royalties_by_service(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
+def label_royalties_by_service(
+    spark: SparkSession, path: str, month: Month = OPEN_MONTH
+) -> DataFrame:
     """Append each label's royalties under the brand that pays it; return the month as written."""
     data = Dataset.open(spark, path)
-    owed = royalties.label_royalties(data["earners"], data["artists"], data["song_credits"], data["songs"])
+    owed = royalties.label_royalties(
+        data["earners"], data["artists"], data["song_credits"], data["songs"]
+    )
     data.commit(Append("service_payments", owed.withColumn("month", month_literal(month))))
     return data.read("service_payments", [as_month(month)])
 

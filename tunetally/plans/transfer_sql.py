@@ -8,7 +8,8 @@ def _short(*columns: str, limit: int = 255) -> str:
 
 
 def _has(column: str, parent: str, key: str, condition: str = "true") -> str:
-    return f"{column} IN (SELECT {key} FROM checked_{parent} WHERE valid AND linked AND {condition})"
+    loaded = f"SELECT {key} FROM checked_{parent} WHERE valid AND linked AND {condition}"
+    return f"{column} IN ({loaded})"
 
 
 _DURATION = f"(duration IS NULL OR {as_seconds('duration')} IS NOT NULL)"
@@ -17,7 +18,8 @@ _DURATION = f"(duration IS NULL OR {as_seconds('duration')} IS NOT NULL)"
 _RULES = {
     "subscribers": (_short("user_id", "first_name", "last_name", "email", "service_name"), "true"),
     "earners": (
-        _short("earner_id", "earner_type", "service_name", "label_name", "first_name", "last_name", "email")
+        _short("earner_id", "earner_type", "service_name", "label_name")
+        + f" AND {_short('first_name', 'last_name', 'email')}"
         + f" AND {_short('phone', limit=10)} AND {_short('city', limit=50)}",
         "true",
     ),
@@ -54,7 +56,8 @@ _CHECKED = ", ".join(
 )
 
 INITIALIZE_DATASET = f"WITH {_CHECKED} " + " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, count(*) AS rows_read, count(*) FILTER (NOT valid) AS invalid,
+    f"""SELECT '{name}' AS table_name, count(*) AS rows_read,
+               count(*) FILTER (NOT valid) AS invalid,
                count(*) FILTER (valid AND NOT linked) AS orphaned,
                count(*) FILTER (valid AND linked) AS loaded
         FROM checked_{name}"""

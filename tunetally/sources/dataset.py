@@ -84,8 +84,8 @@ class _Contents:
 class Dataset:
     """One version of the back office's tables, and the means to publish the next.
 
-    `marks` are small records of progress, such as the last batch of a stream. They are published
-    together with the tables, which is what lets a job resume without doing anything twice.
+    `marks` are small records of progress, such as the finished steps of a settlement. They are
+    published together with the tables, which lets a job resume without doing anything twice.
     """
 
     def __init__(self, spark: SparkSession, export: str, root: str | None = None):
@@ -144,6 +144,15 @@ class Dataset:
         """The folders that jobs have written for a table and that belong to this version."""
         return [f"{self.root}/{name}/{folder}" for folder in self._contents(name).folders]
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The batch folders of a table that this version does not read.
+
+        They can be removed once no job is writing and no reader is on an older version.
+        """
+        used = {folder.partition("/")[0] for folder in self._contents(name).folders}
+        batches = files.list_names(self.spark, f"{self.root}/{name}")
+        return [f"{self.root}/{name}/{batch}" for batch in batches if batch not in used]
+
     def written_months(self, name: str) -> list[date | None]:
         """The months of a table that jobs have written."""
         return _months({_partition_name(folder) for folder in self._contents(name).folders})

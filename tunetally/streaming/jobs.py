@@ -55,17 +55,23 @@ def stream_play_log_upsert(spark: SparkSession, path: str, inbox: str | None = N
     data = Dataset.open(spark, path)
     job = "stream_play_log_upsert"
     unreadable = data.read("play_log", [None]).withColumn("reason", F.lit(edits.INVALID))
-    data.commit(quarantine(job, "play_log", unreadable), Replace("play_log", unreadable.limit(0), [None]))
+    data.commit(
+        quarantine(job, "play_log", unreadable), Replace("play_log", unreadable.limit(0), [None])
+    )
 
     def select(events: DataFrame) -> DataFrame:
         # Sound plays collapse into counts, while an incomplete one travels whole to the quarantine.
         is_incomplete = F.isnull("media_id") | F.isnull("played_at")
         whole = F.when(is_incomplete, F.struct(events.columns))
-        return plays_of(events.withColumns({"incomplete": whole, "month": month_of("played_at")}), SONG)
+        return plays_of(
+            events.withColumns({"incomplete": whole, "month": month_of("played_at")}), SONG
+        )
 
     def merge(plays: DataFrame) -> list[Change]:
         counts, months = _count_plays(plays, "song_id", "incomplete")
-        log = play_counts.add_to_log(data.read("play_log", months), counts.where("incomplete IS NULL"))
+        log = play_counts.add_to_log(
+            data.read("play_log", months), counts.where("incomplete IS NULL")
+        )
         refused = counts.where("incomplete IS NOT NULL").select("incomplete.*")
         return [
             Replace("play_log", log, months),
@@ -78,7 +84,7 @@ def stream_play_log_upsert(spark: SparkSession, path: str, inbox: str | None = N
 
 
 def stream_label_accruals(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
-    """Accrue each label's royalties by the day of the play, at the rates stored when the job starts."""
+    """Accrue each label's royalties by day of play, at the rates stored when the job starts."""
     data = Dataset.open(spark, path)
     table = "label_accruals"
     rates = materialize(royalties.label_rates(data["artists"], data["song_credits"], data["songs"]))
@@ -135,7 +141,9 @@ def stream_artist_updates(spark: SparkSession, path: str, inbox: str | None = No
     return artists.join(data["listener_edits"].select("artist_id", "edit_id"), "artist_id", "left")
 
 
-def stream_listening_sessions(spark: SparkSession, path: str, inbox: str | None = None) -> DataFrame:
+def stream_listening_sessions(
+    spark: SparkSession, path: str, inbox: str | None = None
+) -> DataFrame:
     """Group each user's plays into sessions, which end after 30 minutes without a new play.
 
     A late play can extend a stored session or join two, so each batch reopens the months from its
@@ -155,7 +163,9 @@ def stream_listening_sessions(spark: SparkSession, path: str, inbox: str | None
         if earliest is None:
             return []
         months = [month for month in data.written_months(table) if month >= earliest]
-        sessions = listening.merge_sessions(spans.unionByName(data.read(table, months).drop("month")))
+        sessions = listening.merge_sessions(
+            spans.unionByName(data.read(table, months).drop("month"))
+        )
         return [Replace(table, sessions.withColumn("month", month_of("last_play_at")), months)]
 
     columns = ["user_id", "played_at", "played_s"]

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.examples import ODD, TIDY
-from tests.support import bag, edit, mapping, rows, stored
+from tests.support import bag, edit, mapping, rows, song, stored
 from tunetally import Dataset
 from tunetally.operators import maintenance
 from tunetally.plans import editing, quality
@@ -135,3 +135,16 @@ def test_chains_of_any_length_are_resolved_beside_a_loop(spark, export):
             (f"o{n}", None, None) for n in range(10)
         ]
     )
+
+
+def test_a_name_gets_one_spelling_in_every_table_of_its_kind(spark, dataset):
+    path = dataset(
+        songs=[song("s1", genres=["Rock", None]), song("s2", genres=["Rock", "rock"])],
+        artists=[dict(artist_id="a1", primary_genre="ROCK")],
+        podcasts=[dict(podcast_id="p1", genres=["rock"])],
+    )
+    editing.unify_name_spellings(spark, path)
+    assert stored(spark, path, "song_genres", "genre") == {("Rock",): 3, (None,): 1}
+    assert rows(quality.name_registries(spark, path)) == bag(
+        [("song_genre", "Rock", 1, 4), ("podcast_genre", "rock", 1, 1)]
+    )

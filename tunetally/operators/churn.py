@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -76,7 +76,8 @@ def lapse_risk(subscribers: DataFrame, play_events: DataFrame, month: Month) ->
                 outputCol="plan",
                 numFeatures=_PLAN_COLUMNS,
             ),
-            VectorAssembler(inputCols=["habits", "plan"], outputCol="features"),
+            VectorAssembler(inputCols=["habits", "plan"], outputCol="everything"),
+            VarianceThresholdSelector(featuresCol="everything", outputCol="features"),
             # Newton steps need a handful of passes over the accounts where a gradient needs dozens.
             GeneralizedLinearRegression(
                 family="binomial", regParam=1e-3, tol=1e-2, predictionCol="risk"

@@ -5,9 +5,12 @@ arrives at the other end. An edge from every artist to itself carries the value
 steps run between two written tables, and there is no limit on the number of steps.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise, product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,7 @@ from tunetally.sources.scratch import materialize, materialize_and_measure
 
 _CONTRACTION_STEPS = 4
 _DISTANCE_STEPS = 7
-# A multiple of the lengths of short invitation cycles, which are what converges slowest.
-_RANK_STEPS = 12
+_RANK_STEPS = 10
 
 
 def invitations(artists: DataFrame, song_credits: DataFrame) -> DataFrame:
@@ -130,28 +132,47 @@ def influence(
     """Weighted PageRank from inviter to guest, scaled so that the scores average 1.
 
     Artists who invite nobody spread their score evenly, which only scales the solution. So the
-    steps leave them out of account, and the result is normalized at the end. After each run of
-    steps the remaining error is estimated as a geometric series and added (power extrapolation;
-    Haveliwala et al., 2003). The steps end when that estimate is within `tolerance` for everyone.
+    steps leave them out of account, and the result is normalized at the end.
+
+    Each run of steps ends with the blend of its scores that would change least in a further step
+    (reduced rank extrapolation), which saves more than half of the steps. The runs end when the
+    root of all squared relative changes is within `tolerance`.
     """
     edges = materialize(_outgoing_shares(materialize(invitations(artists, song_credits))))
-    score, before = F.col("score"), F.col("before")
-    values = [
-        (1 + damping * F.sum(score * F.col("share"))).alias("score"),
-        F.max(F.when(F.col("source") == F.col("target"), before)).alias("before"),
-    ]
-    decay = damping**_RANK_STEPS
-    remainder = (score - before) * (decay / (1 - decay))
-    # The correction overshoots on long cycles, and is only certain to help while it is small.
-    improved = score + remainder if decay < 1 / 3 else score
-    ranks, error = _vertices(edges).withColumns({"score": F.lit(1.0), "before": F.lit(1.0)}), 1.0
-    while error and error > tolerance:
-        ranks = ranks.select("artist_id", improved.alias("score"), improved.alias("before"))
-        for _ in range(_RANK_STEPS):
-            ranks = _step(ranks, edges, *values)
-        ranks, error = materialize_and_measure(ranks, F.max(F.abs(remainder / score)))
+    scores = [f"score_{step}" for step in range(_RANK_STEPS + 1)]
+    is_loop = F.col("source") == F.col("target")
+    kept = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in scores]
+    changes = [(F.col(new) - F.col(old)) / F.col(scores[-1]) for old, new in pairwise(scores)]
+    products = F.array(*(F.sum(one * other) for one, other in product(changes, changes)))
+
+    ranks, error, blending = _vertices(edges).withColumn("score", F.lit(1.0)), math.inf, True
+    while error > tolerance:
+        ranks = ranks.withColumnRenamed("score", scores[0])
+        for step, (old, new) in enumerate(pairwise(scores), 1):
+            inflow = F.sum(F.col(old) * F.col("share"))
+            ranks = _step(ranks, edges, *kept[:step], (1 + damping * inflow).alias(new))
+        ranks, sums = materialize_and_measure(ranks, products)
+        weights, new_error = _steadiest_blend(sums, blending)
+        # Plain steps always converge, so they take over if blending ever stops making progress.
+        blending, error = blending and new_error < error / 2, new_error
+        blend = sum(weight * F.col(name) for weight, name in zip(weights, scores[1:]))
+        ranks = ranks.select("artist_id", F.greatest(blend, F.lit(1.0)).alias("score"))
     everyone = artists.join(ranks, "artist_id", "left").select("artist_id", "score").fillna(1.0)
-    return everyone.withColumn("score", score / everyone.agg(F.avg("score")).scalar())
+    return everyone.withColumn("score", F.col("score") / everyone.agg(F.avg("score")).scalar())
+
+
+def _steadiest_blend(sums: list[float | None], blending: bool) -> tuple[list[float], float]:
+    """Weights for the steps' scores that sum to 1, and the change that is left in their blend.
+
+    `sums` holds the inner products of the steps' changes. Without `blending`, the last step is all.
+    """
+    gram = np.array([value or 0.0 for value in sums]).reshape(_RANK_STEPS, _RANK_STEPS)
+    weights = np.eye(_RANK_STEPS)[-1]
+    if blending and gram[-1, -1] > 0:
+        gram += 1e-13 * gram.trace() * np.eye(_RANK_STEPS)
+        weights = np.linalg.solve(gram, np.ones(_RANK_STEPS))
+        weights /= weights.sum()
+    return weights.tolist(), math.sqrt(abs(weights @ gram @ weights))
 
 
 def _outgoing_shares(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunetally.defaults import ARTIST_PERCENT
 from tunetally.functions.money import equal_share, money, percent_of, sum_money
 from tunetally.operators.frames import earners_of_type, main_credits, union_all
-from tunetally.operators.skew import has_hot_group, numbered
+from tunetally.operators.skew import has_hot_group, left_join_many, numbered
 from tunetally.schemas import EARNER_BOOK, LABEL
 
 
@@ -78,6 +78,25 @@ def label_royalties(
     )
 
 
+def unpayable_royalties(
+    earners: DataFrame, artists: DataFrame, song_credits: DataFrame, songs: DataFrame
+) -> DataFrame:
+    """The non-zero grosses that reach no label: song_id, artist_id, label_id, reason and amount."""
+    labels = earners_of_type(earners, LABEL).select("earner_id")
+    reason = (
+        F.when(F.isnull("artist_id"), "no_main_credit")
+        .when(F.isnull("label_id"), "unknown_artist")
+        .otherwise("unknown_label")
+    )
+    return (
+        left_join_many(songs.where(gross() != 0), main_credits(song_credits), "song_id")
+        .join(artists, "artist_id", "left")
+        .join(labels, F.col("label_id") == F.col("earner_id"), "left_anti")
+        .withColumns({"reason": reason, "amount": money(gross())})
+        .select("song_id", "artist_id", "label_id", "reason", "amount")
+    )
+
+
 def performers(song_credits: DataFrame) -> DataFrame:
     """Everyone credited on each song, once: `is_main`, `position` in id order and `performers`."""
     credited = (

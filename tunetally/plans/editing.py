@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.operators import edits, listening, maintenance, rekeys, replay
+from tunetally.operators import edits, listening, maintenance, names, rekeys, replay
 from tunetally.operators.frames import union_all
 from tunetally.operators.maintenance import accepted
 from tunetally.schemas import HOST, INSERT_FORMS
@@ -130,6 +130,14 @@ def rekey_cascade(spark: SparkSession, path: str) -> DataFrame:
     return report
 
 
+def unify_name_spellings(spark: SparkSession, path: str) -> DataFrame:
+    """Give each genre, sponsor and guest its most used spelling everywhere; report the changes."""
+    data = Dataset.open(spark, path)
+    variants = materialize(names.variants(names.spellings(data)))
+    data.commit(*(Replace(name, rows) for name, rows in names.rename(data, variants).items()))
+    return variants
+
+
 def resolve_rekey_chains(spark: SparkSession, path: str) -> DataFrame:
     """Map every former id to the end of its chain of requested changes; a loop gives null."""
     return rekeys.resolve_chains(Dataset.open(spark, path)[FEED])

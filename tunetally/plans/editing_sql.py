@@ -22,6 +22,7 @@ from tunetally.plans.quality_sql import (
     INVALID_VALUES,
     KEY_VALUES,
     REQUIRED_FIELDS,
+    SPELLINGS,
 )
 
 
@@ -129,6 +130,10 @@ REKEY_CASCADE = f"""
     SELECT entity, row_id AS old_id, place, other_id AS new_id, count(*) AS n
     FROM accepted JOIN places USING (entity, row_id) GROUP BY ALL"""
 
+UNIFY_NAME_SPELLINGS = f"""
+    SELECT kind, spelling AS old_name, name AS new_name, uses
+    FROM {SPELLINGS} WHERE spelling <> name"""
+
 RESOLVE_REKEY_CHAINS = """
     WITH RECURSIVE successors AS (
         SELECT entity, row_id AS old_id, other_id FROM catalog_edits

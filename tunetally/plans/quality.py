@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.operators import edits, integrity
+from tunetally.operators import edits, integrity, names
 from tunetally.operators.frames import union_all
 from tunetally.schemas import INSERT_FORMS, TABLES
 from tunetally.sources.dataset import Dataset
@@ -69,3 +69,8 @@ def declared_count_drift(spark: SparkSession, path: str) -> DataFrame:
     data = Dataset.open(spark, path)
     albums = integrity.count_drift(data, "albums", "track_count", "songs")
     return albums.unionByName(integrity.count_drift(data, "podcasts", "episode_count", "episodes"))
+
+
+def name_registries(spark: SparkSession, path: str) -> DataFrame:
+    """Every song genre, podcast genre, sponsor and guest once, with its spellings and uses."""
+    return names.registry(names.spellings(Dataset.open(spark, path))).drop("folded")

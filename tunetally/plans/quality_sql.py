@@ -130,3 +130,18 @@ DECLARED_COUNT_DRIFT = """
         SELECT 'podcasts', podcast_id, episode_count, count(episode_id)
         FROM podcasts LEFT JOIN episodes USING (podcast_id) GROUP BY ALL)
     WHERE declared <> actual"""
+
+SPELLINGS = """(
+    SELECT *, first(spelling) OVER (PARTITION BY kind, lower(spelling)
+                                    ORDER BY uses DESC, spelling) AS name
+    FROM (SELECT kind, spelling, count(*) AS uses
+          FROM (SELECT 'song_genre' AS kind, unnest(genres) AS spelling FROM songs
+                UNION ALL SELECT 'song_genre', primary_genre FROM artists
+                UNION ALL SELECT 'podcast_genre', unnest(genres) FROM podcasts
+                UNION ALL SELECT 'sponsor', unnest(sponsors) FROM podcasts
+                UNION ALL SELECT 'guest', unnest(guests) FROM episodes)
+          WHERE spelling IS NOT NULL GROUP BY kind, spelling))"""
+
+NAME_REGISTRIES = f"""
+    SELECT kind, name, count(*) AS spellings, sum(uses)::BIGINT AS uses
+    FROM {SPELLINGS} GROUP BY kind, name"""

@@ -56,6 +56,10 @@ def posted(data: Dataset, postings: DataFrame, month: Month) -> Replace:
     return Replace("ledgers", ledger.post(data.read("ledgers", months), postings, month), months)
 
 
+def _net_step(data: Dataset, step: str) -> DataFrame:
+    return ledger.net_postings(STEPS[step](data)).select(F.lit(step).alias("step"), "*")
+
+
 def _month_balances(data: Dataset, month: Month) -> DataFrame:
     return data.read("ledgers", [as_month(month)]).select("book", "party_id", "amount")
 
@@ -91,8 +95,8 @@ def settle_in_steps(
     if run["finished"]:
         return
     for step in (step for step in STEPS if step not in run["steps"]):
-        postings = ledger.net_postings(STEPS[step](data)).withColumns(
-            {"run_id": F.lit(run_id), "step": F.lit(step), "month": month_literal(month)}
+        postings = _net_step(data, step).select(
+            "*", F.lit(run_id).alias("run_id"), month_literal(month)
         )
         run = {**run, "steps": [*run["steps"], step]}
         data.commit(Append("run_postings", postings), marks={mark: run})
@@ -116,6 +120,12 @@ def settle_month(
     return _month_balances(data, month)
 
 
+def preview_settlement(spark: SparkSession, path: str) -> DataFrame:
+    """What each step of a settlement would post to each book and party. Nothing is written."""
+    data = Dataset.open(spark, path)
+    return union_all(_net_step(data, step) for step in STEPS)
+
+
 def pay_earners(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
     """Pay hosts, labels and artists without collecting anything; return the month's new ledgers."""
     return _run_together(Dataset.open(spark, path), ["hosts", "labels", "artists"], month)

@@ -56,6 +56,15 @@ PAY_EARNERS = _month_after_payouts("0")
 PAY_HOSTS = _paid_and_deducted("to_hosts")
 PAY_LABELS = _paid_and_deducted("to_labels")
 
+PREVIEW_SETTLEMENT = f"""{_OWED}
+    SELECT step, book, party_id, {money("amount")} AS amount
+    FROM (SELECT 'artists' AS step, * FROM to_artists
+          UNION ALL SELECT 'subscriptions', 'revenue', 'platform', amount FROM fees
+          UNION ALL SELECT 'hosts', * FROM to_hosts
+          UNION ALL SELECT 'hosts', 'revenue', 'platform', -sum(amount) FROM to_hosts
+          UNION ALL SELECT 'labels', * FROM to_labels
+          UNION ALL SELECT 'labels', 'revenue', 'platform', -sum(amount) FROM to_labels)"""
+
 PAY_ARTISTS = f"""{_OWED}
     SELECT party_id AS artist_id, {money("p.amount")} AS posted,
            {money("p.amount + coalesce(june.amount, 0)")} AS amount

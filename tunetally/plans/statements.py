@@ -30,6 +30,14 @@ def song_royalty_lines(spark: SparkSession, path: str, month: Month = OPEN_MONTH
     return lines.select("label_id", "artist_id", "song_id", month_literal(month), "amount")
 
 
+def unpayable_royalties(spark: SparkSession, path: str) -> DataFrame:
+    """The open month's royalties that no label would receive, each with the reason."""
+    data = Dataset.open(spark, path)
+    return royalties.unpayable_royalties(
+        data["earners"], data["artists"], data["song_credits"], data["songs"]
+    )
+
+
 def label_royalties_by_service(
     spark: SparkSession, path: str, month: Month = OPEN_MONTH
 ) -> DataFrame:

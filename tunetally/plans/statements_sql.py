@@ -10,6 +10,7 @@ from tunetally.plans.common_sql import (
     LABELS,
     LISTED_HOSTS,
     LOGGED,
+    MAIN_CREDITS,
     money,
     shares,
 )
@@ -35,6 +36,15 @@ SONG_ROYALTY_LINES = f"""
     SELECT label_id, artist_id, song_id, {JUNE} AS month, {money("amount")} AS amount
     FROM {LABEL_LINES}"""
 
+UNPAYABLE_ROYALTIES = f"""
+    SELECT song_id, artist_id, label_id,
+           CASE WHEN artist_id IS NULL THEN 'no_main_credit'
+                WHEN artist_name IS NULL THEN 'unknown_artist' ELSE 'unknown_label' END AS reason,
+           {money("royalty_rate * current_plays")} AS amount
+    FROM songs LEFT JOIN {MAIN_CREDITS} USING (song_id) LEFT JOIN artists USING (artist_id)
+    LEFT JOIN {LABELS} ON earner_id = label_id
+    WHERE earner_id IS NULL AND amount <> 0"""
+
 LABEL_ROYALTIES_BY_SERVICE = f"""
     SELECT service_name, earner_id, {JUNE} AS month, {money("sum(amount)")} AS amount
     FROM {LABELS} LEFT JOIN {LABEL_LINES} ON label_id = earner_id

@@ -18,7 +18,7 @@ from tunetally.sources.dataset import Append, Change, Dataset
 from tunetally.sources.scratch import materialize_and_measure
 from tunetally.streaming import seen
 
-# A backlog is worked off in about this many batches, but no batch takes more files than this.
+# A backlog is worked off in at least this many batches, but no batch takes more files than this.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
 
@@ -51,7 +51,7 @@ def consume(data: Dataset, consumer: Consumer, inbox: str | None = None) -> None
     mark = f"checkpoint/{consumer.name}/{source}"
     if mark not in data.marks:
         data.publish({mark: _new_stream_folder(data)})
-    per_batch = math.ceil(_count_files(data.spark, source) / BACKLOG_BATCHES)
+    per_batch = _count_files(data.spark, source) // BACKLOG_BATCHES
     arrivals = (
         data.spark.readStream.schema(EXPORT_TABLES[consumer.feed].ddl)
         .option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH))
@@ -97,7 +97,9 @@ def _exported_feed(data: Dataset, feed: str) -> str:
     if mark not in data.marks:
         rows, folder = data.exported(feed), _new_stream_folder(data)
         per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+        # Small row groups let many tasks read a batch that has only a few files.
+        layout = {"maxRecordsPerFile": per_file, "parquet.block.size": 4 * 1024 * 1024}
+        rows.write.options(**layout).parquet(folder)
         data.publish({mark: folder})
     return data.marks[mark]
 

@@ -20,6 +20,10 @@ def test_each_command_sees_what_the_one_before_left(spark, dataset, tmp_path):
     assert not saved
 
 
+def test_no_commands_give_no_steps(spark, export):
+    assert not rows(run_command_sequence(spark, export(**TIDY), commands=[]))
+
+
 def test_an_error_ends_the_sequence(spark, dataset, monkeypatch):
     def failing(spark, path):
         raise OSError("made-up outage")

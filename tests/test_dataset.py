@@ -46,7 +46,7 @@ def test_replacing_a_month_writes_that_month_and_keeps_the_others(spark, dataset
     assert stored(spark, path, "ledgers") == bag(row for row in others.elements() if row[-1])
 
 
-def test_appending_keeps_exported_and_written_rows(spark, dataset):
+def test_appending_and_compacting_keep_exported_and_written_rows(spark, dataset):
     data = Dataset.open(spark, dataset(**TIDY))
     first_version = data["albums"]
     data.commit(Append("albums", data["albums"]))
@@ -54,6 +54,10 @@ def test_appending_keeps_exported_and_written_rows(spark, dataset):
     assert stored(spark, data.root, "albums", "album_id") == {("al1",): 4, ("al2",): 4}
     assert first_version.count() == 2
 
+    data.compact("albums")
+    assert len(data.folders("albums")) == 1
+    assert stored(spark, data.root, "albums", "album_id") == {("al1",): 4, ("al2",): 4}
+
 
 def test_a_failed_write_publishes_none_of_the_changes(spark, dataset):
     data = Dataset.open(spark, dataset(**TIDY))

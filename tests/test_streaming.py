@@ -66,6 +66,19 @@ def test_a_crash_in_the_second_batch_loses_and_doubles_nothing(
     assert Dataset.open(spark, path).version == version
 
 
+def test_a_feed_of_many_files_is_read_where_it_lies(spark, tmp_path):
+    source = tmp_path / "export"
+    write_table(source / "songs.parquet", "songs", TIDY["songs"])
+    for number in range(6):
+        part = source / "play_events.parquet" / f"part-{number}.parquet"
+        write_table(part, "play_events", [play(number, "s1"), play(99, "s1")])
+    path = Dataset.create(spark, tmp_path / "dataset", source).root
+    assert mapping(jobs.stream_song_counters(spark, path), "song_id", "current_plays")["s1"] == 507
+    data = Dataset.open(spark, path)
+    assert "feed/play_events" not in data.marks
+    assert len(data.folders("seen_ids")) == 3
+
+
 def test_a_copy_that_arrives_after_the_month_was_closed_is_not_counted(spark, dataset, tmp_path):
     path, inbox = dataset(**TIDY, play_events=[play(1, "s1")]), tmp_path / "inbox"
     jobs.stream_song_counters(spark, path)

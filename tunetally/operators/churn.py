@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.dates import Month, add_months, month_literal
-from tunetally.functions.money import or_zero
 from tunetally.operators.listening import once_each
 from tunetally.sources.scratch import materialize_and_measure
 
@@ -26,23 +25,22 @@ def is_held_out() -> Column:
 
 def _with_features(subscribers: DataFrame, play_events: DataFrame, month: Month) -> DataFrame:
     today = month_literal(add_months(month, 1))
-    days_ago = F.greatest(F.datediff(today, "played_at"), F.when(F.col("played_at").isNotNull(), 0))
-    counts = {"plays": F.count("*")} | {
-        f"plays_{n}d": F.count_if(days_ago <= n) for n in _RECENT_DAYS
-    }
+    days_ago = F.datediff(today, "played_at")
+    recent = {f"plays_{days}d": F.count_if(days_ago <= days) for days in _RECENT_DAYS}
+    counts = {"plays": F.count("*"), **recent}
     listening = (
         once_each(play_events.dropna(subset=["user_id"]), "user_id", "played_at")
         .groupBy("user_id")
         .agg(F.min(days_ago).alias("silent_days"), *(counts[name].alias(name) for name in counts))
     )
-    volume, silence = F.log1p("plays"), F.log1p(or_zero("silent_days"))
+    silence = F.log1p(F.greatest("silent_days", F.lit(0)))
     age_days = F.greatest(F.datediff(today, "registered_on"), F.lit(0))
     habits = F.array(
         *(F.log1p(name) for name in counts),
         *((F.col(name) == 0).cast("double") for name in counts),
         silence,
         # Silence says more about someone who used to listen a lot.
-        silence * volume,
+        silence * F.log1p("plays"),
         F.log1p(age_days),
         (age_days < 365).cast("double"),
     )
@@ -61,41 +59,45 @@ def _with_features(subscribers: DataFrame, play_events: DataFrame, month: Month)
     )
 
 
+def _model(examples: int) -> Pipeline:
+    """Logistic regression, held back more firmly the fewer `examples` there are.
+
+    It is fitted by Newton steps, which need a handful of passes where a gradient needs dozens.
+    """
+    plan, penalty = ["service_name", "monthly_fee"], 1e-3 + 10 / examples
+    return Pipeline(
+        stages=[
+            FeatureHasher(inputCols=plan, outputCol="plan", numFeatures=_PLAN_COLUMNS),
+            VectorAssembler(inputCols=["habits", "plan"], outputCol="everything"),
+            VarianceThresholdSelector(featuresCol="everything", outputCol="features"),
+            GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-2),
+        ]
+    )
+
+
 def lapse_risk(subscribers: DataFrame, play_events: DataFrame, month: Month) -> DataFrame:
     """user_id, lapsed, the predicted `risk` of that, and plays, for every held-out account."""
-    accounts, lapse_rate = materialize_and_measure(
+    for_training, lapsed = ~F.col("held_out"), F.col("label") == 1
+    accounts, (examples, lapses) = materialize_and_measure(
         _with_features(subscribers, play_events, month),
-        or_zero(F.avg(F.when(~F.col("held_out"), F.col("label")))),
+        F.struct(F.count_if(for_training), F.count_if(for_training & lapsed)),
     )
     accounts = accounts.withColumn("habits", array_to_vector(F.col("habits")))
     held_out = accounts.where("held_out")
-    if 0 < lapse_rate < 1:
-        stages = [
-            FeatureHasher(
-                inputCols=["service_name", "monthly_fee"],
-                outputCol="plan",
-                numFeatures=_PLAN_COLUMNS,
-            ),
-            VectorAssembler(inputCols=["habits", "plan"], outputCol="everything"),
-            VarianceThresholdSelector(featuresCol="everything", outputCol="features"),
-            # Newton steps need a handful of passes over the accounts where a gradient needs dozens.
-            GeneralizedLinearRegression(
-                family="binomial", regParam=1e-3, tol=1e-2, predictionCol="risk"
-            ),
-        ]
-        scored = Pipeline(stages=stages).fit(accounts.where(~F.col("held_out"))).transform(held_out)
+    if 0 < lapses < examples:
+        scored = _model(examples).fit(accounts.where(for_training)).transform(held_out)
     else:
-        scored = held_out.withColumn("risk", F.lit(float(lapse_rate)))
-    return scored.select("user_id", (F.col("label") == 1).alias("lapsed"), "risk", "plays")
+        scored = held_out.withColumn("prediction", F.lit((lapses + 1) / (examples + 2)))
+    risk = F.col("prediction").alias("risk")
+    return scored.select("user_id", lapsed.alias("lapsed"), risk, "plays")
 
 
 def ranking_quality(scored: DataFrame) -> tuple[float, float]:
     """Area under the ROC curve of the model, and of ranking the accounts by fewest plays."""
+    labelled = scored.withColumn("label", F.col("lapsed").cast("double"))
 
     def area(score: Column) -> float:
-        labelled = scored.select(
-            score.alias("rawPrediction"), F.col("lapsed").cast("double").alias("label")
-        )
-        return BinaryClassificationEvaluator(numBins=0).evaluate(labelled)
+        exact = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+        return exact.evaluate(labelled.withColumn("score", score))
 
     return area(F.col("risk")), area(-F.col("plays").cast("double"))

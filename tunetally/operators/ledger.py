@@ -47,9 +47,8 @@ def net_postings(postings: DataFrame) -> DataFrame:
 def post(month_entries: DataFrame, postings: DataFrame, month: Month) -> DataFrame:
     """One month of the ledgers with the postings added: one row per book and party."""
     dated = postings.withColumn("month", month_literal(month))
-    return with_month_text(
-        accumulate(month_entries, dated, ["book", "party_id", "month"], "amount")
-    )
+    merged = accumulate(month_entries, dated, ["book", "party_id", "month"], "amount")
+    return with_month_text(merged)
 
 
 def earner_payments(ledgers: DataFrame, earners: DataFrame) -> DataFrame:

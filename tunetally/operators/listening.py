@@ -28,6 +28,13 @@ def once_each(play_events: DataFrame, *columns: str) -> DataFrame:
     return play_events.select("play_id", *columns).distinct().drop("play_id")
 
 
+def count_plays(play_events: DataFrame, media_type: str) -> DataFrame:
+    """The number of plays that the events have `added` to each song, or to each episode."""
+    key = f"{media_type}_id"
+    plays = once_each(plays_of(play_events, media_type), key)
+    return plays.groupBy(key).agg(F.count("*").alias("added"))
+
+
 def listening_spans(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sum each user's plays per slot as long as the session gap. A slot never holds a break."""
     return (
@@ -100,9 +107,8 @@ def reprice(play_events: DataFrame, songs: DataFrame, changes: DataFrame) -> Dat
     whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_rate = F.last("new_rate", ignorenulls=True)
     slots = (
-        moments.withColumns(
-            {"rate": last_rate.over(in_slot), "closing_rate": last_rate.over(whole_slot)}
-        )
+        moments.withColumn("rate", last_rate.over(in_slot))
+        .withColumn("closing_rate", last_rate.over(whole_slot))
         .groupBy("song_id", "slot", "closing_rate", month_of("at").alias("month"))
         .agg(
             F.count_if(is_play).alias("plays"),
@@ -111,9 +117,8 @@ def reprice(play_events: DataFrame, songs: DataFrame, changes: DataFrame) -> Dat
         )
     )
 
-    earlier = Window.partitionBy("song_id").orderBy("slot").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    timeline = Window.partitionBy("song_id").orderBy("slot")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     opening_rate = F.coalesce("inherited_rate", "royalty_rate")
     return (
         slots.withColumn("inherited_rate", F.last("closing_rate", ignorenulls=True).over(earlier))

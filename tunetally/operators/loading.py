@@ -46,9 +46,8 @@ def judge_export(rows: DataFrame, name: str, loaded: Tables) -> DataFrame:
         parent, found = f"parent_{number}", f"found_{number}"
         ids = stored_ids(loaded, key.parent, key.earner_type)
         rows = flag_known(rows.withColumn(parent, named_parent(key)), parent, ids, found)
-        reasons.append(
-            F.when(F.col(parent).isNotNull() & ~F.col(found), f"{ORPHANED}: {key.column}")
-        )
+        is_orphan = F.isnotnull(parent) & ~F.col(found)
+        reasons.append(F.when(is_orphan, f"{ORPHANED}: {key.column}"))
     return rows.select(*EXPORT_TABLES[name].columns, F.coalesce(*reasons).alias("reason"))
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.functions.money import or_zero
 from tunetally.operators.frames import accumulate, main_credits, with_month_text
 
 
@@ -47,14 +46,13 @@ def artist_trends(play_log: DataFrame, song_credits: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("artist_id").orderBy("month")
     silent_until = F.coalesce(F.add_months(F.lead("month").over(timeline), -1), F.col("month"))
     months = F.sequence("logged_month", "silent_until", F.expr("INTERVAL 1 MONTH"))
+    is_logged = F.col("month") == F.col("logged_month")
     unbroken = (
         artist_plays(readable(play_log), song_credits)
         .withColumn("silent_until", silent_until)
         .withColumnRenamed("month", "logged_month")
         .withColumn("month", F.explode(months))
-        .withColumn(
-            "plays", or_zero(F.when(F.col("month") == F.col("logged_month"), F.col("plays")))
-        )
+        .withColumn("plays", F.when(is_logged, F.col("plays")).otherwise(0))
     )
     return unbroken.select(
         "artist_id",

@@ -1,9 +1,9 @@
-"""Recommending songs from listeners' taste in genres, without comparing pairs of users or songs.
+"""Recommending songs from each listener's favourite genre, without comparing users or songs.
 
-A user is modelled as picking a genre in proportion to the songs they have played in it, and then a
-song in proportion to its listeners; now and then they pick from the whole catalog instead. A user
-who has played n songs of a chart finds their best k new ones among its first n + k, so the exact
-top k comes from a number of candidates that is linear in the plays.
+A user is modelled as picking from their favourite genre as often as they have so far, and otherwise
+from the whole catalog; either way in proportion to a song's listeners. A user who has played n
+songs of a chart finds their best k new ones among its first n + k, so the exact top k comes from a
+number of candidates that is linear in the plays.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,13 +13,11 @@ from tunetally.functions.dates import Month, add_months, month_start
 from tunetally.operators.frames import Tables
 from tunetally.operators.listening import SONG, plays_of
 from tunetally.operators.skew import has_hot_group, numbered, splittable
-from tunetally.sources.scratch import materialize
+from tunetally.sources.scratch import materialize, materialize_and_measure
 
 # The chart of all songs. Genre charts have lower-case names, so none can clash with it.
 _OVERALL = "ALL"
-# Picks from the whole catalog weigh as much as this many played songs of one genre.
-_CURIOSITY = 1.0
-# Positions per row when a deep reach into a chart is spread over tasks.
+# Positions per row when one user's deep reach into a chart is spread over tasks.
 _BLOCK = 1000
 
 
@@ -39,46 +37,28 @@ def candidates(heard: DataFrame, song_genres: DataFrame, count: int) -> DataFram
     """Songs that each user had not played earlier, with their `listeners` and the model's `score`.
 
     They include the user's best `count` songs by either measure. Of the `listens` in `heard`, the
-    later ones only set the flag `is_hit`.
+    later ones only set the flag `is_hit`. A song counts for the first of its genres.
     """
-    played = heard.where("earlier")
-    first_genres = song_genres.where(F.col("position") == 0).select("song_id", "genre")
-    charted = (
-        played.join(first_genres, "song_id", "left")
-        .withColumn("chart", F.explode(F.array(F.lit(_OVERALL), F.lower("genre"))))
-        .select("user_id", "song_id", "chart")
-        .dropna()
-    )
-    entries = materialize(charted.groupBy("chart", "song_id").agg(F.count("*").alias("listeners")))
-    order = [F.desc("listeners"), F.col("song_id")]
-    charts = numbered(entries, ["chart"], order, has_hot_group(entries, ["chart"]))
-    audiences = entries.groupBy("chart").agg(F.sum("listeners").alias("audience"))
-
-    picks = F.when(F.col("chart") == _OVERALL, _CURIOSITY).otherwise(F.col("count"))
-    depth, first = F.col("count") + count, F.col("first")
-    reach = (
-        charted.groupBy("user_id", "chart")
-        .count()
-        .join(splittable(audiences, "chart"), "chart")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK))))
-        .repartition("user_id", "first")
-        .select(
-            "user_id",
-            "chart",
-            (picks / F.col("audience")).alias("weight"),
-            F.explode(F.sequence(first, F.least(first + _BLOCK - 1, depth))).alias("position"),
-        )
+    genres = song_genres.where("position = 0").select("song_id", F.lower("genre").alias("genre"))
+    played = heard.where("earlier").join(genres, "song_id", "left")
+    songs, audience = materialize_and_measure(
+        played.groupBy("song_id", "genre").agg(F.count("*").alias("listeners")), F.sum("listeners")
     )
+    genre_shares = songs.groupBy("genre").agg((F.sum("listeners") / audience).alias("share"))
     return (
-        reach.join(charts, ["chart", "position"])
+        _positions_to_try(_tastes(played, genre_shares), count)
+        .join(materialize(_charts(songs)), ["chart", "position"])
         .groupBy("user_id", "song_id")
-        .agg(
-            F.max("listeners").alias("listeners"),
-            F.max(F.col("listeners") * F.col("weight")).alias("score"),
-        )
+        .agg(F.max("listeners").alias("listeners"), F.max("weight").alias("weight"))
         .join(heard, ["user_id", "song_id"], "left")
         .where(~F.col("earlier").eqNullSafe(True))
-        .select("user_id", "song_id", "listeners", "score", F.isnotnull("earlier").alias("is_hit"))
+        .select(
+            "user_id",
+            "song_id",
+            "listeners",
+            (F.col("listeners") * F.col("weight")).alias("score"),
+            F.isnotnull("earlier").alias("is_hit"),
+        )
     )
 
 
@@ -86,6 +66,42 @@ def top_songs(options: DataFrame, measure: str, count: int) -> DataFrame:
     """Each user's `count` best candidates by `measure`, with their `position`."""
     best_first = Window.partitionBy("user_id").orderBy(F.desc(measure), "song_id")
     position = F.row_number().over(best_first).alias("position")
-    return options.select("user_id", position, "song_id", "is_hit").where(
-        F.col("position") <= count
+    ranked = options.select("user_id", position, "song_id", "is_hit")
+    return ranked.where(F.col("position") <= count)
+
+
+def _charts(songs: DataFrame) -> DataFrame:
+    """Every played song's `position` by listeners, in its genre's chart and in the overall one."""
+    chart = F.explode(F.array_compact(F.array(F.lit(_OVERALL), "genre"))).alias("chart")
+    entries = songs.select("song_id", "listeners", chart)
+    order = [F.desc("listeners"), F.col("song_id")]
+    return numbered(entries, ["chart"], order, has_hot_group(entries, ["chart"])).drop("group_size")
+
+
+def _tastes(played: DataFrame, genre_shares: DataFrame) -> DataFrame:
+    """Each user's two charts, with the number of its songs they have `heard` and its `weight`."""
+    favourite = F.max(F.when(F.isnotnull("genre"), F.struct("count", "genre")))
+    users = (
+        played.groupBy("user_id", "genre")
+        .count()
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("total"), favourite.alias("favourite"))
+        .select("user_id", "total", "favourite.*")
+        .join(splittable(genre_shares, "genre"), "genre", "left")
+    )
+    # The odds of the favourite genre, as if one more song had come from the whole catalog.
+    odds = F.col("count") / (F.col("total") - F.col("count") + 1)
+    overall = (F.lit(_OVERALL), F.col("total"), F.lit(1.0))
+    in_genre = (F.col("genre"), F.col("count"), 1 + odds / F.col("share"))
+    charts = F.stack(F.lit(2), *overall, *in_genre).alias("chart", "heard", "weight")
+    return users.select("user_id", charts).dropna()
+
+
+def _positions_to_try(tastes: DataFrame, count: int) -> DataFrame:
+    """One row per user, chart and position, down to where `count` unplayed songs are certain."""
+    depth, first = F.col("heard") + count, F.col("first")
+    return (
+        tastes.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK))))
+        .repartition("user_id", "first")
+        .withColumn("position", F.explode(F.sequence(first, F.least(first + _BLOCK - 1, depth))))
     )

@@ -124,9 +124,8 @@ def _demands(sound: DataFrame) -> DataFrame:
     entity = F.col("entity")
     named = F.when(_asks("rekey", *edits.REKEYABLE), other(entity, "other_id", None))
     for name, bridge in maintenance.BRIDGES.items():
-        named = named.when(
-            _asks("link", name), other(bridge.partner, "other_id", bridge.earner_type)
-        )
+        partner = other(bridge.partner, "other_id", bridge.earner_type)
+        named = named.when(_asks("link", name), partner)
     for name, form in INSERT_FORMS.items():
         if key := maintenance.parent_key(name):
             parent = other(key.parent, f"{form.column}.{key.column}", key.earner_type)

@@ -14,7 +14,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 HyperLogLog registers give a standard error of 0.8%. Small sets are counted almost exactly.
 _HLL_BITS = 14
 # A quantile's rank is off by at most the number of payees divided by this.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 # How many tasks merge the frequent-item sketches before the last merge.
 _MERGE_FAN_IN = 64
 
@@ -60,9 +60,7 @@ def most_played(play_events: DataFrame, share: float = 0.001) -> DataFrame:
     Every item that reaches the share is therefore listed, and none with less than half of it.
     """
     tracked, listed = int(16 / share), int(2 / share)
-    named = play_events.where(
-        F.col("media_type").isin(SONG, EPISODE) & F.col("media_id").isNotNull()
-    )
+    named = play_events.where(F.col("media_type").isin(SONG, EPISODE) & F.isnotnull("media_id"))
     return (
         once_each(named, "media_type", "media_id")
         .groupBy("media_type", F.pmod(F.spark_partition_id(), F.lit(_MERGE_FAN_IN)))

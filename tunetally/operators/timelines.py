@@ -12,6 +12,9 @@ A row is known by its *origin*, the key it was stored or inserted under, and car
 number of rows that hold on to it by referring to it.
 """
 
+import itertools
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +48,7 @@ _EFFECTS = {"occupied": "boolean", "arrival": _ROW, "hold": "int", "release": "i
 _DOUBTS = {"row_doubt": "int", "hold_doubt": "int"}
 _ORDER = {"edited_at": TIME, "edit_id": "bigint"}
 _MOST_PASSES_PER_WRITE = 4
+_SHARE_WORTH_RETIRING = 0.3
 
 
 def decide(pending: DataFrame, stored: DataFrame) -> DataFrame:
@@ -57,17 +61,21 @@ def decide(pending: DataFrame, stored: DataFrame) -> DataFrame:
         "key", *_fields(_ORDER | _EFFECTS, occupied=F.lit(True), arrival=stored_row)
     )
     views = pending.select("*", *_fields(_VIEW), F.lit(False).alias("settled"))
-    one_pass, decided = _Pass(), []
-    while True:
-        hot = has_hot_group(union_all([one_pass.events(views), facts]), ["key"])
-        for _ in range(1 if hot else min(2 ** len(decided), _MOST_PASSES_PER_WRITE)):
+    one_pass, decided, hot = _Pass(), [], True
+    progress = F.struct(F.count_if("changed"), F.avg(F.col("settled").cast("int")))
+    for cycle in itertools.count():
+        # Releases first appear in the second cycle. After that, the timelines hardly grow.
+        if hot or cycle < 2:
+            hot = has_hot_group(union_all([one_pass.events(views), facts]), ["key"])
+        for _ in range(1 if hot else min(2**cycle, _MOST_PASSES_PER_WRITE)):
             views = one_pass.refresh(views, facts, hot)
-        views, moving = materialize_and_measure(views, F.count_if("changed"))
-        if not moving:
+        views, (changed, settled_share) = materialize_and_measure(views, progress)
+        if not changed:
             break
-        decided.append(views.where("settled"))
-        views = views.where(~F.col("settled"))
-        facts = materialize(_still_needed(facts, one_pass.events(decided[-1]), views))
+        if settled_share >= _SHARE_WORTH_RETIRING:
+            decided.append(views.where("settled"))
+            views = views.where(~F.col("settled"))
+            facts = materialize(_still_needed(facts, one_pass.events(decided[-1]), views))
     return union_all([*decided, views]).select(
         "edit_id",
         _refusal().alias("reason"),
@@ -133,14 +141,13 @@ def _events() -> Column:
 
     applied, in_doubt, own = F.isnull("reason"), ~F.col("settled"), F.col("own")
     inserts, rekeys, removes = _is("insert"), _is("rekey"), _is("rekey", "delete")
+    new_row = F.struct("new_origin", "own_type", "other.origin", F.lit(0))
     at_own_key = event(
         "own",
         F.col("own_key"),
         reads_holds=removes,
         occupied=F.when(inserts & _has_parent(), True).when(removes & applied, False),
-        arrival=F.when(
-            inserts & applied, F.struct("new_origin", "own_type", "other.origin", F.lit(0))
-        ),
+        arrival=F.when(inserts & applied, new_row),
         hold=F.when(F.col("holds_own") & applied, 1),
         row_doubt=(inserts | removes) & in_doubt,
         hold_doubt=F.col("holds_own") & in_doubt,
@@ -160,50 +167,50 @@ def _events() -> Column:
     return F.array(at_own_key, at_other_key, event("origin", origin, release=F.when(releases, 1)))
 
 
+def _readings() -> list[Column]:
+    """The aggregates that put an edit's view together from the history before its events."""
+    side, reads_holds = F.col("side"), F.col("reads_holds")
+    # The holds that earlier occupants of a key received do not count against the present one.
+    holds = F.col("occupant.holds") + F.col("held") - F.col("held_before_occupant")
+    occupant = F.col("occupant").withField("holds", F.when(reads_holds, holds))
+    row = F.when(F.col("is_occupied"), occupant)
+    released = F.when((side == "origin") & F.isnull("release"), F.col("releases")).otherwise(0)
+    doubts = F.col("row_doubts") + F.when(reads_holds, F.col("hold_doubts")).otherwise(0)
+    return [
+        F.any_value(F.when(side == "own", row), True).alias("own"),
+        F.any_value(F.when(side == "other", row), True).alias("other"),
+        F.max(released).alias("released"),
+        F.max(doubts).alias("doubts"),
+        F.any_value("before", True).alias("before"),
+    ]
+
+
 class _Pass:
-    """One pass over the timelines. Its expressions are built once and serve every pass."""
+    """One pass over the timelines. Its larger expressions are built once and serve every pass."""
 
     def __init__(self) -> None:
-        side, before, reads_holds = F.col("side"), F.col("before"), F.col("reads_holds")
+        old_view = F.struct(*(F.col("before")[name].alias(name) for name in _VIEW))
+        changed = (F.struct(*_VIEW) != old_view).alias("changed")
         self._reason = _refusal()
-        self._events = [
-            *_ORDER,
-            F.struct(*EDIT_COLUMNS, *_VIEW).alias("before"),
-            F.inline(_events()),
-        ]
-        self._carried_once = F.when(side == "own", before)
-        self._held_on_arrival = F.when(F.isnotnull("arrival"), F.col("held"))
-
-        holds = F.col("occupant.holds") + F.col("held") - F.col("held_before_occupant")
-        row = F.when(
-            F.col("is_occupied"), F.col("occupant").withField("holds", F.when(reads_holds, holds))
-        )
-        doubts = F.col("row_doubts") + F.when(reads_holds, F.col("hold_doubts")).otherwise(0)
-        released = F.when((side == "origin") & F.isnull("release"), F.col("releases")).otherwise(0)
-        self._readings = [
-            F.any_value(F.when(side == "own", row), True).alias("own"),
-            F.any_value(F.when(side == "other", row), True).alias("other"),
-            F.max(released).alias("released"),
-            F.max(doubts).alias("doubts"),
-            F.any_value("before", True).alias("before"),
-        ]
-        changed = F.struct(*_VIEW) != F.struct(*(before[name].alias(name) for name in _VIEW))
-        edit = (before[name].alias(name) for name in EDIT_COLUMNS)
-        self._view = [*edit, *_VIEW, "doubts", changed.alias("changed")]
+        self._events = [F.struct(*EDIT_COLUMNS, *_VIEW).alias("before"), F.inline(_events())]
+        self._readings = _readings()
+        self._view = [*(F.col(f"before.{name}") for name in EDIT_COLUMNS), *_VIEW, changed]
         self._settled = (F.col("doubts") == 0) & ~_awaits_releases()
 
     def events(self, views: DataFrame) -> DataFrame:
-        """The edits laid out on their timelines. The edit itself travels with its first event."""
-        laid_out = views.withColumn("reason", self._reason).select(self._events)
-        return laid_out.where("key IS NOT NULL").withColumn("before", self._carried_once)
+        """The edits laid out on timelines. An edit's first event carries it as it was `before`."""
+        return (
+            views.withColumn("reason", self._reason)
+            .select(*_ORDER, *self._events)
+            .where("key IS NOT NULL")
+            .withColumn("before", F.expr("CASE WHEN side = 'own' THEN before END"))
+        )
 
     def refresh(self, views: DataFrame, facts: DataFrame, hot: bool) -> DataFrame:
         """The edits with fresh views, and whether each has `changed` and is `settled`."""
-        history = with_history(
+        along_timelines = partial(with_history, keys=["key"], order=list(_ORDER), hot=hot)
+        history = along_timelines(
             union_all([self.events(views), facts]),
-            ["key"],
-            list(_ORDER),
-            hot,
             latest={"is_occupied": "occupied", "occupant": "arrival"},
             totals={
                 "held": "hold",
@@ -212,14 +219,10 @@ class _Pass:
                 "hold_doubts": "hold_doubt",
             },
         )
-        # The holds that earlier occupants of a key received do not count against the present one.
-        history = with_history(
-            history.withColumn("held_on_arrival", self._held_on_arrival),
-            ["key"],
-            list(_ORDER),
-            hot,
+        history = along_timelines(
+            history.withColumn("held_on_arrival", F.when(F.isnotnull("arrival"), F.col("held"))),
             latest={"held_before_occupant": "held_on_arrival"},
             totals={},
         )
         fresh = history.where("side IS NOT NULL").groupBy("edit_id").agg(*self._readings)
-        return fresh.select(self._view).withColumn("settled", self._settled)
+        return fresh.select(*self._view, "doubts").withColumn("settled", self._settled)

@@ -105,8 +105,6 @@ def run_command_sequence(
     A command that changes nothing is there for its report, so its result is saved under `output`:
     by default a new folder in the dataset's `_reports`.
     """
-    if not commands:
-        raise ValueError("give at least one command")
     data = Dataset.open(spark, path)
     output = output or f"{data.root}/_reports/{uuid4().hex}"
     version, lines = max(data.version, 1), []
@@ -114,12 +112,15 @@ def run_command_sequence(
         after = Dataset.open(spark, data.root)
         if after.version == version:
             step.save(output)
-        version, totals = after.version, book_totals(after["ledgers"])
-        lines.append(
-            totals.select(
-                F.lit(step.number).alias("step"),
-                F.lit(step.command).alias("command"),
-                *(F.col(book).alias(f"{book}_total") for book in totals.columns),
-            )
-        )
-    return union_all(lines)
+        version = after.version
+        lines.append(_totals_after(step, after))
+    return union_all(lines) if lines else _totals_after(Step(0, "", None), data).limit(0)
+
+
+def _totals_after(step: Step, data: Dataset) -> DataFrame:
+    totals = book_totals(data["ledgers"])
+    return totals.select(
+        F.lit(step.number).alias("step"),
+        F.lit(step.command).alias("command"),
+        *(F.col(book).alias(f"{book}_total") for book in totals.columns),
+    )

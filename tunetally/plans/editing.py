@@ -1,4 +1,8 @@
-"""Applying the edit feed to the catalog. Refused edits go to the quarantine with their reason."""
+"""Applying the edit feed to the catalog. Refused edits go to the quarantine with their reason.
+
+Inserts and links write only the new rows. A row's lists live in link tables, so they stay as they
+are when the row is updated, and follow it when its id changes.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +74,8 @@ def increment_episode_listens(spark: SparkSession, path: str) -> DataFrame:
     The feed is taken as a batch of new plays, so running the job again adds them again.
     """
     data = Dataset.open(spark, path)
-    plays = listening.once_each(
-        listening.plays_of(data["play_events"], listening.EPISODE), "episode_id"
-    )
-    counts = plays.groupBy("episode_id").agg(F.count("*").alias("added"))
-    episodes = maintenance.increment_counter(
-        data["episodes"], materialize(counts), ["episode_id"], "listens"
-    )
+    counts = materialize(listening.count_plays(data["play_events"], listening.EPISODE))
+    episodes = maintenance.increment_counter(data["episodes"], counts, ["episode_id"], "listens")
     data.commit(Replace("episodes", episodes))
     return episodes.select("episode_id", "added", "listens")
 
@@ -119,9 +118,7 @@ def rekey_cascade(spark: SparkSession, path: str) -> DataFrame:
     """Give rows their new ids everywhere at once; report how many rows changed in each place."""
     data = Dataset.open(spark, path)
     judged = materialize(rekeys.judge_rekeys(data, data[FEED]))
-    mapping = accepted(judged).select("entity", "row_id", "other_id").toDF(
-        "entity", "old_id", "new_id"
-    )
+    mapping = accepted(judged).withColumnsRenamed({"row_id": "old_id", "other_id": "new_id"})
     report = rekeys.changed_rows(data, mapping)
     data.commit(
         *(Replace(name, rows) for name, rows in rekeys.rekey(data, mapping).items()),

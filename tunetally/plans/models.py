@@ -46,9 +46,8 @@ def predict_lapsed_subscribers(
     """Score held-out accounts by their risk of having lapsed, against ranking by fewest plays."""
     data = Dataset.open(spark, path)
     scored = churn.lapse_risk(data["subscribers"], data["play_events"], month)
-    _record(
-        data, "predict_lapsed_subscribers", month, "area_under_roc", *churn.ranking_quality(scored)
-    )
+    areas = churn.ranking_quality(scored)
+    _record(data, "predict_lapsed_subscribers", month, "area_under_roc", *areas)
     return scored.drop("plays")
 
 

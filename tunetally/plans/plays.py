@@ -44,15 +44,12 @@ def close_play_month(spark: SparkSession, path: str, month: Month = OPEN_MONTH)
     Both tables change in one version, so no play is lost or counted twice. Closing again adds 0.
     """
     data = Dataset.open(spark, path)
-    months = [as_month(month)]
-    counters = data["songs"].select(
-        "song_id", month_literal(month), F.col("current_plays").alias("plays")
-    )
+    songs, months = data["songs"], [as_month(month)]
+    counters = songs.select("song_id", month_literal(month), F.col("current_plays").alias("plays"))
+    log = play_counts.add_to_log(data.read("play_log", months), counters)
     data.commit(
-        Replace(
-            "play_log", play_counts.add_to_log(data.read("play_log", months), counters), months
-        ),
-        Replace("songs", data["songs"].withColumn("current_plays", F.lit(0))),
+        Replace("play_log", log, months),
+        Replace("songs", songs.withColumn("current_plays", F.lit(0))),
     )
     closed = data.read("play_log", months).join(data["songs"], "song_id", "left")
     return closed.select("song_id", "month", "plays", "current_plays")

@@ -191,7 +191,5 @@ def settle_month_restart(
     books = [EARNER_BOOK, ARTIST_BOOK, REVENUE_BOOK]
     stored = ledger.book_totals(before).unpivot([], books, "book", "stored")
     settled = ledger.book_totals(after).unpivot([], books, "book", "amount")
-    difference = money(F.col("amount") - F.col("stored"))
-    return stored.join(settled, "book").select(
-        "book", "stored", difference.alias("posted"), "amount"
-    )
+    difference = money(F.col("amount") - F.col("stored")).alias("posted")
+    return stored.join(settled, "book").select("book", "stored", difference, "amount")

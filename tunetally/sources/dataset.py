@@ -173,6 +173,11 @@ class Dataset:
         for change, folders in zip(changes, written):
             self._tables[change.table] = self._contents(change.table).after(change, folders)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered, as one batch of well-sized files."""
+        partition = [TABLES[name].partition] if TABLES[name].partition else []
+        self.commit(Replace(name, self[name].hint("rebalance", *partition)))
+
     def reset(self) -> None:
         """Go back to the bare export. Until `publish`, only this object sees that."""
         self._tables, self.marks = {}, {}

@@ -51,7 +51,7 @@ def consume(data: Dataset, consumer: Consumer, inbox: str | None = None) -> None
     mark = f"checkpoint/{consumer.name}/{source}"
     if mark not in data.marks:
         data.publish({mark: _new_stream_folder(data)})
-    per_batch = _count_files(data.spark, source) // BACKLOG_BATCHES
+    per_batch = round(_count_files(data.spark, source) / BACKLOG_BATCHES)
     arrivals = (
         data.spark.readStream.schema(EXPORT_TABLES[consumer.feed].ddl)
         .option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH))

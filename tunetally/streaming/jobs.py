@@ -56,22 +56,21 @@ def stream_play_log_upsert(spark: SparkSession, path: str, inbox: str | None = N
     job = "stream_play_log_upsert"
     unreadable = data.read("play_log", [None]).withColumn("reason", F.lit(edits.INVALID))
     data.commit(
-        quarantine(job, "play_log", unreadable), Replace("play_log", unreadable.limit(0), [None])
+        quarantine(job, "play_log", unreadable),
+        Replace("play_log", unreadable.limit(0), months=[None]),
     )
 
     def select(events: DataFrame) -> DataFrame:
         # Sound plays collapse into counts, while an incomplete one travels whole to the quarantine.
         is_incomplete = F.isnull("media_id") | F.isnull("played_at")
         whole = F.when(is_incomplete, F.struct(events.columns))
-        return plays_of(
-            events.withColumns({"incomplete": whole, "month": month_of("played_at")}), SONG
-        )
+        plays = plays_of(events.withColumn("incomplete", whole), SONG)
+        return plays.withColumn("month", month_of("played_at"))
 
     def merge(plays: DataFrame) -> list[Change]:
         counts, months = _count_plays(plays, "song_id", "incomplete")
-        log = play_counts.add_to_log(
-            data.read("play_log", months), counts.where("incomplete IS NULL")
-        )
+        sound = counts.where("incomplete IS NULL")
+        log = play_counts.add_to_log(data.read("play_log", months), sound)
         refused = counts.where("incomplete IS NOT NULL").select("incomplete.*")
         return [
             Replace("play_log", log, months),
@@ -163,9 +162,8 @@ def stream_listening_sessions(
         if earliest is None:
             return []
         months = [month for month in data.written_months(table) if month >= earliest]
-        sessions = listening.merge_sessions(
-            spans.unionByName(data.read(table, months).drop("month"))
-        )
+        reopened = data.read(table, months).drop("month")
+        sessions = listening.merge_sessions(spans.unionByName(reopened))
         return [Replace(table, sessions.withColumn("month", month_of("last_play_at")), months)]
 
     columns = ["user_id", "played_at", "played_s"]

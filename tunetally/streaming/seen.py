@@ -39,7 +39,6 @@ def without_seen(rows: DataFrame, id_column: str, bitmap: DataFrame, seen: DataF
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))
     )
-    is_repeat = (_word(id_column) == F.col("word")) & (
-        _bit(id_column).bitwiseAND(F.col("bits")) != 0
-    )
-    return rows.join(materialize(again), is_repeat, "left_anti")
+    same_word = _word(id_column) == F.col("word")
+    bit_is_set = _bit(id_column).bitwiseAND(F.col("bits")) != 0
+    return rows.join(materialize(again), same_word & bit_is_set, "left_anti")

@@ -75,6 +75,7 @@ def test_the_export_has_a_folder_per_report_and_replaces_the_earlier_one(spark,
     ],
 )
 def test_a_lookup_takes_one_key_a_list_or_a_table(spark, export, lookup, key, column, expected):
+    # The last key is a made-up attempt at SQL injection, which must match nothing.
     source, asked = export(**TIDY), [key, key, "x' OR '1'='1"]
     table = spark.sql("SELECT explode(array(?, ?, ?, NULL)) AS anything", args=asked)
     for keys in (key, asked, table):

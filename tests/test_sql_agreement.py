@@ -8,7 +8,6 @@ import pytest
 
 from tests.examples import ODD
 from tests.support import bag, rows, sql, write_export
-from tunetally.plans import settlement_sql
 from tunetally.plans.commands import COMMANDS, run_command_sequence
 
 
@@ -18,8 +17,8 @@ def _statement(job):
     return getattr(found, job.__name__.upper(), None)
 
 
-STATED = {name: (job, _statement(job)) for name, job in COMMANDS.items() if _statement(job)}
-STATED["run_command_sequence"] = (run_command_sequence, settlement_sql.RUN_COMMAND_SEQUENCE)
+JOBS = {**COMMANDS, "run_command_sequence": run_command_sequence}
+STATED = {name: (job, _statement(job)) for name, job in JOBS.items() if _statement(job)}
 
 
 @pytest.fixture(scope="module")

@@ -15,11 +15,12 @@ from tunetally.functions.money import or_zero
 from tunetally.operators import edits, maintenance, rekeys, timelines
 from tunetally.operators.frames import Tables, union_all
 from tunetally.operators.integrity import blockers
-from tunetally.schemas import HOST, INSERT_FORMS, id_column
+from tunetally.schemas import FOREIGN_KEYS, HOST, INSERT_FORMS, id_column
 from tunetally.sources.scratch import materialize
 
 _ENTITIES = tuple(dict.fromkeys(edits.REKEYABLE + edits.DELETABLE))
-_PARENTS = tuple(key.parent for name in edits.DELETABLE if (key := maintenance.parent_key(name)))
+# The tables whose rows can be freed by deleting other rows.
+_PARENTS = tuple(key.parent for key in FOREIGN_KEYS if key.table in edits.DELETABLE)
 # Starts the stand-in id of an inserted row. The NUL character keeps it apart from real ids.
 _STAND_IN = "\0new-"
 

@@ -10,7 +10,8 @@ from tunetally.plans.common_sql import (
     money,
 )
 
-_OWED = f"""WITH
+# The month's fees and payouts, and what the ledgers already hold for it.
+OWED = f"""WITH
     fees AS (SELECT {money("sum(monthly_fee)")} AS amount FROM subscribers WHERE is_active),
     to_hosts AS (
         SELECT 'earner' AS book, earner_id AS party_id, sum(amount) AS amount
@@ -26,37 +27,38 @@ _OWED = f"""WITH
         SELECT book, party_id, sum(amount) AS amount FROM {ENTRIES}
         WHERE month = {JUNE} GROUP BY book, party_id)"""
 
-_FEES = "(SELECT amount FROM fees)"
-_EARNED = "(SELECT coalesce(sum(amount), 0) FROM to_earners)"
-_SHARED = "(SELECT coalesce(sum(amount), 0) FROM to_artists)"
+FEES = "(SELECT amount FROM fees)"
+EARNED = "(SELECT coalesce(sum(amount), 0) FROM to_earners)"
+SHARED = "(SELECT coalesce(sum(amount), 0) FROM to_artists)"
 
 
-def _stored(book: str) -> str:
+def book_total(book: str) -> str:
+    """The all-time sum of one exported book."""
     return f"(SELECT coalesce(sum(amount), 0) FROM ledgers WHERE book = '{book}')"
 
 
 def _month_after_payouts(income: str) -> str:
-    return f"""{_OWED}
+    return f"""{OWED}
         SELECT book, party_id, {money("sum(amount)")} AS amount
         FROM (FROM june UNION ALL FROM to_earners UNION ALL FROM to_artists
-              UNION ALL SELECT 'revenue', 'platform', {income} - {_EARNED})
+              UNION ALL SELECT 'revenue', 'platform', {income} - {EARNED})
         GROUP BY book, party_id"""
 
 
 def _paid_and_deducted(payouts: str) -> str:
-    return f"""{_OWED}
+    return f"""{OWED}
         SELECT book, party_id, {money("p.amount")} AS posted,
                {money("coalesce(p.amount, 0) + coalesce(june.amount, 0)")} AS amount
         FROM (FROM {payouts} UNION ALL SELECT 'revenue', 'platform', -sum(amount) FROM {payouts}) p
         LEFT JOIN june USING (book, party_id)"""
 
 
-SETTLE_MONTH = _month_after_payouts(_FEES)
+SETTLE_MONTH = _month_after_payouts(FEES)
 PAY_EARNERS = _month_after_payouts("0")
 PAY_HOSTS = _paid_and_deducted("to_hosts")
 PAY_LABELS = _paid_and_deducted("to_labels")
 
-PREVIEW_SETTLEMENT = f"""{_OWED}
+PREVIEW_SETTLEMENT = f"""{OWED}
     SELECT step, book, party_id, {money("amount")} AS amount
     FROM (SELECT 'artists' AS step, * FROM to_artists
           UNION ALL SELECT 'subscriptions', 'revenue', 'platform', amount FROM fees
@@ -65,12 +67,12 @@ PREVIEW_SETTLEMENT = f"""{_OWED}
           UNION ALL SELECT 'labels', * FROM to_labels
           UNION ALL SELECT 'labels', 'revenue', 'platform', -sum(amount) FROM to_labels)"""
 
-PAY_ARTISTS = f"""{_OWED}
+PAY_ARTISTS = f"""{OWED}
     SELECT party_id AS artist_id, {money("p.amount")} AS posted,
            {money("p.amount + coalesce(june.amount, 0)")} AS amount
     FROM to_artists p LEFT JOIN june USING (book, party_id)"""
 
-COLLECT_SUBSCRIPTIONS = f"""{_OWED}
+COLLECT_SUBSCRIPTIONS = f"""{OWED}
     SELECT month, {money("sum(posted)")} AS posted, {money("sum(amount)")} AS revenue
     FROM (SELECT month, 0 AS posted, amount FROM {ENTRIES} WHERE book = 'revenue'
           UNION ALL SELECT {JUNE}, amount, amount FROM fees)
@@ -86,19 +88,9 @@ DEDUCT_MONTH_PAYOUTS = f"""
         FROM {ENTRIES} LEFT JOIN earners ON earner_id = party_id
         WHERE month = {JUNE})"""
 
-SETTLE_MONTH_RESTART = f"""{_OWED}
+SETTLE_MONTH_RESTART = f"""{OWED}
     SELECT book, {money("before")} AS stored, {money("added")} AS posted,
            {money("before + added")} AS amount
-    FROM (SELECT 'earner' AS book, {_stored("earner")} AS before, {_EARNED} AS added
-          UNION ALL SELECT 'artist', {_stored("artist")}, {_SHARED}
-          UNION ALL SELECT 'revenue', {_stored("revenue")}, {_FEES} - {_EARNED})"""
-
-RUN_COMMAND_SEQUENCE = f"""{_OWED}
-    SELECT step, command,
-           {money(f"{_stored('revenue')} + collections * {_FEES} - payouts * {_EARNED}")}
-               AS revenue_total,
-           {money(f"{_stored('earner')} + payouts * {_EARNED}")} AS earner_total,
-           {money(f"{_stored('artist')} + payouts * {_SHARED}")} AS artist_total
-    FROM (VALUES (1, 'collect_subscriptions', 1, 0), (2, 'pay_earners', 1, 1), (3, 'refresh', 1, 1),
-                 (4, 'settle_month', 2, 2), (5, 'revenue_total', 2, 2))
-         AS steps(step, command, collections, payouts)"""
+    FROM (SELECT 'earner' AS book, {book_total("earner")} AS before, {EARNED} AS added
+          UNION ALL SELECT 'artist', {book_total("artist")}, {SHARED}
+          UNION ALL SELECT 'revenue', {book_total("revenue")}, {FEES} - {EARNED})"""

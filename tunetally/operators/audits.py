@@ -35,19 +35,12 @@ def label_audit(tables: Tables, before: Month, percent: int = 100 - ARTIST_PERCE
 def artist_audit(tables: Tables, before: Month, percent: int = ARTIST_PERCENT) -> DataFrame:
     """The artists and months whose payments differ from their shares of that month's pools."""
     pool = royalties.artist_pool(royalties.gross("plays"), percent)
-    pools = (
-        song_plays(_closed(tables["play_log"], before))
-        .join(tables["songs"], "song_id")
-        .select("song_id", "month", pool.alias("pool"))
-    )
+    rated = royalties.performers(tables["song_credits"]).join(tables["songs"], "song_id")
+    share = royalties.performer_share(pool).alias("due")
     earned = (
-        royalties.performers(tables["song_credits"])
-        .join(splittable(pools, "song_id"), "song_id")
-        .select(
-            F.col("artist_id").alias("party_id"),
-            "month",
-            royalties.performer_share(F.col("pool")).alias("due"),
-        )
+        song_plays(_closed(tables["play_log"], before))
+        .join(splittable(rated, "song_id"), "song_id")
+        .select(F.col("artist_id").alias("party_id"), "month", share)
     )
     ledgers = _closed(tables["ledgers"], before)
     return _disagreements(_beside_payments(earned, ledgers, ARTIST_BOOK, "artist_id"))

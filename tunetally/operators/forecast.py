@@ -4,6 +4,8 @@ One linear model serves all songs. It works on ln(1 + plays), and predicts how f
 from the median of the song's recent months. A mistyped count therefore cannot carry it away.
 """
 
+from datetime import date
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -28,18 +30,20 @@ def _believable(swing: Column) -> Column:
     return F.greatest(F.least(swing, F.lit(_LARGEST_SWING)), F.lit(-_LARGEST_SWING))
 
 
+def months_needed(month: Month) -> list[date]:
+    """The months of the play log that a forecast for `month` looks at, latest first."""
+    return [add_months(month, -back) for back in range(_TRAINING_MONTHS + _LAGS + 1)]
+
+
 def _examples(play_log: DataFrame, songs: DataFrame, month: Month) -> DataFrame:
     """One row per song and target month that follows a logged one, `months_back` from `month`."""
-    months = [
-        month_literal(add_months(month, -back)) for back in range(_TRAINING_MONTHS + _LAGS + 1)
-    ]
-    series = F.array(*(F.sum(F.when(F.col("month") == one, F.col("plays"))) for one in months))
-    back = F.col("months_back")
+    sums = [F.sum(F.when(F.col("month") == one, F.col("plays"))) for one in months_needed(month)]
+    logs = [F.when(plays.isNotNull(), _log_plays(plays)) for plays in sums]
+    back, age = F.col("months_back"), F.months_between(month_literal(month), "released_on")
     return (
-        play_log.where(F.col("month").between(months[-1], months[0]))
-        .groupBy("song_id")
-        .agg(series.alias("series"))
-        .join(songs, "song_id")
+        play_log.groupBy("song_id")
+        .agg(F.array(sums).alias("series"), F.array(logs).alias("logs"))
+        .join(songs.withColumn("age", age), "song_id")
         .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_MONTHS))))
         .select(
             "song_id",
@@ -47,27 +51,28 @@ def _examples(play_log: DataFrame, songs: DataFrame, month: Month) -> DataFrame:
             "months_back",
             F.greatest(F.col("series")[back], F.lit(0)).alias("actual"),
             F.col("series")[back + 1].alias("previous"),
-            F.slice("series", back + 2, _LAGS).alias("recent"),
-            F.greatest(F.months_between(months[0], "released_on") - back, F.lit(0)).alias("age"),
+            F.slice("logs", back + 2, _LAGS).alias("recent"),
+            F.greatest(F.col("age") - back, F.lit(0)).alias("age"),
         )
         .where(F.col("previous").isNotNull())
     )
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    logs = F.transform("recent", lambda plays: F.when(plays.isNotNull(), _log_plays(plays)))
-    known, count, level = F.col("known"), F.size("known"), F.col("level")
-    median = (known[((count - 1) / 2).cast("int")] + known[(count / 2).cast("int")]) / 2
-    swings = [_believable(or_zero(F.col("logs")[lag] - level)) for lag in range(_LAGS)]
-    youth = [(count == months).cast("double") for months in range(1, _LAGS)]
+    lags = [F.col("recent")[lag] for lag in range(_LAGS)]
+    ranked, known, level = F.col("ranked"), F.col("known"), F.col("level")
+    median = (ranked[((known - 1) / 2).cast("int")] + ranked[(known / 2).cast("int")]) / 2
+    swings = [_believable(or_zero(lag - level)) for lag in lags]
+    brevity = [(known == months).cast("double") for months in range(1, _LAGS)]
     newness = 1 / (1 + F.col("age"))
     return (
-        examples.withColumn("logs", logs)
-        .withColumn("known", F.sort_array(F.array_compact("logs")))
+        # In descending order, the months without a log row come last.
+        examples.withColumn("ranked", F.sort_array("recent", asc=False))
+        .withColumn("known", sum(lag.isNotNull().cast("int") for lag in lags))
         .withColumn("level", median)
-        .withColumn("features", F.array(level, *swings, *youth, newness, newness * newness))
+        .withColumn("features", F.array(level, *swings, *brevity, newness, newness * newness))
         .withColumn("label", _log_plays(F.col("actual")) - level)
-        .drop("recent", "logs", "known", "age")
+        .drop("recent", "ranked", "known", "age")
     )
 
 

@@ -33,7 +33,8 @@ def forecast_song_plays(
     """
     data = Dataset.open(spark, path)
     target = add_months(month, -1 if back_test else 0)
-    forecasts = forecast.forecast_plays(data["play_log"], data["songs"], target)
+    play_log = data.read("play_log", forecast.months_needed(target))
+    forecasts = forecast.forecast_plays(play_log, data["songs"], target)
     if back_test:
         errors = forecast.forecast_errors(forecasts)
         _record(data, "forecast_song_plays", target, "mean_squared_log_error", *errors)

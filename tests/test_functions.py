@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import JUNE, settings
 from tunetally.functions import dates, forms, money
 
+# The most cents that an amount can hold.
+LARGEST = 10**18 - 1
+
 
 def evaluate(spark, function, values):
     """Apply a column function to each of the values."""
@@ -95,24 +98,25 @@ def test_time_slots_ignore_daylight_saving_in_the_session(spark):
 
 
 @examples(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.integers(-(10**15), 10**15), min_size=1, max_size=20), st.integers(0, 100))
+@given(st.lists(st.integers(-LARGEST, LARGEST), max_size=20), st.integers(0, 100))
 def test_percentages_are_exact(spark, cents, percent):
-    amounts = [Decimal(value).scaleb(-2) for value in [*cents, 5, -5]]
-    expected = [
-        (value * percent / 100).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in amounts
+    def part(amount):
+        return money.from_cents(money.percent_of(money.to_cents(amount), percent))
+
+    amounts = [Decimal(value).scaleb(-2) for value in [*cents, 5, -5, 50, -50, LARGEST, -LARGEST]]
+    exact = (value * percent / 100 for value in amounts)
+    assert evaluate(spark, part, amounts) == [
+        value.quantize(Decimal("0.01"), ROUND_HALF_UP) for value in exact
     ]
-    assert evaluate(spark, lambda amount: money.percent_of(amount, percent), amounts) == expected
 
 
 @examples(max_examples=10, deadline=None, database=None)
-@given(st.integers(0, 10**17), st.integers(1, 12))
+@given(st.integers(0, LARGEST), st.integers(1, 12))
 def test_equal_shares_add_up_and_favour_the_first(spark, cents, parties):
-    pool = Decimal(cents).scaleb(-2)
-    shares = evaluate(
-        spark,
-        lambda place: money.equal_share(F.lit(pool), place, F.lit(parties)),
-        range(1, parties + 1),
-    )
-    assert sum(shares) == pool
+    def share(place):
+        return money.equal_share(F.lit(cents).cast("bigint"), place, F.lit(parties))
+
+    shares = evaluate(spark, share, range(1, parties + 1))
+    assert sum(shares) == cents
     assert shares == sorted(shares, reverse=True)
-    assert shares[0] - shares[-1] <= Decimal("0.01")
+    assert shares[0] - shares[-1] <= 1

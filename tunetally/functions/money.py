@@ -24,17 +24,33 @@ def sum_money(value: Column | str, where: Column | None = None) -> Column:
     return money(F.sum(amount if where is None else F.when(where, amount)))
 
 
-def percent_of(amount: Column, percent: int) -> Column:
-    """A percentage of an amount, rounded once to cents with halves going away from zero."""
-    return F.round(amount.cast("decimal(30,2)") * F.lit(Decimal(percent) / 100), 2).cast(MONEY)
+def to_cents(amount: Column | str) -> Column:
+    """An amount as a whole number of cents."""
+    return (or_zero(amount) * 100).cast("bigint")
 
 
-def equal_share(pool: Column, position: Column, parties: Column) -> Column:
-    """The share of a non-negative pool that goes to party number `position`, counted from 1.
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as an amount."""
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
 
-    Shares are rounded down to cents and the first parties get one spare cent each, so that the
-    shares sum exactly to the pool.
+
+def _divide(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def percent_of(cents: Column, percent: int) -> Column:
+    """A percentage of some cents, rounded to cents with halves going away from zero.
+
+    Whole units and odd cents are taken apart, so that no product overflows before the result does.
+    """
+    half = F.when(cents < 0, -50).otherwise(50)
+    return _divide(cents, 100) * percent + _divide(cents % 100 * percent + half, 100)
+
+
+def equal_share(cents: Column, position: Column, parties: Column) -> Column:
+    """The cents that party number `position`, counted from 1, gets of a non-negative pool.
+
+    Shares are rounded down and the first parties get one spare cent each, so that the shares sum
+    exactly to the pool.
     """
-    cents = (pool * 100).cast("bigint")
-    share = F.call_function("div", cents + parties - position, parties)
-    return (share * F.lit(Decimal("0.01"))).cast(MONEY)
+    return _divide(cents + parties - position, parties)

@@ -3,12 +3,12 @@
 Rates and credits have no history, so today's stand in for those of past months.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.defaults import ARTIST_PERCENT
 from tunetally.functions.dates import Month, month_literal
-from tunetally.functions.money import money, percent_of, sum_money
+from tunetally.functions.money import from_cents, money, percent_of, sum_money, to_cents
 from tunetally.operators import royalties
 from tunetally.operators.frames import Tables, earners_of_type, union_all
 from tunetally.operators.play_counts import song_plays
@@ -19,47 +19,42 @@ from tunetally.schemas import ARTIST_BOOK, EARNER_BOOK, LABEL
 def label_audit(tables: Tables, before: Month, percent: int = 100 - ARTIST_PERCENT) -> DataFrame:
     """The labels and months whose payments differ from the label's own `percent` of the gross."""
     rates = royalties.label_rates(tables["artists"], tables["song_credits"], tables["songs"])
-    earned = (
-        song_plays(_closed(tables["play_log"], before))
-        .join(splittable(rates, "song_id"), "song_id")
-        .select(F.col("label_id").alias("party_id"), "month", royalties.gross("plays").alias("due"))
-    )
-    compared = (
-        _beside_payments(earned, _closed(tables["ledgers"], before), EARNER_BOOK, "earner_id")
-        .join(earners_of_type(tables["earners"], LABEL), "earner_id", "left_semi")
-        .withColumn("expected", percent_of(F.col("expected"), percent))
-    )
-    return _disagreements(compared)
+    gross = (F.col("rate_cents") * F.col("plays")).alias("cents")
+    earned = _with_past_plays(rates, tables, before).select("label_id", "month", gross)
+    due = percent_of(F.sum("cents"), percent)
+    found = _disagreements(earned, due, _closed(tables["ledgers"], before), EARNER_BOOK)
+    return found.join(earners_of_type(tables["earners"], LABEL), "earner_id", "left_semi")
 
 
 def artist_audit(tables: Tables, before: Month, percent: int = ARTIST_PERCENT) -> DataFrame:
     """The artists and months whose payments differ from their shares of that month's pools."""
-    pool = royalties.artist_pool(royalties.gross("plays"), percent)
-    rated = royalties.performers(tables["song_credits"]).join(tables["songs"], "song_id")
-    share = royalties.performer_share(pool).alias("due")
-    earned = (
-        song_plays(_closed(tables["play_log"], before))
-        .join(splittable(rated, "song_id"), "song_id")
-        .select(F.col("artist_id").alias("party_id"), "month", share)
-    )
-    ledgers = _closed(tables["ledgers"], before)
-    return _disagreements(_beside_payments(earned, ledgers, ARTIST_BOOK, "artist_id"))
+    rates = royalties.performers(tables["song_credits"]).join(tables["songs"], "song_id")
+    pool = royalties.pool_cents(F.col("rate_cents"), F.col("plays"), percent)
+    share = royalties.share_cents(pool).alias("cents")
+    earned = _with_past_plays(rates, tables, before).select("artist_id", "month", share)
+    return _disagreements(earned, F.sum("cents"), _closed(tables["ledgers"], before), ARTIST_BOOK)
 
 
 def _closed(monthly: DataFrame, before: Month) -> DataFrame:
     return monthly.where(F.col("month") < month_literal(before))
 
 
-def _beside_payments(earned: DataFrame, ledgers: DataFrame, book: str, payee: str) -> DataFrame:
-    """Sum both sides in one aggregation, which needs one shuffle where an outer join needs two."""
+def _with_past_plays(rates: DataFrame, tables: Tables, before: Month) -> DataFrame:
+    """Rows with a song_id and a royalty_rate, once per closed month with plays of the song."""
+    in_cents = splittable(rates, "song_id").withColumn("rate_cents", to_cents("royalty_rate"))
+    return song_plays(_closed(tables["play_log"], before)).join(in_cents, "song_id")
+
+
+def _disagreements(earned: DataFrame, due: Column, ledgers: DataFrame, book: str) -> DataFrame:
+    """Where a book differs from the aggregate `due` of `earned`, which has payee, month and cents.
+
+    Both sides are summed in one aggregation, which needs one shuffle where an outer join needs two.
+    """
     paid = ledgers.where(F.col("book") == book).select("party_id", "month", "amount")
     return (
-        union_all([earned, paid])
-        .groupBy(F.col("party_id").alias(payee), "month")
-        .agg(sum_money("due").alias("expected"), sum_money("amount").alias("paid"))
+        union_all([earned.toDF("party_id", "month", "cents"), paid])
+        .groupBy(F.col("party_id").alias(f"{book}_id"), "month")
+        .agg(money(from_cents(due)).alias("expected"), sum_money("amount").alias("paid"))
+        .withColumn("difference", money(F.col("paid") - F.col("expected")))
+        .where(F.col("difference") != 0)
     )
-
-
-def _disagreements(compared: DataFrame) -> DataFrame:
-    difference = money(F.col("paid") - F.col("expected"))
-    return compared.withColumn("difference", difference).where(F.col("difference") != 0)

@@ -28,8 +28,8 @@ def matching(rows: DataFrame, column: str, keys: Keys, ignore_case: bool = False
         return rows
     fold = F.lower if ignore_case else lambda value: value
     if isinstance(keys, DataFrame):
-        wanted = keys.select(fold(keys[0]).alias("wanted_key"))
-        return rows.join(wanted.distinct(), fold(F.col(column)) == F.col("wanted_key"), "left_semi")
+        wanted = splittable(keys.select(fold(keys[0]).alias("wanted")).distinct(), "wanted")
+        return rows.join(wanted, fold(F.col(column)) == F.col("wanted"), "left_semi")
     values = [keys] if isinstance(keys, str) else keys
     return rows.where(fold(F.col(column)).isin([fold(F.lit(value)) for value in values]))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.defaults import ARTIST_PERCENT
-from tunetally.functions.money import equal_share, money, percent_of, sum_money
+from tunetally.functions.money import equal_share, from_cents, money, percent_of, to_cents
 from tunetally.operators.frames import earners_of_type, main_credits, union_all
 from tunetally.operators.skew import has_hot_group, left_join_many, numbered
 from tunetally.schemas import EARNER_BOOK, LABEL
@@ -20,9 +20,10 @@ def gross(plays: str = "current_plays") -> Column:
     return F.col("royalty_rate") * F.col(plays)
 
 
-def artist_pool(song_gross: Column, percent: int) -> Column:
+def pool_cents(rate_cents: Column, plays: Column, percent: int) -> Column:
     """The performers' part of a song's gross. A negative gross takes nothing back from them."""
-    return percent_of(F.greatest(song_gross, F.lit(0)), percent)
+    is_negative = (rate_cents < 0) != (plays < 0)
+    return F.when(is_negative, 0).otherwise(percent_of(rate_cents * plays, percent))
 
 
 def label_credits(artists: DataFrame, song_credits: DataFrame) -> DataFrame:
@@ -116,27 +117,27 @@ def performers(song_credits: DataFrame) -> DataFrame:
     return in_order.withColumnRenamed("group_size", "performers")
 
 
-def performer_share(pool: Column) -> Column:
-    """A performer's part of `pool`, on rows that come from `performers`."""
+def share_cents(pool: Column) -> Column:
+    """A performer's part of a pool of cents, on rows that come from `performers`."""
     return equal_share(pool, F.col("position"), F.col("performers"))
 
 
+def _pooled(songs: DataFrame, song_credits: DataFrame, percent: int) -> DataFrame:
+    pool = pool_cents(to_cents("royalty_rate"), F.col("current_plays"), percent)
+    return performers(song_credits).join(songs.select("song_id", pool.alias("cents")), "song_id")
+
+
 def artist_shares(
     songs: DataFrame, song_credits: DataFrame, percent: int = ARTIST_PERCENT
 ) -> DataFrame:
     """Each performer's share of each stored song's pool. Spare cents go to the first ids."""
-    pools = songs.select("song_id", artist_pool(gross(), percent).alias("pool"))
-    return (
-        performers(song_credits)
-        .join(pools, "song_id")
-        .select(
-            "artist_id",
-            "song_id",
-            "is_main",
-            "performers",
-            "pool",
-            performer_share(F.col("pool")).alias("amount"),
-        )
+    return _pooled(songs, song_credits, percent).select(
+        "artist_id",
+        "song_id",
+        "is_main",
+        "performers",
+        from_cents(F.col("cents")).alias("pool"),
+        from_cents(share_cents(F.col("cents"))).alias("amount"),
     )
 
 
@@ -144,8 +145,8 @@ def artist_payouts(
     songs: DataFrame, song_credits: DataFrame, percent: int = ARTIST_PERCENT
 ) -> DataFrame:
     """artist_id and the month's amount of everyone who performs on a stored song."""
-    shares = artist_shares(songs, song_credits, percent)
-    return shares.groupBy("artist_id").agg(sum_money("amount").alias("amount"))
+    amount = from_cents(F.sum(share_cents(F.col("cents")))).alias("amount")
+    return _pooled(songs, song_credits, percent).groupBy("artist_id").agg(amount)
 
 
 def label_statement(

@@ -94,10 +94,9 @@ def settle_in_steps(
         raise ValueError(f"run {run_id!r} belongs to the month of {run['month']}")
     if run["finished"]:
         return
-    for step in (step for step in STEPS if step not in run["steps"]):
-        postings = _net_step(data, step).select(
-            "*", F.lit(run_id).alias("run_id"), month_literal(month)
-        )
+    stamp = {"run_id": F.lit(run_id), "month": month_literal(month)}
+    for step in [step for step in STEPS if step not in run["steps"]]:
+        postings = _net_step(data, step).withColumns(stamp)
         run = {**run, "steps": [*run["steps"], step]}
         data.commit(Append("run_postings", postings), marks={mark: run})
         if step == stop_after:

@@ -6,7 +6,6 @@ what Spark checks before it broadcasts one side of a join.
 
 import tempfile
 from functools import cache
-from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -17,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 @cache
 def _single_machine_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="tunetally-")).as_uri()
+    return "file:" + tempfile.mkdtemp(prefix="tunetally-")
 
 
 def shared_folder(spark: SparkSession) -> str:

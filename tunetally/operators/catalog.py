@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.frames import Tables, main_credits
 from tunetally.operators.podcasts import host_assignments
-from tunetally.operators.skew import left_join_many
+from tunetally.operators.skew import left_join_many, splittable
 
 # One value, several, a DataFrame whose first column holds them, or None for all.
 Keys = str | Sequence[str] | DataFrame | None

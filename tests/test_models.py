@@ -1,7 +1,7 @@
 """The models beat their baselines on held-out data, and never see that data."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -73,6 +73,12 @@ def test_a_forecast_without_history_to_learn_from_repeats_the_month(spark, expor
     assert mapping(coming, "song_id", "forecast") == pytest.approx({"s1": 9, "s2": 0})
 
 
+def test_a_song_with_steady_plays_is_forecast_to_stay_steady(spark, export):
+    log = [("s1", 50, f"{name} 2024") for name in ("Mar", "Apr")]
+    steady = models.forecast_song_plays(spark, export(songs=[song("s1")], play_log=log))
+    assert mapping(steady, "song_id", "forecast") == pytest.approx({"s1": 50})
+
+
 def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
     count = positive.sum()
     return (scores.rank()[positive].sum() - count * (count + 1) / 2) / (count * (~positive).sum())
@@ -102,6 +108,14 @@ def test_lapse_risk_beats_ranking_by_fewest_plays_without_seeing_the_answer(
     assert mapping(flipped, "user_id", "risk") == pytest.approx(result.risk.to_dict())
 
 
+def test_lapse_risk_when_accounts_are_alike_or_none_is_held_out(spark, export):
+    alike = [dict(user_id="u1", is_active=True), dict(user_id="u2", is_active=False)]
+    assert not rows(models.predict_lapsed_subscribers(spark, export(subscribers=alike)))
+    held_out = dict(user_id="u3", registered_on=date(2020, 1, 5))
+    scored = models.predict_lapsed_subscribers(spark, export(subscribers=[*alike, held_out]))
+    assert mapping(scored, "user_id", "risk") == pytest.approx({"u3": 0.5})
+
+
 def test_recommendations_beat_the_most_popular_songs(spark, generated):
     earlier, later, recommended = defaultdict(set), defaultdict(set), defaultdict(dict)
     for user, song_id, is_earlier in sql(

@@ -83,13 +83,12 @@ def lapse_risk(subscribers: DataFrame, play_events: DataFrame, month: Month) ->
         F.struct(F.count_if(for_training), F.count_if(for_training & lapsed)),
     )
     accounts = accounts.withColumn("habits", array_to_vector(F.col("habits")))
-    held_out = accounts.where("held_out")
     if 0 < lapses < examples:
-        scored = _model(examples).fit(accounts.where(for_training)).transform(held_out)
+        scored = _model(examples).fit(accounts.where(for_training)).transform(accounts)
     else:
-        scored = held_out.withColumn("prediction", F.lit((lapses + 1) / (examples + 2)))
+        scored = accounts.withColumn("prediction", F.lit((lapses + 1) / (examples + 2)))
     risk = F.col("prediction").alias("risk")
-    return scored.select("user_id", lapsed.alias("lapsed"), risk, "plays")
+    return scored.where("held_out").select("user_id", lapsed.alias("lapsed"), risk, "plays")
 
 
 def ranking_quality(scored: DataFrame) -> tuple[float, float]:

@@ -53,7 +53,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Replace a table, or only the given `months` of it, with `rows`."""
+    """Drop a table's rows, or only those of the given `months`, and add `rows` instead."""
 
     table: str
     rows: DataFrame
@@ -101,7 +101,7 @@ class Dataset:
     @classmethod
     def create(cls, spark: SparkSession, root: str, export: str) -> "Dataset":
         """Start a lasting dataset in `root` on top of an export. No data is copied."""
-        if _version_files(spark, root):
+        if _latest_version_file(spark, root):
             raise FileExistsError(f"{root} already holds a dataset")
         dataset = cls(spark, str(export), str(root))
         dataset.publish()
@@ -114,10 +114,10 @@ class Dataset:
         `path` may also be a bare export. An export is never written to, so changes then go to a
         new trial dataset in the session's checkpoint folder.
         """
-        versions = _version_files(spark, path)
-        if not versions:
+        version_file = _latest_version_file(spark, path)
+        if version_file is None:
             return cls(spark, export=str(path))
-        record = json.loads(files.read_text(spark, f"{path}/{_VERSIONS}/{versions[-1]}"))
+        record = json.loads(files.read_text(spark, version_file))
         dataset = cls(spark, record["export"], str(path))
         dataset.version, dataset.marks = record["version"], record["marks"]
         dataset._tables = {name: _Contents(**entry) for name, entry in record["tables"].items()}
@@ -243,9 +243,8 @@ def _as_declared(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) `{column}`" for column, kind in columns))
 
 
-def _version_files(spark: SparkSession, root: str) -> list[str]:
-    names = files.list_names(spark, f"{root}/{_VERSIONS}")
-    return [name for name in names if name.endswith(".json")]
+def _latest_version_file(spark: SparkSession, root: str) -> str | None:
+    return files.last_match(spark, f"{root}/{_VERSIONS}/*.json")
 
 
 def _partition_name(folder: str) -> str:

@@ -24,6 +24,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def _matches(spark: SparkSession, pattern: str):
+    """The sorted matches of a glob. They stay in the JVM, because there may be very many."""
+    filesystem, location = _locate(spark, pattern)
+    return filesystem.globStatus(location) or []
+
+
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """How many entries of a folder Spark would read; 0 if it is missing or is a file."""
+    return len(_matches(spark, f"{folder}/[^_.]*"))
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among the matches of a glob, if there are any."""
+    matches = _matches(spark, pattern)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.schemas import EXPORT_TABLES, id_column
@@ -18,9 +18,11 @@ from tunetally.sources.dataset import Append, Change, Dataset
 from tunetally.sources.scratch import materialize_and_measure
 from tunetally.streaming import seen
 
-# A backlog is worked off in at least this many batches, but no batch takes more files than this.
+# A backlog is worked off in this many batches, or in more if they would have too many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
+# An exported feed with fewer files than this is cut into more before it is streamed.
+MIN_FEED_FILES = 2 * BACKLOG_BATCHES
 
 # A time that every row of the feed has, and shares with its copies.
 _FEED_TIMES = {"play_events": "logged_at", "catalog_edits": "edited_at"}
@@ -51,7 +53,7 @@ def consume(data: Dataset, consumer: Consumer, inbox: str | None = None) -> None
     mark = f"checkpoint/{consumer.name}/{source}"
     if mark not in data.marks:
         data.publish({mark: _new_stream_folder(data)})
-    per_batch = round(_count_files(data.spark, source) / BACKLOG_BATCHES)
+    per_batch = math.ceil(files.count_data_files(data.spark, source) / BACKLOG_BATCHES)
     arrivals = (
         data.spark.readStream.schema(EXPORT_TABLES[consumer.feed].ddl)
         .option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH))
@@ -91,12 +93,12 @@ def _apply_batch(data: Dataset, consumer: Consumer, batch: DataFrame) -> None:
 def _exported_feed(data: Dataset, feed: str) -> str:
     """The export's own folder for a feed, or a copy in more files if it has too few to batch."""
     exported = files.qualify(data.spark, exports.table_path(data.export, feed))
-    if _count_files(data.spark, exported) >= BACKLOG_BATCHES:
+    if files.count_data_files(data.spark, exported) >= MIN_FEED_FILES:
         return exported
     mark = f"feed/{feed}"
     if mark not in data.marks:
         rows, folder = data.exported(feed), _new_stream_folder(data)
-        per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        per_file = math.ceil(rows.count() / MIN_FEED_FILES)
         # Small row groups let many tasks read a batch that has only a few files.
         layout = {"maxRecordsPerFile": per_file, "parquet.block.size": 4 * 1024 * 1024}
         rows.write.options(**layout).parquet(folder)
@@ -106,7 +108,3 @@ def _exported_feed(data: Dataset, feed: str) -> str:
 
 def _new_stream_folder(data: Dataset) -> str:
     return files.qualify(data.spark, f"{data.root}/streams/{uuid4().hex}")
-
-
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return sum(not name.startswith(("_", ".")) for name in files.list_names(spark, folder))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.examples import ODD, TIDY
 from tests.support import at, bag, mapping, play, rows, sql, stored, write_table
 from tunetally import Dataset
+from tunetally.operators import listening
 from tunetally.plans.plays import close_play_month
 from tunetally.streaming import jobs, jobs_sql
 
@@ -108,3 +109,19 @@ def test_a_late_play_joins_two_sessions_across_months(spark, dataset, tmp_path):
     data = Dataset.open(spark, path)
     assert data.written_months("listening_sessions") == [date(2024, 4, 1), date(2024, 6, 1)]
     assert april_folder in data.folders("listening_sessions")
+
+
+def test_spans_that_a_crash_left_waiting_become_sessions_in_the_next_run(
+    spark, dataset, monkeypatch
+):
+    def crashing(spans):
+        raise OSError("made-up crash")
+
+    path = dataset(play_events=[play(1, "s1"), play(2, "s1", played_at=at(30))])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(listening, "merge_sessions", crashing)
+        jobs.stream_listening_sessions(spark, path)
+    assert not stored(spark, path, "listening_sessions")
+    expected = bag([("u1", at(0), at(30), 2, 0)])
+    assert rows(jobs.stream_listening_sessions(spark, path)) == expected
+    assert rows(jobs.stream_listening_sessions(spark, path)) == expected

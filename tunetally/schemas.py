@@ -200,6 +200,10 @@ def _link_table(link: ListColumn) -> Table:
     return Table({owner_id: TEXT, "position": "int", link.entry: TEXT}, key=(owner_id, "position"))
 
 
+_SPAN_COLUMNS = dict(
+    user_id=TEXT, started_at=TIME, last_play_at=TIME, plays="bigint", played_s="bigint"
+)
+
 JOB_TABLES = {
     "charges": Table(
         dict(user_id=TEXT, service_name=TEXT, email=TEXT, month_number="int", year="int",
@@ -220,10 +224,10 @@ JOB_TABLES = {
         key=("label_id", "day"),
         partition="month",
     ),
+    "waiting_spans": Table(_SPAN_COLUMNS),
     # A session is filed under the month of its last play.
     "listening_sessions": Table(
-        dict(user_id=TEXT, started_at=TIME, last_play_at=TIME, plays="bigint", played_s="bigint",
-             month="date"),
+        dict(_SPAN_COLUMNS, month="date"),
         key=("user_id", "started_at"),
         partition="month",
     ),

@@ -14,7 +14,7 @@ from tunetally.functions.forms import parse_counter
 from tunetally.operators import edits, listening, maintenance, play_counts, royalties
 from tunetally.operators.frames import accumulate
 from tunetally.operators.listening import SONG, plays_of
-from tunetally.sources.dataset import Change, Dataset, Replace
+from tunetally.sources.dataset import Append, Change, Dataset, Replace
 from tunetally.sources.quarantine import quarantine
 from tunetally.sources.scratch import materialize, materialize_and_measure
 from tunetally.streaming.feed import Consumer, consume
@@ -145,27 +145,35 @@ def stream_listening_sessions(
 ) -> DataFrame:
     """Group each user's plays into sessions, which end after 30 minutes without a new play.
 
-    A late play can extend a stored session or join two, so each batch reopens the months from its
-    earliest play onwards. Older months are not read.
+    A batch only appends its plays, summed into short spans, so its cost does not grow with the
+    sessions table. Once the job has caught up, it folds all waiting spans into the sessions.
     """
     data = Dataset.open(spark, path)
-    table = "listening_sessions"
-    gap = F.make_dt_interval(mins=F.lit(listening.SESSION_GAP_MINUTES))
 
     def select(events: DataFrame) -> DataFrame:
         return events.dropna(subset=["user_id", "played_at"])
 
     def merge(plays: DataFrame) -> list[Change]:
-        spans, earliest = materialize_and_measure(
-            listening.listening_spans(plays), F.min(month_of(F.col("started_at") - gap))
-        )
-        if earliest is None:
-            return []
-        months = [month for month in data.written_months(table) if month >= earliest]
-        reopened = data.read(table, months).drop("month")
-        sessions = listening.merge_sessions(spans.unionByName(reopened))
-        return [Replace(table, sessions.withColumn("month", month_of("last_play_at")), months)]
+        return [Append("waiting_spans", listening.listening_spans(plays))]
 
     columns = ["user_id", "played_at", "played_s"]
-    consume(data, Consumer(table, "play_events", select, columns, merge), inbox)
-    return data[table].drop("month")
+    consume(data, Consumer("listening_sessions", "play_events", select, columns, merge), inbox)
+    _fold_spans_into_sessions(data)
+    return data["listening_sessions"].drop("month")
+
+
+def _fold_spans_into_sessions(data: Dataset) -> None:
+    """Reopen the months from the earliest waiting play on, since it may extend or join sessions."""
+    spans = data["waiting_spans"]
+    gap = F.make_dt_interval(mins=F.lit(listening.SESSION_GAP_MINUTES))
+    earliest = spans.agg(month_of(F.min("started_at") - gap)).first()[0]
+    if earliest is None:
+        return
+    months = [month for month in data.written_months("listening_sessions") if month >= earliest]
+    reopened = data.read("listening_sessions", months).drop("month")
+    sessions = listening.merge_sessions(spans.unionByName(reopened))
+    filed = sessions.withColumn("month", month_of("last_play_at"))
+    data.commit(
+        Replace("listening_sessions", filed, months),
+        Replace("waiting_spans", spans.limit(0)),
+    )

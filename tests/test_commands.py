@@ -1,5 +1,7 @@
 """Running jobs by name, from Python and from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.examples import TIDY
@@ -17,7 +19,18 @@ def test_each_command_sees_what_the_one_before_left(spark, dataset, tmp_path):
     assert rows(saved.pop("01-revenue_total")) == bag([("129666.00",)])
     assert rows(saved.pop("03-revenue_total")) == bag([("129686.00",)])
     assert rows(saved.pop("04-songs_for_album"), "song_id") == bag([("s3",), ("s4",)])
-    assert not saved
+    assert list(saved) == ["02-collect_subscriptions"]
+
+
+def test_reports_are_saved_in_the_dataset_by_default(spark, dataset):
+    path = dataset(**TIDY)
+    run_command_sequence(spark, path, commands=["collect_subscriptions", "nap", "revenue_total"])
+    assert [folder.name for folder in Path(path).glob("reports/*/*")] == ["03-revenue_total"]
+
+
+def test_the_rehearsal_is_refused_on_a_lasting_dataset(spark, dataset):
+    with pytest.raises(ValueError, match="name the commands"):
+        run_command_sequence(spark, dataset(**TIDY))
 
 
 def test_no_commands_give_no_steps(spark, export):

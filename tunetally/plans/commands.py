@@ -96,22 +96,27 @@ def run_command_sequence(
     spark: SparkSession,
     path: str,
     month: Month = OPEN_MONTH,
-    commands: Sequence[str] = REHEARSAL,
+    commands: Sequence[str] | None = None,
     output: str | None = None,
     **options: Any,
 ) -> DataFrame:
     """Run the commands in order; return the all-time total of each book after every step.
 
-    A command that changes nothing is there for its report, so its result is saved under `output`:
-    by default a new folder in the dataset's `_reports`.
+    Every result is saved under `output`. Without one, only the commands that change nothing are
+    taken for reports, and saved in the dataset's `reports` folder. Without `commands`, a trial run
+    on a bare export performs the `REHEARSAL`.
     """
     data = Dataset.open(spark, path)
-    output = output or f"{data.root}/_reports/{uuid4().hex}"
+    if commands is None:
+        if data.version > 0:
+            raise ValueError("name the commands; the rehearsal would really pay twice here")
+        commands = REHEARSAL
+    folder = output or f"{data.root}/reports/{uuid4().hex}"
     version, lines = max(data.version, 1), []
     for step in run_commands(data, month, commands, options):
         after = Dataset.open(spark, data.root)
-        if after.version == version:
-            step.save(output)
+        if output or after.version == version:
+            step.save(folder)
         version = after.version
         lines.append(_totals_after(step, after))
     return union_all(lines) if lines else _totals_after(Step(0, "", None), data).limit(0)

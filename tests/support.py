@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tunetally import Dataset
+from tunetally.operators.skew import GROUP_ROWS_SETTING
 from tunetally.schemas import EXPORT_TABLES, INSERT_FORMS
 
 JUNE = date(2024, 6, 1)
@@ -170,3 +171,9 @@ def settings(spark, values: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def slicing_above(spark, group_rows: int):
+    """Slice groups from this size on, and keep Spark from merging the tiny slices back into one."""
+    keep_apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    return settings(spark, {GROUP_ROWS_SETTING: group_rows, **keep_apart})

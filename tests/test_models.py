@@ -8,9 +8,8 @@ import pandas as pd
 import pytest
 
 from tests.examples import ODD
-from tests.support import at, bag, mapping, play, read_export, rows, settings, song, sql
+from tests.support import at, bag, mapping, play, read_export, rows, slicing_above, song, sql
 from tunetally import Dataset
-from tunetally.operators.skew import GROUP_ROWS_SETTING
 from tunetally.plans import models
 from tunetally.plans.common_sql import LOGGED
 
@@ -150,7 +149,7 @@ def test_a_user_who_played_nearly_everything_gets_what_is_left(spark, export):
         play_events=[play(n, song_id, user, MAY) for n, (user, song_id) in enumerate(heard)]
         + [play(-1, "fresh", "new")],
     )
-    with settings(spark, {GROUP_ROWS_SETTING: 100}):
+    with slicing_above(spark, 100):
         assert rows(models.recommend_songs(spark, source)) == bag(
             ("glutton", position, song_id) for position, song_id in enumerate(ids[-3:], 1)
         )

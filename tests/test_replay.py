@@ -19,13 +19,12 @@ from tests.support import (
     label,
     mapping,
     read_export,
-    settings,
+    slicing_above,
     song,
     stored,
     update,
 )
 from tunetally import Dataset
-from tunetally.operators.skew import GROUP_ROWS_SETTING
 from tunetally.plans.editing import replay_edit_feed
 from tunetally.schemas import INSERT_FORMS
 
@@ -289,7 +288,7 @@ def crowded_feed(seed, edits, ids):
 
 @pytest.mark.parametrize("seed, group_rows", [(1, 1000), (2, 12)], ids=["plain", "sliced"])
 def test_a_crowded_feed(spark, dataset, seed, group_rows):
-    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+    with slicing_above(spark, group_rows):
         outcomes = check_replay(spark, dataset(**crowded_feed(seed, edits=300, ids=8)))
     assert Counter(outcomes.values()).keys() >= {
         "applied", "blocked", "duplicate", "orphan", "unknown"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.examples import ODD, TIDY
-from tests.support import bag, episode, host, rows, settings, song, sql
+from tests.support import bag, episode, host, rows, settings, slicing_above, song, sql
 from tunetally import Dataset
 from tunetally.operators import skew
 from tunetally.plans import billing, lookups, plays, reports, statements, statements_sql
@@ -70,7 +70,7 @@ def test_spare_cents_stay_exact_when_a_song_is_split_over_tasks(spark, export):
     source = export(
         **ODD | dict(song_credits=ODD["song_credits"] + [("s2", "a1", guest) for guest in guests])
     )
-    with settings(spark, {skew.GROUP_ROWS_SETTING: 50}):
+    with slicing_above(spark, 50):
         for job in (statements.artist_royalty_statement, statements.audit_artist_payments):
             statement = getattr(statements_sql, job.__name__.upper())
             assert rows(job(spark, source)) == bag(sql(source, statement).fetchall())

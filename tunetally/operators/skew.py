@@ -111,8 +111,7 @@ def _ordered_slices(
 
     The cut points differ from one evaluation to the next, so the slices are written down.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(slices, *keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
 

@@ -4,11 +4,21 @@ The folder holds `documents` (doc_id, text, source), `labels` (doc_id, quality),
 (item_id, text) and `pages` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.llm import mixing, warc
+from tunetally.llm import (
+    classifier,
+    decontamination,
+    jaccard,
+    mixing,
+    pii,
+    quality_rules,
+    substrings,
+    warc,
+)
 from tunetally.llm.lines import LineIndex
+from tunetally.llm.tables import id_table, matching
 from tunetally.sources.exports import table_path
 from tunetally.sources.scratch import new_folder
 
@@ -20,6 +30,12 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are labelled as good."""
+    good = read(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
+    return matching(read(spark, folder, "documents"), id_table(good))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages with each payload stored once, and report what the archives hold."""
     archives = new_folder(spark, "archives")
@@ -28,6 +44,54 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike."""
+    docs = read(spark, folder, "documents")
+    return jaccard.similarity_classes(docs, shingle_words=3, threshold=0.9)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those in fixed formats."""
+    found = pii.find_personal_data(read(spark, folder, "documents"))
+    base = F.filter("spans", lambda span: span["is_seed_format"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(pii.describe_spans(base), 256).alias("base_sha256"),
+        pii.describe_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with whether it holds a passage of the benchmark."""
+    docs = read(spark, folder, "documents")
+    leaks = decontamination.find_leaks(docs, read(spark, folder, "benchmark"))
+    return decontamination.contamination_report(docs, leaks)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each document by the rules, and by its likeness to those that are labelled as good."""
+    docs = read(spark, folder, "documents")
+    log_ratios = quality_rules.fit_log_ratios(docs, trusted_documents(spark, folder))
+    return quality_rules.judge_quality(docs, log_ratios)
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all repeats of 400 bytes or more, and report what each document loses and keeps."""
+    cut = substrings.remove_repeats(read(spark, folder, "documents"), min_bytes=400)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Drop shared lines from all but their first document, and report what each one keeps."""
     docs = read(spark, folder, "documents")
@@ -35,6 +99,17 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Score each document's quality. A fifth of them, `held_out`, give no label to the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read(spark, folder, "labels").where(~held_out)
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    statistics = classifier.document_statistics(read(spark, folder, "documents"))
+    scores = classifier.fit_quality_model(statistics, labels).score(statistics)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Plan a mix of 150% of all words, with `SOURCE_WEIGHTS` repeating over the sources."""
     return mixing.plan_mix(read(spark, folder, "documents"), mixing.cycling_weights(SOURCE_WEIGHTS))

@@ -84,4 +84,9 @@ def broken_rule(field: str, text: Column) -> Column:
     """`BAD_VALUE` or `TOO_LONG` if the text does not fit the named field. Null text passes."""
     if field in PARSERS:
         return F.when(text.isNotNull() & parse_field(field, text).isNull(), BAD_VALUE)
+    return too_long(field, text)
+
+
+def too_long(field: str, text: Column) -> Column:
+    """`TOO_LONG` if the text has more code points than the named field may hold."""
     return F.when(F.char_length(text) > LENGTH_LIMITS.get(field, DEFAULT_LENGTH_LIMIT), TOO_LONG)

@@ -18,6 +18,7 @@ ARTIST = "artist"
 
 # The word for each grain in the name of a report.
 GRAINS = {"total": "total", "month": "monthly", "year": "annual"}
+REPORTS = [f"{who}_{word}" for who in (SERVICE, LABEL, HOST, ARTIST) for word in GRAINS.values()]
 
 
 def _book(ledgers: DataFrame, book: str) -> DataFrame:

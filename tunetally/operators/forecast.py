@@ -4,20 +4,17 @@ One linear model serves all songs. It works on ln(1 + plays), and predicts how f
 from the median of the song's recent months. A mistyped count therefore cannot carry it away.
 """
 
-from datetime import date
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.functions.dates import Month, add_months, month_literal
+from tunetally.functions.dates import Month, month_literal
 from tunetally.functions.money import or_zero
 from tunetally.sources.scratch import materialize_and_measure
 
-# How many earlier months describe a song, and how many earlier months serve as training targets.
+# How many earlier months describe a song. Every earlier month serves as a training target.
 _LAGS = 6
-_TRAINING_MONTHS = 3
 # Largest distance from the song's median, in log plays, that is believed.
 _LARGEST_SWING = 2.0
 
@@ -30,31 +27,30 @@ def _believable(swing: Column) -> Column:
     return F.greatest(F.least(swing, F.lit(_LARGEST_SWING)), F.lit(-_LARGEST_SWING))
 
 
-def months_needed(month: Month) -> list[date]:
-    """The months of the play log that a forecast for `month` looks at, latest first."""
-    return [add_months(month, -back) for back in range(_TRAINING_MONTHS + _LAGS + 1)]
-
-
 def _examples(play_log: DataFrame, songs: DataFrame, month: Month) -> DataFrame:
     """One row per song and target month that follows a logged one, `months_back` from `month`."""
-    sums = [F.sum(F.when(F.col("month") == one, F.col("plays"))) for one in months_needed(month)]
-    logs = [F.when(plays.isNotNull(), _log_plays(plays)) for plays in sums]
-    back, age = F.col("months_back"), F.months_between(month_literal(month), "released_on")
+    target, plays = month_literal(month), F.col("plays")
+    calendar = Window.partitionBy("song_id").orderBy("offset")
+
+    def shifted(value: Column, months: int) -> Column:
+        return F.max(value).over(calendar.rangeBetween(months, months))
+
+    back = -F.col("offset") - 1
     return (
-        play_log.groupBy("song_id")
-        .agg(F.array(sums).alias("series"), F.array(logs).alias("logs"))
-        .join(songs.withColumn("age", age), "song_id")
-        .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_MONTHS))))
+        play_log.where(F.col("month") <= target)
+        .groupBy("song_id", F.months_between("month", target).cast("int").alias("offset"))
+        .agg(F.sum(plays).alias("plays"))
+        .join(songs, "song_id")
         .select(
             "song_id",
             "royalty_rate",
-            "months_back",
-            F.greatest(F.col("series")[back], F.lit(0)).alias("actual"),
-            F.col("series")[back + 1].alias("previous"),
-            F.slice("logs", back + 2, _LAGS).alias("recent"),
-            F.greatest(F.col("age") - back, F.lit(0)).alias("age"),
+            back.alias("months_back"),
+            F.greatest(shifted(plays, 1), F.lit(0)).alias("actual"),
+            plays.alias("previous"),
+            F.array([shifted(_log_plays(plays), -lag) for lag in range(_LAGS)]).alias("recent"),
+            F.greatest(F.months_between(target, "released_on") - back, F.lit(0)).alias("age"),
         )
-        .where(F.col("previous").isNotNull())
+        .where(F.col("months_back") >= 0)
     )
 
 

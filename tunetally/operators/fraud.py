@@ -1,14 +1,20 @@
 """Finding plays that look artificial, so that their royalties can be reviewed before settlement.
 
 The unit of suspicion is one account's plays of one song. Devoted fans repeat songs too, so sheer
-volume is not enough: it takes two of these signals as well.
+volume is not enough: it takes two of these signals as well, one being `relentless` or `clipped`.
 
     fixated          the song makes up most of what the account plays
-    relentless       many plays a day, averaged over a week or more
+    relentless       hours of it a day, averaged over a week or more
     clipped          the plays stop at nearly the same second, well before the song ends
     no_subscription  the account is unknown or has lapsed
 
 The anonymous plays of a song come from many people, so only `clipped` counts against them.
+
+Schemes that spread their plays thinly show in a whole account or a whole song instead. They *skim*:
+a play is cut off soon after it has lasted long enough to earn. Either of these signals is enough.
+
+    rotating         the account skims most of its plays, over many songs
+    crowd            many accounts skim the song, again and again or for most of its plays
 """
 
 from dataclasses import dataclass
@@ -20,10 +26,11 @@ from tunetally.functions.money import sum_money
 from tunetally.operators.frames import Tables
 from tunetally.operators.listening import SONG, once_each, plays_of
 from tunetally.operators.royalties import gross
-from tunetally.operators.skew import splittable
+from tunetally.operators.skew import look_up, splittable
 from tunetally.sources.scratch import materialize
 
-SIGNALS = ("fixated", "relentless", "clipped", "no_subscription")
+PAIR_SIGNALS = ("fixated", "relentless", "clipped", "no_subscription")
+SIGNALS = (*PAIR_SIGNALS, "rotating", "crowd")
 
 
 @dataclass(frozen=True)
@@ -32,47 +39,80 @@ class Thresholds:
 
     min_plays: int = 50
     share_of_account: float = 0.5
-    plays_per_day: float = 10.0
+    plays_per_day: float = 40.0
     length_spread_s: float = 3.0
     share_of_song_heard: float = 0.8
+    skim_s: tuple[int, int] = (30, 45)
+    skimmed_share: float = 0.7
+    # The fewest songs of a rotation, the fewest accounts of a crowd, and a skimmer's fewest skims.
+    min_songs: int = 5
+    min_accounts: int = 10
+    min_skims: int = 3
 
 
-def suspect_pairs(pairs: DataFrame, tables: Tables, limits: Thresholds) -> DataFrame:
+def suspect_pairs(pairs: DataFrame, subscribers: DataFrame, limits: Thresholds) -> DataFrame:
     """The pairs of account and song that look artificial, with a boolean for each of `SIGNALS`."""
-    account_plays = pairs.groupBy("user_id").agg(F.sum("plays").alias("account_plays"))
-    named, plays = F.col("user_id").isNotNull(), F.col("plays")
+    named, plays, skims = F.col("user_id").isNotNull(), F.col("plays"), F.col("skims")
+    skimming = skims >= limits.skimmed_share * plays
+    habitual = named & skimming & (skims >= limits.min_skims)
+    mostly_skims = F.sum(skims) >= F.greatest(
+        limits.skimmed_share * F.sum(plays), F.lit(limits.min_plays)
+    )
+    accounts = pairs.where(named).groupBy("user_id").agg(
+        F.sum(plays).alias("plays"),
+        (mostly_skims & (F.count_if(skims > 0) >= limits.min_songs)).alias("rotates"),
+    )
+    accounts = accounts.join(subscribers, "user_id", "left").select(
+        "user_id", F.struct("plays", "rotates", "is_active").alias("account")
+    )
+    songs = pairs.groupBy("song_id").agg(
+        (mostly_skims & (F.count_if(skimming) >= limits.min_accounts)).alias("mostly_skimmed"),
+        (
+            (F.count_if(habitual) >= limits.min_accounts)
+            & (F.sum(F.when(habitual, skims)) >= limits.min_plays)
+        ).alias("has_skimmers"),
+    )
+    many = plays >= limits.min_plays
     heard_in_full = F.col("length_s") >= limits.share_of_song_heard * F.col("duration_s")
+    is_clipped = (F.col("spread_s") <= limits.length_spread_s) & ~heard_in_full.eqNullSafe(True)
     tests = {
-        "fixated": plays >= limits.share_of_account * F.col("account_plays"),
+        "fixated": many & (plays >= limits.share_of_account * F.col("account.plays")),
         "relentless": named & (plays >= limits.plays_per_day * F.greatest("days", F.lit(7))),
-        "clipped": (F.col("spread_s") <= limits.length_spread_s) & ~heard_in_full.eqNullSafe(True),
-        "no_subscription": named & ~F.col("is_active").eqNullSafe(True),
+        "clipped": many & (is_clipped | skimming),
+        "no_subscription": named & ~F.col("account.is_active").eqNullSafe(True),
+        "rotating": F.col("account.rotates") & (skims > 0),
+        "crowd": (F.col("mostly_skimmed") & skimming) | (F.col("has_skimmers") & habitual),
     }
-    raised = sum(F.col(name).cast("int") for name in SIGNALS)
+    raised = sum(F.col(name).cast("int") for name in PAIR_SIGNALS)
+    is_mechanical = F.col("relentless") | F.col("clipped")
+    loops = many & is_mechanical & (raised >= F.when(named, 2).otherwise(1))
     return (
-        pairs.where(plays >= limits.min_plays)
-        .join(splittable(account_plays, "user_id"), "user_id", "left")
-        .join(tables["songs"].select("song_id", "royalty_rate", "duration_s"), "song_id")
-        .join(tables["subscribers"].select("user_id", "is_active"), "user_id", "left")
+        look_up(pairs, F.col("user_id"), accounts)
+        .join(splittable(songs, "song_id"), "song_id")
         .withColumns({name: tests[name].eqNullSafe(True) for name in SIGNALS})
-        .where(raised >= F.when(named, 2).otherwise(1))
+        .where(loops | F.col("rotating") | F.col("crowd"))
     )
 
 
-def flag_play_fraud(tables: Tables, limits: Thresholds = Thresholds()) -> DataFrame:
+def flag_play_fraud(
+    events: DataFrame, tables: Tables, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """One row per flagged account and per flagged song, with the royalties at stake and why."""
-    events = plays_of(tables["play_events"], SONG)
+    length = F.col("played_s")
+    ends_early = ~(length >= limits.share_of_song_heard * F.col("duration_s")).eqNullSafe(True)
     pairs = materialize(
-        once_each(events, "user_id", "song_id", "played_at", "played_s")
-        .groupBy("user_id", "song_id")
+        once_each(plays_of(events, SONG), "user_id", "song_id", "played_at", "played_s")
+        .join(tables["songs"], "song_id")
+        .groupBy("user_id", "song_id", "royalty_rate", "duration_s")
         .agg(
             F.count("*").alias("plays"),
+            F.count_if(length.between(*limits.skim_s) & ends_early).alias("skims"),
             (F.datediff(F.max("played_at"), F.min("played_at")) + 1).alias("days"),
-            F.avg("played_s").alias("length_s"),
-            F.stddev_samp("played_s").alias("spread_s"),
+            F.avg(length).alias("length_s"),
+            F.stddev_samp(length).alias("spread_s"),
         )
     )
-    suspects = materialize(suspect_pairs(pairs, tables, limits))
+    suspects = materialize(suspect_pairs(pairs, tables["subscribers"], limits))
 
     def summary(subject: str, key: str) -> DataFrame:
         evidence = suspects.groupBy(key).agg(
@@ -90,4 +130,6 @@ def flag_play_fraud(tables: Tables, limits: Thresholds = Thresholds()) -> DataFr
             "signals",
         )
 
-    return summary("account", "user_id").unionByName(summary("song", "song_id"))
+    # Anyone may happen to skip a song that a crowd is pushing.
+    takes_part = (F.col("suspect_plays") >= limits.min_skims) | (F.col("suspect_share") == 1)
+    return summary("account", "user_id").where(takes_part).unionByName(summary("song", "song_id"))

@@ -1,14 +1,25 @@
 """The constraints that a database would enforce, as checks that return the violations."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.functions.forms import broken_rule
+from tunetally.functions.forms import PARSERS, broken_rule, too_long
 from tunetally.functions.money import or_zero
+from tunetally.operators import edits
 from tunetally.operators.frames import Tables, earners_of_type, union_all
-from tunetally.schemas import FOREIGN_KEYS, LINK_TABLES, OWNER_KEYS, ForeignKey, id_column
+from tunetally.operators.skew import look_up
+from tunetally.schemas import (
+    EXPORT_TABLES,
+    FOREIGN_KEYS,
+    LINK_TABLES,
+    OWNER_KEYS,
+    REQUIRED_OF_EARNERS,
+    TEXT,
+    ForeignKey,
+    id_column,
+)
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str], *within: str) -> DataFrame:
@@ -52,16 +63,86 @@ def invalid_values(rows: DataFrame, fields: Sequence[str], *keep: str) -> DataFr
     return rows.select(*keep, F.inline(F.array(findings))).where(F.col("rule").isNotNull())
 
 
+def repeated_links(stored: DataFrame, requested: DataFrame) -> DataFrame:
+    """The links that are `stored` and `requested` more than once in all. Null guests are equal."""
+    link = ["place", "row_id", "member", "guest_id"]
+    is_request = F.col("edit_id").isNotNull()
+    return (
+        union_all([stored, requested.distinct()])
+        .groupBy(link)
+        .agg(F.count_if(~is_request).alias("stored"), F.count_if(is_request).alias("requested"))
+        .where(F.col("stored") + F.col("requested") > 1)
+    )
+
+
+def stored_flaws(rows: DataFrame, name: str) -> DataFrame:
+    """table_name, key_text, column_name and rule for each value of a table that breaks a rule."""
+    table = EXPORT_TABLES[name]
+    rules = [(one, F.when(F.isnull(one), edits.MISSING)) for one in table.key + table.required]
+    if name == "earners":
+        rules += [
+            (one, F.when(F.isnull(one) & (F.col("earner_type") == earner_type), edits.MISSING))
+            for earner_type, columns in REQUIRED_OF_EARNERS.items()
+            for one in columns
+        ]
+    texts = [column for column, kind in table.columns.items() if kind == TEXT]
+    rules += [(one, too_long(one, F.col(one))) for one in texts]
+    rules += [(one, broken_rule(one, F.col(one))) for one in texts if one in PARSERS]
+    return _flaws(rows, name, table.key or tuple(table.columns), rules)
+
+
+def entry_flaws(entries: DataFrame, name: str) -> DataFrame:
+    """Like `stored_flaws` for a link table, whose flaws are those of its owner's list."""
+    link = LINK_TABLES[name]
+    entry = F.col(link.entry)
+    rule = F.when(entry.isNull(), edits.MISSING).otherwise(too_long(link.entry, entry))
+    return _flaws(entries, link.owner, [id_column(link.owner)], [(link.column, rule)])
+
+
+def _flaws(
+    rows: DataFrame, table: str, key: Sequence[str], rules: Sequence[tuple[str, Column]]
+) -> DataFrame:
+    findings = [F.struct(F.lit(one).alias("column_name"), rule.alias("rule")) for one, rule in rules]
+    key_text = F.concat_ws("|", *(F.coalesce(one, F.lit("")) for one in key)).alias("key_text")
+    return (
+        rows.where(F.coalesce(*(rule for _, rule in rules)).isNotNull())
+        .select(F.lit(table).alias("table_name"), key_text, F.inline(F.array(findings)))
+        .where(F.col("rule").isNotNull())
+    )
+
+
 def stored_ids(tables: Tables, entity: str, earner_type: str | None = None) -> DataFrame:
     """entity and row_id of every row of a catalog table, or of the earners of one type."""
     rows = tables[entity] if earner_type is None else earners_of_type(tables[entity], earner_type)
     return rows.select(F.lit(entity).alias("entity"), F.col(id_column(entity)).alias("row_id"))
 
 
-def named_parent(key: ForeignKey) -> Column:
-    """The id that a row names through a foreign key; null in the other books of the ledgers."""
-    value = F.col(key.column)
-    return F.when(F.col("book") == key.book, value) if key.book else value
+def look_up_parents(
+    rows: DataFrame, keys: Sequence[ForeignKey], values_of: Callable[[ForeignKey], DataFrame]
+) -> DataFrame:
+    """`look_up` a column in the (id, value) pairs of its parent.
+
+    The `keys` share that column. There are several if each book has its own parent, and still the
+    rows are joined only once, on book and id.
+    """
+    column = keys[0].column
+    if keys[0].book is None:
+        return look_up(rows, F.col(column), values_of(keys[0]))
+
+    def in_book(key: ForeignKey) -> DataFrame:
+        values = values_of(key)
+        row_id, value = values.columns
+        return values.select(F.concat(F.lit(f"{key.book}/"), row_id).alias("row_id"), value)
+
+    return look_up(rows, F.concat("book", F.lit("/"), column), union_all(map(in_book, keys)))
+
+
+def by_column(keys: Iterable[ForeignKey]) -> list[list[ForeignKey]]:
+    """The keys in their order, grouped by the table and column that they are on."""
+    groups: dict[tuple[str, str], list[ForeignKey]] = {}
+    for key in keys:
+        groups.setdefault((key.table, key.column), []).append(key)
+    return list(groups.values())
 
 
 def key_values(tables: Tables, key: ForeignKey) -> DataFrame:

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.functions.dates import month_of, time_slot
+from tunetally.functions.dates import Month, add_months, month_of, month_start, time_slot
 from tunetally.functions.forms import parse_rate
 from tunetally.functions.money import money, or_zero, sum_money
 from tunetally.operators import edits
 from tunetally.operators.frames import union_all
+from tunetally.operators.skew import splittable
 
 SONG = "song"
 EPISODE = "episode"
 SESSION_GAP_MINUTES = 30
 
-# Divides a day, so that no slot straddles two months.
-_PRICING_SLOT_MINUTES = 10
-
 
 def plays_of(play_events: DataFrame, media_type: str) -> DataFrame:
     """The song events or the episode events, with `media_id` named song_id or episode_id."""
@@ -23,6 +21,12 @@ def plays_of(play_events: DataFrame, media_type: str) -> DataFrame:
     return chosen.withColumnRenamed("media_id", f"{media_type}_id")
 
 
+def played_in(play_events: DataFrame, month: Month) -> DataFrame:
+    """The events of plays that started in the month."""
+    start, end = month_start(month), month_start(add_months(month, 1))
+    return play_events.where((F.col("played_at") >= start) & (F.col("played_at") < end))
+
+
 def once_each(play_events: DataFrame, *columns: str) -> DataFrame:
     """The given columns of every play, once however often it was delivered."""
     return play_events.select("play_id", *columns).distinct().drop("play_id")
@@ -49,6 +53,18 @@ def listening_spans(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     )
 
 
+def sessions_near(
+    sessions: DataFrame, spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES
+) -> DataFrame:
+    """The sessions within the gap of the time that their user's spans cover in some month."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    reach = spans.groupBy(F.col("user_id").alias("listener"), month_of("started_at")).agg(
+        (F.min("started_at") - gap).alias("earliest"), (F.max("last_play_at") + gap).alias("latest")
+    )
+    overlaps = (F.col("last_play_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
+    return sessions.join(reach, (F.col("user_id") == F.col("listener")) & overlaps, "left_semi")
+
+
 def merge_sessions(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Join a user's spans and earlier sessions wherever they lie at most the gap apart.
 
@@ -90,41 +106,49 @@ def rate_changes(feed: DataFrame) -> DataFrame:
 def reprice(play_events: DataFrame, songs: DataFrame, changes: DataFrame) -> DataFrame:
     """Plays and amount per stored song and month, each play at the rate in force at its time.
 
-    An as-of join in two levels, so that a hit is never sorted in one task. Within a slot of a few
-    minutes, plays take the last change before them. The plays that have none are only counted, and
-    take the rate with which the earlier slots ended, or else the stored rate.
+    A change holds until the next one or the end of its day. Plays meet these intervals in a join on
+    song and day, which Spark can split, and are summed per day. Those that fall into none take the
+    rate with which the earlier days ended, or else the stored rate. Single plays are never ranked.
     """
+    day = ["song_id", "day"]
+    dated = changes.withColumn("day", F.to_date("edited_at"))
+    until = F.lead("edited_at").over(Window.partitionBy(*day).orderBy("edited_at", "edit_id"))
+    intervals = dated.select(
+        F.col("song_id").alias("changed_song"),
+        F.col("day").alias("changed_on"),
+        "edited_at",
+        until.alias("until"),
+        "new_rate",
+    )
+    played_at = F.col("played_at")
+    in_force = (
+        (F.col("song_id") == F.col("changed_song"))
+        & (F.to_date(played_at) == F.col("changed_on"))
+        & (played_at >= F.col("edited_at"))
+        & (F.isnull("until") | (played_at < F.col("until")))
+    )
     timed = plays_of(play_events, SONG).dropna(subset=["song_id", "played_at"])
-    moments = union_all(
-        [
-            once_each(timed, "song_id", "played_at").withColumnRenamed("played_at", "at"),
-            changes.withColumnRenamed("edited_at", "at"),
-        ]
-    ).withColumn("slot", time_slot(F.col("at"), _PRICING_SLOT_MINUTES))
-
-    is_play = F.isnull("edit_id")
-    in_slot = Window.partitionBy("song_id", "slot").orderBy("at", F.asc_nulls_last("edit_id"))
-    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_rate = F.last("new_rate", ignorenulls=True)
-    slots = (
-        moments.withColumn("rate", last_rate.over(in_slot))
-        .withColumn("closing_rate", last_rate.over(whole_slot))
-        .groupBy("song_id", "slot", "closing_rate", month_of("at").alias("month"))
-        .agg(
-            F.count_if(is_play).alias("plays"),
-            F.count_if(F.isnull("rate")).alias("unpriced"),
-            sum_money("rate", where=is_play).alias("amount"),
-        )
+    priced = (
+        once_each(timed, "song_id", "played_at")
+        .join(splittable(intervals, "changed_song"), in_force, "left")
+        .select("song_id", F.to_date(played_at).alias("day"), F.col("new_rate").alias("rate"))
+    )
+    closings = dated.groupBy(*day).agg(edits.latest("new_rate").alias("closing_rate"))
+    is_play = F.isnull("closing_rate")
+    days = union_all([priced, closings]).groupBy(*day).agg(
+        F.count_if(is_play).alias("plays"),
+        F.count_if(is_play & F.isnull("rate")).alias("unpriced"),
+        sum_money("rate").alias("amount"),
+        F.max("closing_rate").alias("closing_rate"),
     )
 
-    timeline = Window.partitionBy("song_id").orderBy("slot")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("song_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     opening_rate = F.coalesce("inherited_rate", "royalty_rate")
     return (
-        slots.withColumn("inherited_rate", F.last("closing_rate", ignorenulls=True).over(earlier))
+        days.withColumn("inherited_rate", F.last("closing_rate", ignorenulls=True).over(earlier))
         .where(F.col("plays") > 0)
         .join(songs, "song_id")
-        .groupBy("song_id", "month")
+        .groupBy("song_id", month_of("day").alias("month"))
         .agg(
             F.sum("plays").alias("plays"),
             money(F.sum(F.col("amount") + opening_rate * F.col("unpriced"))).alias("amount"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.forms import broken_rule
 from tunetally.operators.frames import Tables, with_month_text
-from tunetally.operators.integrity import flag_known, named_parent, stored_ids
-from tunetally.schemas import EXPORT_TABLES, FOREIGN_KEYS, TABLES, TEXT
+from tunetally.operators.integrity import by_column, look_up_parents, stored_ids
+from tunetally.schemas import EXPORT_TABLES, FOREIGN_KEYS, TABLES, TEXT, ForeignKey
 
 INVALID = "invalid"
 ORPHANED = "orphaned"
@@ -41,13 +41,19 @@ def judge_export(rows: DataFrame, name: str, loaded: Tables) -> DataFrame:
 
     Parents are looked up in `loaded`, so refusing a row also orphans its children.
     """
-    reasons = [_value_flaw(name)]
-    for number, key in enumerate(key for key in FOREIGN_KEYS if key.table == name):
-        parent, found = f"parent_{number}", f"found_{number}"
+
+    def parent_ids(key: ForeignKey) -> DataFrame:
         ids = stored_ids(loaded, key.parent, key.earner_type)
-        rows = flag_known(rows.withColumn(parent, named_parent(key)), parent, ids, found)
-        is_orphan = F.isnotnull(parent) & ~F.col(found)
-        reasons.append(F.when(is_orphan, f"{ORPHANED}: {key.column}"))
+        return ids.select("row_id", F.lit(True).alias(f"found_{key.column}"))
+
+    reasons = [_value_flaw(name)]
+    for keys in by_column(key for key in FOREIGN_KEYS if key.table == name):
+        column, books = keys[0].column, [key.book for key in keys if key.book]
+        rows = look_up_parents(rows, keys, parent_ids)
+        is_orphan = F.isnotnull(column) & F.isnull(f"found_{column}")
+        if books:
+            is_orphan &= F.col("book").isin(books)
+        reasons.append(F.when(is_orphan, f"{ORPHANED}: {column}"))
     return rows.select(*EXPORT_TABLES[name].columns, F.coalesce(*reasons).alias("reason"))
 
 

@@ -1,10 +1,16 @@
 """Genres, sponsors and guests. They are known by name alone, and names ignore case."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunetally.functions.forms import too_long
+from tunetally.operators import edits
 from tunetally.operators.frames import Tables, union_all
-from tunetally.operators.skew import splittable
+from tunetally.operators.skew import look_up, splittable
+from tunetally.schemas import TABLES
+from tunetally.sources.scratch import materialize
+
+SUPERSEDED = "superseded"
 
 # Each table that holds such names: the column, and the kind of name.
 NAME_COLUMNS = {
@@ -45,16 +51,69 @@ def variants(spelled: DataFrame) -> DataFrame:
     )
 
 
+def judge_renames(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Each request to rename once, with the `reason` if it is refused, and else the rows (`n`) hit.
+
+    All are judged against the stored names, so renames neither chain nor free a name. Of the
+    requests for one old name the last counts, and of those for one new name the first.
+    """
+    kinds = {kind for _, kind in NAME_COLUMNS.values()}
+    old, new = (_name_key(F.col("name_kind"), name) for name in ("old_name", "new_name"))
+    is_sound = F.col("name_kind").isin(*kinds) & old.isNotNull() & new.isNotNull()
+    is_sound &= too_long("new_name", F.col("new_name")).isNull()
+    order, request_id = F.struct("requested_at", "request_id"), F.col("request_id")
+
+    asked = requests.select(*TABLES["name_edits"].columns).distinct()
+    holders = materialize(_holder_counts(tables))
+    lasts = asked.where(is_sound).groupBy(old).agg(F.max(order)["request_id"].alias("last"))
+    asked = look_up(look_up(asked, old, holders), old, lasts)
+    reason = (
+        F.when(~is_sound.eqNullSafe(True), edits.INVALID)
+        .when(F.isnull("n"), edits.UNKNOWN)
+        .when(request_id != F.col("last"), SUPERSEDED)
+        .when(F.isnotnull("in_use") & (new != old), edits.DUPLICATE)
+    )
+    asked = look_up(asked, new, holders.toDF("name", "in_use"))
+    asked = materialize(asked.withColumn("reason", reason))
+
+    stands = F.isnull("reason")
+    firsts = asked.where(stands).groupBy(new).agg(F.min(order)["request_id"].alias("first"))
+    too_late = F.when(request_id != F.col("first"), edits.DUPLICATE)
+    return (
+        look_up(asked, new, firsts)
+        .withColumn("reason", F.coalesce("reason", too_late))
+        .withColumn("n", F.when(stands, F.col("n")).otherwise(0))
+        .drop("last", "in_use", "first")
+    )
+
+
 def rename(tables: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
-    """The tables that hold names, after the exact changes (kind, old_name, new_name)."""
+    """The tables that hold names, after the changes (kind, old_name, new_name).
+
+    Every spelling of an old name changes. Old names that differ only in case must share a new one.
+    """
+    moves = mapping.select(_name_key(F.col("kind"), "old_name"), "new_name").distinct()
 
     def renamed(table: str, column: str, kind: str) -> DataFrame:
-        moves = mapping.where(F.col("kind") == kind).select("old_name", "new_name")
-        return (
-            tables[table]
-            .join(moves, F.col(column) == F.col("old_name"), "left")
-            .withColumn(column, F.coalesce("new_name", column))
-            .drop("old_name", "new_name")
-        )
+        rows = look_up(tables[table], _name_key(F.lit(kind), column), moves)
+        return rows.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
     return {table: renamed(table, *place) for table, place in NAME_COLUMNS.items()}
+
+
+def _name_key(kind: Column, name: str) -> Column:
+    """One text that all spellings of a name share, and that tells the kinds apart."""
+    return F.concat(kind, F.lit("/"), F.lower(name))
+
+
+def _holder_counts(tables: Tables) -> DataFrame:
+    """Each `name` in use, and how many rows (`n`) hold it, however often their list repeats it."""
+    held = union_all(
+        tables[table]
+        .select(_name_key(F.lit(kind), column).alias("name"), TABLES[table].key[0])
+        .dropna()
+        .distinct()
+        .select("name")
+        for table, (column, kind) in NAME_COLUMNS.items()
+    )
+    return held.groupBy("name").agg(F.count("*").alias("n"))

@@ -4,6 +4,8 @@ Every month a host earns their flat fee for each episode ever released on their
 bonus for each ad in it. Co-hosts are each paid in full, on their own terms.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,16 @@ from tunetally.operators.frames import earners_of_type, union_all
 from tunetally.operators.skew import splittable
 from tunetally.schemas import HOST
 
+# One id, a list of them, or a table whose first column holds them.
+EpisodeIds = str | Sequence[str] | DataFrame
+
+
+def chosen_episodes(episodes: DataFrame, ids: EpisodeIds) -> DataFrame:
+    """The episodes with the given ids, once each however often they are named."""
+    if isinstance(ids, DataFrame):
+        return episodes.join(ids.select(ids[0].alias("episode_id")), "episode_id", "left_semi")
+    return episodes.where(F.col("episode_id").isin([ids] if isinstance(ids, str) else list(ids)))
+
 
 def host_assignments(earners: DataFrame, podcast_hosts: DataFrame) -> DataFrame:
     """podcast_id, earner_id and the host's terms, for each assignment that names a stored host."""
@@ -32,16 +44,24 @@ def _host_pay(episodes: Column, ads: Column) -> Column:
     return money("flat_fee") * episodes + money("ad_bonus") * or_zero(ads)
 
 
-def host_payouts(earners: DataFrame, podcast_hosts: DataFrame, episodes: DataFrame) -> DataFrame:
-    """earner_id and the month's amount of every host who has at least one episode."""
+def host_earnings(earners: DataFrame, podcast_hosts: DataFrame, episodes: DataFrame) -> DataFrame:
+    """earner_id, `episodes_paid` and their amount, for every host of one of the episodes."""
     return (
         host_assignments(earners, podcast_hosts)
         .join(splittable(episode_totals(episodes), "podcast_id"), "podcast_id")
         .groupBy("earner_id")
-        .agg(sum_money(_host_pay(F.col("episode_total"), F.col("ads"))).alias("amount"))
+        .agg(
+            F.sum("episode_total").alias("episodes_paid"),
+            sum_money(_host_pay(F.col("episode_total"), F.col("ads"))).alias("amount"),
+        )
     )
 
 
+def host_payouts(earners: DataFrame, podcast_hosts: DataFrame, episodes: DataFrame) -> DataFrame:
+    """earner_id and the month's amount of every host who has at least one episode."""
+    return host_earnings(earners, podcast_hosts, episodes).drop("episodes_paid")
+
+
 def episode_payouts(earners: DataFrame, podcast_hosts: DataFrame, episodes: DataFrame) -> DataFrame:
     """The lines behind `host_payouts`: episode_id, earner_id and amount."""
     return episodes.join(host_assignments(earners, podcast_hosts), "podcast_id").select(

@@ -1,9 +1,9 @@
-"""Recommending songs from each listener's favourite genre, without comparing users or songs.
+"""Recommending songs from each listener's mix of genres, without comparing users or songs.
 
-A user is modelled as picking from their favourite genre as often as they have so far, and otherwise
-from the whole catalog; either way in proportion to a song's listeners. A user who has played n
-songs of a chart finds their best k new ones among its first n + k, so the exact top k comes from a
-number of candidates that is linear in the plays.
+A song's score for a user is its number of listeners, times how much more than everyone else the
+user leans to the best fitting of its genres. A user who has played n songs of a genre finds their
+best k new ones among the first n + k of its chart, so the exact top k comes from a number of
+candidates that is linear in the plays.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +17,8 @@ from tunetally.sources.scratch import materialize, materialize_and_measure
 
 # The chart of all songs. Genre charts have lower-case names, so none can clash with it.
 _OVERALL = "ALL"
+# How many songs of average taste are added to a user's own, so that one play counts for little.
+_PRIOR_SONGS = 10
 # Positions per row when one user's deep reach into a chart is spread over tasks.
 _BLOCK = 1000
 
@@ -37,17 +39,20 @@ def candidates(heard: DataFrame, song_genres: DataFrame, count: int) -> DataFram
     """Songs that each user had not played earlier, with their `listeners` and the model's `score`.
 
     They include the user's best `count` songs by either measure. Of the `listens` in `heard`, the
-    later ones only set the flag `is_hit`. A song counts for the first of its genres.
+    later ones only set the flag `is_hit`. A song counts for each of its distinct genres.
     """
-    genres = song_genres.where("position = 0").select("song_id", F.lower("genre").alias("genre"))
-    played = heard.where("earlier").join(genres, "song_id", "left")
-    songs, audience = materialize_and_measure(
-        played.groupBy("song_id", "genre").agg(F.count("*").alias("listeners")), F.sum("listeners")
+    played = heard.where("earlier")
+    songs = played.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    genres = song_genres.groupBy("song_id").agg(F.collect_set(F.lower("genre")).alias("genres"))
+    charts = F.array_append(F.coalesce("genres", F.array()), _OVERALL)
+    entries, audience = materialize_and_measure(
+        songs.join(genres, "song_id", "left").select(*songs.columns, F.explode(charts).alias("chart")),
+        F.sum(F.when(F.col("chart") == _OVERALL, F.col("listeners"))),
     )
-    genre_shares = songs.groupBy("genre").agg((F.sum("listeners") / audience).alias("share"))
+    shares = entries.groupBy("chart").agg((F.sum("listeners") / audience).alias("share"))
     return (
-        _positions_to_try(_tastes(played, genre_shares), count)
-        .join(materialize(_charts(songs)), ["chart", "position"])
+        _positions_to_try(_tastes(played.join(entries, "song_id"), shares), count)
+        .join(materialize(_charts(entries)), ["chart", "position"])
         .groupBy("user_id", "song_id")
         .agg(F.max("listeners").alias("listeners"), F.max("weight").alias("weight"))
         .join(heard, ["user_id", "song_id"], "left")
@@ -70,31 +75,26 @@ def top_songs(options: DataFrame, measure: str, count: int) -> DataFrame:
     return ranked.where(F.col("position") <= count)
 
 
-def _charts(songs: DataFrame) -> DataFrame:
-    """Every played song's `position` by listeners, in its genre's chart and in the overall one."""
-    chart = F.explode(F.array_compact(F.array(F.lit(_OVERALL), "genre"))).alias("chart")
-    entries = songs.select("song_id", "listeners", chart)
+def _charts(entries: DataFrame) -> DataFrame:
+    """Every played song's `position` by listeners, in its genres' charts and in the overall one."""
     order = [F.desc("listeners"), F.col("song_id")]
     return numbered(entries, ["chart"], order, has_hot_group(entries, ["chart"])).drop("group_size")
 
 
-def _tastes(played: DataFrame, genre_shares: DataFrame) -> DataFrame:
-    """Each user's two charts, with the number of its songs they have `heard` and its `weight`."""
-    favourite = F.max(F.when(F.isnotnull("genre"), F.struct("count", "genre")))
-    users = (
-        played.groupBy("user_id", "genre")
-        .count()
-        .groupBy("user_id")
-        .agg(F.sum("count").alias("total"), favourite.alias("favourite"))
-        .select("user_id", "total", "favourite.*")
-        .join(splittable(genre_shares, "genre"), "genre", "left")
+def _tastes(played: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each user's charts, with the number of its songs they have `heard` and its `weight`.
+
+    The weight is the user's count of the genre over its share among all listeners, as if they had
+    also heard `_PRIOR_SONGS` songs picked like everyone's.
+    """
+    leaning = 1 + F.col("heard") / (_PRIOR_SONGS * F.col("share"))
+    return (
+        played.groupBy("user_id", "chart")
+        .agg(F.count("*").alias("heard"))
+        .join(splittable(shares, "chart"), "chart")
+        .withColumn("weight", F.when(F.col("chart") == _OVERALL, 1.0).otherwise(leaning))
+        .drop("share")
     )
-    # The odds of the favourite genre, as if one more song had come from the whole catalog.
-    odds = F.col("count") / (F.col("total") - F.col("count") + 1)
-    overall = (F.lit(_OVERALL), F.col("total"), F.lit(1.0))
-    in_genre = (F.col("genre"), F.col("count"), 1 + odds / F.col("share"))
-    charts = F.stack(F.lit(2), *overall, *in_genre).alias("chart", "heard", "weight")
-    return users.select("user_id", charts).dropna()
 
 
 def _positions_to_try(tastes: DataFrame, count: int) -> DataFrame:

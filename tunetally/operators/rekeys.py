@@ -1,13 +1,13 @@
 """Changing ids, and carrying each change into every table that refers to it."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators import edits
 from tunetally.operators.frames import Tables, union_all
-from tunetally.operators.integrity import key_values, named_parent, stored_ids
+from tunetally.operators.integrity import by_column, key_values, look_up_parents, stored_ids
 from tunetally.schemas import FOREIGN_KEYS, OWNER_KEYS, ForeignKey, id_column
 from tunetally.sources.scratch import materialize, materialize_and_measure
 
@@ -18,11 +18,14 @@ def _places(entities: Collection[str]) -> list[ForeignKey]:
     return own + [key for key in FOREIGN_KEYS if key.follows_rekey and key.parent in entities]
 
 
-def judge_rekeys(tables: Tables, feed: DataFrame) -> DataFrame:
+def judge_rekeys(
+    tables: Tables, feed: DataFrame, job_keys: Sequence[ForeignKey] = ()
+) -> DataFrame:
     """Each request to change row_id to other_id, once, with the `reason` if it is refused.
 
     Requests that share an old id or a new id are all refused, and so is a chain, because its middle
-    id is stored or unknown. The accepted requests can therefore be applied at the same time.
+    id is stored or unknown. The accepted requests can therefore be applied at the same time. A new
+    id must not even dangle in a reference, or the row would take over what was meant for another.
     """
     asked = edits.requests(feed, "rekey", edits.REKEYABLE, "other_id").distinct()
     mentions = {
@@ -30,6 +33,7 @@ def judge_rekeys(tables: Tables, feed: DataFrame) -> DataFrame:
         "pinned": union_all(
             key_values(tables, key) for key in FOREIGN_KEYS if not key.follows_rekey
         ),
+        "named": union_all(key_values(tables, key) for key in (*FOREIGN_KEYS, *job_keys)),
         "leaving": asked.select("entity", "row_id"),
         "arriving": asked.select("entity", F.col("other_id").alias("row_id")),
     }
@@ -44,7 +48,7 @@ def judge_rekeys(tables: Tables, feed: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("row_id") | F.isnull("other_id"), edits.MISSING)
         .when(F.col("old.stored") == 0, edits.UNKNOWN)
-        .when(F.col("new.stored") > 0, edits.DUPLICATE)
+        .when(F.col("new.stored") + F.col("new.named") > 0, edits.DUPLICATE)
         .when((F.col("old.leaving") > 1) | (F.col("new.arriving") > 1), edits.CONTESTED)
         .when(F.col("old.pinned") > 0, edits.BLOCKED)
     )
@@ -56,24 +60,26 @@ def judge_rekeys(tables: Tables, feed: DataFrame) -> DataFrame:
 
 
 def rekey(
-    tables: Tables, mapping: DataFrame, entities: Collection[str] = edits.REKEYABLE
+    tables: Tables,
+    mapping: DataFrame,
+    entities: Collection[str] = edits.REKEYABLE,
+    job_keys: Sequence[ForeignKey] = (),
 ) -> dict[str, DataFrame]:
     """The tables that hold ids of `entities`, after the changes (entity, old_id, new_id).
 
-    All changes happen at once. The play log has no foreign key, so it keeps the old ids.
+    All changes happen at once, also in the tables of `job_keys`. The play log has no foreign key,
+    so it keeps the old ids.
     """
+
+    def moves(key: ForeignKey) -> DataFrame:
+        return mapping.where(F.col("entity") == key.parent).select("old_id", "new_id")
+
     changed: dict[str, DataFrame] = {}
-    for key in _places(entities) + [key for key in OWNER_KEYS if key.parent in entities]:
-        rows = changed[key.table] if key.table in changed else tables[key.table]
-        moves = mapping.where(F.col("entity") == key.parent).select("old_id", "new_id")
-        changed[key.table] = (
-            rows.join(moves, named_parent(key) == F.col("old_id"), "left")
-            .withColumn(key.column, F.coalesce("new_id", key.column))
-            .drop("old_id", "new_id")
-        )
-    if "podcast_hosts" in changed:
-        # A host's new id may already dangle on the same podcast, which must not pay them twice.
-        changed["podcast_hosts"] = changed["podcast_hosts"].distinct()
+    followers = [key for key in (*OWNER_KEYS, *job_keys) if key.parent in entities]
+    for keys in by_column(_places(entities) + followers):
+        table, column = keys[0].table, keys[0].column
+        rows = look_up_parents(changed[table] if table in changed else tables[table], keys, moves)
+        changed[table] = rows.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
     return changed
 
 

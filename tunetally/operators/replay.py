@@ -2,20 +2,21 @@
 
 This module says what each kind of edit demands, and builds the resulting tables. `timelines` works
 out which edits are applied. References belong to a row and follow it through every change of id.
-One that dangles before the replay belongs to no row: it blocks nothing and is left as it is.
+A foreign key matches by value, so one that dangles belongs to the first row that takes its id.
 """
 
 from collections import ChainMap
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.forms import broken_rule
-from tunetally.functions.money import or_zero
 from tunetally.operators import edits, maintenance, rekeys, timelines
 from tunetally.operators.frames import Tables, union_all
-from tunetally.operators.integrity import blockers
-from tunetally.schemas import FOREIGN_KEYS, HOST, INSERT_FORMS, id_column
+from tunetally.operators.integrity import blockers, key_values, stored_ids
+from tunetally.operators.skew import look_up
+from tunetally.schemas import FOREIGN_KEYS, HOST, INSERT_FORMS, ForeignKey, id_column
 from tunetally.sources.scratch import materialize
 
 _ENTITIES = tuple(dict.fromkeys(edits.REKEYABLE + edits.DELETABLE))
@@ -23,6 +24,7 @@ _ENTITIES = tuple(dict.fromkeys(edits.REKEYABLE + edits.DELETABLE))
 _PARENTS = tuple(key.parent for key in FOREIGN_KEYS if key.table in edits.DELETABLE)
 # Starts the stand-in id of an inserted row. The NUL character keeps it apart from real ids.
 _STAND_IN = "\0new-"
+_ORDER = ("edited_at", "edit_id")
 
 
 def judge_in_order(tables: Tables, feed: DataFrame) -> DataFrame:
@@ -41,10 +43,12 @@ def judge_in_order(tables: Tables, feed: DataFrame) -> DataFrame:
             "other_origin": _id_in("other_origin"),
         }
     )
-    return _refuse_repeated_links(tables, judged.drop("flaw"))
+    return _refuse_repeated_links(tables, materialize(judged.drop("flaw")))
 
 
-def apply_in_order(tables: Tables, judged: DataFrame) -> dict[str, DataFrame]:
+def apply_in_order(
+    tables: Tables, judged: DataFrame, job_keys: Sequence[ForeignKey] = ()
+) -> dict[str, DataFrame]:
     """The tables after the edits that `judge_in_order` accepted.
 
     With every id replaced by its row's origin, order no longer matters: rows are inserted, linked,
@@ -70,17 +74,48 @@ def apply_in_order(tables: Tables, judged: DataFrame) -> dict[str, DataFrame]:
         linked = maintenance.bridge_rows(of_kind("link", entity), entity)
         result[bridge.table] = tables[bridge.table].unionByName(linked)
 
+    takeovers = _takeovers(applied)
+    last_ids = takeovers.groupBy("entity", "origin").agg(edits.latest("taken_id").alias("new_id"))
+    former = union_all([last_ids.select("entity", "origin"), _adoptions(tables, takeovers)])
+    former = former.withColumn("old_id", F.coalesce("taken_id", "origin"))
+    mapping = materialize(former.join(last_ids, ["entity", "origin"]))
+    result |= rekeys.rekey(ChainMap(result, tables), mapping, _ENTITIES, job_keys)
+    # Only a row that took over references can come to have one link twice.
+    adopters = mapping.where(F.isnotnull("taken_id")).select("new_id").distinct()
+    for bridge in maintenance.BRIDGES.values():
+        result[bridge.table] = _once_where_named(result[bridge.table], adopters)
+    return result
+
+
+def _takeovers(applied: DataFrame) -> DataFrame:
+    """Each time that the row with some `origin` got an id, the `taken_id`."""
     is_rekey = F.col("edit_type") == "rekey"
-    given_id = F.when(is_rekey, F.col("other_id")).otherwise(F.col("row_id"))
-    last_ids = (
-        applied.where(is_rekey | (F.col("edit_type") == "insert"))
-        .groupBy("entity", F.col("own_origin").alias("old_id"))
-        .agg(edits.latest(given_id).alias("new_id"))
+    return applied.where(is_rekey | (F.col("edit_type") == "insert")).select(
+        "entity",
+        F.col("own_origin").alias("origin"),
+        F.when(is_rekey, F.col("other_id")).otherwise(F.col("row_id")).alias("taken_id"),
+        "edited_at",
+        "edit_id",
     )
-    result |= rekeys.rekey(ChainMap(result, tables), materialize(last_ids), _ENTITIES)
-    # A new credit can end up equal to one that was dangling.
-    result["song_credits"] = result["song_credits"].distinct()
-    return result
+
+
+def _adoptions(tables: Tables, takeovers: DataFrame) -> DataFrame:
+    """The first takeover of each id that stored rows referred to although no row had it."""
+    key = ["entity", "taken_id"]
+    named = union_all(key_values(tables, foreign) for foreign in FOREIGN_KEYS).toDF(*key)
+    stored = union_all(stored_ids(tables, entity) for entity in _ENTITIES).toDF(*key)
+    firsts = takeovers.groupBy(key).agg(F.min(F.struct(*_ORDER, "origin")).alias("first"))
+    dangling = firsts.join(named.distinct(), key).join(stored, key, "left_anti")
+    return dangling.select(*key, "first.*")
+
+
+def _once_where_named(links: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the repeats among the links that name one of `ids`. The others are not compared."""
+    columns, flags = links.columns, [f"names_{column}" for column in links.columns]
+    for column, flag in zip(columns, flags):
+        links = look_up(links, F.col(column), ids.withColumn(flag, F.lit(True)))
+    links = materialize(links.select(*columns, F.coalesce(*flags, F.lit(False)).alias("named")))
+    return links.where("named").distinct().union(links.where("NOT named")).drop("named")
 
 
 def _asks(edit_type: str, *entities: str) -> Column:
@@ -146,10 +181,10 @@ def _demands(sound: DataFrame) -> DataFrame:
 
 
 def _stored_rows(tables: Tables, pending: DataFrame) -> DataFrame:
-    """key, earner_type, parent and holds of the stored rows that some edit names."""
+    """key, has_row, earner_type, parent and holds of the keys in use that some edit names."""
 
     def rows_of(entity: str) -> DataFrame:
-        columns = [_key(entity, id_column(entity)).alias("key")]
+        columns = [_key(entity, id_column(entity)).alias("key"), F.lit(True).alias("has_row")]
         if entity == "earners":
             columns.append(F.col("earner_type"))
         if key := maintenance.parent_key(entity):
@@ -163,7 +198,7 @@ def _stored_rows(tables: Tables, pending: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("holds"))
     )
     rows = union_all(map(rows_of, _ENTITIES)).join(named, "key")
-    return rows.join(holds, "key", "left").withColumn("holds", or_zero("holds"))
+    return rows.join(holds.join(named, "key"), "key", "full").fillna({"holds": 0, "has_row": False})
 
 
 def _refuse_repeated_links(tables: Tables, judged: DataFrame) -> DataFrame:
@@ -171,12 +206,25 @@ def _refuse_repeated_links(tables: Tables, judged: DataFrame) -> DataFrame:
     pair = ["entity", "own_origin", "other_origin"]
     is_link = _asks("link", *edits.LINKABLE) & F.isnull("reason")
     stored = union_all(maintenance.stored_links(tables, entity) for entity in edits.LINKABLE)
+    # A stored link with a dangling side exists from the moment that a row takes that id.
+    adoptions = materialize(_adoptions(tables, _takeovers(maintenance.accepted(judged))))
+    for side in ("row_id", "other_id"):
+        taken = F.struct(F.struct(*_ORDER).alias("since"), "origin").alias(f"{side}_taken")
+        takers = adoptions.select(_key(F.col("entity"), "taken_id"), taken)
+        stored = look_up(stored, _key(F.col("entity"), side), takers)
+    made = stored.select(
+        "entity",
+        F.coalesce("row_id_taken.origin", "row_id").alias("own_origin"),
+        F.coalesce("other_id_taken.origin", "other_id").alias("other_origin"),
+        F.greatest("row_id_taken.since", "other_id_taken.since").alias("since"),
+    )
+    asked = judged.where(is_link).select(*pair, F.struct(*_ORDER).alias("since"), "edit_id")
     firsts = (
-        judged.where(is_link)
+        union_all([asked, made.join(asked, pair, "left_semi")])
         .groupBy(pair)
-        .agg(F.min_by("edit_id", F.struct("edited_at", "edit_id")).alias("edit_id"))
-        .join(stored.toDF(*pair), pair, "left_anti")
+        .agg(F.min(F.struct("since", "edit_id"))["edit_id"].alias("edit_id"))
         .select("edit_id", F.lit(True).alias("is_first"))
+        .dropna()
     )
     reason = F.when(is_link & F.isnull("is_first"), edits.DUPLICATE).otherwise(F.col("reason"))
     return judged.join(firsts, "edit_id", "left").withColumn("reason", reason).drop("is_first")

@@ -14,12 +14,27 @@ from tunetally.operators.frames import earners_of_type, main_credits, union_all
 from tunetally.operators.skew import has_hot_group, left_join_many, numbered
 from tunetally.schemas import EARNER_BOOK, LABEL
 
+# The largest gross of one song whose shares can be worked out in 64-bit cents.
+MAX_GROSS = 9 * 10**14
+
 
 def gross(plays: str = "current_plays") -> Column:
     """Royalty rate times the named count of plays."""
     return F.col("royalty_rate") * F.col(plays)
 
 
+def payable(songs: DataFrame) -> DataFrame:
+    """The songs, with a counter that fails the job, naming the song, if it is too large to pay."""
+    complaint = F.format_string(
+        "song %s cannot be paid: %s plays at %s; correct its counter or rate with update_songs",
+        "song_id",
+        "current_plays",
+        "royalty_rate",
+    )
+    plays = F.when(F.abs(gross()) > MAX_GROSS, F.raise_error(complaint))
+    return songs.withColumn("current_plays", plays.otherwise(F.col("current_plays")))
+
+
 def pool_cents(rate_cents: Column, plays: Column, percent: int) -> Column:
     """The performers' part of a song's gross. A negative gross takes nothing back from them."""
     is_negative = (rate_cents < 0) != (plays < 0)
@@ -65,7 +80,7 @@ def label_royalties(
     """
     owed = (
         main_credits(song_credits)
-        .join(songs, "song_id")
+        .join(payable(songs), "song_id")
         .groupBy("artist_id")
         .agg(F.sum(gross()).alias("amount"))
         .join(artists, "artist_id")
@@ -124,7 +139,8 @@ def share_cents(pool: Column) -> Column:
 
 def _pooled(songs: DataFrame, song_credits: DataFrame, percent: int) -> DataFrame:
     pool = pool_cents(to_cents("royalty_rate"), F.col("current_plays"), percent)
-    return performers(song_credits).join(songs.select("song_id", pool.alias("cents")), "song_id")
+    pools = payable(songs).select("song_id", pool.alias("cents"))
+    return performers(song_credits).join(pools, "song_id")
 
 
 def artist_shares(

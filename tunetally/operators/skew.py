@@ -37,6 +37,19 @@ def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFra
     return matched.unionByName(childless, allowMissingColumns=True)
 
 
+def look_up(rows: DataFrame, key: Column, values: DataFrame) -> DataFrame:
+    """Add the second column of `values` to the rows whose text `key` is its first; else null.
+
+    In a plain left join, all rows without a key meet in one partition. Here each is given a hash of
+    itself to join on, and whatever that finds is thrown away.
+    """
+    name = values.columns[1]
+    stand_in = F.xxhash64(*rows.columns).cast("string")
+    listed = splittable(values.toDF("listed_key", name), "listed_key")
+    joined = rows.join(listed, F.coalesce(key, stand_in) == F.col("listed_key"), "left")
+    return joined.select(*rows.columns, F.when(key.isNotNull(), F.col(name)).alias(name))
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for a plain window. Runs one count over the key columns."""
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))

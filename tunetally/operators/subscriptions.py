@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.dates import Month, month_literal, month_of
-from tunetally.functions.money import money, sum_money
-from tunetally.operators.skew import left_join_many
+from tunetally.functions.money import money, or_zero, sum_money
+from tunetally.operators.frames import Tables, union_all
+from tunetally.operators.listening import EPISODE, SONG, once_each, played_in
+from tunetally.operators.skew import left_join_many, splittable
 from tunetally.schemas import BALANCE_BOOK
+from tunetally.sources.scratch import materialize
 
 
 def subscription_revenue(subscribers: DataFrame) -> DataFrame:
@@ -78,3 +81,36 @@ def cohorts(subscribers: DataFrame) -> DataFrame:
         )
         .withColumn("active_share", F.col("active") / F.col("accounts"))
     )
+
+
+def attribute_fees(tables: Tables, month: Month) -> DataFrame:
+    """Share each active subscriber's fee over the songs and podcasts they heard, by seconds.
+
+    Returns kind, content_id, listeners, played_s and fees. The row of kind 'idle' holds those who
+    heard nothing stored, so the fees add up to the month's subscription revenue.
+    """
+    songs = tables["songs"].select(F.lit(SONG), "song_id", F.lit("song"), "song_id")
+    episodes = tables["episodes"].select(F.lit(EPISODE), "episode_id", F.lit("podcast"), "podcast_id")
+    content = songs.union(episodes).toDF("media_type", "media_id", "kind", "content_id")
+    events = played_in(tables["play_events"], month).where("played_s > 0 AND user_id IS NOT NULL")
+    heard = materialize(
+        once_each(events, "user_id", "media_type", "media_id", "played_s")
+        .join(content, ["media_type", "media_id"])
+        .groupBy("user_id", "kind", "content_id")
+        .agg(F.sum("played_s").alias("played_s"))
+    )
+    totals = heard.groupBy("user_id").agg(F.sum("played_s").alias("total_s"))
+    payers = tables["subscribers"].where("is_active").join(totals, "user_id", "left")
+    fee = F.col("monthly_fee").cast("double")
+    earned = heard.join(splittable(payers, "user_id"), "user_id").groupBy("kind", "content_id").agg(
+        F.count("*").alias("listeners"),
+        F.sum("played_s").alias("played_s"),
+        F.sum(fee * F.col("played_s") / F.col("total_s")).alias("fees"),
+    )
+    idle = payers.where(F.isnull("total_s")).agg(
+        F.lit("idle").alias("kind"),
+        F.count("*").alias("listeners"),
+        F.lit(0).alias("played_s"),
+        or_zero(F.sum(fee)).alias("fees"),
+    )
+    return union_all([earned, idle])

@@ -3,13 +3,16 @@
 Every edit keeps a *view* of the rows it would find at its own key and at the other key it names.
 One pass lays the effects that follow from these views on a timeline per key, and reads fresh views
 off the timelines. An edit depends only on earlier ones, so views that no longer change are exactly
-those of the sequential run. That takes about one pass per link in the longest chain of dependence.
+those of the sequential run. A pass decides one link of a chain of dependent edits. Between passes,
+views are handed down chains of rekeys by pointer doubling, so their length costs only its logarithm.
 
 Most edits are *settled* much sooner, because nothing before them on their timelines is in doubt.
-They leave the loop and only their effects stay, so the later passes are small.
+They leave the loop and only their effects stay, so the later passes are small. Updates have no
+effect on other edits, so they never enter it.
 
 A row is known by its *origin*, the key it was stored or inserted under, and carries along the
-number of rows that hold on to it by referring to it.
+number of rows that hold on to it by referring to it. References to a key without a row wait there,
+and hold the first row that takes the key.
 """
 
 import itertools
@@ -41,54 +44,104 @@ EDIT_COLUMNS = (
 )
 
 _ROW = "struct<origin: string, earner_type: string, parent: string, holds: bigint>"
-# An edit's view: the two rows it finds, and how many holds on its own row have been released.
-_VIEW = {"own": _ROW, "other": _ROW, "released": "bigint"}
+# An edit's view: the two rows it finds, how many holds on its own row have been released, and for a
+# delete, the origin of the row that took its row's parent key if that had been dangling.
+_VIEW = {"own": _ROW, "other": _ROW, "released": "bigint", "adopter": "string"}
 # What an edit can leave on a timeline, and the warnings that it may yet change its mind.
-_EFFECTS = {"occupied": "boolean", "arrival": _ROW, "hold": "int", "release": "int"}
+_EFFECTS = {"occupied": "boolean", "arrival": _ROW, "hold": "bigint", "release": "int"}
 _DOUBTS = {"row_doubt": "int", "hold_doubt": "int"}
 _ORDER = {"edited_at": TIME, "edit_id": "bigint"}
-_MOST_PASSES_PER_WRITE = 4
+_MOST_PASSES_PER_WRITE = 2
+_DOUBLINGS_PER_WRITE = 2
 _SHARE_WORTH_RETIRING = 0.3
 
 
 def decide(pending: DataFrame, stored: DataFrame) -> DataFrame:
     """edit_id, the `reason` if the edit is refused, and the origins of the two rows it finds.
 
-    `pending` has the `EDIT_COLUMNS`. `stored` has key, earner_type, parent (a key) and holds.
+    `pending` has the `EDIT_COLUMNS`. `stored` has key, earner_type, parent (a key), holds and
+    `has_row`, which is false for a key that is only referred to.
     """
-    stored_row = F.struct("key", "earner_type", "parent", "holds")
-    facts = stored.select(
-        "key", *_fields(_ORDER | _EFFECTS, occupied=F.lit(True), arrival=stored_row)
+    has_row = F.col("has_row")
+    at_start = dict(
+        occupied=F.when(has_row, True),
+        arrival=F.when(has_row, F.struct("key", "earner_type", "parent", "holds")),
+        waiting=F.when(~has_row, F.col("holds")),
     )
+    facts = stored.select("key", *_fields(_ORDER | _EFFECTS | {"waiting": "bigint"}, **at_start))
     views = pending.select("*", *_fields(_VIEW), F.lit(False).alias("settled"))
-    one_pass, decided, hot = _Pass(), [], True
-    progress = F.struct(F.count_if("changed"), F.avg(F.col("settled").cast("int")))
+    one_pass, updates = _Pass(), views.where(_is("update"))
+    changes = _come_to_rest(one_pass, views.where(~_is("update")), facts)
+    facts = _still_needed(facts, one_pass.events(changes), updates)
+    hot = has_hot_group(union_all([one_pass.events(updates), facts]), ["key"])
+    return union_all([changes, one_pass.refresh(updates, facts, hot)]).select(
+        "edit_id",
+        _refusal().alias("reason"),
+        F.coalesce("new_origin", "own.origin").alias("own_origin"),
+        F.col("other.origin").alias("other_origin"),
+    )
+
+
+def _come_to_rest(one_pass: "_Pass", views: DataFrame, facts: DataFrame) -> DataFrame:
+    """The views once a pass changes none of them."""
+    decided, hot = [], True
+    in_chain = F.isnotnull("via") & ~F.col("settled")
+    progress = F.struct(
+        F.count_if("changed"), F.count_if(in_chain), F.avg(F.col("settled").cast("int"))
+    )
     for cycle in itertools.count():
         # Releases first appear in the second cycle. After that, the timelines hardly grow.
         if hot or cycle < 2:
             hot = has_hot_group(union_all([one_pass.events(views), facts]), ["key"])
         for _ in range(1 if hot else min(2**cycle, _MOST_PASSES_PER_WRITE)):
             views = one_pass.refresh(views, facts, hot)
-        views, (changed, settled_share) = materialize_and_measure(views, progress)
+        views, (changed, chained, settled_share) = materialize_and_measure(views, progress)
         if not changed:
-            break
+            return union_all([*decided, views])
+        if chained:
+            views = _handed_down(views)
         if settled_share >= _SHARE_WORTH_RETIRING:
             decided.append(views.where("settled"))
             views = views.where(~F.col("settled"))
             facts = materialize(_still_needed(facts, one_pass.events(decided[-1]), views))
-    return union_all([*decided, views]).select(
-        "edit_id",
-        _refusal().alias("reason"),
-        F.coalesce("new_origin", "own.origin").alias("own_origin"),
-        F.col("other.origin").alias("other_origin"),
-    )
+
+
+def _handed_down(views: DataFrame) -> DataFrame:
+    """Let each rekey find the row that the first one of its chain finds, with the holds since.
+
+    `via` names the rekey that would have brought its row. Each step follows that pointer twice as
+    far. If all earlier views are right this changes nothing, so it can only speed the passes up.
+    """
+    own, gained = F.col("own"), F.col("gained")
+    as_brought = own.withField("holds", own["holds"] - gained).alias("own")
+    links = views.where(_is("rekey")).select("edit_id", "via", "gained", as_brought)
+    unfinished, moves = True, F.isnotnull("via") & F.isnotnull("earlier")
+    while unfinished:
+        for _ in range(_DOUBLINGS_PER_WRITE):
+            earlier = links.select("edit_id", F.struct("via", gained, own)).toDF("id", "earlier")
+            # The first of a chain joins itself, which keeps null keys out of one partition.
+            links = links.join(earlier, F.coalesce("via", "edit_id") == F.col("id"), "left").select(
+                "edit_id",
+                F.col("earlier.via").alias("via"),
+                (gained + F.when(moves, F.col("earlier.gained")).otherwise(0)).alias("gained"),
+                F.when(moves, F.col("earlier.own")).otherwise(own).alias("own"),
+            )
+        links, unfinished = materialize_and_measure(links, F.count("via"))
+    handed = own.withField("holds", own["holds"] + gained).alias("handed")
+    found = F.when(_is("rekey"), F.col("handed")).otherwise(own)
+    joined = views.join(links.select("edit_id", handed), "edit_id", "left")
+    return joined.withColumn("own", found).drop("handed")
 
 
 def _still_needed(facts: DataFrame, settled_events: DataFrame, views: DataFrame) -> DataFrame:
-    """The known effects that an unsettled edit may read. It may read releases under any origin."""
-    effects = settled_events.select(facts.columns).dropna(how="all", subset=list(_EFFECTS))
-    known = facts.unionByName(effects)
-    keys = views.select(F.explode(F.array("own_key", "other_key")).alias("key")).distinct()
+    """The known effects that an unsettled edit may read.
+
+    It may read releases under any origin, and who took any key that had been dangling.
+    """
+    effects = settled_events.select("key", *_ORDER, *_EFFECTS)
+    known = union_all([facts, effects.dropna(how="all", subset=list(_EFFECTS))])
+    named = views.select(F.explode(F.array("own_key", "other_key")).alias("key"))
+    keys = named.union(facts.where(F.isnotnull("waiting")).select("key")).distinct()
     on_open_keys = known.where(F.isnull("release")).join(splittable(keys, "key"), "key")
     return on_open_keys.unionByName(known.where(F.isnotnull("release")))
 
@@ -128,25 +181,32 @@ def _refusal() -> Column:
     )
 
 
+def _releases() -> Column:
+    """Whether an edit, if it is applied, lets go of a parent."""
+    return _is("delete") & F.col("own.parent").isNotNull()
+
+
 def _events() -> Column:
-    """What an edit with a `reason` reads from, and leaves on, up to three timelines.
+    """What an edit with a `reason` reads from, and leaves on, up to four timelines.
 
     A key is occupied after a sound insert or rekey into it, whether that edit was applied or found
-    it taken. Saying so at once lets a long history on one key come to rest in a few passes.
+    it taken. It is empty after a rekey out of it that nothing hinders, whether or not there was a
+    row to move. Saying so at once lets a long history on one key come to rest in a few passes.
     """
 
     def event(side: str, key: Column, **values: Column) -> Column:
-        fields = _fields({"reads_holds": "boolean"} | _EFFECTS | _DOUBTS, **values)
+        fields = _fields({"reads_holds": "boolean", "carrier": "bigint"} | _EFFECTS | _DOUBTS, **values)
         return F.struct(F.lit(side).alias("side"), key.alias("key"), *fields)
 
     applied, in_doubt, own = F.isnull("reason"), ~F.col("settled"), F.col("own")
     inserts, rekeys, removes = _is("insert"), _is("rekey"), _is("rekey", "delete")
+    unhindered = rekeys & F.isnull("other") & ~F.col("reason").eqNullSafe(edits.BLOCKED)
     new_row = F.struct("new_origin", "own_type", "other.origin", F.lit(0))
     at_own_key = event(
         "own",
         F.col("own_key"),
         reads_holds=removes,
-        occupied=F.when(inserts & _has_parent(), True).when(removes & applied, False),
+        occupied=F.when(inserts & _has_parent(), True).when(unhindered | (removes & applied), False),
         arrival=F.when(inserts & applied, new_row),
         hold=F.when(F.col("holds_own") & applied, 1),
         row_doubt=(inserts | removes) & in_doubt,
@@ -155,6 +215,7 @@ def _events() -> Column:
     at_other_key = event(
         "other",
         F.col("other_key"),
+        carrier=F.when(unhindered, F.col("edit_id")),
         occupied=F.when(rekeys & (applied | (F.col("reason") == edits.DUPLICATE)), True),
         arrival=F.when(rekeys & applied, own),
         hold=F.when(~rekeys & applied, 1),
@@ -162,25 +223,53 @@ def _events() -> Column:
         hold_doubt=~rekeys & in_doubt,
     )
     # A deleted row does not know its parent's present key, so releases go by the parent's origin.
-    releases = _is("delete") & applied & own["parent"].isNotNull()
+    releases = _releases() & applied
     origin = F.when(_awaits_releases(), own["origin"]).when(releases, own["parent"])
-    return F.array(at_own_key, at_other_key, event("origin", origin, release=F.when(releases, 1)))
+    return F.array(
+        at_own_key,
+        at_other_key,
+        event("origin", origin, release=F.when(releases, 1)),
+        event("adopter", F.when(releases, F.col("adopter")), release=F.lit(1)),
+    )
+
+
+def _on_arrival() -> dict[str, Column]:
+    """What later readers must know of the moment when a row, or a rekey without one, reached a key.
+
+    `offset` takes away the holds that earlier occupants received, and for the first occupant adds
+    the references that were still waiting.
+    """
+    is_first = F.isnull("occupant") & (F.col("waited") > 0)
+    offset = F.when(is_first, F.col("waited") - F.col("releases")).otherwise(0) - F.col("held")
+    is_news = F.isnotnull("carrier") | F.isnotnull("occupied")
+    return {
+        "offset": F.when(F.isnotnull("arrival"), offset),
+        "news": F.when(is_news, F.struct("carrier", offset.alias("offset"))),
+    }
 
 
 def _readings() -> list[Column]:
     """The aggregates that put an edit's view together from the history before its events."""
     side, reads_holds = F.col("side"), F.col("reads_holds")
-    # The holds that earlier occupants of a key received do not count against the present one.
-    holds = F.col("occupant.holds") + F.col("held") - F.col("held_before_occupant")
+    holds = F.col("occupant.holds") + F.col("held") + F.col("occupant_offset")
     occupant = F.col("occupant").withField("holds", F.when(reads_holds, holds))
     row = F.when(F.col("is_occupied"), occupant)
-    released = F.when((side == "origin") & F.isnull("release"), F.col("releases")).otherwise(0)
+    at_parent = (side == "origin") & F.isnotnull("release")
+    released = F.when((side == "origin") & ~at_parent, F.col("releases")).otherwise(0)
+    adopter = F.when(at_parent & (F.col("waited") > 0), F.col("occupant.origin"))
     doubts = F.col("row_doubts") + F.when(reads_holds, F.col("hold_doubts")).otherwise(0)
+    matters = side.isin("own", "other") | (F.col("waited") > 0)
+    via = F.when(F.col("before.edit_type") == "rekey", F.col("last_news.carrier"))
+    gained = F.when(via.isNotNull(), F.col("held") + F.col("last_news.offset"))
     return [
         F.any_value(F.when(side == "own", row), True).alias("own"),
         F.any_value(F.when(side == "other", row), True).alias("other"),
         F.max(released).alias("released"),
-        F.max(doubts).alias("doubts"),
+        F.max(adopter).alias("adopter"),
+        F.max(F.when(at_parent, F.col("key"))).alias("parent_read"),
+        F.max(via).alias("via"),
+        or_zero(F.max(gained)).alias("gained"),
+        F.max(F.when(matters, doubts)).alias("doubts"),
         F.any_value("before", True).alias("before"),
     ]
 
@@ -193,9 +282,12 @@ class _Pass:
         changed = (F.struct(*_VIEW) != old_view).alias("changed")
         self._reason = _refusal()
         self._events = [F.struct(*EDIT_COLUMNS, *_VIEW).alias("before"), F.inline(_events())]
+        self._on_arrival = _on_arrival()
         self._readings = _readings()
         self._view = [*(F.col(f"before.{name}") for name in EDIT_COLUMNS), *_VIEW, changed]
-        self._settled = (F.col("doubts") == 0) & ~_awaits_releases()
+        has_read_parent = F.col("own.parent").eqNullSafe(F.col("parent_read"))
+        awaits_adopter = _releases() & self._reason.isNull() & ~has_read_parent
+        self._settled = (F.col("doubts") == 0) & ~_awaits_releases() & ~awaits_adopter
 
     def events(self, views: DataFrame) -> DataFrame:
         """The edits laid out on timelines. An edit's first event carries it as it was `before`."""
@@ -214,15 +306,17 @@ class _Pass:
             latest={"is_occupied": "occupied", "occupant": "arrival"},
             totals={
                 "held": "hold",
+                "waited": "waiting",
                 "releases": "release",
                 "row_doubts": "row_doubt",
                 "hold_doubts": "hold_doubt",
             },
         )
         history = along_timelines(
-            history.withColumn("held_on_arrival", F.when(F.isnotnull("arrival"), F.col("held"))),
-            latest={"held_before_occupant": "held_on_arrival"},
+            history.withColumns(self._on_arrival),
+            latest={"occupant_offset": "offset", "last_news": "news"},
             totals={},
         )
         fresh = history.where("side IS NOT NULL").groupBy("edit_id").agg(*self._readings)
-        return fresh.select(*self._view, "doubts").withColumn("settled", self._settled)
+        fresh = fresh.select(*self._view, "doubts", "parent_read", "via", "gained")
+        return fresh.withColumn("settled", self._settled)

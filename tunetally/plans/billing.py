@@ -43,3 +43,10 @@ def service_statement(spark: SparkSession, path: str, month: Month = OPEN_MONTH)
 def subscriber_cohorts(spark: SparkSession, path: str) -> DataFrame:
     """How many subscribers of each brand and sign-up month are still active, and their fees."""
     return subscriptions.cohorts(Dataset.open(spark, path)["subscribers"])
+
+
+def attribute_subscription_fees(
+    spark: SparkSession, path: str, month: Month = OPEN_MONTH
+) -> DataFrame:
+    """Which songs and podcasts bring in the month's subscription fees, by listening time."""
+    return subscriptions.attribute_fees(Dataset.open(spark, path), month)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunetally.operators import edits, listening, maintenance, names, rekeys, replay
 from tunetally.operators.frames import union_all
 from tunetally.operators.maintenance import accepted
-from tunetally.schemas import HOST, INSERT_FORMS
+from tunetally.schemas import HOST, INSERT_FORMS, JOB_KEYS, ForeignKey
 from tunetally.sources.dataset import Append, Dataset, Replace
 from tunetally.sources.quarantine import quarantine
 from tunetally.sources.scratch import materialize
@@ -22,6 +22,11 @@ def _outcome(success: str) -> Column:
     return F.coalesce("reason", F.lit(success)).alias("outcome")
 
 
+def _job_keys(data: Dataset) -> list[ForeignKey]:
+    """The keys of those tables that other jobs have written to this dataset."""
+    return [key for key in JOB_KEYS if data.folders(key.table)]
+
+
 def conform_new_songs(spark: SparkSession, path: str) -> DataFrame:
     """Every pending song insert in the types of the songs table. Unreadable values become null."""
     asked = edits.requests(Dataset.open(spark, path)[FEED], "insert", ["songs"], "new_song")
@@ -117,16 +122,33 @@ def link_artists_and_hosts(spark: SparkSession, path: str) -> DataFrame:
 def rekey_cascade(spark: SparkSession, path: str) -> DataFrame:
     """Give rows their new ids everywhere at once; report how many rows changed in each place."""
     data = Dataset.open(spark, path)
-    judged = materialize(rekeys.judge_rekeys(data, data[FEED]))
+    judged = materialize(rekeys.judge_rekeys(data, data[FEED], _job_keys(data)))
     mapping = accepted(judged).withColumnsRenamed({"row_id": "old_id", "other_id": "new_id"})
     report = rekeys.changed_rows(data, mapping)
+    changed = rekeys.rekey(data, mapping, job_keys=_job_keys(data))
     data.commit(
-        *(Replace(name, rows) for name, rows in rekeys.rekey(data, mapping).items()),
+        *(Replace(name, rows) for name, rows in changed.items()),
         quarantine("rekey_cascade", FEED, judged),
     )
     return report
 
 
+def rename_cascade(spark: SparkSession, path: str, renames: DataFrame | None = None) -> DataFrame:
+    """Rename genres, sponsors and guests everywhere at once; report each outcome and its rows.
+
+    `renames` has the columns of the feed `name_edits`, which is used if none are given.
+    """
+    data = Dataset.open(spark, path)
+    requests = data["name_edits"] if renames is None else renames
+    judged = materialize(names.judge_renames(data, requests))
+    changed = names.rename(data, accepted(judged).withColumnRenamed("name_kind", "kind"))
+    data.commit(
+        *(Replace(name, rows) for name, rows in changed.items()),
+        quarantine("rename_cascade", "name_edits", judged),
+    )
+    return judged.select("request_id", _outcome("renamed"), "n")
+
+
 def unify_name_spellings(spark: SparkSession, path: str) -> DataFrame:
     """Give each genre, sponsor and guest its most used spelling everywhere; report the changes."""
     data = Dataset.open(spark, path)
@@ -144,8 +166,9 @@ def replay_edit_feed(spark: SparkSession, path: str) -> DataFrame:
     """Apply every edit in time order, against what the earlier ones left; report each outcome."""
     data = Dataset.open(spark, path)
     judged = materialize(replay.judge_in_order(data, data[FEED]))
+    changed = replay.apply_in_order(data, judged, _job_keys(data))
     data.commit(
-        *(Replace(name, rows) for name, rows in replay.apply_in_order(data, judged).items()),
+        *(Replace(name, rows) for name, rows in changed.items()),
         quarantine("replay_edit_feed", FEED, judged),
     )
     return judged.select(*edits.HEADER, "other_id", _outcome("applied"))

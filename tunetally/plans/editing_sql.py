@@ -122,6 +122,7 @@ REKEY_CASCADE = f"""
         SELECT u.* FROM uncontested u JOIN {STORED_IDS} USING (entity, row_id)
         WHERE other_id IS NOT NULL
               AND NOT EXISTS (FROM {STORED_IDS} s WHERE s.entity = u.entity AND s.row_id = other_id)
+              AND NOT EXISTS (FROM {KEY_VALUES} k WHERE k.entity = u.entity AND k.row_id = other_id)
               AND NOT (entity = 'podcasts' AND row_id IN (SELECT podcast_id FROM episodes))),
     places AS (
         SELECT entity, row_id, place FROM {KEY_VALUES}

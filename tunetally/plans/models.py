@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunetally.defaults import OPEN_MONTH
 from tunetally.functions.dates import Month, add_months, as_month
 from tunetally.operators import churn, forecast, fraud, recommendations
+from tunetally.operators.listening import played_in
 from tunetally.sources.dataset import Append, Dataset
 from tunetally.sources.scratch import materialize, materialize_and_measure
 
@@ -33,8 +34,7 @@ def forecast_song_plays(
     """
     data = Dataset.open(spark, path)
     target = add_months(month, -1 if back_test else 0)
-    play_log = data.read("play_log", forecast.months_needed(target))
-    forecasts = forecast.forecast_plays(play_log, data["songs"], target)
+    forecasts = forecast.forecast_plays(data["play_log"], data["songs"], target)
     if back_test:
         errors = forecast.forecast_errors(forecasts)
         _record(data, "forecast_song_plays", target, "mean_squared_log_error", *errors)
@@ -70,7 +70,19 @@ def recommend_songs(
 
 
 def detect_play_fraud(
+    spark: SparkSession,
+    path: str,
+    month: Month = OPEN_MONTH,
+    thresholds: fraud.Thresholds = fraud.Thresholds(),
+) -> DataFrame:
+    """The accounts and songs whose plays in the month look artificial, and the royalties at stake."""
+    data = Dataset.open(spark, path)
+    return fraud.flag_play_fraud(played_in(data["play_events"], month), data, thresholds)
+
+
+def screen_partner_plays(
     spark: SparkSession, path: str, thresholds: fraud.Thresholds = fraud.Thresholds()
 ) -> DataFrame:
-    """The accounts and songs whose plays look artificial, with the royalties at stake."""
-    return fraud.flag_play_fraud(Dataset.open(spark, path), thresholds)
+    """The same for all plays that partner apps have reported, none of which has been paid yet."""
+    data = Dataset.open(spark, path)
+    return fraud.flag_play_fraud(data["partner_plays"], data, thresholds)

@@ -1,12 +1,12 @@
 """Audience figures, from the monthly play log and from single plays."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunetally.defaults import OPEN_MONTH
-from tunetally.functions.dates import Month, as_month, month_literal
+from tunetally.functions.dates import Month, as_month
 from tunetally.operators import listening, play_counts, podcasts, sketches
-from tunetally.sources.dataset import Dataset, Replace
+from tunetally.plans import cycle
+from tunetally.sources.dataset import Dataset
 
 
 def song_plays_monthly(spark: SparkSession, path: str) -> DataFrame:
@@ -41,17 +41,14 @@ def genre_charts(spark: SparkSession, path: str, size: int = 10) -> DataFrame:
 def close_play_month(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
     """Move every song's counter into the play log and reset it; return the month as written.
 
-    Both tables change in one version, so no play is lost or counted twice. Closing again adds 0.
+    Both tables change in one version, so no play is lost or counted twice. Closing again changes
+    nothing, and the month can still be paid afterwards, from its counters as they stood.
     """
     data = Dataset.open(spark, path)
-    songs, months = data["songs"], [as_month(month)]
-    counters = songs.select("song_id", month_literal(month), F.col("current_plays").alias("plays"))
-    log = play_counts.add_to_log(data.read("play_log", months), counters)
-    data.commit(
-        Replace("play_log", log, months),
-        Replace("songs", songs.withColumn("current_plays", F.lit(0))),
-    )
-    closed = data.read("play_log", months).join(data["songs"], "song_id", "left")
+    if "closed" not in cycle.done(data, month):
+        marks = cycle.marking(data, month, ["closed"])
+        data.commit(*cycle.closing(data, data["songs"], month), marks=marks)
+    closed = data.read("play_log", [as_month(month)]).join(data["songs"], "song_id", "left")
     return closed.select("song_id", "month", "plays", "current_plays")
 
 

@@ -3,12 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.operators import edits, integrity, names
+from tunetally.operators import edits, integrity, loading, names
 from tunetally.operators.frames import union_all
-from tunetally.schemas import INSERT_FORMS, TABLES
+from tunetally.schemas import INSERT_FORMS, LINK_TABLES, TABLES, id_column
 from tunetally.sources.dataset import Dataset
 
 
+def _entries_as_listed(data: Dataset, name: str) -> DataFrame:
+    """A link table with the repeated and null entries that reading a list as a set leaves out."""
+    link = LINK_TABLES[name]
+    if not (link.is_set and data.reads_export(name)):
+        return data[name]
+    entries = F.col(link.column)
+    surplus = F.filter(entries, lambda one, at: one.isNull() | (F.array_position(entries, one) <= at))
+    left_out = data.exported(link.owner).select(id_column(link.owner), F.explode(surplus))
+    return data[name].union(left_out)
+
+
+def duplicate_links(spark: SparkSession, path: str) -> DataFrame:
+    """The credits and list entries that occur twice, or would once the pending links are made."""
+    data = Dataset.open(spark, path)
+
+    def listed(name: str) -> DataFrame:
+        link = LINK_TABLES[name]
+        return _entries_as_listed(data, name).dropna(subset=link.entry).select(
+            F.lit(f"{link.owner}.{link.column}").alias("place"),
+            F.col(id_column(link.owner)).alias("row_id"),
+            (F.lower if name in names.NAME_COLUMNS else F.col)(link.entry).alias("member"),
+        )
+
+    credits = data["song_credits"].toDF("row_id", "member", "guest_id")
+    stored = union_all([credits.withColumn("place", F.lit("song_credits")), *map(listed, LINK_TABLES)])
+    place = F.when(F.col("entity") == "songs", "song_credits").otherwise("podcasts.host_ids")
+    asked = edits.requests(data["catalog_edits"], "link", edits.LINKABLE, "other_id")
+    asked = asked.select(place.alias("place"), "row_id", F.col("other_id").alias("member"), "edit_id")
+    return integrity.repeated_links(stored, asked.dropna())
+
+
+def check_stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The missing, overlong and unreadable values of all stored tables, by row, column and rule."""
+    data = Dataset.open(spark, path)
+    flaws = [integrity.stored_flaws(data[one], one) for group in loading.LOAD_ORDER for one in group]
+    flaws += [integrity.entry_flaws(_entries_as_listed(data, one), one) for one in LINK_TABLES]
+    return union_all(flaws).groupBy(flaws[0].columns).agg(F.count("*").alias("n"))
+
+
 def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
     """The primary keys that would repeat once all pending inserts are in and months are dates."""
     data = Dataset.open(spark, path)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunetally.operators import finance, sketches
 from tunetally.schemas import HOST, LABEL
-from tunetally.sources.dataset import Dataset, Replace
+from tunetally.sources.dataset import Dataset
+from tunetally.sources.text_reports import export_reports
 
 
 def _ledgers(spark: SparkSession, path: str) -> DataFrame:
@@ -86,15 +87,16 @@ def financial_summary(spark: SparkSession, path: str) -> DataFrame:
     return finance.financial_summary(*_ledgers_and_earners(spark, path))
 
 
-def financial_report_export(spark: SparkSession, path: str) -> DataFrame:
+def financial_report_export(
+    spark: SparkSession, path: str, report_folder: str | None = None
+) -> DataFrame:
     """Write the twelve reports as UTF-8 text, one folder each; return the lines as read back.
 
-    The files replace the earlier export. `Dataset.folders("financial_reports")` finds them.
+    They replace the earlier export in `report_folder`, by default the dataset's `financial_reports`.
     """
     data = Dataset.open(spark, path)
-    summary = finance.financial_summary(data["ledgers"], data["earners"])
-    data.commit(Replace("financial_reports", finance.report_lines(summary)))
-    return data["financial_reports"]
+    lines = finance.report_lines(finance.financial_summary(data["ledgers"], data["earners"]))
+    return export_reports(lines, finance.REPORTS, report_folder or f"{data.root}/financial_reports")
 
 
 def monthly_income_statement(spark: SparkSession, path: str) -> DataFrame:

@@ -1,22 +1,34 @@
 """The monthly cycle: collecting subscriptions and paying hosts, labels and artists.
 
 Postings add to what the month already holds, so running a job twice pays twice. To make a
-settlement safe to repeat, give it a run id; see `settle_in_steps`.
+settlement safe to repeat, give it a run id; see `settle_in_steps`. `run_month_end` does the whole
+cycle once and then closes the month's books to all paying jobs.
 """
 
-from collections.abc import Callable, Iterable
+from collections import ChainMap
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.defaults import OPEN_MONTH
-from tunetally.functions.dates import Month, as_month, month_literal
+from tunetally.functions.dates import Month, as_month, month_literal, month_of
 from tunetally.functions.money import money, sum_money
-from tunetally.operators import finance, ledger, podcasts, royalties, subscriptions
+from tunetally.operators import (
+    finance,
+    ledger,
+    listening,
+    maintenance,
+    podcasts,
+    royalties,
+    subscriptions,
+)
 from tunetally.operators.frames import Tables, union_all
+from tunetally.plans import cycle
 from tunetally.schemas import ARTIST_BOOK, EARNER_BOOK, REVENUE_BOOK
 from tunetally.sources.dataset import Append, Dataset, Replace
 from tunetally.sources.scratch import materialize
+from tunetally.streaming.feed import unseen_rows
 
 
 def _subscription_postings(tables: Tables) -> DataFrame:
@@ -56,23 +68,25 @@ def posted(data: Dataset, postings: DataFrame, month: Month) -> Replace:
     return Replace("ledgers", ledger.post(data.read("ledgers", months), postings, month), months)
 
 
-def _net_step(data: Dataset, step: str) -> DataFrame:
-    return ledger.net_postings(STEPS[step](data)).select(F.lit(step).alias("step"), "*")
+def _net_step(tables: Tables, step: str) -> DataFrame:
+    return ledger.net_postings(STEPS[step](tables)).select(F.lit(step).alias("step"), "*")
 
 
 def _month_balances(data: Dataset, month: Month) -> DataFrame:
     return data.read("ledgers", [as_month(month)]).select("book", "party_id", "amount")
 
 
-def _run_together(data: Dataset, steps: Iterable[str], month: Month) -> DataFrame:
-    data.commit(posted(data, union_all(STEPS[step](data) for step in steps), month))
+def _run_together(data: Dataset, steps: Collection[str], month: Month) -> DataFrame:
+    marks, tables = cycle.marking(data, month, steps), cycle.tables_to_pay(data, month)
+    data.commit(posted(data, union_all(STEPS[step](tables) for step in steps), month), marks=marks)
     return _month_balances(data, month)
 
 
 def _run_alone(data: Dataset, step: str, month: Month) -> DataFrame:
     """Run one step, and show what it `posted` to each party beside the month's new amount."""
-    postings = materialize(ledger.net_postings(STEPS[step](data)))
-    data.commit(posted(data, postings, month))
+    marks = cycle.marking(data, month, [step])
+    postings = materialize(ledger.net_postings(STEPS[step](cycle.tables_to_pay(data, month))))
+    data.commit(posted(data, postings, month), marks=marks)
     additions = postings.withColumnRenamed("amount", "posted")
     return additions.join(_month_balances(data, month), ["book", "party_id"])
 
@@ -94,15 +108,16 @@ def settle_in_steps(
         raise ValueError(f"run {run_id!r} belongs to the month of {run['month']}")
     if run["finished"]:
         return
+    marks, tables = cycle.marking(data, month, STEPS), cycle.tables_to_pay(data, month)
     stamp = {"run_id": F.lit(run_id), "month": month_literal(month)}
     for step in [step for step in STEPS if step not in run["steps"]]:
-        postings = _net_step(data, step).withColumns(stamp)
+        postings = _net_step(tables, step).withColumns(stamp)
         run = {**run, "steps": [*run["steps"], step]}
         data.commit(Append("run_postings", postings), marks={mark: run})
         if step == stop_after:
             return
     staged = data.read("run_postings", [as_month(month)]).where(F.col("run_id") == run_id)
-    data.commit(posted(data, staged, month), marks={mark: {**run, "finished": True}})
+    data.commit(posted(data, staged, month), marks={**marks, mark: {**run, "finished": True}})
 
 
 def settle_month(
@@ -119,6 +134,47 @@ def settle_month(
     return _month_balances(data, month)
 
 
+def run_month_end(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
+    """Count the month's plays, settle on them, log them and close the books, all in one version.
+
+    Returns what was `posted` to each book and party, and each song's logged `plays`. Plays that
+    `stream_song_counters` has counted are not counted again, and a month that another job has begun
+    to pay is refused. Running it again changes nothing and returns the same rows.
+    """
+    data = Dataset.open(spark, path)
+    months, run_id = [as_month(month)], f"month-end/{as_month(month)}"
+    if "ended" not in cycle.done(data, month):
+        _end_month(data, month, run_id)
+    postings = ledger.net_postings(data.read("run_postings", months).where(F.col("run_id") == run_id))
+    logged = data.read("closed_counters", months).select(
+        F.lit("play_log").alias("book"), F.col("song_id").alias("party_id"), "plays"
+    )
+    return union_all([postings.withColumnRenamed("amount", "posted"), logged])
+
+
+def _end_month(data: Dataset, month: Month, run_id: str) -> None:
+    if begun := cycle.done(data, month):
+        raise cycle.OutOfOrder(
+            f"{as_month(month):%B %Y} is partly done ({', '.join(sorted(begun))}); "
+            "finish it with the single paying jobs and close_play_month"
+        )
+    cycle.claim_plays(data, cycle.COUNTERS)
+    events = listening.played_in(listening.plays_of(data["play_events"], listening.SONG), month)
+    plays, seen = unseen_rows(data, cycle.counting_of(month), "play_events", events, ["song_id"])
+    counts = plays.groupBy("song_id").agg(F.count("*").alias("added"))
+    raised = maintenance.increment_counter(data["songs"], counts, ["song_id"], "current_plays")
+    tables = ChainMap({"songs": materialize(raised)}, data)
+    postings = materialize(union_all(_net_step(tables, step) for step in STEPS))
+    stamp = {"run_id": F.lit(run_id), "month": month_literal(month)}
+    data.commit(
+        posted(data, postings, month),
+        Append("run_postings", postings.withColumns(stamp)),
+        *cycle.closing(data, tables["songs"], month),
+        *seen,
+        marks=cycle.marking(data, month, [*STEPS, "closed", "ended"]),
+    )
+
+
 def preview_settlement(spark: SparkSession, path: str) -> DataFrame:
     """What each step of a settlement would post to each book and party. Nothing is written."""
     data = Dataset.open(spark, path)
@@ -134,7 +190,7 @@ def collect_subscriptions(spark: SparkSession, path: str, month: Month = OPEN_MO
     """Add the active subscribers' fees to the month's revenue; return the revenue book by month."""
     data = Dataset.open(spark, path)
     fees = materialize(_subscription_postings(data))
-    data.commit(posted(data, fees, month))
+    data.commit(posted(data, fees, month), marks=cycle.marking(data, month, ["subscriptions"]))
     added = fees.select(month_literal(month), F.col("amount").alias("posted"))
     return (
         union_all([data["ledgers"].where(F.col("book") == REVENUE_BOOK), added])
@@ -148,6 +204,32 @@ def pay_hosts(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> Data
     return _run_alone(Dataset.open(spark, path), "hosts", month)
 
 
+def pay_chosen_episodes(
+    spark: SparkSession,
+    path: str,
+    month: Month = OPEN_MONTH,
+    episode_ids: podcasts.EpisodeIds | None = None,
+) -> DataFrame:
+    """Pay hosts for the given episodes only, by default those released in the month.
+
+    An episode that is named twice is paid once. Only the earner book changes. Returns each host's
+    `episodes_paid`, what was `posted`, and the month's `amount` as written.
+    """
+    data = Dataset.open(spark, path)
+    marks = cycle.marking(data, month, ["chosen episodes"])
+    if episode_ids is None:
+        chosen = data["episodes"].where(month_of("released_on") == F.lit(as_month(month)))
+    else:
+        chosen = podcasts.chosen_episodes(data["episodes"], episode_ids)
+    pay = materialize(podcasts.host_earnings(data["earners"], data["podcast_hosts"], chosen))
+    postings = pay.withColumns({"book": F.lit(EARNER_BOOK), "party_id": F.col("earner_id")})
+    data.commit(posted(data, postings, month), marks=marks)
+    written = postings.withColumnRenamed("amount", "posted").join(
+        _month_balances(data, month), ["book", "party_id"]
+    )
+    return written.select("earner_id", "episodes_paid", "posted", "amount")
+
+
 def pay_labels(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
     """Pay every label's royalties, and deduct them from the month's revenue."""
     return _run_alone(Dataset.open(spark, path), "labels", month)

@@ -8,10 +8,18 @@ from tunetally.operators import audits, podcasts, royalties
 from tunetally.sources.dataset import Append, Dataset
 
 
-def episode_payouts(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
-    """What each host earns for each episode in the month."""
+def episode_payouts(
+    spark: SparkSession,
+    path: str,
+    month: Month = OPEN_MONTH,
+    episode_ids: podcasts.EpisodeIds | None = None,
+) -> DataFrame:
+    """What each host earns in the month for each episode, or for the given ones."""
     data = Dataset.open(spark, path)
-    lines = podcasts.episode_payouts(data["earners"], data["podcast_hosts"], data["episodes"])
+    episodes = data["episodes"]
+    if episode_ids is not None:
+        episodes = podcasts.chosen_episodes(episodes, episode_ids)
+    lines = podcasts.episode_payouts(data["earners"], data["podcast_hosts"], episodes)
     return lines.select("episode_id", "earner_id", month_literal(month), "amount")
 
 

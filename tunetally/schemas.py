@@ -33,7 +33,6 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partition: str | None = None
-    format: str = "parquet"
 
     @property
     def ddl(self) -> str:
@@ -82,6 +81,13 @@ INSERT_FORMS = {
     ),
 }
 
+_PLAYS = Table(
+    dict(play_id="bigint", media_type=TEXT, media_id=TEXT, user_id=TEXT, played_at=TIME,
+         logged_at=TIME, played_s="int"),
+    key=("play_id",),
+    required=("logged_at",),
+)
+
 EXPORT_TABLES = {
     "subscribers": Table(
         dict(user_id=TEXT, first_name=TEXT, last_name=TEXT, is_active="boolean",
@@ -141,12 +147,13 @@ EXPORT_TABLES = {
         key=("party_id", "book", "month_year"),
         required=("amount",),
     ),
-    # The two feeds deliver some rows again, as exact copies.
-    "play_events": Table(
-        dict(play_id="bigint", media_type=TEXT, media_id=TEXT, user_id=TEXT, played_at=TIME,
-             logged_at=TIME, played_s="int"),
-        key=("play_id",),
-        required=("logged_at",),
+    # The feeds deliver some rows again, as exact copies.
+    "play_events": _PLAYS,
+    "partner_plays": _PLAYS,
+    "name_edits": Table(
+        dict(request_id="bigint", requested_at=TIME, name_kind=TEXT, old_name=TEXT, new_name=TEXT),
+        key=("request_id",),
+        required=("requested_at", "name_kind"),
     ),
     "catalog_edits": Table(
         dict(edit_id="bigint", edited_at=TIME, entity=TEXT, edit_type=TEXT, row_id=TEXT,
@@ -157,6 +164,9 @@ EXPORT_TABLES = {
     ),
 }
 
+# The columns that only one type of earner must fill.
+REQUIRED_OF_EARNERS = {LABEL: ("label_name",), HOST: INSERT_FORMS["earners"].required}
+
 
 @dataclass(frozen=True)
 class ListColumn:
@@ -203,6 +213,7 @@ def _link_table(link: ListColumn) -> Table:
 _SPAN_COLUMNS = dict(
     user_id=TEXT, started_at=TIME, last_play_at=TIME, plays="bigint", played_s="bigint"
 )
+_LISTENER_EDIT = dict(artist_id=TEXT, monthly_listeners="bigint", edited_at=TIME, edit_id="bigint")
 
 JOB_TABLES = {
     "charges": Table(
@@ -218,7 +229,12 @@ JOB_TABLES = {
         dict(run_id=TEXT, step=TEXT, book=TEXT, party_id=TEXT, amount=MONEY, month="date"),
         partition="month",
     ),
-    "financial_reports": Table(dict(report=TEXT, line=TEXT), partition="report", format="text"),
+    "closed_counters": Table(
+        dict(song_id=TEXT, plays="bigint", month="date"),
+        key=("song_id", "month"),
+        partition="month",
+    ),
+    "counter_increments": Table(dict(song_id=TEXT, added="bigint")),
     "label_accruals": Table(
         dict(label_id=TEXT, day="date", plays="bigint", amount=MONEY, month="date"),
         key=("label_id", "day"),
@@ -231,10 +247,8 @@ JOB_TABLES = {
         key=("user_id", "started_at"),
         partition="month",
     ),
-    "listener_edits": Table(
-        dict(artist_id=TEXT, monthly_listeners="bigint", edited_at=TIME, edit_id="bigint"),
-        key=("artist_id",),
-    ),
+    "listener_edits": Table(_LISTENER_EDIT, key=("artist_id",)),
+    "listener_changes": Table(_LISTENER_EDIT),
     "seen_ids": Table(
         dict(consumer=TEXT, word="bigint", bits="bigint", month="date"),
         partition="month",
@@ -286,3 +300,13 @@ FOREIGN_KEYS = (
 OWNER_KEYS = tuple(
     ForeignKey(name, id_column(link.owner), link.owner) for name, link in LINK_TABLES.items()
 )
+
+# The ids in the tables that jobs add. They follow a rekey, but never hold up a delete.
+JOB_KEYS = (
+    ForeignKey("run_postings", "party_id", "earners", book=EARNER_BOOK),
+    ForeignKey("run_postings", "party_id", "artists", book=ARTIST_BOOK),
+    ForeignKey("service_payments", "earner_id", "earners"),
+    ForeignKey("label_accruals", "label_id", "earners"),
+    ForeignKey("listener_edits", "artist_id", "artists"),
+    ForeignKey("closed_counters", "song_id", "songs"),
+)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tunetally.functions.dates import spells_month
 from tunetally.schemas import TABLES
 from tunetally.sources import exports, files, scratch
+from tunetally.sources.pending import PENDING
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +137,9 @@ class Dataset:
         parts = [self._exported_rows(name, months), self._written_rows(name, months)]
         parts = [part for part in parts if part is not None]
         if parts:
-            return reduce(DataFrame.unionByName, parts)
+            rows = reduce(DataFrame.unionByName, parts)
+            pending, apply = PENDING.get(name, (None, None))
+            return apply(rows, self[pending]) if pending in self._tables else rows
         nulls = self.spark.range(0).withColumns(dict.fromkeys(TABLES[name].columns, F.lit(None)))
         return _as_declared(nulls, name)
 
@@ -144,6 +147,10 @@ class Dataset:
         """The folders that jobs have written for a table and that belong to this version."""
         return [f"{self.root}/{name}/{folder}" for folder in self._contents(name).folders]
 
+    def reads_export(self, name: str) -> bool:
+        """Whether a table still takes rows from the export, since no job has replaced it whole."""
+        return self._contents(name).uses_export
+
     def unused_folders(self, name: str) -> list[str]:
         """The batch folders of a table that this version does not read.
 
@@ -172,6 +179,8 @@ class Dataset:
             written = [write.result() for write in writes]
         for change, folders in zip(changes, written):
             self._tables[change.table] = self._contents(change.table).after(change, folders)
+            if isinstance(change, Replace) and change.table in PENDING:
+                self._tables.pop(PENDING[change.table][0], None)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have scattered, as one batch of well-sized files."""
@@ -222,7 +231,7 @@ class Dataset:
         if not folders:
             return None
         reader = self.spark.read.schema(table.ddl).option("basePath", f"{self.root}/{name}")
-        return reader.load(folders, format=table.format).select(*table.columns)
+        return reader.parquet(*folders).select(*table.columns)
 
 
 def _write(change: Change, root: str) -> list[str]:
@@ -231,7 +240,7 @@ def _write(change: Change, root: str) -> list[str]:
     batch = f"batch=b{uuid4().hex}"
     target = f"{root}/{change.table}/{batch}"
     rows = _as_declared(change.rows, change.table)
-    rows.write.save(target, format=table.format, partitionBy=table.partition)
+    rows.write.parquet(target, partitionBy=table.partition)
     if table.partition is None:
         return [batch]
     names = files.list_names(spark, target)

@@ -24,20 +24,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def _matches(spark: SparkSession, pattern: str):
-    """The sorted matches of a glob. They stay in the JVM, because there may be very many."""
-    filesystem, location = _locate(spark, pattern)
-    return filesystem.globStatus(location) or []
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files at any depth in a folder; 0 if there is neither."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
-def count_data_files(spark: SparkSession, folder: str) -> int:
-    """How many entries of a folder Spark would read; 0 if it is missing or is a file."""
-    return len(_matches(spark, f"{folder}/[^_.]*"))
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among the matches of a glob, if there are any."""
-    matches = _matches(spark, pattern)
+    filesystem, location = _locate(spark, pattern)
+    # The sorted matches stay in the JVM, because there may be very many.
+    matches = filesystem.globStatus(location)
     return matches[-1].getPath().toString() if matches else None
 
 

@@ -5,10 +5,13 @@ what Spark checks before it broadcasts one side of a join.
 """
 
 import tempfile
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,13 +39,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tunetally-{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, and return them as written."""
+def materialize(rows: DataFrame, divided_by: str | None = None) -> DataFrame:
+    """Compute `rows` once, and return them as written; in a folder per value of `divided_by`."""
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=divided_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(frames: Sequence[DataFrame], divided_by: str | None = None) -> list[DataFrame]:
+    """`materialize` several results side by side."""
+    with ThreadPoolExecutor() as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(materialize), rows, divided_by)
+            for rows in frames
+        ]
+        return [write.result() for write in writes]
+
+
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, and evaluate one small aggregate of the rows in the same pass."""
     observation = Observation()

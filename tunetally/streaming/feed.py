@@ -2,11 +2,14 @@
 
 Each batch publishes its changes together with the ids it has applied. When Spark offers a batch
 again after a stop, either none of it was published or all its rows are known and change nothing.
+A batch only appends. Once the stream has caught up, what was appended is folded into the tables.
 """
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,11 +21,9 @@ from tunetally.sources.dataset import Append, Change, Dataset
 from tunetally.sources.scratch import materialize_and_measure
 from tunetally.streaming import seen
 
-# A backlog is worked off in this many batches, or in more if they would have too many files.
+# A backlog is worked off in at least this many batches, and in more if they would be too large.
 BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 4000
-# An exported feed with fewer files than this is cut into more before it is streamed.
-MIN_FEED_FILES = 2 * BACKLOG_BATCHES
+MAX_BATCH_BYTES = 512 << 30
 
 # A time that every row of the feed has, and shares with its copies.
 _FEED_TIMES = {"play_events": "logged_at", "catalog_edits": "edited_at"}
@@ -33,38 +34,33 @@ class Consumer:
     """What one job does with a feed.
 
     `select` filters the feed and may add columns. `merge` receives the `columns` of the selected
-    rows that the job has never seen, once each, and turns them into changes.
+    rows that the job has never seen, once each; it returns what to append and the months that this
+    touches. `fold` receives all those months at the end of a run, and compacts what was appended.
     """
 
     name: str
     feed: str
     select: Callable[[DataFrame], DataFrame]
     columns: Sequence[str]
-    merge: Callable[[DataFrame], Sequence[Change]]
+    merge: Callable[[DataFrame], tuple[Sequence[Append], Sequence[date]]]
+    fold: Callable[[Sequence[date]], Sequence[Change]]
 
 
 def consume(data: Dataset, consumer: Consumer, inbox: str | None = None) -> None:
     """Apply every file of the feed that the consumer has not applied yet, then return.
 
-    `inbox` is a folder in which the feed's Parquet files arrive. Without one, the feed comes from
-    the dataset's export.
+    `inbox` is a folder in which, at any depth, the feed's Parquet files arrive. Without one, the
+    feed comes from the dataset's export.
     """
-    source = files.qualify(data.spark, inbox) if inbox else _exported_feed(data, consumer.feed)
-    mark = f"checkpoint/{consumer.name}/{source}"
-    if mark not in data.marks:
-        data.publish({mark: _new_stream_folder(data)})
-    per_batch = math.ceil(files.count_data_files(data.spark, source) / BACKLOG_BATCHES)
-    arrivals = (
-        data.spark.readStream.schema(EXPORT_TABLES[consumer.feed].ddl)
-        .option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH))
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .parquet(source)
-    )
+    source = files.qualify(data.spark, inbox or exports.table_path(data.export, consumer.feed))
+    arrivals = _arrivals(data, consumer.feed, source)
+    checkpoint = f"checkpoint/{consumer.name}/{source}"
+    if checkpoint not in data.marks:
+        data.publish({checkpoint: _new_stream_folder(data)})
     query = (
         consumer.select(arrivals)
         .writeStream.foreachBatch(lambda batch, _: _apply_batch(data, consumer, batch))
-        .option("checkpointLocation", data.marks[mark])
+        .option("checkpointLocation", data.marks[checkpoint])
         .trigger(availableNow=True)
         .start()
     )
@@ -72,38 +68,79 @@ def consume(data: Dataset, consumer: Consumer, inbox: str | None = None) -> None
         query.awaitTermination()
     finally:
         query.stop()
+    if (months := data.marks.get(_unfolded(consumer))) is not None:
+        folded = consumer.fold([date.fromisoformat(month) for month in months])
+        data.commit(*folded, marks={_unfolded(consumer): None})
 
 
-def _apply_batch(data: Dataset, consumer: Consumer, batch: DataFrame) -> None:
-    key = id_column(consumer.feed)
-    bitmap = seen.id_bitmap(batch, key, _FEED_TIMES[consumer.feed])
+def unseen_rows(
+    data: Dataset, name: str, feed: str, rows: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, list[Append]]:
+    """The `columns` of the rows that the consumer `name` has never seen, once each.
+
+    The change that comes with them records them as seen; there is none if `rows` is empty.
+    """
+    key = id_column(feed)
+    bitmap = seen.id_bitmap(rows, key, _FEED_TIMES[feed])
     bitmap, months = materialize_and_measure(bitmap, F.collect_set("month"))
-    if not months:
-        return
-    rows = batch.select(key, *consumer.columns).distinct()
+    rows = rows.select(key, *columns).distinct()
     if set(months) & set(data.written_months("seen_ids")):
-        earlier = data.read("seen_ids", months).where(F.col("consumer") == consumer.name)
+        earlier = data.read("seen_ids", months).where(F.col("consumer") == name)
         rows = seen.without_seen(rows, key, bitmap, earlier)
-    data.commit(
-        *consumer.merge(rows),
-        Append("seen_ids", bitmap.withColumn("consumer", F.lit(consumer.name))),
-    )
+    return rows, [Append("seen_ids", bitmap.withColumn("consumer", F.lit(name)))] if months else []
+
 
+def _apply_batch(data: Dataset, consumer: Consumer, batch: DataFrame) -> None:
+    rows, recorded = unseen_rows(data, consumer.name, consumer.feed, batch, consumer.columns)
+    if recorded:
+        appended, months = consumer.merge(rows)
+        touched = {*(data.marks.get(_unfolded(consumer)) or ()), *map(str, months)}
+        data.commit(*appended, *recorded, marks={_unfolded(consumer): sorted(touched)})
+
+
+def _unfolded(consumer: Consumer) -> str:
+    return f"unfolded/{consumer.name}"
 
-def _exported_feed(data: Dataset, feed: str) -> str:
-    """The export's own folder for a feed, or a copy in more files if it has too few to batch."""
-    exported = files.qualify(data.spark, exports.table_path(data.export, feed))
-    if files.count_data_files(data.spark, exported) >= MIN_FEED_FILES:
-        return exported
-    mark = f"feed/{feed}"
-    if mark not in data.marks:
-        rows, folder = data.exported(feed), _new_stream_folder(data)
-        per_file = math.ceil(rows.count() / MIN_FEED_FILES)
+
+def _arrivals(data: Dataset, feed: str, source: str) -> DataFrame:
+    """The files of `source` as a stream, read where they lie, in batches sized by bytes.
+
+    Spark never divides a file between batches. So a file that is more than a batch's share of the
+    whole is cut into pieces, once, and those are read in its place. There are at most two such.
+    """
+    spark, ddl = data.spark, EXPORT_TABLES[feed].ddl
+    mark, file_path = f"pieces/{source}", F.col("_metadata.file_path")
+    record = data.marks.get(mark) or {"folder": _new_stream_folder(data), "cut": []}
+    share = math.ceil(files.total_bytes(spark, source) / BACKLOG_BATCHES)
+    oversize = spark.read.schema(ddl).parquet(source, recursiveFileLookup=True)
+    oversize = oversize.where((F.col("_metadata.file_size") > share) & ~file_path.isin(record["cut"]))
+    if counts := dict(oversize.groupBy(file_path).count().collect()):
         # Small row groups let many tasks read a batch that has only a few files.
-        layout = {"maxRecordsPerFile": per_file, "parquet.block.size": 4 * 1024 * 1024}
-        rows.write.options(**layout).parquet(folder)
-        data.publish({mark: folder})
-    return data.marks[mark]
+        per_piece = math.ceil(sum(counts.values()) / BACKLOG_BATCHES)
+        layout = {"maxRecordsPerFile": per_piece, "parquet.block.size": 4 * 1024 * 1024}
+        oversize.write.options(**layout).parquet(f"{record['folder']}/{uuid4().hex}")
+        record = {**record, "cut": [*record["cut"], *counts]}
+    if record != data.marks.get(mark):
+        data.publish({mark: record})
+
+    def stream(path: str) -> DataFrame:
+        # A little over an even share, so that slightly uneven files need no further batch.
+        batch_bytes = math.ceil(1.1 * files.total_bytes(spark, path) / BACKLOG_BATCHES)
+        return (
+            spark.readStream.schema(ddl)
+            .option("maxBytesPerTrigger", min(max(batch_bytes, 1), MAX_BATCH_BYTES))
+            # By default Spark ignores a file that is a week older than the newest one it has seen.
+            .option("maxFileAge", "36500d")
+            .parquet(_as_pattern(path), recursiveFileLookup=True)
+        )
+
+    return stream(source).where(~file_path.isin(record["cut"])).union(stream(record["folder"]))
+
+
+def _as_pattern(path: str) -> str:
+    """A glob of just this path. Unlike a plain path, it may be a single file or not exist yet."""
+    parent, _, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/")
+    return f"{parent}/{{{name}}}"
 
 
 def _new_stream_folder(data: Dataset) -> str:

@@ -1,27 +1,32 @@
 """The streaming jobs. Each catches up with its feed and returns the table it maintains.
 
 Run a job again on the same dataset to take in what has arrived since, or to resume after a stop.
+A batch writes only what it holds, and readers see it at once. Tables are rewritten once per run.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.defaults import OPEN_MONTH
-from tunetally.functions.dates import Month, add_months, as_month, month_of, month_start
+from tunetally.functions.dates import Month, month_of
 from tunetally.functions.forms import parse_counter
 from tunetally.operators import edits, listening, maintenance, play_counts, royalties
-from tunetally.operators.frames import accumulate
+from tunetally.operators.frames import with_month_text
 from tunetally.operators.listening import SONG, plays_of
+from tunetally.plans import cycle
 from tunetally.sources.dataset import Append, Change, Dataset, Replace
 from tunetally.sources.quarantine import quarantine
 from tunetally.sources.scratch import materialize, materialize_and_measure
 from tunetally.streaming.feed import Consumer, consume
 
+Merged = tuple[list[Append], Sequence[date]]
+
 
 def _count_plays(plays: DataFrame, *keys: str) -> tuple[DataFrame, list[date]]:
-    """A batch's plays per `month` and keys, and its months. Only those months are rewritten."""
+    """A batch's plays per `month` and keys, and its months."""
     counts = plays.groupBy("month", *keys).agg(F.count("*").alias("plays"))
     return materialize_and_measure(counts, F.collect_set("month"))
 
@@ -29,21 +34,26 @@ def _count_plays(plays: DataFrame, *keys: str) -> tuple[DataFrame, list[date]]:
 def stream_song_counters(
     spark: SparkSession, path: str, month: Month = OPEN_MONTH, inbox: str | None = None
 ) -> DataFrame:
-    """Add the plays that happened in the open month to the songs' counters."""
+    """Add the plays that happened in the open month to the songs' counters.
+
+    Plays that arrive after the month was closed stay in the counters, and count for the next one.
+    """
     data = Dataset.open(spark, path)
-    played_at = F.col("played_at")
-    in_month = (played_at >= month_start(month)) & (played_at < month_start(add_months(month, 1)))
+    cycle.claim_plays(data, cycle.COUNTERS)
+    stored = data["songs"].select("song_id")
 
     def select(events: DataFrame) -> DataFrame:
-        return plays_of(events, SONG).where(in_month)
+        return listening.played_in(plays_of(events, SONG), month)
 
-    def merge(plays: DataFrame) -> list[Change]:
+    def merge(plays: DataFrame) -> Merged:
         counts = plays.groupBy("song_id").agg(F.count("*").alias("added"))
-        songs = maintenance.increment_counter(data["songs"], counts, ["song_id"], "current_plays")
-        return [Replace("songs", songs)]
+        return [Append("counter_increments", counts.join(stored, "song_id", "left_semi"))], []
+
+    def fold(months: Sequence[date]) -> list[Change]:
+        return [Replace("songs", data["songs"])]
 
-    name = f"song_counters/{as_month(month)}"
-    consume(data, Consumer(name, "play_events", select, ["song_id"], merge), inbox)
+    name = cycle.counting_of(month)
+    consume(data, Consumer(name, "play_events", select, ["song_id"], merge, fold), inbox)
     return data["songs"].select("song_id", "current_plays")
 
 
@@ -53,6 +63,7 @@ def stream_play_log_upsert(spark: SparkSession, path: str, inbox: str | None = N
     Plays without a song or a time, and log rows with an unreadable month, go to the quarantine.
     """
     data = Dataset.open(spark, path)
+    cycle.claim_plays(data, cycle.LOG)
     job = "stream_play_log_upsert"
     unreadable = data.read("play_log", [None]).withColumn("reason", F.lit(edits.INVALID))
     data.commit(
@@ -67,18 +78,20 @@ def stream_play_log_upsert(spark: SparkSession, path: str, inbox: str | None = N
         plays = plays_of(events.withColumn("incomplete", whole), SONG)
         return plays.withColumn("month", month_of("played_at"))
 
-    def merge(plays: DataFrame) -> list[Change]:
+    def merge(plays: DataFrame) -> Merged:
         counts, months = _count_plays(plays, "song_id", "incomplete")
-        sound = counts.where("incomplete IS NULL")
-        log = play_counts.add_to_log(data.read("play_log", months), sound)
         refused = counts.where("incomplete IS NOT NULL").select("incomplete.*")
         return [
-            Replace("play_log", log, months),
+            Append("play_log", with_month_text(counts.where("incomplete IS NULL"))),
             quarantine(job, "play_events", refused.withColumn("reason", F.lit(edits.MISSING))),
-        ]
+        ], months
+
+    def fold(months: Sequence[date]) -> list[Change]:
+        summed = play_counts.song_plays(data.read("play_log", months))
+        return [Replace("play_log", with_month_text(summed), months)]
 
     columns = ["song_id", "month", "incomplete"]
-    consume(data, Consumer("play_log", "play_events", select, columns, merge), inbox)
+    consume(data, Consumer("play_log", "play_events", select, columns, merge, fold), inbox)
     return play_counts.song_plays(data["play_log"])
 
 
@@ -88,18 +101,23 @@ def stream_label_accruals(spark: SparkSession, path: str, inbox: str | None = No
     table = "label_accruals"
     rates = materialize(royalties.label_rates(data["artists"], data["song_credits"], data["songs"]))
 
+    def by_label_and_day(accruals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("plays", "amount"))
+        return accruals.groupBy("label_id", "day", "month").agg(*sums)
+
     def select(events: DataFrame) -> DataFrame:
         plays = plays_of(events, SONG).dropna(subset=["song_id", "played_at"])
         return plays.withColumn("day", F.to_date("played_at"))
 
-    def merge(plays: DataFrame) -> list[Change]:
+    def merge(plays: DataFrame) -> Merged:
         counts, months = _count_plays(plays.withColumn("month", month_of("day")), "song_id", "day")
         accrued = counts.join(rates, "song_id").withColumn("amount", royalties.gross("plays"))
-        keys = ["label_id", "day", "month"]
-        merged = accumulate(data.read(table, months), accrued, keys, "plays", "amount")
-        return [Replace(table, merged, months)]
+        return [Append(table, by_label_and_day(accrued))], months
+
+    def fold(months: Sequence[date]) -> list[Change]:
+        return [Replace(table, by_label_and_day(data.read(table, months)), months)]
 
-    consume(data, Consumer(table, "play_events", select, ["song_id", "day"], merge), inbox)
+    consume(data, Consumer(table, "play_events", select, ["song_id", "day"], merge, fold), inbox)
     return data[table].drop("month")
 
 
@@ -110,32 +128,34 @@ def stream_artist_updates(spark: SparkSession, path: str, inbox: str | None = No
     """
     data = Dataset.open(spark, path)
 
+    def winners(candidates: DataFrame) -> DataFrame:
+        edit = edits.latest(F.struct("monthly_listeners", "edited_at", "edit_id")).alias("edit")
+        return candidates.groupBy("artist_id").agg(edit).select("artist_id", "edit.*")
+
     def select(feed: DataFrame) -> DataFrame:
         return edits.updates(feed, "artists")
 
-    def merge(updates: DataFrame) -> list[Change]:
+    def merge(updates: DataFrame) -> Merged:
         judged = materialize(maintenance.judge_updates(data, "artists", updates))
-        arrived = maintenance.accepted(judged).select(
-            F.col("row_id").alias("artist_id"),
-            parse_counter(F.col("new_value")).alias("monthly_listeners"),
-            "edited_at",
-            "edit_id",
-        )
-        winners = (
-            arrived.unionByName(data["listener_edits"])
-            .groupBy("artist_id")
-            .agg(edits.latest(F.struct("monthly_listeners", "edited_at", "edit_id")).alias("edit"))
-            .select("artist_id", "edit.*")
+        arrived = maintenance.accepted(judged).withColumns(
+            {"artist_id": F.col("row_id"), "monthly_listeners": parse_counter(F.col("new_value"))}
         )
-        figures = winners.select("artist_id", "monthly_listeners")
+        order = F.struct("edited_at", "edit_id")
+        earlier = data["listener_edits"].select(F.col("artist_id").alias("held"), order.alias("by"))
+        is_beaten = (F.col("artist_id") == F.col("held")) & (order <= F.col("by"))
+        newest = winners(arrived).join(earlier, is_beaten, "left_anti")
         return [
-            Replace("listener_edits", winners),
-            Replace("artists", maintenance.update_rows(data["artists"], figures, ["artist_id"])),
+            Append("listener_edits", newest),
+            Append("listener_changes", newest),
             quarantine("stream_artist_updates", "catalog_edits", judged),
-        ]
+        ], []
+
+    def fold(months: Sequence[date]) -> list[Change]:
+        latest = winners(data["listener_edits"])
+        return [Replace("artists", data["artists"]), Replace("listener_edits", latest)]
 
     columns = ["edited_at", "entity", "edit_type", "row_id", "field_name", "new_value"]
-    consume(data, Consumer("artist_updates", "catalog_edits", select, columns, merge), inbox)
+    consume(data, Consumer("artist_updates", "catalog_edits", select, columns, merge, fold), inbox)
     artists = data["artists"].select("artist_id", "monthly_listeners")
     return artists.join(data["listener_edits"].select("artist_id", "edit_id"), "artist_id", "left")
 
@@ -145,35 +165,28 @@ def stream_listening_sessions(
 ) -> DataFrame:
     """Group each user's plays into sessions, which end after 30 minutes without a new play.
 
-    A batch only appends its plays, summed into short spans, so its cost does not grow with the
-    sessions table. Once the job has caught up, it folds all waiting spans into the sessions.
+    A batch appends its plays, summed into short spans. At the end of the run, only the sessions
+    that a span of their own user comes near are reopened, and only their months are rewritten.
     """
     data = Dataset.open(spark, path)
+    table = "listening_sessions"
 
     def select(events: DataFrame) -> DataFrame:
         return events.dropna(subset=["user_id", "played_at"])
 
-    def merge(plays: DataFrame) -> list[Change]:
-        return [Append("waiting_spans", listening.listening_spans(plays))]
+    def merge(plays: DataFrame) -> Merged:
+        return [Append("waiting_spans", listening.listening_spans(plays))], []
+
+    def fold(months: Sequence[date]) -> list[Change]:
+        spans, reopened, kept = data["waiting_spans"], data[table], data[table]
+        if data.folders(table):
+            near = listening.sessions_near(data[table], spans)
+            reopened, months = materialize_and_measure(near, F.collect_set("month"))
+            kept = data.read(table, months).join(reopened, ["user_id", "started_at"], "left_anti")
+        sessions = listening.merge_sessions(spans.unionByName(reopened.drop("month")))
+        filed = sessions.withColumn("month", month_of("last_play_at")).unionByName(kept)
+        return [Replace(table, filed, months), Replace("waiting_spans", spans.limit(0))]
 
     columns = ["user_id", "played_at", "played_s"]
-    consume(data, Consumer("listening_sessions", "play_events", select, columns, merge), inbox)
-    _fold_spans_into_sessions(data)
-    return data["listening_sessions"].drop("month")
-
-
-def _fold_spans_into_sessions(data: Dataset) -> None:
-    """Reopen the months from the earliest waiting play on, since it may extend or join sessions."""
-    spans = data["waiting_spans"]
-    gap = F.make_dt_interval(mins=F.lit(listening.SESSION_GAP_MINUTES))
-    earliest = spans.agg(month_of(F.min("started_at") - gap)).first()[0]
-    if earliest is None:
-        return
-    months = [month for month in data.written_months("listening_sessions") if month >= earliest]
-    reopened = data.read("listening_sessions", months).drop("month")
-    sessions = listening.merge_sessions(spans.unionByName(reopened))
-    filed = sessions.withColumn("month", month_of("last_play_at"))
-    data.commit(
-        Replace("listening_sessions", filed, months),
-        Replace("waiting_spans", spans.limit(0)),
-    )
+    consume(data, Consumer(table, "play_events", select, columns, merge, fold), inbox)
+    return data[table].drop("month")

@@ -48,6 +48,17 @@ def test_the_forecast_beats_repeating_the_last_month(spark, generated):
     assert recorded(generated) == pytest.approx((model, baseline))
 
 
+def test_the_forecast_learns_from_the_earliest_months(spark, export):
+    def forecast(second_month):
+        log = [(f"old{n}", 100 + n, "Jan 2020") for n in range(9)] + [("new", 100, "Apr 2024")]
+        steady = pd.date_range("2020-02", "2024-04", freq="MS").strftime("%b %Y")
+        log += [(f"old{n}", second_month, month) for n in range(9) for month in steady]
+        source = export(play_log=log, songs=[song(row[0]) for row in log[:10]])
+        return mapping(models.forecast_song_plays(spark, source), "song_id", "forecast")["new"]
+
+    assert forecast(second_month=500) > 2 * forecast(second_month=20)
+
+
 def test_the_forecast_ignores_the_future(spark, data_dir, export):
     tables = read_export(data_dir / "sf0.001")
     months = ("  May 2024", "  Jun 2024")
@@ -140,6 +151,22 @@ def test_recommendations_beat_the_most_popular_songs(spark, generated):
     assert recorded(generated) == (model, baseline)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_every_genre_of_a_song_and_of_a_user_counts_in_any_order(spark, export, step):
+    genres = dict(
+        heard1=[None, "Jazz"], heard2=["jazz", "folk"], jazz=["pop", "JAZZ", "jazz"], hit=["pop"],
+        folk=["rock", "folk"],
+    )
+    heard = [("u", "heard1"), ("u", "heard2"), ("a", "jazz"), ("b", "folk"), ("c", "hit")]
+    source = export(
+        subscribers=[(user,) for user in "uabc"],
+        songs=[song(song_id, genres=listed[::step]) for song_id, listed in genres.items()],
+        play_events=[play(n, song_id, user, MAY) for n, (user, song_id) in enumerate(heard)],
+    )
+    recommended = models.recommend_songs(spark, source).where("user_id = 'u'")
+    assert mapping(recommended, "position", "song_id") == {1: "jazz", 2: "folk", 3: "hit"}
+
+
 def test_a_user_who_played_nearly_everything_gets_what_is_left(spark, export):
     ids = [f"s{number:04d}" for number in range(1500)]
     heard = [("glutton", song_id) for song_id in ids[:-3]] + [("all", song_id) for song_id in ids]
@@ -157,7 +184,7 @@ def test_a_user_who_played_nearly_everything_gets_what_is_left(spark, export):
 
 def test_fraud_flags_a_bot_and_anonymous_clipping_but_not_a_fan(spark, export):
     bot = [("s1", "bot", at(-5 * n), 31 + n % 2) for n in range(300)]
-    fan = [("s1", "fan", at(-900 * n), 200) for n in range(100)]
+    fan = [("s1", "fan", at(400 * n - 13_000), 200) for n in range(100)]
     anonymous = [("s2", None, at(-n), 30) for n in range(60)] + [
         ("s3", None, at(-n), n) for n in range(200)
     ]
@@ -176,6 +203,36 @@ def test_fraud_flags_a_bot_and_anonymous_clipping_but_not_a_fan(spark, export):
     )
 
 
+def test_fraud_flags_a_rotation_and_a_farm_for_the_open_month_only(spark, export):
+    rotation = [(f"s{n % 100}", "rotor", at(n), 31) for n in range(4900)]
+    farm = [("pushed", f"ghost{n % 200}", at(n), 31) for n in range(9800)]
+    settled = [("pushed", "ghost0", MAY, 31)] * 500
+    hit = [("hit", f"u{n}", at(n), 10 + n % 190) for n in range(2000)]
+    heard = rotation + farm + settled + hit
+    source = export(
+        subscribers=[("rotor",)],
+        songs=[song(song_id, duration="0:3:20") for song_id in {row[0] for row in heard}],
+        play_events=[play(n, *row[:3], played_s=row[3]) for n, row in enumerate(heard)],
+    )
+    at_risk = mapping(models.detect_play_fraud(spark, source), "subject_id", "royalty_at_risk")
+    assert at_risk.keys() == {name for row in rotation + farm for name in row[:2]}
+    assert (at_risk["rotor"], at_risk["pushed"]) == ("490.00", "980.00")
+
+
+def test_partner_screening_flags_skimmed_songs_but_neither_fans_nor_hits(spark, data_dir):
+    source = str(data_dir / "sf0.1")
+    typical_length = dict(
+        sql(
+            source,
+            """SELECT media_id, median(played_s) FROM partner_plays JOIN songs ON song_id = media_id
+               GROUP BY ALL HAVING count(*) >= 200""",
+        ).fetchall()
+    )
+    flagged = {row.subject_id for row in models.screen_partner_plays(spark, source).collect()}
+    skimmed = {song_id for song_id, seconds in typical_length.items() if seconds <= 45}
+    assert 0 < len(skimmed) < len(typical_length) and flagged & typical_length.keys() == skimmed
+
+
 def test_fraud_flags_just_the_looping_accounts_of_the_generated_feed(spark, data_dir):
     source = str(data_dir / "sf0.1")
     looping = sql(

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import count, pairwise
 
 import pytest
 
@@ -25,6 +26,7 @@ from tests.support import (
     update,
 )
 from tunetally import Dataset
+from tunetally.operators import timelines
 from tunetally.plans.editing import replay_edit_feed
 from tunetally.schemas import INSERT_FORMS
 
@@ -68,6 +70,7 @@ class OneByOne:
     """The catalog in memory, taking one edit at a time."""
 
     def __init__(self, tables):
+        self.absent = {}
         self.rows = {
             name: {row[f"{name[:-1]}_id"]: Row(row[f"{name[:-1]}_id"], row) for row in tables[name]}
             for name in CATALOG
@@ -96,10 +99,25 @@ class OneByOne:
     def hold(self, entity, row_id):
         if row_id is None:
             return None
-        row = self.rows.get(entity, {}).get(row_id) or Row(row_id)
+        row = self.rows.get(entity, {}).get(row_id)
+        row = row or self.absent.setdefault((entity, row_id), Row(row_id))
         row.holds += 1
         return row
 
+    def occupy(self, entity, row_id, row):
+        """Store a row under an id. Whatever referred to that id now refers to the row."""
+        row.id, self.rows[entity][row_id] = row_id, row
+        if absent := self.absent.pop((entity, row_id), None):
+
+            def repointed(record):
+                return tuple(row if part is absent else part for part in record)
+
+            row.holds += absent.holds
+            self.links = {name: set(map(repointed, links)) for name, links in self.links.items()}
+            self.ledgers = list(map(repointed, self.ledgers))
+            for child in (child for name in PARENTS for child in self.rows[name].values()):
+                (child.parent,) = repointed([child.parent])
+
     def find(self, entity, row_id, earner_type=None):
         row = self.rows[entity].get(row_id)
         return row if row and earner_type in (None, row.values.get("earner_type")) else None
@@ -130,7 +148,7 @@ class OneByOne:
             if not self.find(parent, fields[column], earner_type):
                 return "orphan"
             row.parent = self.hold(parent, fields[column])
-        self.rows[entity][row_id] = row
+        self.occupy(entity, row_id, row)
 
     def update(self, entity, row_id, asked):
         field, text = asked["field_name"], asked["new_value"]
@@ -188,8 +206,7 @@ class OneByOne:
             return "blocked"
         if new_id in self.rows[entity]:
             return "duplicate"
-        row.id = new_id
-        self.rows[entity][new_id] = self.rows[entity].pop(row_id)
+        self.occupy(entity, new_id, self.rows[entity].pop(row_id))
 
 
 def check_replay(spark, path):
@@ -252,6 +269,56 @@ def test_each_edit_sees_what_the_earlier_ones_left(spark, dataset):
     assert check_replay(spark, path) == {asked["edit_id"]: outcome for asked, outcome in story}
 
 
+def test_dangling_references_belong_to_the_first_row_that_takes_their_id(spark, dataset):
+    story = [
+        (insert(1, "songs", "x1"), "applied"),
+        (edit(2, "delete", "songs", "x1"), "blocked"),
+        (edit(3, "link", "songs", "x1", "a1"), "duplicate"),
+        (insert(4, "songs", "x2"), "applied"),
+        (edit(5, "rekey", "songs", "x2", "x3"), "applied"),
+        (insert(6, "songs", "x2"), "applied"),
+        (edit(7, "delete", "songs", "x2"), "applied"),
+        (edit(8, "delete", "artists", "stray1"), "applied"),
+        (edit(9, "rekey", "earners", "l3", "gone"), "applied"),
+        (edit(10, "rekey", "earners", "gone", "l4"), "applied"),
+        (edit(11, "delete", "earners", "l4"), "blocked"),
+        (edit(12, "delete", "artists", "stray2"), "applied"),
+        (edit(13, "delete", "earners", "l4"), "applied"),
+    ]
+    tables = TIDY | dict(
+        earners=[*TIDY["earners"], label("l3")],
+        artists=[*TIDY["artists"], ("stray1", "gone"), ("stray2", "gone")],
+        song_credits=[("x1", "a1"), ("x2", "a1")],
+        catalog_edits=[asked for asked, _ in story],
+    )
+    path = dataset(**tables)
+    assert check_replay(spark, path) == {asked["edit_id"]: outcome for asked, outcome in story}
+    assert stored(spark, path, "song_credits", "song_id") == bag([("x1",), ("x3",)])
+
+
+def test_chains_of_a_thousand_rekeys_take_a_few_passes(spark, dataset, monkeypatch):
+    def chain(first_edit, entity, ids):
+        moves = enumerate(pairwise(ids), first_edit)
+        return [edit(number, "rekey", entity, *move) for number, move in moves]
+
+    feed = [
+        *chain(0, "songs", ["s1", *(f"k{number}" for number in range(1000))]),
+        edit(1000, "link", "songs", "k500", "a2", edited_at=at(500.5)),
+        *chain(2000, "artists", ["a1", "there"] * 500),
+        *chain(3000, "earners", ["h1", "m", "l1", *(f"k{number}" for number in range(1000))]),
+        *chain(5000, "albums", [f"k{number}" for number in range(1000)]),
+    ]
+    passes, refresh = count(1), timelines._Pass.refresh
+
+    def counted(*arguments):
+        assert next(passes) <= 10
+        return refresh(*arguments)
+
+    monkeypatch.setattr(timelines._Pass, "refresh", counted)
+    outcomes = check_replay(spark, dataset(**TIDY, catalog_edits=feed))
+    assert Counter(outcomes.values()) == {"applied": 3001, "duplicate": 1, "unknown": 999}
+
+
 def crowded_feed(seed, edits, ids):
     """Random edits on so few ids that most of them depend on each other."""
     draw = random.Random(seed)

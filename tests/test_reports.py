@@ -45,7 +45,7 @@ def test_the_export_has_a_folder_per_report_and_replaces_the_earlier_one(spark,
                 for part in folder.glob("part-*")
                 for line in part.read_text("utf-8").splitlines()
             )
-            for folder in map(Path, Dataset.open(spark, path).folders("financial_reports"))
+            for folder in Path(path, "financial_reports").iterdir()
         }
 
     path = dataset(**TIDY | dict(ledgers=[*TIDY["ledgers"], ("é\n1", "artist", "soon", "-0.07")]))
@@ -60,6 +60,18 @@ def test_the_export_has_a_folder_per_report_and_replaces_the_earlier_one(spark,
     settlement.collect_subscriptions(spark, path)
     reports.financial_report_export(spark, path)
     assert files()["service_annual"] == ["2023: 129666.00", "2024: 20.00"]
+    assert files()["service_total"] == ["129686.00"]
+
+
+def test_an_export_drops_reports_without_lines_and_spares_other_files(spark, export, tmp_path):
+    folder = tmp_path / "shared"
+    reports.financial_report_export(spark, export(**TIDY), str(folder))
+    (folder / "notes.txt").write_text("mine")
+    source = export(ledgers=[("a1", "artist", "Jan 2023", 1)])
+    assert reports.financial_report_export(spark, source, str(folder)).count() == 3
+    assert sorted(entry.name for entry in folder.iterdir()) == [
+        "notes.txt", "report=artist_annual", "report=artist_monthly", "report=artist_total"
+    ]
 
 
 @pytest.mark.parametrize(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.examples import ODD, TIDY
 from tests.support import bag, episode, host, rows, settings, slicing_above, song, sql
 from tunetally import Dataset
-from tunetally.operators import skew
-from tunetally.plans import billing, lookups, plays, reports, statements, statements_sql
+from tunetally.operators import loading, skew
+from tunetally.plans import billing, lookups, plays, reports, statements, statements_sql, transfer
 from tunetally.sources.dataset import Replace
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as skew.
@@ -132,3 +132,29 @@ def test_written_months_are_pruned(spark, dataset, capsys):
     data.commit(Replace("play_log", data["play_log"]))
     plan = executed_plan(statements.audit_label_payments(spark, data.root, "2023-02"), capsys)
     assert re.search(r"PartitionFilters: .*month#\d+ < 2023-02-01", plan)
+
+
+def test_a_load_judges_each_table_once(spark, export, monkeypatch):
+    source, stage, inputs = export(**TIDY), Dataset.stage, []
+
+    def recording(data, *changes):
+        inputs.extend(path for change in changes for path in change.rows.inputFiles())
+        stage(data, *changes)
+
+    monkeypatch.setattr(Dataset, "stage", recording)
+    inputs += transfer.initialize_dataset(spark, source).inputFiles()
+    assert inputs and not [path for path in inputs if source in path]
+
+
+def test_no_null_key_enters_a_parent_join_and_ledgers_are_joined_once(spark, export, capsys):
+    data = Dataset.open(spark, export(**TIDY))
+    for name, joins in {"ledgers": 1, "song_credits": 3}.items():
+        loading.judge_export(data.exported(name), name, data).explain("formatted")
+        keys = re.findall(r"Left keys \[1\]: \[(.*)", capsys.readouterr().out)
+        assert len(keys) == joins and all(re.match(r"coalesce\(.*xxhash64", key) for key in keys)
+
+
+def test_repricing_has_no_window_over_single_plays(spark, export, capsys):
+    plays.reprice_plays(spark, export(**ODD)).explain()
+    windows = [line for line in capsys.readouterr().out.splitlines() if "Window [" in line]
+    assert windows and not [line for line in windows if "played_at" in line]

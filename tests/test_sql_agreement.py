@@ -54,15 +54,22 @@ def test_job_returns_what_its_sql_states(runs, sources, name, source):
     assert result == bag(expected.fetchall())
 
 
-def test_only_estimates_models_and_the_replay_lack_a_statement():
+def test_the_jobs_without_a_statement_are_those_with_tests_of_their_own():
     assert COMMANDS.keys() - STATED.keys() == {
         "approx_monthly_listeners",
         "approx_most_played",
         "approx_payment_quantiles",
+        "attribute_subscription_fees",
+        "check_stored_rows",
         "collaboration_influence",
         "detect_play_fraud",
+        "duplicate_links",
         "forecast_song_plays",
+        "pay_chosen_episodes",
         "predict_lapsed_subscribers",
         "recommend_songs",
+        "rename_cascade",
         "replay_edit_feed",
+        "run_month_end",
+        "screen_partner_plays",
     }

@@ -1,16 +1,19 @@
 """A stream gives one result however its feed is cut, reordered, repeated or interrupted."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.examples import ODD, TIDY
-from tests.support import at, bag, mapping, play, rows, sql, stored, write_table
+from tests.support import at, bag, mapping, play, rows, sql, stored, update, write_table
 from tunetally import Dataset
 from tunetally.operators import listening
 from tunetally.plans.plays import close_play_month
+from tunetally.sources.dataset import Append, Replace
 from tunetally.streaming import jobs, jobs_sql
 
 
@@ -48,10 +51,10 @@ def test_a_crash_in_the_second_batch_loses_and_doubles_nothing(
     path = dataset(**TIDY, play_events=[play(number, "s1") for number in (1, 2, 3, 64, 1, -1)])
     commit, batches = Dataset.commit, []
 
-    def crashing(data, *changes):
+    def crashing(data, *changes, marks):
         batches.append(changes)
         if len(batches) != 2 or published:
-            commit(data, *changes)
+            commit(data, *changes, marks=marks)
         if len(batches) == 2:
             raise OSError("made-up crash")
 
@@ -67,17 +70,79 @@ def test_a_crash_in_the_second_batch_loses_and_doubles_nothing(
     assert Dataset.open(spark, path).version == version
 
 
-def test_a_feed_of_many_files_is_read_where_it_lies(spark, tmp_path):
-    source = tmp_path / "export"
-    write_table(source / "songs.parquet", "songs", TIDY["songs"])
-    for number in range(6):
-        part = source / "play_events.parquet" / f"part-{number}.parquet"
+@pytest.mark.parametrize("n_files", [1, 2, 6])
+def test_a_later_file_of_an_exported_feed_is_taken_in_exactly_once(spark, export, tmp_path, n_files):
+    def run(job):
+        feed = "catalog_edits" if job is jobs.stream_artist_updates else "play_events"
+        source = tmp_path / job.__name__
+        for name in ODD.keys() - {feed}:
+            write_table(source / f"{name}.parquet", name, ODD[name])
+        for number in range(n_files):
+            part = ODD[feed][number :: n_files + 1]
+            write_table(source / f"{feed}.parquet" / f"{number}.parquet", feed, part)
+        path = Dataset.create(spark, f"{source}-dataset", source).root
+        job(spark, path)
+        later = ODD[feed][n_files :: n_files + 1] + ODD[feed][:1]
+        write_table(source / f"{feed}.parquet" / "later.parquet", feed, later)
+        return rows(job(spark, path))
+
+    streams, whole = [job for name, job in vars(jobs).items() if "stream_" in name], export(**ODD)
+    with ThreadPoolExecutor() as pool:
+        for job, result in zip(streams, pool.map(run, streams)):
+            assert result == bag(sql(whole, getattr(jobs_sql, job.__name__.upper())).fetchall())
+
+
+@pytest.mark.parametrize("subfolder", ["", "day=1"])
+def test_a_feed_of_many_files_is_read_where_it_lies(spark, dataset, tmp_path, subfolder):
+    path, inbox = dataset(**TIDY), tmp_path / "inbox"
+    for number in range(12):
+        part = inbox / subfolder / f"part-{number}.parquet"
         write_table(part, "play_events", [play(number, "s1"), play(99, "s1")])
-    path = Dataset.create(spark, tmp_path / "dataset", source).root
-    assert mapping(jobs.stream_song_counters(spark, path), "song_id", "current_plays")["s1"] == 507
-    data = Dataset.open(spark, path)
-    assert "feed/play_events" not in data.marks
-    assert len(data.folders("seen_ids")) == 3
+    counters = jobs.stream_song_counters(spark, path, inbox=str(inbox))
+    assert mapping(counters, "song_id", "current_plays")["s1"] == 513
+    assert not list(Path(path, "streams").rglob("*.parquet"))
+    assert len(Dataset.open(spark, path).folders("seen_ids")) == 3
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.stream_song_counters, "songs"),
+        (jobs.stream_artist_updates, "artists"),
+        (jobs.stream_play_log_upsert, "play_log"),
+        (jobs.stream_label_accruals, "label_accruals"),
+    ],
+)
+def test_batches_only_append_and_a_run_rewrites_once(spark, dataset, monkeypatch, job, table):
+    stage, versions = Dataset.stage, []
+
+    def recording(data, *changes):
+        versions.append({(type(change), change.table) for change in changes})
+        stage(data, *changes)
+
+    monkeypatch.setattr(Dataset, "stage", recording)
+    edits = [update(number, "artists", "a1", "monthly_listeners", "5") for number in range(6)]
+    plays = [play(number, "s1") for number in range(6)]
+    job(spark, dataset(**TIDY, play_events=plays, catalog_edits=edits))
+    batches = [changes for changes in versions if (Append, "seen_ids") in changes]
+    assert len(batches) == 3 and {kind for changes in batches for kind, _ in changes} == {Append}
+    assert (Replace, table) in versions[-1]
+
+
+def test_a_late_play_reopens_only_its_own_users_sessions(spark, dataset, tmp_path, monkeypatch):
+    path, inbox, april = dataset(), tmp_path / "inbox", datetime(2024, 4, 2)
+    first = [play(1, "s1", "u1", april), play(2, "s1", "u2", april), play(3, "s1", "u1")]
+    write_table(inbox / "0.parquet", "play_events", first)
+    jobs.stream_listening_sessions(spark, path, str(inbox))
+    june_folder = Dataset.open(spark, path).folders("listening_sessions")[-1]
+
+    merge, merged = listening.merge_sessions, []
+    monkeypatch.setattr(listening, "merge_sessions", lambda rows: merged.append(rows) or merge(rows))
+    write_table(inbox / "1.parquet", "play_events", [play(4, "s1", "u1", april)])
+    sessions = jobs.stream_listening_sessions(spark, path, str(inbox))
+    assert rows(sessions, "user_id", "plays") == bag([("u1", 2), ("u2", 1), ("u1", 1)])
+    assert rows(merged[0], "user_id", "started_at") == bag([("u1", april)] * 2)
+    assert june_folder in Dataset.open(spark, path).folders("listening_sessions")
 
 
 def test_a_copy_that_arrives_after_the_month_was_closed_is_not_counted(spark, dataset, tmp_path):

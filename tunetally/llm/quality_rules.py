@@ -5,6 +5,8 @@ on the raw corpus (Xie et al., 2023). A document's score is its log-likelihood r
 about 0 or more for text like the trusted, and negative for text that only the raw corpus has.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +41,15 @@ def fit_log_ratios(
         .agg(F.count("*").alias(name))
         for name, docs in {"raw": raw, "trusted": trusted}.items()
     ]
+    every_bucket = raw.sparkSession.range(buckets).toDF("bucket")
     both, totals = store_and_measure(
-        counts[0].join(counts[1], "bucket", "full").fillna(0),
+        every_bucket.join(counts[0], "bucket", "left").join(counts[1], "bucket", "left").fillna(0),
         F.array(F.sum("raw"), F.sum("trusted")),
     )
     raw_total, trusted_total = totals
     expected = F.col("raw") * (trusted_total / raw_total if raw_total else 0.0)
     log_ratio = F.log((F.col("trusted") + prior) / (expected + prior))
-    every_bucket = raw.sparkSession.range(buckets).toDF("bucket").join(both, "bucket", "left")
-    return every_bucket.select("bucket", F.coalesce(log_ratio, F.lit(0.0)).alias("log_ratio"))
+    return both.select("bucket", log_ratio.alias("log_ratio"))
 
 
 def judge_quality(docs: DataFrame, log_ratios: DataFrame, threshold: float = -0.15) -> DataFrame:
@@ -76,7 +78,7 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, threshold: float = -0.
         .select("doc_id", "words", *(n.cast("long").alias(name) for name, n in counts.items()))
     )
     scored = (
-        _ngram_buckets(measured, log_ratios.count(), keep_empty=True)
+        _ngram_buckets(measured, log_ratios.count())
         .join(log_ratios, "bucket", "left")
         .groupBy("doc_id", *counts)
         .agg(F.round(F.coalesce(F.avg("log_ratio"), F.lit(0.0)), 9).alias("log_ratio"))
@@ -102,36 +104,54 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return not_matching(texts, id_table(later.select("doc_id")))
 
 
-def _ngram_buckets(rows: DataFrame, buckets: int, keep_empty: bool = False) -> DataFrame:
-    """Replace `words` by a row with the `bucket` of each word, alone and with the one before it."""
-    explode = F.posexplode_outer if keep_empty else F.posexplode
+def _ngram_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """Replace `words` by a row with the `bucket` of each word, alone and with the one before it.
+
+    A text without words gets a null bucket. Leaving it out would make Spark split all texts twice.
+    """
     before = F.coalesce(F.get("words", F.col("position") - 1), F.lit(" "))
     hashes = F.array(F.xxhash64("word"), F.xxhash64(before, "word"))
     others = [name for name in rows.columns if name != "words"]
     bucket = F.when(F.col("position").isNotNull(), F.pmod("hash", F.lit(buckets)))
     return (
-        rows.select("*", explode("words").alias("position", "word"))
+        rows.select("*", F.posexplode_outer("words").alias("position", "word"))
         .select(*others, "position", F.explode(hashes).alias("hash"))
         .select(*others, bucket.alias("bucket"))
     )
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the three-word windows, and count the words in those that equal a neighbour."""
-    n_windows = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.transform(
-        F.slice(words, 1, n_windows),
-        lambda word, at: F.struct(
-            F.xxhash64(word, words[at + 1], words[at + 2]).alias("hash"), at.alias("at")
-        ),
-    )
+    """The number of words in three-word windows that occur more than once.
+
+    Windows are first sorted as plain numbers, with a hash in the high half and the position in the
+    low half. Only those that share their hash are then compared word by word.
+    """
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["hash"] for step in (-1, 1))
-            return (window["hash"] == before) | (window["hash"] == after)
+    def numbered(hashes: Column) -> Column:
+        def window(first: Column, at: Column) -> Column:
+            second, third = F.shiftright(hashes[at + 1], 8), F.shiftright(hashes[at + 2], 16)
+            return F.shiftleft(first.bitwiseXOR(second).bitwiseXOR(third), 32).bitwiseOR(at)
 
-        return F.filter(ordered, has_twin)["at"]
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), window)
 
-    covered = F.transform(let(F.sort_array(windows), repeated), lambda at: F.sequence(at, at + 2))
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("text"), at.alias("at"))
+
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), numbered)
+    alike = _with_twins(windows, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(alike, spelled), lambda window: window["text"])
+    covered = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key`, which must be what they sort by first, another one has too."""
+
+    def beside_equal(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
+        )
+
+    return let(F.sort_array(items), beside_equal)

@@ -129,7 +129,8 @@ def fit_quality_model(
         .sort_by("cell")
     )
     equations = sums["sum"].to_numpy().reshape(size, size + 1)
-    inverse = np.linalg.inv(equations[:, :size] + ridge * np.eye(size))
+    # Not `inv`: threaded LU in OpenBLAS can deadlock in a process that has forked, as PySpark has.
+    inverse = np.linalg.pinv(equations[:, :size] + ridge * np.eye(size), hermitian=True)
     weights = inverse @ equations[:, size]
 
     left_out = partial(_left_out_scores, features=features, inverse=inverse, weights=weights)

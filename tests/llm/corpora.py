@@ -31,7 +31,7 @@ def with_source(spark, rows):
 
 
 def with_odd_rows(spark, texts):
-    """The texts among odd rows and clashing columns, and the documents that this table stands for."""
+    """The texts among odd rows and clashing columns, and the documents that they stand for."""
     expected = dict(enumerate(texts)) | {-1: "", -2: "", -3: " \t\r\n\x0b", -4: "twice", -5: "b"}
     rows = [(doc_id, text) for doc_id, text in expected.items() if doc_id != -1]
     rows += [(-1, None), (-4, "twice"), (-5, "a"), (-5, None), (None, "no id")]

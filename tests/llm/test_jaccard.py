@@ -65,7 +65,8 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
 def test_the_job_equals_comparing_all_pairs(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     texts = dict(queries.read(spark, folder, "documents").select("doc_id", "text").collect())
-    assert by_id(queries.jaccard_join(spark, folder)) == compare_all_pairs(texts, 3, Fraction(9, 10))
+    expected = compare_all_pairs(texts, 3, Fraction(9, 10))
+    assert by_id(queries.jaccard_join(spark, folder)) == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -46,7 +46,8 @@ def test_odd_rows_and_the_mix_itself(spark):
         key: len(text.split()) for key, text in expected.items()
     }
     assert all(row.taken == row.copies * row.size <= 2 * row.size for row in rows.values())
-    mixed = Counter(row.doc_id for row in apply_mix(docs.withColumn("copy", F.lit(9)), plan).collect())
+    mix = apply_mix(docs.withColumn("copy", F.lit(9)), plan)
+    mixed = Counter(row.doc_id for row in mix.collect())
     assert mixed == {key: row.copies for key, row in rows.items() if row.copies}
 
 

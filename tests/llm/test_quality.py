@@ -52,7 +52,8 @@ def test_the_ratio_equals_that_of_unhashed_counts(spark):
     texts = ["a b c a b", "a b d", "x y x y x"]
     docs = documents(spark, [*texts, texts[2]])
     judged = by_id(judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id < 2"), prior=1)))
-    raw, trusted = (Counter(g for text in some for g in ngrams(text)) for some in (texts, texts[:2]))
+    raw = Counter(gram for text in texts for gram in ngrams(text))
+    trusted = Counter(gram for text in texts[:2] for gram in ngrams(text))
     share = trusted.total() / raw.total()
     for doc_id, text in enumerate(texts):
         logs = [math.log((trusted[gram] + 1) / (raw[gram] * share + 1)) for gram in ngrams(text)]
@@ -75,7 +76,8 @@ def test_the_rules_agree_with_the_labels(spark, data_dir):
 
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(0).normal(size=(20, 5))
-    mapped = classifier.FourierFeatures.draw(np.zeros(5), np.ones(5), 20_000, 2.0, 1)(points)[:, :-1]
+    features = classifier.FourierFeatures.draw(np.zeros(5), np.ones(5), 20_000, 2.0, 1)
+    mapped = features(points)[:, :-1]
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 8)
     assert np.abs(mapped @ mapped.T - kernel).max() < 0.03
 

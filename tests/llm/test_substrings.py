@@ -16,7 +16,9 @@ from tunetally.llm.suffix_arrays import common_prefixes, suffix_array
 
 def count_all_windows(texts, width):
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
-    counts = Counter(d[at : at + width] for d in encoded.values() for at in range(len(d) - width + 1))
+    counts = Counter(
+        data[at : at + width] for data in encoded.values() for at in range(len(data) - width + 1)
+    )
     expected = {}
     for doc_id, data in encoded.items():
         marks = bytearray(len(data))
@@ -30,9 +32,9 @@ def count_all_windows(texts, width):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes), st.integers(1, 9), st.binary())
+@given(st.lists(st.sampled_from([0, 1, 255]), max_size=40), st.integers(1, 9), st.binary())
 def test_suffix_array_and_prefixes_equal_plain_sorting(period, repeats, tail):
-    text = period * repeats + tail
+    text = bytes(period) * repeats + tail
     data = np.frombuffer(text, np.uint8)
     order, rank = suffix_array(data)
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])

@@ -60,7 +60,8 @@ class FourierFeatures:
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
         """The features of each row, and a last column of ones."""
-        standard = ((statistics - self.mean) / self.deviation).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        standard = (statistics - self.mean) / self.deviation
+        standard = standard.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
         waves = np.cos(standard @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
         return np.column_stack([waves, np.ones(len(waves))])
 
@@ -146,7 +147,7 @@ def fit_quality_model(
 def isotonic_curve(
     scores: np.ndarray, positives: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators among rising scores: each pool's mean score and share of positives."""
+    """Pool adjacent violators among rising scores: each pool's mean score and mean label."""
     pools: list[np.ndarray] = []
     for pool in np.column_stack([scores * counts, positives, counts]):
         while pools and pools[-1][1] * pool[2] >= pool[1] * pools[-1][2]:

@@ -32,4 +32,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = raised.groupBy("high").agg(F.min("low").alias("lowest"))
         lowest = lowest.withColumn("high", F.col("high") + 0)
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        edges = raised.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low"))
+        edges = raised.join(lowest, "high").select(moved, "lowest").toDF("high", "low")

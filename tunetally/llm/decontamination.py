@@ -144,7 +144,8 @@ class _PassageIndex:
         self.lengths = np.minimum(sizes[owners], full)
         self.budgets = rule.budget(self.lengths)
         self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
-        self.starts = bounds[owners] + np.minimum(self.numbers * stride, sizes[owners] - self.lengths)
+        last_start = sizes[owners] - self.lengths
+        self.starts = bounds[owners] + np.minimum(self.numbers * stride, last_start)
         self.codes = np.append(codes, np.zeros(full, np.uint32))
 
         n_grams = self.lengths - rule.q + 1
@@ -236,7 +237,8 @@ def _scan(batches: Iterator[pa.RecordBatch], index: _PassageIndex) -> Iterator[p
             near = edits <= index.budgets[passages]
             rows = np.searchsorted(spaced_ends, diagonals[near], "right")
             places = np.stack([start, end - 1])[:, near] + diagonals[near] - window * (rows + 1)
-            first, last = origins[places.clip(bounds[rows], bounds[rows + 1] - 2)] - text_starts[rows]
+            places = places.clip(bounds[rows], bounds[rows + 1] - 2)
+            first, last = origins[places] - text_starts[rows]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),

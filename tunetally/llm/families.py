@@ -1,6 +1,6 @@
 """Highly similar sets, kept as one pivot and each member's difference from it.
 
-With P and Q the pivots and d, e the signed differences, |(P + d) ∩ (Q + e)| = P·Q + d·Q + P·e + d·e.
+For pivots P, Q and signed differences d, e: |(P + d) ∩ (Q + e)| = P·Q + d·Q + P·e + d·e.
 So only pivots are ever intersected in full, and every other overlap is derived from theirs.
 """
 
@@ -21,7 +21,9 @@ _MAX_CELLS = 1 << 22
 
 
 def is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Marks the values that a sorted, non-empty array holds."""
+    """Marks the values that a sorted array holds."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
@@ -93,11 +95,10 @@ class Family:
         return shared * threshold.denominator >= union * threshold.numerator
 
     def _effects(self, pivot: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What each member's changes add to the overlap with `pivot`, and their signs on `shingles`."""
+        """Each member's gain in overlap with `pivot`, and its signed changes among `shingles`."""
         members, signs = self.signed_changes()
         gain = np.bincount(members, signs * is_in(self.changes, pivot), len(self.set_ids))
         matrix = np.zeros((len(self.set_ids), len(shingles)), np.float32)
-        if len(shingles):
-            listed = is_in(self.changes, shingles)
-            matrix[members[listed], np.searchsorted(shingles, self.changes[listed])] = signs[listed]
+        listed = is_in(self.changes, shingles)
+        matrix[members[listed], np.searchsorted(shingles, self.changes[listed])] = signs[listed]
         return gain.astype(np.int64), matrix

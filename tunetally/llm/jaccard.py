@@ -173,17 +173,19 @@ def _profiles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         shingles, offsets = shingle_sets(*word_hashes(batch["text"]), width)
-        digests = [blake2b(one, digest_size=16).digest() for one in np.split(shingles, offsets[1:-1])]
+        sets = np.split(shingles, offsets[1:-1])
         padded = np.append(shingles, 0)
         screened = np.flatnonzero(shingles & 0xFFFF < share * 0x10000)
+        # Shorter hashes shuffle less, and a collision only leaves a set undecided.
+        shortened = shingles[screened] >> 16
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": np.diff(offsets),
-                "fingerprint": digests,
+                "fingerprint": [blake2b(one, digest_size=16).digest() for one in sets],
                 "least": padded[offsets[:-1]],
                 "greatest": padded[offsets[1:] - 1],
-                "screened": list_array(shingles[screened] >> 16, np.searchsorted(screened, offsets)),
+                "screened": list_array(shortened, np.searchsorted(screened, offsets)),
             }
         )
 
@@ -222,7 +224,7 @@ def _index_entries(
             best = np.zeros(len(shared), np.int64)
             differences = np.split(family.changes, np.cumsum(family.change_counts)[:-1])
             for size, changes in zip(sizes, differences):
-                held = np.flatnonzero(in_pivot ^ is_in(shared, changes) if len(changes) else in_pivot)
+                held = np.flatnonzero(in_pivot ^ is_in(shared, changes))
                 reach = np.arange(len(held), 0, -1) * (top + bottom) // top - size
                 best[held] = np.maximum(best[held], reach * (reach * bottom >= size * top))
             prefix = np.flatnonzero(best)
@@ -290,7 +292,7 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[
 
 
 def _local_roots(links: np.ndarray, row_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the rows and for the columns of a matrix of links, the smallest row id that they reach."""
+    """For the rows and columns of a matrix of links, the smallest row id that they reach."""
     beyond = np.iinfo(np.int64).max
     while True:
         column_ids = np.where(links, row_ids[:, None], beyond).min(axis=0)

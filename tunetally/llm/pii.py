@@ -27,7 +27,8 @@ KINDS = list(FORMATS)
 # What could be an identifier: a token of six or more characters with a digit or an at sign.
 _TOKEN_CHARACTER = r"[\p{L}\p{N}@._/+-]"
 _CANDIDATE = (
-    rf"(?<!{_TOKEN_CHARACTER})(?=[\p{{L}}._/+-]*+[\p{{N}}@]){_TOKEN_CHARACTER}{{5,}}[\p{{L}}\p{{N}}]"
+    rf"(?<!{_TOKEN_CHARACTER})(?=[\p{{L}}._/+-]*+[\p{{N}}@])"
+    rf"{_TOKEN_CHARACTER}{{5,}}[\p{{L}}\p{{N}}]"
 )
 _OCTET = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARS = 80
@@ -106,7 +107,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
                 let(F.split(text, pattern), lambda gaps: _in_context(values, gaps)),
             ),
         )
-        return F.struct(F.lit(kind).cast("string").alias("kind"), F.when(needs, found).alias("found"))
+        name = F.lit(kind).cast("string")
+        return F.struct(name.alias("kind"), F.when(needs, found).alias("found"))
 
     always = F.lit(True)
     needs = {"email": text.contains("@"), "phone": text.contains("+")}

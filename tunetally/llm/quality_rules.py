@@ -149,9 +149,9 @@ def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose `key`, which must be what they sort by first, another one has too."""
 
     def beside_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        )
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(items), beside_equal)

@@ -51,7 +51,7 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those in fixed formats."""
+    """Each document's spans of personal data, with counts and a digest of the seed spans."""
     found = pii.find_personal_data(read(spark, folder, "documents"))
     base = F.filter("spans", lambda span: span["is_seed_format"])
 

@@ -36,7 +36,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def shingle_sets(
     hashes: np.ndarray, n_words: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles of `width` words in rising order, and the offsets between texts.
+    """Each text's distinct shingles of `width` words, sorted, and the offsets between texts.
 
     A text with fewer words is one shingle, and a text without words has none.
     """

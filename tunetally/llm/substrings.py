@@ -234,7 +234,7 @@ def _sorted_lists(listed: np.ndarray, merges: int) -> pa.Table:
 
 
 def _merge_lists(lists: pa.Table, width: int) -> pa.Table:
-    """Merge the shards' lists two at a time, and report the windows that only this shows to repeat."""
+    """Merge the shards' lists two at a time, and report the repeats that no shard saw."""
     pending = [np.frombuffer(one, _LISTED).copy() for one in lists["windows"].to_pylist()]
     found = [pending[0][:0]]
 
@@ -258,7 +258,8 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, max_bytes=1 << 22):
         data, offsets = flat_bytes(batch["text"])
         rows = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().to_numpy())
-        starts, ends = (side.to_numpy() + offsets[rows] for side in batch["spans"].flatten().flatten())
+        spans = batch["spans"].flatten()
+        starts, ends = (spans.field(name).to_numpy() + offsets[rows] for name in ("start", "end"))
         reached = np.maximum.accumulate(ends)
         opens = np.flatnonzero(run_starts(rows) | (starts > np.roll(reached, 1)))
         rows, starts, ends = rows[opens], starts[opens], np.maximum.reduceat(ends, opens)

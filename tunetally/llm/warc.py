@@ -100,7 +100,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     that contradicts its SHA-1 header, fails the job with the name of the file. One task holds one
     compressed file at a time, so a file must be under 2 GB.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     parse = partial(_record_batches, payloads=payloads)
     records = files.select("path", "content").mapInArrow(parse, _RECORD_DDL)
     return records if payloads else records.drop("payload")
@@ -217,7 +217,7 @@ def _opened(content: bytes) -> BinaryIO:
 
 
 def _split_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields and block of each record. Blocks end by their length, so they may hold anything."""
+    """The fields and block of each record. Blocks end by length, so they may hold anything."""
     while version := stream.readline():
         if not version.strip():
             continue

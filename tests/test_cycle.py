@@ -5,13 +5,14 @@ import pytest
 from tests.examples import TIDY
 from tests.support import JUNE, at, bag, edit, mapping, play, rows, stored, update, write_table
 from tunetally import Dataset
-from tunetally.plans import editing, quality, settlement
+from tunetally.plans import editing, quality, settlement, statements
 from tunetally.plans.cycle import OutOfOrder
 from tunetally.plans.plays import close_play_month
 from tunetally.streaming import jobs
 
 # Ten plays of s1 in June, a copy of one, a play in May and one of an unknown song.
-PLAYS = [play(n, "s1") for n in (*range(10), 0)] + [play(20, "s1", "u1", at(-20_000)), play(21, "s9")]
+PLAYS = [play(n, "s1") for n in (*range(10), 0)]
+PLAYS += [play(20, "s1", "u1", at(-20_000)), play(21, "s9")]
 POSTED = [
     ("earner", "h1", "10000.00"),
     ("earner", "l1", "151.00"),
@@ -60,6 +61,8 @@ def test_paying_and_closing_commute(spark, dataset, step):
         with pytest.raises(OutOfOrder, match="June 2024 is partly done"):
             settlement.run_month_end(spark, path)
     assert_june_is_paid_and_logged_once(spark, path)
+    by_service = statements.label_royalties_by_service(spark, path)
+    assert mapping(by_service, "earner_id", "amount") == {"l1": "151.00", "l2": "30.00"}
 
 
 def test_the_counters_refuse_plays_that_went_straight_to_the_log(spark, dataset):

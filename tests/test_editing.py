@@ -106,10 +106,11 @@ def test_a_rekey_reaches_every_reference_but_not_the_play_log(spark, dataset):
     now_dangling = rows(quality.orphan_references(spark, before.root))
     # These two named an earner of the wrong type before, and have followed that earner.
     followed = [("artists.label_id", "m3", 1), ("podcasts.host_ids", "m1", 1)]
-    # Of the two ledger entries of 'gone', the artist's has found a parent.
-    assert now_dangling - dangling == bag([*followed, ("ledgers.party_id", "gone", 1)])
-    assert ("ledgers.party_id", "gone", 2) in dangling
-    assert mapping(after["artists"], "artist_id", "label_id")["gone"] == "m1"
+    assert now_dangling - dangling == bag(followed)
+    # The artist a1 may not become 'gone', which ledger entries and credits already name.
+    assert ("ledgers.party_id", "gone", 2) in now_dangling
+    assert refusals(spark, before.root)[80] == "duplicate"
+    assert mapping(after["artists"], "artist_id", "label_id")["a1"] == "m1"
     assert {row[0] for row in changes(before, "song_genres")[1]} == {"r1"}
     assert changes(before, "podcast_genres")[1] == [("q2", 0, "News")]
     assert changes(before, "play_log") == ([], [])

@@ -71,7 +71,7 @@ def test_a_crash_in_the_second_batch_loses_and_doubles_nothing(
 
 
 @pytest.mark.parametrize("n_files", [1, 2, 6])
-def test_a_later_file_of_an_exported_feed_is_taken_in_exactly_once(spark, export, tmp_path, n_files):
+def test_a_later_file_of_an_exported_feed_counts_exactly_once(spark, export, tmp_path, n_files):
     def run(job):
         feed = "catalog_edits" if job is jobs.stream_artist_updates else "play_events"
         source = tmp_path / job.__name__
@@ -137,7 +137,7 @@ def test_a_late_play_reopens_only_its_own_users_sessions(spark, dataset, tmp_pat
     june_folder = Dataset.open(spark, path).folders("listening_sessions")[-1]
 
     merge, merged = listening.merge_sessions, []
-    monkeypatch.setattr(listening, "merge_sessions", lambda rows: merged.append(rows) or merge(rows))
+    monkeypatch.setattr(listening, "merge_sessions", lambda new: merged.append(new) or merge(new))
     write_table(inbox / "1.parquet", "play_events", [play(4, "s1", "u1", april)])
     sessions = jobs.stream_listening_sessions(spark, path, str(inbox))
     assert rows(sessions, "user_id", "plays") == bag([("u1", 2), ("u2", 1), ("u1", 1)])

@@ -84,9 +84,12 @@ WORKED = {
         ("a1", APR, 2, 2, 2, 7),
     ]),
     plays.genre_charts: (LOG, [
-        ("pop", JAN, 1, "s10", "x", 5), ("pop", JAN, 2, "s2", "x", 5), ("ska", JAN, 1, "s2", "x", 5),
+        ("pop", JAN, 1, "s10", "x", 5), ("pop", JAN, 2, "s2", "x", 5),
+        ("ska", JAN, 1, "s2", "x", 5),
+    ]),
+    plays.sponsor_and_guest_reach: (SHOWS, [
+        ("sponsor", "acme", 2, 2, 5), ("guest", "zoë", 2, 2, 7),
     ]),
-    plays.sponsor_and_guest_reach: (SHOWS, [("sponsor", "acme", 2, 2, 5), ("guest", "zoë", 2, 2, 7)]),
     quality.declared_count_drift: (SHOWS, [("albums", "al2", 2, 0), ("podcasts", "p1", 3, 2)]),
     lookups.songs_by_album_or_artist: (NAMED, [
         ("s1", "a1", "x", "DROVANE sessions", RELEASED, "velmo quarn"),
@@ -137,7 +140,9 @@ def test_missing_values_has_a_row_for_every_required_field(spark, export):
     assert rows(report, "entity", "checked") == {
         ("songs", 2): 7, ("artists", 0): 5, ("earners", 1): 6, ("episodes", 0): 3
     }
-    assert rows(report.where("missing > 0")) == bag([("songs", "row_id", 2, 1), ("songs", "title", 2, 1)])
+    assert rows(report.where("missing > 0")) == bag(
+        [("songs", "row_id", 2, 1), ("songs", "title", 2, 1)]
+    )
 
 
 def test_a_strict_load_refuses_a_repeated_credit(spark, export):

@@ -49,7 +49,8 @@ SHOWS = dict(
 MUSIC = dict(
     earners=[label("l1", label_name="One"), label("l2", label_name="Two")],
     artists=[("a10", "l1"), ("a2", "l1"), ("a3", "gone")],
-    songs=[song("s1", 5, "0.03"), song("s2", -10, royalty_paid=False), song("s3", 20), song("s4", 1)],
+    songs=[song("s1", 5, "0.03"), song("s2", -10, royalty_paid=False), song("s3", 20),
+           song("s4", 1)],
     song_credits=[("s1", "a2"), ("s1", "a10"), ("s1", "a2", "a9"), ("s2", "a2"), ("s3", "a3"),
                   ("s3", "a9")],
     ledgers=[("l1", "earner", "Jan 2024", 1), ("l1", "earner", "Dec 2023", 2),
@@ -112,7 +113,9 @@ WORKED = {
     statements.podcast_scorecard: (SHOWS, [
         ("p1", 2, 56, 3, 2, "28.00", 0.5), ("p2", 0, 0, 0, 0, "0.00", None),
     ]),
-    settlement.pay_chosen_episodes: (SHOWS, [("h1", 1, "16.00", "116.00"), ("h2", 1, "1.00", "1.00")]),
+    settlement.pay_chosen_episodes: (SHOWS, [
+        ("h1", 1, "16.00", "116.00"), ("h2", 1, "1.00", "1.00"),
+    ]),
     statements.song_royalty_lines: (MUSIC, [
         ("l1", "a2", "s1", JUNE, "0.15"), ("l1", "a10", "s1", JUNE, "0.15"),
         ("l1", "a2", "s2", JUNE, "-1.00"), ("gone", "a3", "s3", JUNE, "2.00"),
@@ -181,4 +184,5 @@ def test_fees_are_shared_by_listening_time_and_the_rest_is_idle(spark, export):
     assert rows(billing.attribute_subscription_fees(spark, source)) == bag(
         [("song", "s1", 2, 31, 7.5), ("podcast", "p1", 1, 90, 7.5), ("idle", None, 1, 0, 10.0)]
     )
-    assert rows(billing.attribute_subscription_fees(spark, export())) == {("idle", None, 0, 0, 0): 1}
+    nobody = billing.attribute_subscription_fees(spark, export())
+    assert rows(nobody) == {("idle", None, 0, 0, 0): 1}

@@ -76,14 +76,18 @@ def revenue_summary(ledgers: DataFrame) -> DataFrame:
 
 def party_entries(ledgers: DataFrame, earners: DataFrame) -> DataFrame:
     """The entries of the service, labels, hosts and artists, with that `party_type`."""
-    return union_all(
-        [
-            _book(ledgers, REVENUE_BOOK).drop("party_id").withColumn("party_type", F.lit(SERVICE)),
-            _book(ledgers, ARTIST_BOOK).withColumn("party_type", F.lit(ARTIST)),
-            earner_payments(ledgers, earners)
-            .where(F.col("earner_type").isin(LABEL, HOST))
-            .withColumnRenamed("earner_type", "party_type"),
-        ]
+    book = F.col("book")
+    payees = earners.where(F.col("earner_type").isin(LABEL, HOST))
+    party_type = (
+        F.when(book == REVENUE_BOOK, SERVICE)
+        .when(book == ARTIST_BOOK, ARTIST)
+        .when(book == EARNER_BOOK, F.col("earner_type"))
+    )
+    party_id = F.when(book != REVENUE_BOOK, F.col("party_id"))
+    return (
+        ledgers.join(payees, F.col("party_id") == F.col("earner_id"), "left")
+        .select(party_type.alias("party_type"), party_id.alias("party_id"), "month", "amount")
+        .where(F.col("party_type").isNotNull())
     )
 
 

@@ -102,7 +102,9 @@ def entry_flaws(entries: DataFrame, name: str) -> DataFrame:
 def _flaws(
     rows: DataFrame, table: str, key: Sequence[str], rules: Sequence[tuple[str, Column]]
 ) -> DataFrame:
-    findings = [F.struct(F.lit(one).alias("column_name"), rule.alias("rule")) for one, rule in rules]
+    findings = [
+        F.struct(F.lit(column).alias("column_name"), rule.alias("rule")) for column, rule in rules
+    ]
     key_text = F.concat_ws("|", *(F.coalesce(one, F.lit("")) for one in key)).alias("key_text")
     return (
         rows.where(F.coalesce(*(rule for _, rule in rules)).isNotNull())

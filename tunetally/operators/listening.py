@@ -61,7 +61,7 @@ def sessions_near(
     reach = spans.groupBy(F.col("user_id").alias("listener"), month_of("started_at")).agg(
         (F.min("started_at") - gap).alias("earliest"), (F.max("last_play_at") + gap).alias("latest")
     )
-    overlaps = (F.col("last_play_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
+    overlaps = F.expr("last_play_at >= earliest AND started_at <= latest")
     return sessions.join(reach, (F.col("user_id") == F.col("listener")) & overlaps, "left_semi")
 
 
@@ -142,7 +142,8 @@ def reprice(play_events: DataFrame, songs: DataFrame, changes: DataFrame) -> Dat
         F.max("closing_rate").alias("closing_rate"),
     )
 
-    earlier = Window.partitionBy("song_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    calendar = Window.partitionBy("song_id").orderBy("day")
+    earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
     opening_rate = F.coalesce("inherited_rate", "royalty_rate")
     return (
         days.withColumn("inherited_rate", F.last("closing_rate", ignorenulls=True).over(earlier))

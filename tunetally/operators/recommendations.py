@@ -44,9 +44,9 @@ def candidates(heard: DataFrame, song_genres: DataFrame, count: int) -> DataFram
     played = heard.where("earlier")
     songs = played.groupBy("song_id").agg(F.count("*").alias("listeners"))
     genres = song_genres.groupBy("song_id").agg(F.collect_set(F.lower("genre")).alias("genres"))
-    charts = F.array_append(F.coalesce("genres", F.array()), _OVERALL)
+    chart = F.explode(F.array_append(F.coalesce("genres", F.array()), _OVERALL)).alias("chart")
     entries, audience = materialize_and_measure(
-        songs.join(genres, "song_id", "left").select(*songs.columns, F.explode(charts).alias("chart")),
+        songs.join(genres, "song_id", "left").select(*songs.columns, chart),
         F.sum(F.when(F.col("chart") == _OVERALL, F.col("listeners"))),
     )
     shares = entries.groupBy("chart").agg((F.sum("listeners") / audience).alias("share"))

@@ -32,8 +32,8 @@ def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFra
     Spark can neither split the right side of a left join nor broadcast its left side. It can do
     both for an inner join, so the parents without children are added separately.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
     matched = splittable(parents, key).join(children, key)
+    childless = parents.join(matched.select(key).distinct(), key, "left_anti")
     return matched.unionByName(childless, allowMissingColumns=True)
 
 

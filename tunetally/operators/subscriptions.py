@@ -90,7 +90,9 @@ def attribute_fees(tables: Tables, month: Month) -> DataFrame:
     heard nothing stored, so the fees add up to the month's subscription revenue.
     """
     songs = tables["songs"].select(F.lit(SONG), "song_id", F.lit("song"), "song_id")
-    episodes = tables["episodes"].select(F.lit(EPISODE), "episode_id", F.lit("podcast"), "podcast_id")
+    episodes = tables["episodes"].select(
+        F.lit(EPISODE), "episode_id", F.lit("podcast"), "podcast_id"
+    )
     content = songs.union(episodes).toDF("media_type", "media_id", "kind", "content_id")
     events = played_in(tables["play_events"], month).where("played_s > 0 AND user_id IS NOT NULL")
     heard = materialize(

@@ -4,7 +4,7 @@ Every edit keeps a *view* of the rows it would find at its own key and at the ot
 One pass lays the effects that follow from these views on a timeline per key, and reads fresh views
 off the timelines. An edit depends only on earlier ones, so views that no longer change are exactly
 those of the sequential run. A pass decides one link of a chain of dependent edits. Between passes,
-views are handed down chains of rekeys by pointer doubling, so their length costs only its logarithm.
+views are handed down chains of rekeys by pointer doubling, in logarithmically many steps.
 
 Most edits are *settled* much sooner, because nothing before them on their timelines is in doubt.
 They leave the loop and only their effects stay, so the later passes are small. Updates have no
@@ -195,18 +195,20 @@ def _events() -> Column:
     """
 
     def event(side: str, key: Column, **values: Column) -> Column:
-        fields = _fields({"reads_holds": "boolean", "carrier": "bigint"} | _EFFECTS | _DOUBTS, **values)
+        kinds = {"reads_holds": "boolean", "carrier": "bigint"} | _EFFECTS | _DOUBTS
+        fields = _fields(kinds, **values)
         return F.struct(F.lit(side).alias("side"), key.alias("key"), *fields)
 
     applied, in_doubt, own = F.isnull("reason"), ~F.col("settled"), F.col("own")
     inserts, rekeys, removes = _is("insert"), _is("rekey"), _is("rekey", "delete")
     unhindered = rekeys & F.isnull("other") & ~F.col("reason").eqNullSafe(edits.BLOCKED)
+    empties = unhindered | (removes & applied)
     new_row = F.struct("new_origin", "own_type", "other.origin", F.lit(0))
     at_own_key = event(
         "own",
         F.col("own_key"),
         reads_holds=removes,
-        occupied=F.when(inserts & _has_parent(), True).when(unhindered | (removes & applied), False),
+        occupied=F.when(inserts & _has_parent(), True).when(empties, False),
         arrival=F.when(inserts & applied, new_row),
         hold=F.when(F.col("holds_own") & applied, 1),
         row_doubt=(inserts | removes) & in_doubt,

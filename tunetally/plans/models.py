@@ -75,7 +75,7 @@ def detect_play_fraud(
     month: Month = OPEN_MONTH,
     thresholds: fraud.Thresholds = fraud.Thresholds(),
 ) -> DataFrame:
-    """The accounts and songs whose plays in the month look artificial, and the royalties at stake."""
+    """The accounts and songs whose plays in the month look artificial, and the money at stake."""
     data = Dataset.open(spark, path)
     return fraud.flag_play_fraud(played_in(data["play_events"], month), data, thresholds)
 

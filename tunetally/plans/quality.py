@@ -15,7 +15,9 @@ def _entries_as_listed(data: Dataset, name: str) -> DataFrame:
     if not (link.is_set and data.reads_export(name)):
         return data[name]
     entries = F.col(link.column)
-    surplus = F.filter(entries, lambda one, at: one.isNull() | (F.array_position(entries, one) <= at))
+    surplus = F.filter(
+        entries, lambda entry, at: entry.isNull() | (F.array_position(entries, entry) <= at)
+    )
     left_out = data.exported(link.owner).select(id_column(link.owner), F.explode(surplus))
     return data[name].union(left_out)
 
@@ -33,17 +35,21 @@ def duplicate_links(spark: SparkSession, path: str) -> DataFrame:
         )
 
     credits = data["song_credits"].toDF("row_id", "member", "guest_id")
-    stored = union_all([credits.withColumn("place", F.lit("song_credits")), *map(listed, LINK_TABLES)])
+    credits = credits.withColumn("place", F.lit("song_credits"))
+    stored = union_all([credits, *map(listed, LINK_TABLES)])
     place = F.when(F.col("entity") == "songs", "song_credits").otherwise("podcasts.host_ids")
     asked = edits.requests(data["catalog_edits"], "link", edits.LINKABLE, "other_id")
-    asked = asked.select(place.alias("place"), "row_id", F.col("other_id").alias("member"), "edit_id")
+    asked = asked.select(
+        place.alias("place"), "row_id", F.col("other_id").alias("member"), "edit_id"
+    )
     return integrity.repeated_links(stored, asked.dropna())
 
 
 def check_stored_rows(spark: SparkSession, path: str) -> DataFrame:
     """The missing, overlong and unreadable values of all stored tables, by row, column and rule."""
     data = Dataset.open(spark, path)
-    flaws = [integrity.stored_flaws(data[one], one) for group in loading.LOAD_ORDER for one in group]
+    tables = [name for group in loading.LOAD_ORDER for name in group]
+    flaws = [integrity.stored_flaws(data[one], one) for one in tables]
     flaws += [integrity.entry_flaws(_entries_as_listed(data, one), one) for one in LINK_TABLES]
     return union_all(flaws).groupBy(flaws[0].columns).agg(F.count("*").alias("n"))
 

@@ -92,7 +92,7 @@ def financial_report_export(
 ) -> DataFrame:
     """Write the twelve reports as UTF-8 text, one folder each; return the lines as read back.
 
-    They replace the earlier export in `report_folder`, by default the dataset's `financial_reports`.
+    They replace the earlier export in `report_folder`, by default `<dataset>/financial_reports`.
     """
     data = Dataset.open(spark, path)
     lines = finance.report_lines(finance.financial_summary(data["ledgers"], data["earners"]))

@@ -145,7 +145,8 @@ def run_month_end(spark: SparkSession, path: str, month: Month = OPEN_MONTH) ->
     months, run_id = [as_month(month)], f"month-end/{as_month(month)}"
     if "ended" not in cycle.done(data, month):
         _end_month(data, month, run_id)
-    postings = ledger.net_postings(data.read("run_postings", months).where(F.col("run_id") == run_id))
+    steps = data.read("run_postings", months).where(F.col("run_id") == run_id)
+    postings = ledger.net_postings(steps)
     logged = data.read("closed_counters", months).select(
         F.lit("play_log").alias("book"), F.col("song_id").alias("party_id"), "plays"
     )

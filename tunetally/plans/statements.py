@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunetally.defaults import OPEN_MONTH
 from tunetally.functions.dates import Month, as_month, month_literal
 from tunetally.operators import audits, podcasts, royalties
+from tunetally.plans import cycle
 from tunetally.sources.dataset import Append, Dataset
 
 
@@ -33,7 +34,7 @@ def podcast_scorecard(spark: SparkSession, path: str) -> DataFrame:
 
 def song_royalty_lines(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
     """The month's label royalties, itemized by label, artist and song."""
-    data = Dataset.open(spark, path)
+    data = cycle.tables_to_pay(Dataset.open(spark, path), month)
     lines = royalties.song_royalties(data["artists"], data["song_credits"], data["songs"])
     return lines.select("label_id", "artist_id", "song_id", month_literal(month), "amount")
 
@@ -51,16 +52,15 @@ def label_royalties_by_service(
 ) -> DataFrame:
     """Append each label's royalties under the brand that pays it; return the month as written."""
     data = Dataset.open(spark, path)
-    owed = royalties.label_royalties(
-        data["earners"], data["artists"], data["song_credits"], data["songs"]
-    )
+    songs = cycle.tables_to_pay(data, month)["songs"]
+    owed = royalties.label_royalties(data["earners"], data["artists"], data["song_credits"], songs)
     data.commit(Append("service_payments", owed.withColumn("month", month_literal(month))))
     return data.read("service_payments", [as_month(month)])
 
 
 def label_statement(spark: SparkSession, path: str, month: Month = OPEN_MONTH) -> DataFrame:
     """Each label's roster, its royalties for the month, and its payments that year and in all."""
-    data = Dataset.open(spark, path)
+    data = cycle.tables_to_pay(Dataset.open(spark, path), month)
     return royalties.label_statement(
         data["earners"],
         data["artists"],

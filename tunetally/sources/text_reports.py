@@ -13,8 +13,8 @@ def export_reports(lines: DataFrame, reports: Sequence[str], output: str) -> Dat
     """Make `lines` (report, line) the content of `<output>/report=<name>`, and read them back.
 
     All files are written beside `output` first, so a failed write leaves the earlier export whole.
-    Then each of the `reports` takes its predecessor's place. Nothing is deleted: earlier reports are
-    kept under `<output>.history`, and anything else in `output` is left alone.
+    Then each of the `reports` takes its predecessor's place. Nothing is deleted: earlier reports
+    are kept under `<output>.history`, and anything else in `output` is left alone.
     """
     spark, output = lines.sparkSession, output.rstrip("/")
     run = f"{output}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"

@@ -54,7 +54,7 @@ def consume(data: Dataset, consumer: Consumer, inbox: str | None = None) -> None
     """
     source = files.qualify(data.spark, inbox or exports.table_path(data.export, consumer.feed))
     arrivals = _arrivals(data, consumer.feed, source)
-    checkpoint = f"checkpoint/{consumer.name}/{source}"
+    checkpoint = f"progress/{consumer.name}/{source}"
     if checkpoint not in data.marks:
         data.publish({checkpoint: _new_stream_folder(data)})
     query = (
@@ -113,7 +113,8 @@ def _arrivals(data: Dataset, feed: str, source: str) -> DataFrame:
     record = data.marks.get(mark) or {"folder": _new_stream_folder(data), "cut": []}
     share = math.ceil(files.total_bytes(spark, source) / BACKLOG_BATCHES)
     oversize = spark.read.schema(ddl).parquet(source, recursiveFileLookup=True)
-    oversize = oversize.where((F.col("_metadata.file_size") > share) & ~file_path.isin(record["cut"]))
+    is_uncut = ~file_path.isin(record["cut"])
+    oversize = oversize.where((F.col("_metadata.file_size") > share) & is_uncut)
     if counts := dict(oversize.groupBy(file_path).count().collect()):
         # Small row groups let many tasks read a batch that has only a few files.
         per_piece = math.ceil(sum(counts.values()) / BACKLOG_BATCHES)

@@ -109,7 +109,6 @@ def test_a_rekey_reaches_every_reference_but_not_the_play_log(spark, dataset):
     assert now_dangling - dangling == bag(followed)
     # The artist a1 may not become 'gone', which ledger entries and credits already name.
     assert ("ledgers.party_id", "gone", 2) in now_dangling
-    assert refusals(spark, before.root)[80] == "duplicate"
     assert mapping(after["artists"], "artist_id", "label_id")["a1"] == "m1"
     assert {row[0] for row in changes(before, "song_genres")[1]} == {"r1"}
     assert changes(before, "podcast_genres")[1] == [("q2", 0, "News")]
@@ -120,6 +119,7 @@ def test_a_rekey_reaches_every_reference_but_not_the_play_log(spark, dataset):
         before["ledgers"], "month_year", "amount"
     )
     assert refusals(spark, before.root) == {
+        80: "duplicate",
         82: "unknown", 84: "duplicate", 85: "contested", 86: "contested", 87: "unknown",
         88: "blocked", 91: "missing", 92: "contested",
     }

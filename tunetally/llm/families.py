@@ -63,10 +63,11 @@ class Family:
 
     def adopt(self, set_id: int, copies: int, shingles: np.ndarray) -> bool:
         """Take in a set if there is room, and if its difference is shorter than the set."""
-        difference = np.setxor1d(self.pivot, shingles, assume_unique=True)
         members = len(self.set_ids) + 1
-        cells = members * (len(self.changes) + len(difference))
-        if len(difference) >= len(shingles) or members > MAX_MEMBERS or cells > _MAX_CELLS:
+        if members > MAX_MEMBERS or 2 * is_in(shingles, self.pivot).sum() <= len(self.pivot):
+            return False
+        difference = np.setxor1d(self.pivot, shingles, assume_unique=True)
+        if members * (len(self.changes) + len(difference)) > _MAX_CELLS:
             return False
         self.set_ids = np.append(self.set_ids, set_id)
         self.copies = np.append(self.copies, copies)

@@ -35,6 +35,8 @@ STRIP_ENTRIES = 1024
 
 # Step 2 looks for unshared shingles among this many prefix lengths of each set, chosen by hash.
 _SCREENED_PREFIXES = 2.5
+# How many of the latest families a set may join, since variants of a text lie interleaved.
+_OPEN_FAMILIES = 8
 _CELL = ["shingle", "row", "column"]
 _PROFILE = (
     "doc_id long, n_shingles long, fingerprint binary, least long, greatest long, "
@@ -191,17 +193,17 @@ def _profiles(
 
 
 def _gather(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Let each set join the family before it, or start one. Any outcome gives the same links."""
+    """Let each set join a recent family, or start one. Any outcome gives the same links."""
     gathered: list[Family] = []
     for batch in small_batches(batches):
         shingles, offsets = shingle_sets(*word_hashes(batch["text"]), width)
         sets = np.split(shingles, offsets[1:-1])
         for member in zip(batch["doc_id"].to_pylist(), batch["copies"].to_pylist(), sets):
-            if not (gathered and gathered[-1].adopt(*member)):
+            if not any(family.adopt(*member) for family in gathered[: -_OPEN_FAMILIES - 1 : -1]):
                 gathered.append(Family.around(*member))
-        if len(gathered) > 1:
-            yield Family.to_arrow(gathered[:-1])
-            del gathered[:-1]
+        if len(gathered) > _OPEN_FAMILIES:
+            yield Family.to_arrow(gathered[:-_OPEN_FAMILIES])
+            del gathered[:-_OPEN_FAMILIES]
     if gathered:
         yield Family.to_arrow(gathered)
 

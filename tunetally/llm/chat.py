@@ -54,17 +54,17 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
         .where(F.col("kind").isin(*KINDS))
         .fillna({"text": ""})
         .withColumn("part", F.floor(F.col("turn") / turns_per_part))
-        .repartition(*_PART)
-        .distinct()
         .withColumn("order", F.struct("seq", precedence.alias("precedence"), "text", "role"))
     )
-    message = Window.partitionBy(*_PART, "turn")
+    # One shuffle by part serves this and all rendering; a log divided by conversation needs none.
+    message = Window.partitionBy(*_PART).orderBy("turn").rangeBetween(0, 0)
     last_reset = F.max(F.when(F.col("kind") != "delta", F.col("order"))).over(message)
     in_effect = F.col("in_effect")
     texts = F.sort_array(F.collect_list(F.when(in_effect, F.col("order"))))["text"]
     role = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]
     return (
         log.withColumn("in_effect", F.coalesce(F.col("order") >= last_reset, F.lit(True)))
+        .distinct()
         .groupBy(*_PART, "turn")
         .agg(
             F.coalesce(role, F.lit("")).alias("role"),
@@ -131,9 +131,11 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
         parse_turns("formatted"),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
+    # Unlike a repartition, a window shuffles only if the parts are not together already.
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("part"))
     parts = (
-        rendered.repartition("conv_id")
-        .sortWithinPartitions(*_PART)
+        rendered.withColumn("number", number)
+        .sortWithinPartitions("conv_id", "number")
         .withColumn("turns", turns)
         .select(
             F.col("conv_id").cast("long").alias("conv_id"),

@@ -65,6 +65,17 @@ def test_sliced_windows_equal_plain_ones_and_spread_the_hot_group(spark, lopside
             assert len({row.task for row in sliced if row.key == "hot"}) >= 4
 
 
+@pytest.mark.parametrize("limit", [100, 500])
+def test_only_the_hot_group_is_sliced(spark, lopsided, limit):
+    def number(part, hot):
+        return skew.numbered(part, ["key"], [F.col("step")], hot).withColumn("sliced", F.lit(hot))
+
+    with settings(spark, {skew.GROUP_ROWS_SETTING: limit}):
+        result = skew.hot_groups_apart(lopsided, "key", number).collect()
+    assert bag(row[:-1] for row in result) == rows(number(lopsided, False).drop("sliced"))
+    assert all(row.sliced == (row.key == "hot") for row in result)
+
+
 def test_spare_cents_stay_exact_when_a_song_is_split_over_tasks(spark, export):
     guests = [f"g{number}" for number in random.Random(5).sample(range(10_000), 700)]
     source = export(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunetally.defaults import ARTIST_PERCENT
 from tunetally.functions.money import equal_share, from_cents, money, percent_of, to_cents
 from tunetally.operators.frames import earners_of_type, main_credits, union_all
-from tunetally.operators.skew import has_hot_group, left_join_many, numbered
+from tunetally.operators.skew import hot_groups_apart, left_join_many, numbered
 from tunetally.schemas import EARNER_BOOK, LABEL
 
 # The largest gross of one song whose shares can be worked out in 64-bit cents.
@@ -115,6 +115,10 @@ def unpayable_royalties(
 
 def performers(song_credits: DataFrame) -> DataFrame:
     """Everyone credited on each song, once: `is_main`, `position` in id order and `performers`."""
+    return hot_groups_apart(song_credits, "song_id", _numbered_performers)
+
+
+def _numbered_performers(song_credits: DataFrame, hot: bool) -> DataFrame:
     credited = (
         song_credits.select(
             "song_id",
@@ -123,7 +127,6 @@ def performers(song_credits: DataFrame) -> DataFrame:
         )
         .where(F.col("artist_id").isNotNull())
     )
-    hot = has_hot_group(song_credits, ["song_id"])
     if not hot:
         # One shuffle then serves the grouping, the numbering and the join to songs that follows.
         credited = credited.repartition("song_id")

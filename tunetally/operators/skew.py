@@ -4,7 +4,7 @@ Aggregates need no help, because they combine rows before the shuffle. A window
 Spark at all, and a join only under a condition that `splittable` restores.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from tunetally.sources.scratch import materialize
 GROUP_ROWS_SETTING = "spark.tunetally.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
 
+# How many rows of a group of just that size are looked at to tell how large it is.
+_PROBED_ROWS = 200
+
 
 def splittable(side: DataFrame, key: str) -> DataFrame:
     """Let adaptive execution split a join to `side` on its hot values of the text column `key`.
@@ -52,9 +55,27 @@ def look_up(rows: DataFrame, key: Column, values: DataFrame) -> DataFrame:
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for a plain window. Runs one count over the key columns."""
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > limit
+    return (largest or 0) > _group_limit(rows)
+
+
+def hot_groups_apart(
+    rows: DataFrame, key: str, plan: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """`plan(rows, hot)` for the large groups and for the rest, so that only the former are sliced.
+
+    Every row goes through one of the two plans, which must agree. So group sizes need only be
+    estimated, as for a range partitioning, and that shuffles a small part of the keys.
+    """
+    limit = _group_limit(rows)
+    share = _PROBED_ROWS / max(limit, _PROBED_ROWS)
+    sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    large = sizes.where(F.col("count") > limit * share).select(key)
+    if large.isEmpty():
+        return plan(rows, False)
+    large = materialize(large)
+    ordinary = plan(rows.join(large, key, "left_anti"), False)
+    return ordinary.unionByName(plan(rows.join(large, key, "left_semi"), True))
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: bool) -> DataFrame:
@@ -117,6 +138,10 @@ def with_history(
     return sliced.join(openings, [*keys, "slice"]).withColumns(combined).drop("slice", "start")
 
 
+def _group_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 def _ordered_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import WORD, by_id, documents, prose, with_odd_rows
-from tunetally.llm import classifier, queries
+from tunetally.llm import classifier, queries, tables
 from tunetally.llm.quality_rules import fit_log_ratios, judge_quality
 
 
@@ -60,6 +60,22 @@ def test_the_ratio_equals_that_of_unhashed_counts(spark):
         assert judged[doc_id].log_ratio == pytest.approx(np.mean(logs), abs=1e-8)
 
 
+@pytest.mark.parametrize("broadcast_bound", [0, 100])
+def test_a_text_is_trusted_through_any_copy_or_from_outside(spark, monkeypatch, broadcast_bound):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", broadcast_bound)
+    texts, further = ["a b c a b", "a b d", "x y x y x"], "b d e"
+    docs = documents(spark, [*texts, texts[0], texts[0]])
+    ids = spark.createDataFrame([(3,), (3,), (4,), (99,), (None,)], "doc_id long")
+    log_ratios = fit_log_ratios(docs, ids, documents(spark, [further, further, None]), prior=1)
+    judged = by_id(judge_quality(docs, log_ratios))
+    raw = Counter(gram for text in texts for gram in ngrams(text))
+    trusted = Counter(ngrams(texts[0]) + ngrams(further))
+    share = trusted.total() / raw.total()
+    for doc_id, text in enumerate(texts):
+        logs = [math.log((trusted[gram] + 1) / (raw[gram] * share + 1)) for gram in ngrams(text)]
+        assert judged[doc_id].log_ratio == pytest.approx(np.mean(logs), abs=1e-8)
+
+
 def test_junk_goes_and_clean_text_stays_however_often_it_is_copied(spark):
     clean = [prose(seed, 80) for seed in range(200)] + [prose(200, 80)] * 100
     docs = documents(spark, clean + [junk(seed) for seed in range(30)])

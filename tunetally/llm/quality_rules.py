@@ -10,13 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.llm.tables import (
-    document_texts,
-    id_table,
-    not_matching,
-    store,
-    store_and_measure,
-)
+from tunetally.llm.tables import document_texts, id_table, store, store_and_measure
 from tunetally.llm.text import WORD, let, words
 from tunetally.operators.skew import splittable
 
@@ -24,27 +18,38 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOL = r"[#*$%&|<>]"
 
+_COPY, _TRUSTED = range(2)
+
 
 def fit_log_ratios(
-    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 5.0
+    raw: DataFrame,
+    trusted_ids: DataFrame,
+    outside: DataFrame | None = None,
+    buckets: int = 1 << 16,
+    prior: float = 5.0,
 ) -> DataFrame:
     """The `log_ratio` of trusted to raw probability for each `bucket` of n-grams.
 
-    All documents of both tables are counted, but copies of a text only once, so that copying a
-    text does not change its score. A bucket's trusted count is compared with the count that its raw
-    share predicts, and `prior` is added to both, so a rare bucket says little. Without trusted
-    words, all ratios are 0.
+    Trusted are the documents of `raw` whose `doc_id` is in `trusted_ids`, and all of `outside`,
+    which are no part of the raw corpus. Null, unknown and repeated ids change nothing.
+
+    One pass counts all documents for both sides, but a table's copies of a text only once, so that
+    copying a text does not change its score. A bucket's trusted count is compared with the count
+    that its raw share predicts, and `prior` is added to both, so a rare bucket says little. Without
+    trusted words, all ratios are 0.
     """
-    counts = [
-        _ngram_buckets(_distinct_texts(docs).select(words("text").alias("words")), buckets)
+    texts = _distinct_texts(raw, trusted_ids).withColumn("raw", F.lit(True))
+    if outside is not None:
+        texts = texts.unionByName(_distinct_texts(outside, outside).withColumn("raw", F.lit(False)))
+    sides = ["raw", "trusted"]
+    counts = (
+        _ngram_buckets(texts.select(*sides, words("text").alias("words")), buckets)
         .groupBy("bucket")
-        .agg(F.count("*").alias(name))
-        for name, docs in {"raw": raw, "trusted": trusted}.items()
-    ]
+        .agg(*(F.count_if(side).alias(side) for side in sides))
+    )
     every_bucket = raw.sparkSession.range(buckets).toDF("bucket")
     both, totals = store_and_measure(
-        every_bucket.join(counts[0], "bucket", "left").join(counts[1], "bucket", "left").fillna(0),
-        F.array(F.sum("raw"), F.sum("trusted")),
+        every_bucket.join(counts, "bucket", "left").fillna(0), F.array(*map(F.sum, sides))
     )
     raw_total, trusted_total = totals
     expected = F.col("raw") * (trusted_total / raw_total if raw_total else 0.0)
@@ -91,17 +96,31 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, threshold: float = -0.
     )
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    """The first document with each text. Only digests are shuffled to find the others."""
+def _distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Each `text` once, and whether any document that has it is `trusted`.
+
+    Both are decided on digests, so the texts themselves enter a single join.
+    """
     texts = document_texts(docs)
-    digests = store(texts.select("doc_id", F.md5("text").alias("digest")))
-    copied = (
-        digests.groupBy("digest")
-        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    listed = trusted_ids.select("doc_id").distinct().withColumn("listed", F.lit(True))
+    digests = texts.select("doc_id", F.md5("text").alias("digest"))
+    digests = store(digests.join(listed, "doc_id", "left"))
+    distinct = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("first"),
+        F.count("*").alias("copies"),
+        F.bool_or("listed").alias("trusted"),
+    )
+    copied = splittable(distinct.where(F.col("copies") > 1), "digest")
+    later = digests.join(copied, "digest").where(F.col("doc_id") > F.col("first"))
+    roles = later.select("doc_id", F.lit(_COPY).alias("role")).union(
+        distinct.where("trusted").select("first", F.lit(_TRUSTED))
+    )
+    role = F.col("role")
+    return (
+        texts.join(id_table(roles), "doc_id", "left")
+        .where(~role.eqNullSafe(_COPY))
+        .select("text", role.eqNullSafe(_TRUSTED).alias("trusted"))
     )
-    later = digests.join(splittable(copied, "digest"), "digest").where("doc_id > first")
-    return not_matching(texts, id_table(later.select("doc_id")))
 
 
 def _ngram_buckets(rows: DataFrame, buckets: int) -> DataFrame:

@@ -18,7 +18,6 @@ from tunetally.llm import (
     warc,
 )
 from tunetally.llm.lines import LineIndex
-from tunetally.llm.tables import id_table, matching
 from tunetally.sources.exports import table_path
 from tunetally.sources.scratch import new_folder
 
@@ -30,10 +29,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that are labelled as good."""
-    good = read(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
-    return matching(read(spark, folder, "documents"), id_table(good))
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The `doc_id` of each document that is labelled as good."""
+    return read(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +74,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each document by the rules, and by its likeness to those that are labelled as good."""
     docs = read(spark, folder, "documents")
-    log_ratios = quality_rules.fit_log_ratios(docs, trusted_documents(spark, folder))
+    log_ratios = quality_rules.fit_log_ratios(docs, trusted_ids(spark, folder))
     return quality_rules.judge_quality(docs, log_ratios)
 
 

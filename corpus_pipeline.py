@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tunetally.llm import decontamination, jaccard, mixing, quality_rules
 from tunetally.llm.lines import LineIndex
-from tunetally.llm.queries import SOURCE_WEIGHTS, read, trusted_documents
+from tunetally.llm.queries import SOURCE_WEIGHTS, read, trusted_ids
 from tunetally.llm.tables import id_table, not_matching, one_per_id, store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts."""
-    log_ratios = quality_rules.fit_log_ratios(docs, trusted_documents(spark, sf_dir))
+    log_ratios = quality_rules.fit_log_ratios(docs, trusted_ids(spark, sf_dir))
     return _without(docs, quality_rules.judge_quality(docs, log_ratios).where(~F.col("kept")))
 
 

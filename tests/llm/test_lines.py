@@ -82,6 +82,35 @@ def test_insertions_and_deletions_equal_a_fresh_build(spark, monkeypatch, tmp_pa
     assert sum(map(np.count_nonzero, tables)) == first.counts.where("n_docs > 1").count()
 
 
+def test_a_small_change_writes_only_the_keys_that_it_touches(spark):
+    def new_rows(table, earlier):
+        files = set(table.inputFiles()) - set(earlier.inputFiles())
+        return sum(pq.read_metadata(name).num_rows for name in files)
+
+    texts = [f"{prose(seed, 5)}\n{prose(seed + 1, 5)}" for seed in range(500)]
+    large = LineIndex.empty(spark).insert(documents(spark, texts))
+    changed = large.insert(documents(spark, {-1: texts[7]})).delete(documents(spark, {3: ""}))
+    assert changed.n_references == 1000
+    assert 0 < new_rows(changed.counts, large.counts) < 10
+    assert 0 < new_rows(changed.references, large.references) < 10
+
+
+def test_full_filters_are_rebuilt_and_layers_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(lines, "MAX_LAYERS", 3)
+    texts = {doc_id: prose(doc_id // 2, 5) for doc_id in range(1000)}
+    few = documents(spark, {doc_id: texts[doc_id] for doc_id in range(40)})
+    small = LineIndex.empty(spark).insert(few)
+    large = small.insert(documents(spark, texts))
+    assert large.shards == small.shards
+    assert_as_if_built_from(spark, large, texts)
+
+    texts[0] = texts[999]
+    rewritten = documents(spark, {0: texts[0]})
+    merged = large.delete(rewritten).insert(rewritten)
+    assert (large.layers, merged.layers) == (2, 1)
+    assert_as_if_built_from(spark, merged, texts)
+
+
 def test_the_job_equals_its_sql(spark, data_dir):
     expected = by_sql(pq.read_table(data_dir / "sf0.01" / "documents.parquet"))
     assert by_id(queries.line_dedup(spark, str(data_dir / "sf0.01"))) == expected

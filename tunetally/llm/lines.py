@@ -4,6 +4,8 @@ A line's key is the line without outer ASCII white space and with A-Z in lower c
 bits. A key that two or more indexed documents hold is *shared*, and belongs to the smallest
 `doc_id` among them. Cuckoo filters of the shared keys turn away all other lines before the exact
 table is asked, and unlike Bloom filters they forget a key when its count falls back to one.
+
+A change writes only the references and counts that it touches, as a layer over the earlier ones.
 """
 
 from collections.abc import Iterator
@@ -31,8 +33,11 @@ from tunetally.llm.tables import (
 from tunetally.llm.text import let
 
 KEYS_PER_SHARD = 1_000_000
+# The change that would exceed this many layers merges them all into one.
+MAX_LAYERS = 6
 
 _KEY = ["key_high", "key_low"]
+_SETTINGS = ["shards", "min_chars", "n_references"]
 _SCHEMAS = {
     "references": "key_high long, key_low long, doc_id long",
     "counts": "key_high long, key_low long, n_docs long, owner long",
@@ -54,6 +59,8 @@ class LineIndex:
     filters: DataFrame
     shards: int
     min_chars: int
+    n_references: int = 0
+    layers: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, min_chars: int = 10) -> "LineIndex":
@@ -68,22 +75,26 @@ class LineIndex:
             name: spark.read.schema(ddl).parquet(f"{folder}/{name}")
             for name, ddl in _SCHEMAS.items()
         }
-        return cls(**tables, **spark.read.parquet(f"{folder}/settings").first().asDict())
+        settings = spark.read.parquet(f"{folder}/settings").first().asDict()
+        return cls(**tables, **settings, layers=1)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder. The settings come last, so half an index never loads."""
         for name in _SCHEMAS:
             getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = [F.lit(self.shards).alias("shards"), F.lit(self.min_chars).alias("min_chars")]
+        settings = [F.lit(getattr(self, name)).alias(name) for name in _SETTINGS]
         self.counts.sparkSession.range(1).select(*settings).write.parquet(f"{folder}/settings")
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add documents. Adding one again changes nothing; to change its text, delete it first."""
-        held = self._lines(document_texts(docs)).select(*_KEY, "doc_id")
-        added = store(held.join(self.references, [*_KEY, "doc_id"], "left_anti"))
+        texts = document_texts(docs)
+        held = self._lines(texts).select(*_KEY, "doc_id")
+        known = self._touched(self.references, texts.select("doc_id"))
+        added = store(held.join(known, [*_KEY, "doc_id"], "left_anti"))
         gains = added.select(*_KEY, F.lit(1).alias("n_docs"), F.col("doc_id").alias("owner"))
         counts = (
-            self.counts.withColumn("before", F.col("n_docs"))
+            self._touched(self.counts, added.select(*_KEY).distinct())
+            .withColumn("before", F.col("n_docs"))
             .unionByName(gains.withColumn("before", F.lit(0)))
             .groupBy(*_KEY)
             .agg(
@@ -100,18 +111,17 @@ class LineIndex:
         A line that they owned passes to the next document that holds it. Unknown ids are ignored.
         """
         gone = id_table(doc_ids.select("doc_id").distinct())
-        references = store(not_matching(self.references, gone))
+        references = not_matching(self.references, gone)
         losses = store(matching(self.references, gone).groupBy(*_KEY).count())
-        heirs = (
-            references.join(losses, _KEY, "left_semi")
+        remaining = (
+            self._touched(references, losses.select(*_KEY))
             .groupBy(*_KEY)
-            .agg(F.min("doc_id").alias("heir"))
+            .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("owner"))
         )
-        counts = self.counts.join(losses.join(heirs, _KEY, "left"), _KEY, "left").select(
-            *_KEY,
-            (F.col("n_docs") - F.coalesce("count", F.lit(0))).alias("n_docs"),
-            F.coalesce("heir", "owner").alias("owner"),
-            F.col("n_docs").alias("before"),
+        counts = (
+            losses.join(remaining, _KEY, "left")
+            .fillna({"n_docs": 0})
+            .select(*_KEY, "n_docs", "owner", (F.col("n_docs") + F.col("count")).alias("before"))
         )
         return self._changed(references, counts)
 
@@ -147,26 +157,48 @@ class LineIndex:
         keyed = partial(_keyed_lines, min_chars=self.min_chars)
         return texts.mapInArrow(keyed, f"{_SCHEMAS['references']}, numbers array<int>")
 
-    def _changed(self, references: DataFrame, counts: DataFrame) -> "LineIndex":
-        """Store new counts, and tell the filters of the keys that became or ceased to be shared."""
-        counts, n_references = store_and_measure(counts, F.sum("n_docs"))
-        needed = -(-(n_references or 0) // KEYS_PER_SHARD)
-        shards = self.shards if needed <= self.shards else 2 * needed
-        filters = self.filters if shards == self.shards else self.filters.limit(0)
-        keys = counts.where(F.greatest("n_docs", "before") > 1).select(
-            F.pmod("key_high", F.lit(shards)).alias("shard"),
-            "key_low",
-            (F.col("before") > 1).alias("was_shared"),
-            (F.col("n_docs") > 1).alias("is_shared"),
-        )
-        by_shard = keys.groupBy("shard").cogroup(filters.groupBy("shard"))
-        return replace(
-            self,
-            references=references,
-            counts=counts.where(F.col("n_docs") > 0).drop("before"),
-            filters=store(by_shard.applyInArrow(_updated_filter, _SCHEMAS["filters"])),
-            shards=shards,
+    def _touched(self, table: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows of an index table that have one of `keys`, found without moving the others."""
+        if not self.n_references:
+            return table.limit(0)
+        return table.join(id_table(keys), keys.columns, "left_semi")
+
+    def _changed(self, references: DataFrame, changes: DataFrame) -> "LineIndex":
+        """Lay the new counts of some keys, which had `before` documents, over the present ones."""
+        changes, gained = store_and_measure(changes, F.sum(F.col("n_docs") - F.col("before")))
+        counts = changes.where(F.col("n_docs") > 0).drop("before")
+        if self.n_references:
+            untouched = self.counts.join(id_table(changes.select(*_KEY)), _KEY, "left_anti")
+            counts = untouched.unionByName(counts)
+        layers = self.layers + 1
+        if layers > MAX_LAYERS:
+            references, counts, layers = store(references), store(counts), 1
+        n_references = self.n_references + (gained or 0)
+        index = replace(
+            self, references=references, counts=counts, n_references=n_references, layers=layers
         )
+        needed = -(-n_references // KEYS_PER_SHARD)
+        if needed <= self.shards:
+            return replace(index, filters=index._updated_filters(changes))
+        index = replace(index, shards=2 * needed)
+        return replace(index, filters=index._new_filters(index._sharded(counts)))
+
+    def _updated_filters(self, changes: DataFrame) -> DataFrame:
+        """Tell the filters of the keys that became or ceased to be shared; rebuild full ones."""
+        flipped = self._sharded(changes.where((F.col("before") > 1) != (F.col("n_docs") > 1)))
+        is_full = F.isnull("filter")
+        filters, n_full = store_and_measure(_applied(flipped, self.filters), F.count_if(is_full))
+        if not n_full:
+            return filters
+        full = id_table(filters.where(is_full).select("shard"))
+        rebuilt = self._new_filters(matching(self._sharded(self.counts), full, "shard"))
+        return filters.where(~is_full).unionByName(rebuilt)
+
+    def _new_filters(self, counts: DataFrame) -> DataFrame:
+        return store(_applied(counts.where(F.col("n_docs") > 1), self.filters.limit(0)))
+
+    def _sharded(self, keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("shard", F.pmod("key_high", F.lit(self.shards)))
 
     def _probably_shared(self, lines: DataFrame) -> DataFrame:
         """The lines that pass their shard's filter.
@@ -174,8 +206,7 @@ class LineIndex:
         A shard with more than its share of the lines, such as that of a very common line, is asked
         in several lanes, each with a copy of the filter.
         """
-        sharded = lines.withColumn("shard", F.pmod("key_high", F.lit(self.shards)))
-        sharded, n_lines = store_and_measure(sharded, F.count("*"))
+        sharded, n_lines = store_and_measure(self._sharded(lines), F.count("*"))
         per_lane = min(KEYS_PER_SHARD, 1 + 1.25 * n_lines / self.shards)
         loads = sharded.groupBy("shard").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))
         loads = id_table(loads)
@@ -212,16 +243,22 @@ def _keyed_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[
         yield from listed.rename_columns({"number_list": "numbers"}).to_batches()
 
 
+def _applied(counts: DataFrame, filters: DataFrame) -> DataFrame:
+    changes = counts.select("shard", "key_low", (F.col("n_docs") > 1).alias("is_shared"))
+    by_shard = changes.groupBy("shard").cogroup(filters.groupBy("shard"))
+    return by_shard.applyInArrow(_updated_filter, _SCHEMAS["filters"])
+
+
 def _updated_filter(shard: tuple, changes: pa.Table, stored: pa.Table) -> pa.Table:
-    """Apply a shard's changes to its filter. A new or overflowing one is built from exact keys."""
-    keys, was, now = (changes[name].to_numpy() for name in ("key_low", "was_shared", "is_shared"))
-    cuckoo = None
+    """A shard's filter with the shared keys added and the others removed; null if it overflows."""
+    keys, is_shared = changes["key_low"].to_numpy(), changes["is_shared"].to_numpy()
     if stored.num_rows:
         cuckoo = CuckooFilter.from_bytes(stored["filter"][0].as_py())
-        cuckoo.remove(keys[was & ~now])
-    if cuckoo is None or not cuckoo.add(keys[now & ~was]):
-        cuckoo = CuckooFilter.of(keys[now])
-    return pa.table({"shard": [shard[0].as_py()], "filter": [cuckoo.to_bytes()]})
+        cuckoo.remove(keys[~is_shared])
+        packed = cuckoo.to_bytes() if cuckoo.add(keys[is_shared]) else None
+    else:
+        packed = CuckooFilter.of(keys[is_shared]).to_bytes()
+    return pa.table({"shard": [shard[0].as_py()], "filter": pa.array([packed], pa.binary())})
 
 
 def _passing_lines(lines: pa.Table, stored: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, prose
 from tunetally.llm import queries, warc
 
 FORGED = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0"
@@ -62,6 +62,29 @@ def test_small_payloads_are_responses_and_each_record_is_a_gzip_member(spark, tm
     assert rest == b""
 
 
+def test_one_large_partition_is_written_to_files_of_a_bounded_size(spark, tmp_path):
+    rows = [(page_id, "u", prose(page_id, 200)) for page_id in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "out"), file_bytes=8000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("out/*.warc.gz")]
+    assert 1 < len(sizes) < 15 and max(sizes) <= 8000
+    records = warc.read_archives(spark, str(tmp_path / "out")).collect()
+    assert sorted((row.page_id, row.url, row.payload.decode()) for row in records) == rows
+
+
+def test_hexadecimal_digests_and_continued_fields_are_read(spark, tmp_path):
+    hexadecimal = sha1(b"abc").hexdigest()
+    (tmp_path / "foreign.warc").write_text(
+        f"WARC/1.0\nWARC-Type: response\nWARC-Payload-Digest: sha1:{hexadecimal}\n"
+        "Content-Length: 3\n\nabc\n\n"
+        f"WARC/1.0\nWARC-Type: revisit\nWARC-Payload-Digest:\n\tsha1:{digest('abc')}\n"
+        "Content-Length: 0\n\n\n\n",
+        newline="\r\n",
+    )
+    captures = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path))).collect()
+    assert [(row.payload_digest, row.payload_bytes) for row in captures] == [(digest("abc"), 3)] * 2
+
+
 def test_a_revisit_without_its_original_stays_unresolved(spark, tmp_path):
     record = "WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:AB\r\nContent-Length: 0"
     (tmp_path / "plain.warc").write_bytes(record.encode() + b"\r\n" * 4)

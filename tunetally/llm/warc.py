@@ -30,6 +30,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 
 _BATCH_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 20
+_HEX_DIGEST_CHARS = 40
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORD = pa.schema(
     {
@@ -51,13 +53,20 @@ _RECORD_DDL = (
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime = UNKNOWN_DATE, min_bytes: int = 0
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime = UNKNOWN_DATE,
+    min_bytes: int = 0,
+    file_bytes: int = 1 << 26,
 ) -> None:
     """Write a record for each page (`page_id`, `url`, `html`) to `*.warc.gz` files in a new folder.
 
     Of pages with equal payloads of at least `min_bytes`, that with the largest id is a response and
     the others revisit it. Smaller payloads are all responses.
 
+    However the pages are partitioned, a file stays within `file_bytes`, so that a task can read it
+    back. Only records of over a megabyte in compressed form, which are never cut, can exceed that.
+
     A null `html` is an empty payload, a page without a URL gets `urn:page:<id>`, and characters
     that a URL cannot hold are percent-encoded. A row without an id is left out, rows that share one
     are one page with the greatest `html`, and other columns are ignored. An empty table gives an
@@ -85,11 +94,13 @@ def write_archives(
     )
     responses = not_matching(pages, id_table(revisits.select("page_id")), "page_id")
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(
-        partial(_gzip_members, date=date), "member binary"
+    chunk_bytes = min(_CHUNK_BYTES, file_bytes)
+    chunks = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(
+        partial(_gzip_chunks, date=date, chunk_bytes=chunk_bytes), "chunk binary"
     )
-    # The text writer passes bytes through, and ends each row with the zero that its member lacks.
-    members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
+    # The text writer passes bytes through, and ends each row with the zero that its chunk lacks.
+    writer = chunks.select(F.col("chunk").cast("string")).write
+    writer.option("maxRecordsPerFile", file_bytes // chunk_bytes).text(folder, "none", lineSep="\0")
     _name_as_archives(pages.sparkSession, folder)
 
 
@@ -137,19 +148,33 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
             raise OSError(f"could not rename {written.toString()}")
 
 
-def _gzip_members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
-    """Each page as a gzip member without its last byte, which is 0.
-
-    That byte is the top of the record's length. From 16 MiB on, an empty member supplies it.
-    """
+def _gzip_chunks(
+    batches: Iterator[pa.RecordBatch], date: str, chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Each page as a gzip member, in chunks of at most `chunk_bytes` or of a single member."""
     filled = (
         batch.drop_columns("html").append_column("html", batch["html"].fill_null(b""))
         for batch in batches
     )
+    chunk = bytearray()
     for batch in small_batches(filled, "html", _BATCH_BYTES):
-        members = (gzip.compress(_record(page, date), 6, mtime=0) for page in batch.to_pylist())
-        padded = (one + gzip.compress(b"", mtime=0) if one[-1] else one for one in members)
-        yield pa.record_batch({"member": pa.array([one[:-1] for one in padded], pa.binary())})
+        for page in batch.to_pylist():
+            member = gzip.compress(_record(page, date), 6, mtime=0)
+            if chunk and len(chunk) + len(member) > chunk_bytes:
+                yield _without_final_zero(chunk)
+                chunk = bytearray()
+            chunk += member
+    if chunk:
+        yield _without_final_zero(chunk)
+
+
+def _without_final_zero(chunk: bytearray) -> pa.RecordBatch:
+    """A chunk as one row, without its last byte, which is 0.
+
+    That byte is the top of the last record's length. From 16 MiB on, an empty member supplies it.
+    """
+    padded = chunk + gzip.compress(b"", mtime=0) if chunk[-1] else chunk
+    return pa.record_batch({"chunk": pa.array([bytes(padded[:-1])], pa.binary())})
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -221,9 +246,7 @@ def _split_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     while version := stream.readline():
         if not version.strip():
             continue
-        lines = iter(lambda: stream.readline().strip(), b"")
-        pairs = (line.decode(errors="replace").partition(":") for line in lines)
-        fields = {name.lower(): value.strip() for name, _, value in pairs}
+        fields = _read_fields(stream)
         if not version.startswith(b"WARC/") or "content-length" not in fields:
             raise ValueError("a record has no version or no length")
         block = stream.read(length := int(fields["content-length"]))
@@ -232,12 +255,33 @@ def _split_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
+def _read_fields(stream: BinaryIO) -> dict[str, str]:
+    """The fields up to the next empty line. An indented line continues the field before it."""
+    fields, name = {}, ""
+    while line := stream.readline().rstrip().decode(errors="replace"):
+        if name and line[0] in " \t":
+            fields[name] = f"{fields[name]} {line.strip()}".lstrip()
+        else:
+            label, _, value = line.partition(":")
+            name = label.lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _declared_digest(fields: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in base32, if the record states it so or in hexadecimal."""
+    algorithm, _, declared = fields.get("warc-payload-digest", "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    is_hex = len(declared) == _HEX_DIGEST_CHARS
+    return _base32(bytes.fromhex(declared)) if is_hex else declared.upper()
+
+
 def _row(fields: dict[str, str], block: bytes, payloads: bool) -> dict:
     record_type = fields.get("warc-type")
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(b"\r\n\r\n")[2] if is_http else block
-    algorithm, _, declared = fields.get("warc-payload-digest", "").partition(":")
-    digest = declared.upper() if algorithm.lower() == "sha1" else None
+    digest = _declared_digest(fields)
     if record_type != "revisit":
         computed = _base32(sha1(payload).digest())
         if digest not in (None, computed):

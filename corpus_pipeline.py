@@ -26,12 +26,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     No document goes, even if nothing is left of it. A null text stays null.
     """
-    result = LineIndex.empty(spark).insert(docs).deduplicate(docs)
-    shortened = store(result.where(F.col("n_dropped") > 0).select("doc_id", "text"))
-    docs = one_per_id(docs)
-    changed = docs.drop("text").join(shortened, "doc_id").withColumn("n_chars", F.length("text"))
-    unchanged = not_matching(docs, id_table(shortened.select("doc_id")))
-    return unchanged.union(changed.select([f"`{name}`" for name in docs.columns]))
+    return LineIndex.empty(spark).insert(docs).rewrite(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,6 +59,22 @@ def test_odd_rows(spark):
     assert_as_if_built_from(spark, LineIndex.empty(spark).insert(docs), expected, docs)
 
 
+def test_rewritten_rows_keep_their_columns_and_their_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame(
+        [("x", "a shared line", 1, 99), ("y", "é\nA shared line", 2, 99), ("z", None, 3, None)],
+        "`odd.name` string, text string, doc_id int, n_chars long",
+    ).withColumn("numbers", F.lit("clash"))
+    rewritten = LineIndex.empty(spark).insert(docs).rewrite(docs)
+    plan = rewritten._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1
+    assert rewritten.dtypes == docs.dtypes
+    assert by_id(rewritten) == {
+        1: ("x", "a shared line", 1, 99, "clash"),
+        2: ("y", "é", 2, 1, "clash"),
+        3: ("z", None, 3, None, "clash"),
+    }
+
+
 def test_insertions_and_deletions_equal_a_fresh_build(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(lines, "KEYS_PER_SHARD", 100)
     draw = random.Random(0)

@@ -16,7 +16,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.llm.arrays import small_batches
@@ -26,6 +26,7 @@ from tunetally.llm.tables import (
     id_table,
     matching,
     not_matching,
+    one_per_id,
     shard_count,
     store,
     store_and_measure,
@@ -133,25 +134,40 @@ class LineIndex:
         count, the owner keeps all its repeats of a line, and an empty table gives no rows.
         """
         texts = document_texts(docs)
-        dropped = (
+        return texts.join(self._dropped_lines(texts), "doc_id", "left").select(
+            "doc_id",
+            _without_lines(F.col("text"), F.col("numbers")).alias("text"),
+            (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
+            F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long").alias("n_dropped"),
+        )
+
+    def rewrite(self, docs: DataFrame, length_column: str = "n_chars") -> DataFrame:
+        """Like `deduplicate`, but return the rows themselves with all their columns.
+
+        A text that loses lines has its new length put in `length_column`, if `docs` has it. Any
+        other row, also one with a null text, stays as it is. The rows enter a single join.
+        """
+        docs = one_per_id(docs)
+        dropped = self._dropped_lines(document_texts(docs))
+        numbers = dropped["numbers"]
+        columns = {name: docs[f"`{name.replace('`', '``')}`"] for name in docs.columns}
+        columns["text"] = _without_lines(docs["text"], numbers)
+        if length_column in columns:
+            unchanged = F.when(numbers.isNull(), columns[length_column])
+            length = F.length(columns["text"]).cast(docs.schema[length_column].dataType)
+            columns[length_column] = unchanged.otherwise(length)
+        joined = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left")
+        return joined.select([column.alias(name) for name, column in columns.items()])
+
+    def _dropped_lines(self, texts: DataFrame) -> DataFrame:
+        """The documents that lose lines, with the `numbers` of those lines, counted from 0."""
+        return (
             self._probably_shared(self._lines(texts))
             .join(self.counts.where(F.col("n_docs") > 1), _KEY)
             .where(F.col("doc_id") != F.col("owner"))
             .groupBy("doc_id")
-            .agg(F.flatten(F.collect_list("numbers")).alias("dropped"))
+            .agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
         )
-        numbers = F.coalesce("dropped", F.array().cast("array<int>"))
-
-        def remainder(lines):
-            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-            return F.struct(
-                F.array_join(F.transform(kept, lambda number: lines[number]), "\n").alias("text"),
-                F.size(lines).cast("long").alias("n_lines"),
-                F.size(numbers).cast("long").alias("n_dropped"),
-            )
-
-        result = F.inline(F.array(let(F.split("text", "\n"), remainder)))
-        return texts.join(dropped, "doc_id", "left").select("doc_id", result)
 
     def _lines(self, texts: DataFrame) -> DataFrame:
         keyed = partial(_keyed_lines, min_chars=self.min_chars)
@@ -220,6 +236,16 @@ class LineIndex:
         return by_lane.applyInArrow(_passing_lines, asking.schema).drop("shard", "lane")
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """`text` without the lines of the given numbers. If these are null, it is not even split."""
+
+    def remainder(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), remainder))
+
+
 def _keyed_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """A row for each document and key, with the numbers of the lines that have the key."""
     for batch in small_batches(batches, max_bytes=1 << 22):

@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, numbered in `copy`. Texts without words go."""
-    return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.cycling_weights(SOURCE_WEIGHTS)))
+    return mixing.mix_documents(docs, mixing.cycling_weights(SOURCE_WEIGHTS))
 
 
 STAGES = [

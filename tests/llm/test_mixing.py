@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, documents, with_odd_rows
-from tunetally.llm.mixing import apply_mix, cycling_weights, plan_mix
+from tunetally.llm.mixing import apply_mix, cycling_weights, mix_documents, plan_mix
 
 WEIGHTS = cycling_weights([3, 1, 2])
 
@@ -51,6 +51,17 @@ def test_odd_rows_and_the_mix_itself(spark):
     assert mixed == {key: row.copies for key, row in rows.items() if row.copies}
 
 
+@pytest.mark.parametrize("budget_factor", [0.4, 1.5])
+def test_cutoffs_by_source_take_the_same_rows_as_the_plan(spark, budget_factor):
+    docs, _ = with_odd_rows(spark, ["w " * (doc_id % 17) for doc_id in range(300)])
+    docs = docs.withColumns({"copy": F.lit(9), "cutoff": F.lit(0), "source_key": F.lit(0)})
+    planned = apply_mix(docs, plan_mix(docs, WEIGHTS, budget_factor))
+    mixed = mix_documents(docs, WEIGHTS, budget_factor)
+    assert mixed.dtypes == planned.dtypes
+    assert Counter(mixed.collect()) == Counter(planned.collect()) != {}
+
+
 def test_tables_without_words(spark):
+    assert mix_documents(documents(spark, []), WEIGHTS).count() == 0
     assert plan_mix(documents(spark, []), WEIGHTS).count() == 0
     assert plan_mix(documents(spark, [None]), WEIGHTS).collect() == [(0, 0, 0, 0.0, 0, 0, "src0")]

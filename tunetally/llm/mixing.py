@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.llm.tables import one_per_id, store
+from tunetally.llm.tables import id_table, one_per_id, store
 from tunetally.llm.text import word_count
 from tunetally.operators.skew import numbered, with_history
 
@@ -48,6 +48,69 @@ def plan_mix(
     without words is never taken, equal ranks go by `doc_id`, and an empty table gives no rows. The
     draw depends on `seed` and `doc_id` alone, so reruns and retried tasks agree.
     """
+    copies = _copies(F.col("sampled"))
+    return _draw(docs, weigh, budget_factor, max_copies, importance, seed).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (copies * F.col("size")).alias("taken"),
+        copies.cast("int").alias("copies"),
+        "source",
+    )
+
+
+def mix_documents(
+    docs: DataFrame,
+    weigh: Callable[[DataFrame], DataFrame],
+    budget_factor: float = 1.5,
+    max_copies: int = 2,
+    importance: Callable[[Column], Column] = F.sqrt,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows that `apply_mix` gives for `plan_mix`, without joining each text to its plan.
+
+    A source's sample is all its documents up to one rank. So a text needs only its source's cutoff
+    to decide for itself, and stays where it is unless there are too many sources to broadcast.
+    """
+    source_key = F.coalesce(F.md5(F.col("source").cast("string")), F.lit("")).alias("source_key")
+    place = F.struct("rank", "doc_id")
+    cutoffs = (
+        _draw(docs, weigh, budget_factor, max_copies, importance, seed)
+        .groupBy(source_key, "certain", "sample_size", "mass")
+        .agg(F.max(F.when(F.col("sampled"), place)).alias("cutoff"))
+    )
+    copies = _copies(F.coalesce(place <= F.col("cutoff"), F.lit(False))).cast("int")
+    return (
+        one_per_id(docs)
+        .drop("copy")
+        .select(F.struct("*").alias("row"), "doc_id", source_key, word_count("text").alias("size"))
+        .join(id_table(cutoffs), "source_key")
+        .withColumn("importance", importance(F.col("size")))
+        .withColumn("rank", _pareto_rank(seed))
+        .select("row.*", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("copy"))
+    )
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The mix itself: each document as often as `plan` says, numbered from 1 in `copy`.
+
+    A column of `docs` that is called `copy` is replaced.
+    """
+    taken = plan.where(F.col("copies") > 0).select("doc_id", F.col("copies").alias("copy"))
+    chosen = one_per_id(docs).drop("copy").join(taken, "doc_id")
+    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
+
+
+def _draw(
+    docs: DataFrame,
+    weigh: Callable[[DataFrame], DataFrame],
+    budget_factor: float,
+    max_copies: int,
+    importance: Callable[[Column], Column],
+    seed: int,
+) -> DataFrame:
+    """Each document's `certain` copies, `rank` and whether it is `sampled`, with source totals."""
     sized = store(
         one_per_id(docs.select("doc_id", "text", "source")).select(
             "doc_id", "source", word_count("text").alias("size")
@@ -71,27 +134,11 @@ def plan_mix(
     queued = with_history(
         ranked, ["source_id"], ["rank", "doc_id"], hot=True, latest={}, totals={"ahead": "size"}
     )
-    sampled = F.col("ahead") + F.col("size") / 2 < F.col("sample_size")
-    copies = F.when(F.col("size") > 0, F.col("certain") + sampled.cast("long")).otherwise(0)
-    return queued.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (copies * F.col("size")).alias("taken"),
-        copies.cast("int").alias("copies"),
-        "source",
-    )
+    return queued.withColumn("sampled", F.col("ahead") + F.col("size") / 2 < F.col("sample_size"))
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as `plan` says, numbered from 1 in `copy`.
-
-    A column of `docs` that is called `copy` is replaced.
-    """
-    taken = plan.where(F.col("copies") > 0).select("doc_id", F.col("copies").alias("copy"))
-    chosen = one_per_id(docs).drop("copy").join(taken, "doc_id")
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
+def _copies(sampled: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("certain") + sampled.cast("long")).otherwise(0)
 
 
 def _with_targets(sources: DataFrame, budget_factor: float, max_copies: int) -> DataFrame:

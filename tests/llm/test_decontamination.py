@@ -23,6 +23,18 @@ def fewest_edits(pattern, text):
     return row.min()
 
 
+def passage_edits(item, text, size=64):
+    """`fewest_edits` for the passage at each start of an item."""
+    passages = np.lib.stride_tricks.sliding_window_view([ord(c) for c in item], size)
+    codes, steps = np.array([ord(c) for c in text], int), np.arange(len(text) + 1)
+    rows = np.zeros((len(passages), len(text) + 1), int)
+    for number, characters in enumerate(passages.T, 1):
+        rows[:, 1:] = np.minimum(rows[:, 1:] + 1, rows[:, :-1] + (codes != characters[:, None]))
+        rows[:, 0] = number
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return rows.min(axis=1)
+
+
 def edited(draw, text, n_edits):
     for _ in range(n_edits):
         at, (cut, put) = draw.randrange(len(text)), draw.choice([(1, ""), (0, "q"), (1, "q")])
@@ -51,6 +63,28 @@ def test_finds_just_what_full_alignment_finds(spark, monkeypatch, block_chars, m
     assert set(leaks.select("doc_id", "item_id", "edits").collect()) == near
 
 
+def test_finds_excerpts_at_every_offset_as_full_alignment_does(spark):
+    # The items, and the damage done to their excerpts, are made up for the test.
+    draw, items = random.Random(1), [prose(1, 28), prose(2, 18), " ".join([prose(3, 3)] * 6)]
+    excerpts = [
+        edited(draw, item[at : at + 64], n_edits)
+        for item in items
+        for at in range(len(item) - 63)
+        for n_edits in (*range(7), 9)
+    ]
+    excerpts += [" ".join(items * 2), f"{items[0][-70:]} {prose(4, 20)} {items[0][:70]}"]
+    texts = [f"{prose(n, 1 + n % 3)}{part}{prose(-n, n % 2)}" for n, part in enumerate(excerpts)]
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            edits = passage_edits(item, re.sub(" +", " ", text + " "))
+            if edits.min() <= 6:
+                expected.add((doc_id, item_id, (edits <= 6).sum(), edits.min()))
+    assert len(texts) * 7 // 8 <= len(expected) < len(texts)
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, list(enumerate(items))))
+    assert set(leaks.select("doc_id", "item_id", "n_passages", "edits").collect()) == expected
+
+
 def test_finds_parts_of_items_in_any_case_and_deep_in_long_texts(spark):
     item, filler = prose(1, 60), prose(2, 150_000)
     texts = [f"{filler} {item}!", item.upper().replace(" ", ",\n "), item[100:220], filler, "yes"]

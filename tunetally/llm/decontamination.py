@@ -3,7 +3,8 @@
 A passage of m characters that occurs with at most k edits keeps m + 1 - q(k + 1) of its q-grams,
 and they lie on k + 1 adjacent diagonals (Jokinen and Ukkonen, 1991; Rasmussen et al., 2006). Shared
 q-grams are counted in bands of 2(k + 1) diagonals that overlap by half, so some band holds them
-all. Only bands that reach the bound are aligned, and no occurrence is missed.
+all. A window of m characters slides along the item in each band. Every start at which it reaches
+the bound is aligned, and no occurrence is missed.
 
 Both sides are compared in lower case, with each run of other characters than letters and digits as
 one space. Documents are scanned where they lie and are never shuffled.
@@ -13,18 +14,20 @@ import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.llm.arrays import offsets_of, portions, ranges, small_batches
+from tunetally.llm.arrays import offsets_of, portions, ranges, run_starts, small_batches
 from tunetally.llm.tables import document_texts, store
 from tunetally.operators.frames import union_all
 from tunetally.operators.skew import with_history
 
-_MATCHES = "doc_id long, item_id long, passage long, edits long, start long, end long"
+# A match is a run of passages: those that start from `first` to `last` in the item.
+_MATCHES = "doc_id long, item_id long, first long, last long, edits long, start long, end long"
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_HITS = 1 << 21
@@ -35,7 +38,7 @@ _BANDS_PER_STEP = 1 << 13
 class MatchRule:
     """What counts as a leak: a passage of an item, with up to `max_edit_percent` edits.
 
-    Items are cut into passages of `passage_chars` that overlap by half, so part of an item is found
+    Any `passage_chars` consecutive characters of an item are a passage, so part of an item is found
     too. A shorter item is one passage, whose budget is lowered until one q-gram must survive. An
     item under `min_chars`, such as "yes", is evidence of nothing and matches nothing.
     """
@@ -64,9 +67,10 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and benchmark item (`item_id`, `text`) of which it holds a passage.
 
-    It has `n_passages` found, the fewest `edits` of any, and the code points from `start` to `end`
-    that cover them in the original text. The benchmark is broadcast in blocks of `block_chars` and
-    one item at most, and all documents are scanned once per block.
+    It has `n_passages` found, one for each start in the item, the fewest `edits` of any, and the
+    code points from `start` to `end` that cover them in the original text. The benchmark is
+    broadcast in blocks of `block_chars` and one item at most, and all documents are scanned once
+    per block.
 
     The document rule of `tables` applies. Null and empty texts match nothing, a text of any length
     is scanned whole, repeated items count once, items without an id are reported together under
@@ -86,11 +90,15 @@ def find_leaks(
     for block in blocks:
         index = _PassageIndex(block.select("item_id", "text").collect(), rule, _folding_table())
         found.append(store(texts.mapInArrow(partial(_scan, index=index), _MATCHES)))
+    by_first = Window.partitionBy("doc_id", "item_id").orderBy("first")
+    counted = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    added = F.greatest(F.col("last") - F.greatest(counted, F.col("first") - 1), F.lit(0))
     return (
         union_all(found)
+        .withColumn("added", added)
         .groupBy("doc_id", "item_id")
         .agg(
-            F.size(F.collect_set("passage")).cast("long").alias("n_passages"),
+            F.sum("added").alias("n_passages"),
             F.min("edits").alias("edits"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -117,44 +125,43 @@ def banded_distances(
     the window are filled. A cell holds its cost and the column in which its path began.
     """
     width = windows.shape[1] - patterns.shape[1] + 1
-    sideways = np.arange(width) * width
-    cells = np.tile(np.arange(width), (len(patterns), 1))
+    # With narrow cells and the patterns along the last axis, each step works on contiguous memory.
+    patterns, windows = np.ascontiguousarray(patterns.T), np.ascontiguousarray(windows.T)
+    edit = np.min_scalar_type((len(windows) + 1) * width).type(width)
+    cells = np.tile(np.arange(width, dtype=edit.dtype)[:, None], len(lengths))
     last = cells.copy()
-    for row in range(patterns.shape[1]):
-        step = cells + (windows[:, row : row + width] != patterns[:, row, None]) * width
-        np.minimum(step[:, :-1], cells[:, 1:] + width, out=step[:, :-1])
-        cells = np.minimum.accumulate(step - sideways, axis=1) + sideways
-        np.copyto(last, cells, where=(lengths == row + 1)[:, None])
-    edits, start = np.divmod(last.min(axis=1), width)
-    return edits, start, last.argmin(axis=1) + lengths
+    for row, characters in enumerate(patterns):
+        above, cells = cells, cells + (windows[row : row + width] != characters) * edit
+        np.minimum(cells[:-1], above[1:] + edit, out=cells[:-1])
+        for left, right in pairwise(cells):
+            np.minimum(right, left + edit, out=right)
+        ended = np.flatnonzero(lengths == row + 1)
+        last[:, ended] = cells[:, ended]
+    edits, start = np.divmod(last.min(axis=0).astype(np.int64), width)
+    return edits, start, last.argmin(axis=0) + lengths
 
 
 class _PassageIndex:
-    """A block of the benchmark: its passages, and where each q-gram occurs in them."""
+    """A block of the benchmark: its items, and where each q-gram occurs in them."""
 
     def __init__(self, items: Sequence[tuple[int, str]], rule: MatchRule, folding: np.ndarray):
         self.rule, self.folding = rule, folding
+        self.item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
         codes, _, bounds = _fold([text for _, text in items], folding)
+        self.codes = np.append(codes, np.zeros(rule.passage_chars, np.uint32))
+        self.owners = np.repeat(np.arange(len(items), dtype=np.int32), np.diff(bounds))
         # A folded text ends with one space, which is no part of a passage.
         sizes = np.maximum(np.diff(bounds) - 1, 0)
-        full, stride = rule.passage_chars, max(1, rule.passage_chars // 2)
-        counts = np.where(sizes < rule.min_chars, 0, 1 - (-np.maximum(sizes - full, 0) // stride))
-        owners, self.numbers = np.repeat(np.arange(len(items)), counts), ranges(0, counts)
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.int64()).take(owners)
-        self.lengths = np.minimum(sizes[owners], full)
+        self.lengths = np.minimum(sizes, rule.passage_chars)
         self.budgets = rule.budget(self.lengths)
         self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
-        last_start = sizes[owners] - self.lengths
-        self.starts = bounds[owners] + np.minimum(self.numbers * stride, last_start)
-        self.codes = np.append(codes, np.zeros(full, np.uint32))
+        self.first_starts, self.last_starts = bounds[:-1], bounds[:-1] + sizes - self.lengths
 
-        n_grams = self.lengths - rule.q + 1
-        self.bits = min(24, int(n_grams.sum()).bit_length() + 5)
-        slots = self._slots(self.codes)[ranges(self.starts, n_grams)]
+        places = ranges(bounds[:-1], np.where(sizes < rule.min_chars, 0, sizes - rule.q + 1))
+        self.bits = min(24, len(places).bit_length() + 6)
+        slots = self._slots(self.codes)[places]
         order = np.argsort(slots)
-        self.gram_passages = np.repeat(np.arange(len(n_grams), dtype=np.int32), n_grams)[order]
-        self.gram_offsets = ranges(0, n_grams).astype(np.int32)[order]
-        self.slots = slots[order]
+        self.gram_places, self.slots = places[order].astype(np.int32), slots[order]
 
     def directory(self) -> tuple[np.ndarray, np.ndarray]:
         """For each slot, whether it has q-grams, and where they begin. It is too sparse to ship."""
@@ -164,7 +171,7 @@ class _PassageIndex:
     def bands(
         self, codes: np.ndarray, occupied: np.ndarray, begins: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with enough shared q-grams.
+        """Each passage and band with enough shared q-grams: its start, and the first diagonal.
 
         Hits are expanded in stretches of a bounded size, which overlap by a whole occurrence.
         """
@@ -176,16 +183,32 @@ class _PassageIndex:
         for stretch in portions(counts, _MAX_HITS):
             reach = np.searchsorted(places, places[stretch.stop - 1] + full + half)
             rows = slice(stretch.start, reach)
-            hits = ranges(first[rows], counts[rows])
-            diagonals = np.repeat(places[rows], counts[rows]) - self.gram_offsets[hits]
-            keys = (self.gram_passages[hits].astype(np.int64) << 32) + diagonals // half
-            halves, shared = np.unique(keys, return_counts=True)
-            needed = self.needed[halves >> 32]
-            following = np.append(np.where(np.diff(halves) == 1, shared[1:], 0), 0)
-            bands = np.union1d(halves[shared + following >= needed], halves[shared >= needed] - 1)
-            for start in range(0, len(bands), _BANDS_PER_STEP):
-                step = bands[start : start + _BANDS_PER_STEP]
-                yield step >> 32, (step & 0xFFFFFFFF) * half
+            hits = self.gram_places[ranges(first[rows], counts[rows])]
+            halves = (np.repeat(places[rows], counts[rows]) - hits) // half
+            keys = (halves << 32) + hits
+            lowest, n_starts = self._windows(np.sort(np.concatenate([keys, keys - (1 << 32)])))
+            for step in portions(n_starts, _BANDS_PER_STEP):
+                chosen = ranges(lowest[step], n_starts[step])
+                starts = chosen & 0xFFFFFFFF
+                yield starts, starts + (chosen >> 32) * half
+
+    def _windows(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages that hold enough hits, as disjoint runs: their first keys and their sizes.
+
+        A key is a band and a place in the block, and `keys` are those of the hits, in order. A
+        passage holds enough of them if it spans some hit and the `needed - 1` that follow.
+        """
+        owners = self.owners[keys & 0xFFFFFFFF]
+        closing = np.arange(len(keys)) + self.needed[owners] - 1
+        lowest = keys.take(closing, mode="clip") + self.rule.q - self.lengths[owners]
+        spanned = np.flatnonzero((lowest <= keys) & (closing < len(keys)))
+        keys, owners = keys[spanned], owners[spanned]
+        band = keys >> 32 << 32
+        lowest = np.maximum(lowest[spanned], band + self.first_starts[owners])
+        highest = np.minimum(keys, band + self.last_starts[owners])
+        lowest[1:] = np.maximum(lowest[1:], highest[:-1] + 1)
+        new = lowest <= highest
+        return lowest[new], (highest - lowest + 1)[new]
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The hash of the q-gram at each place. A collision can only add to a band's count."""
@@ -228,24 +251,30 @@ def _scan(batches: Iterator[pa.RecordBatch], index: _PassageIndex) -> Iterator[p
         # A window of zeros lies around each text, so that no band reaches two of them.
         spaced = np.insert(codes, np.repeat(bounds, window), 0)
         spaced_ends = bounds[1:] + window * np.arange(1, len(bounds))
-        for passages, diagonals in index.bands(spaced, *directory):
+        for starts, diagonals in index.bands(spaced, *directory):
+            owners = index.owners[starts]
             edits, start, end = banded_distances(
-                index.codes[index.starts[passages, None] + np.arange(full)],
-                index.lengths[passages],
-                spaced.take(diagonals[:, None] + np.arange(window), mode="clip"),
+                index.codes[starts + np.arange(full)[:, None]].T,
+                index.lengths[owners],
+                spaced.take(diagonals + np.arange(window)[:, None], mode="clip").T,
             )
-            near = edits <= index.budgets[passages]
+            near = edits <= index.budgets[owners]
             rows = np.searchsorted(spaced_ends, diagonals[near], "right")
             places = np.stack([start, end - 1])[:, near] + diagonals[near] - window * (rows + 1)
             places = places.clip(bounds[rows], bounds[rows + 1] - 2)
             first, last = origins[places] - text_starts[rows]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "item_id": index.item_ids.take(passages[near]),
-                    "passage": index.numbers[passages[near]],
-                    "edits": edits[near],
-                    "start": first,
-                    "end": last + 1,
-                }
-            )
+            owners = owners[near]
+            passages = starts[near] - index.first_starts[owners]
+            runs = np.flatnonzero(run_starts(rows, owners, passages - np.arange(len(passages))))
+            if len(runs):
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(rows[runs]),
+                        "item_id": index.item_ids.take(owners[runs]),
+                        "first": passages[runs],
+                        "last": np.maximum.reduceat(passages, runs),
+                        "edits": np.minimum.reduceat(edits[near], runs),
+                        "start": np.minimum.reduceat(first, runs),
+                        "end": np.maximum.reduceat(last, runs) + 1,
+                    }
+                )

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpora import by_id, documents, prose, with_odd_rows
 from tunetally.llm import decontamination, queries
@@ -96,6 +97,25 @@ def test_finds_parts_of_items_in_any_case_and_deep_in_long_texts(spark):
     assert [report[doc_id].n_items for doc_id in range(5)] == [1, 1, 1, 0, 0]
 
 
+@pytest.mark.parametrize("block_chars", [10_000, 150])
+def test_tasks_build_the_index_and_every_partition_gets_it(spark, monkeypatch, block_chars):
+    fold = decontamination._fold
+
+    def fold_in_a_task(*args):
+        if TaskContext.get() is None:
+            raise AssertionError("texts were folded outside a task")
+        return fold(*args)
+
+    monkeypatch.setattr(decontamination, "_fold", fold_in_a_task)
+    items = [(None, prose(1, 20)), (2, prose(2, 90)), (3, prose(3, 20))]
+    values = ", ".join(f"({doc_id}, '{items[doc_id % 3][1]}')" for doc_id in range(12))
+    docs = spark.sql(f"SELECT * FROM VALUES {values} AS docs(doc_id, text)")
+    leaks = find_leaks(docs, benchmark_of(spark, [*items, (4, "")]), block_chars=block_chars)
+    assert set(leaks.select("doc_id", "item_id", "n_passages").collect()) == {
+        (doc_id, item_id, len(text) - 63) for doc_id, (item_id, text) in enumerate(items * 4)
+    }
+
+
 def test_empty_tables_give_no_leaks(spark):
     text = prose(1, 40)
     assert find_leaks(documents(spark, []), benchmark_of(spark, [(1, text)])).count() == 0

@@ -11,10 +11,10 @@ one space. Documents are scanned where they lie and are never shuffled.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,11 @@ from tunetally.llm.arrays import offsets_of, portions, ranges, run_starts, small
 from tunetally.llm.tables import document_texts, store
 from tunetally.operators.frames import union_all
 from tunetally.operators.skew import with_history
+from tunetally.sources.scratch import new_folder
 
+_INDEX = (
+    "block long, item_ids array<long>, bounds binary, codes binary, places binary, hashes binary"
+)
 # A match is a run of passages: those that start from `first` to `last` in the item.
 _MATCHES = "doc_id long, item_id long, first long, last long, edits long, start long, end long"
 _SPACE = ord(" ")
@@ -69,32 +73,25 @@ def find_leaks(
 
     It has `n_passages` found, one for each start in the item, the fewest `edits` of any, and the
     code points from `start` to `end` that cover them in the original text. The benchmark is
-    broadcast in blocks of `block_chars` and one item at most, and all documents are scanned once
-    per block.
+    indexed by tasks, in blocks of `block_chars` and one item at most. Each block's index is
+    broadcast in turn, and all documents are scanned once per block.
 
     The document rule of `tables` applies. Null and empty texts match nothing, a text of any length
     is scanned whole, repeated items count once, items without an id are reported together under
     null, and if either table is empty there are no rows.
     """
     texts = document_texts(docs)
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    items = items.dropna(subset="text").distinct().withColumn("chars", F.length("text"))
-    total = items.agg(F.sum("chars")).first()[0] or 0
-    blocks = [items]
-    if total > block_chars:
-        placed = store(with_history(items, [], ["item_id", "text"], True, {}, {"ahead": "chars"}))
-        starts = range(0, total, block_chars)
-        blocks = [placed.where(F.col("ahead").between(at, at + block_chars - 1)) for at in starts]
-
-    found = []
-    for block in blocks:
-        index = _PassageIndex(block.select("item_id", "text").collect(), rule, _folding_table())
-        found.append(store(texts.mapInArrow(partial(_scan, index=index), _MATCHES)))
+    indexes = _stored_indexes(benchmark, rule, block_chars)
+    scan = partial(_scan_partition, rule=rule, folding=_folding_table())
+    found = [
+        store(_with_index(texts, indexes.where(F.col("block") == block)).mapInArrow(scan, _MATCHES))
+        for (block,) in indexes.select("block").collect()
+    ]
     by_first = Window.partitionBy("doc_id", "item_id").orderBy("first")
     counted = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
     added = F.greatest(F.col("last") - F.greatest(counted, F.col("first") - 1), F.lit(0))
     return (
-        union_all(found)
+        union_all(found or [docs.sparkSession.createDataFrame([], _MATCHES)])
         .withColumn("added", added)
         .groupBy("doc_id", "item_id")
         .agg(
@@ -141,27 +138,71 @@ def banded_distances(
     return edits, start, last.argmin(axis=0) + lengths
 
 
+def _stored_indexes(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
+    """One row for each block of the benchmark, each in a file of its own."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = items.dropna(subset="text").distinct().withColumn("chars", F.length("text"))
+    if (items.agg(F.sum("chars")).first()[0] or 0) > block_chars:
+        placed = with_history(items, [], ["item_id", "text"], True, {}, {"ahead": "chars"})
+    else:
+        placed = items.withColumn("ahead", F.lit(0))
+    spark, folding = benchmark.sparkSession, _folding_table()
+    folder = new_folder(spark, "passages")
+    (
+        placed.select("item_id", "text", F.floor(F.col("ahead") / block_chars).alias("block"))
+        .groupBy("block")
+        .applyInArrow(lambda block: _index_block(block, rule, folding), _INDEX)
+        .write.parquet(folder, partitionBy="block", compression="zstd")
+    )
+    return spark.read.schema(_INDEX).parquet(folder)
+
+
+def _index_block(items: pa.Table, rule: MatchRule, folding: np.ndarray) -> pa.Table:
+    """A block as one row: its folded items, and the place of each q-gram in order of hash."""
+    codes, _, bounds = _fold(items["text"].to_pylist(), folding)
+    sizes = _sizes(bounds)
+    places = ranges(bounds[:-1], np.where(sizes < rule.min_chars, 0, sizes - rule.q + 1))
+    hashes = _gram_hashes(codes, rule.q)[places]
+    order = np.argsort(hashes)
+    return pa.table(
+        {
+            "block": items["block"][:1],
+            "item_ids": pa.array([items["item_id"].to_pylist()], pa.list_(pa.int64())),
+            "bounds": [bounds.astype(np.int64).tobytes()],
+            "codes": [codes.tobytes()],
+            "places": [places[order].astype(np.int32).tobytes()],
+            "hashes": [hashes[order].tobytes()],
+        }
+    )
+
+
+def _with_index(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Join the one row of `index` to the first text of each partition, so it is copied once."""
+    # The low 33 bits of this id number the rows of a partition. Without the explode, Spark would
+    # number a literal table while planning, before it is dealt to partitions.
+    opens = F.monotonically_increasing_id() % (1 << 33) == 0
+    marked = texts.withColumn("opens", F.explode(F.lit([True]))).withColumn("opens", opens)
+    return marked.join(F.broadcast(index), F.col("opens"), "left")
+
+
 class _PassageIndex:
     """A block of the benchmark: its items, and where each q-gram occurs in them."""
 
-    def __init__(self, items: Sequence[tuple[int, str]], rule: MatchRule, folding: np.ndarray):
+    def __init__(self, stored: dict, rule: MatchRule, folding: np.ndarray):
         self.rule, self.folding = rule, folding
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
-        codes, _, bounds = _fold([text for _, text in items], folding)
-        self.codes = np.append(codes, np.zeros(rule.passage_chars, np.uint32))
-        self.owners = np.repeat(np.arange(len(items), dtype=np.int32), np.diff(bounds))
-        # A folded text ends with one space, which is no part of a passage.
-        sizes = np.maximum(np.diff(bounds) - 1, 0)
+        self.item_ids = pa.array(stored["item_ids"], pa.int64())
+        self.codes = np.pad(np.frombuffer(stored["codes"], np.uint32), (0, rule.passage_chars))
+        bounds = np.frombuffer(stored["bounds"], np.int64)
+        sizes = _sizes(bounds)
+        self.owners = np.repeat(np.arange(len(sizes), dtype=np.int32), np.diff(bounds))
         self.lengths = np.minimum(sizes, rule.passage_chars)
         self.budgets = rule.budget(self.lengths)
         self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
         self.first_starts, self.last_starts = bounds[:-1], bounds[:-1] + sizes - self.lengths
 
-        places = ranges(bounds[:-1], np.where(sizes < rule.min_chars, 0, sizes - rule.q + 1))
-        self.bits = min(24, len(places).bit_length() + 6)
-        slots = self._slots(self.codes)[places]
-        order = np.argsort(slots)
-        self.gram_places, self.slots = places[order].astype(np.int32), slots[order]
+        self.gram_places = np.frombuffer(stored["places"], np.int32)
+        self.bits = min(24, len(self.gram_places).bit_length() + 6)
+        self.slots = np.frombuffer(stored["hashes"], np.uint32) >> (32 - self.bits)
 
     def directory(self) -> tuple[np.ndarray, np.ndarray]:
         """For each slot, whether it has q-grams, and where they begin. It is too sparse to ship."""
@@ -176,7 +217,7 @@ class _PassageIndex:
         Hits are expanded in stretches of a bounded size, which overlap by a whole occurrence.
         """
         half, full = self.rule.half_band, self.rule.passage_chars
-        slots = self._slots(codes)
+        slots = _gram_hashes(codes, self.rule.q) >> (32 - self.bits)
         places = np.flatnonzero(occupied[slots])
         first = begins[slots[places]]
         counts = begins[slots[places] + 1] - first
@@ -210,14 +251,20 @@ class _PassageIndex:
         new = lowest <= highest
         return lowest[new], (highest - lowest + 1)[new]
 
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        """The hash of the q-gram at each place. A collision can only add to a band's count."""
-        count = max(len(codes) - self.rule.q + 1, 0)
-        hashes = np.zeros(count, np.uint32)
-        for shift in range(self.rule.q):
-            hashes += codes[shift : shift + count]
-            hashes *= _MULTIPLIER
-        return hashes >> (32 - self.bits)
+
+def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
+    """The hash of the q-gram at each place. A collision can only add to a band's count."""
+    count = max(len(codes) - q + 1, 0)
+    hashes = np.zeros(count, np.uint32)
+    for shift in range(q):
+        hashes += codes[shift : shift + count]
+        hashes *= _MULTIPLIER
+    return hashes
+
+
+def _sizes(bounds: np.ndarray) -> np.ndarray:
+    """The lengths of folded items without their last space, which is no part of a passage."""
+    return np.maximum(np.diff(bounds) - 1, 0)
 
 
 @cache
@@ -240,6 +287,14 @@ def _fold(texts: list[str], folding: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return codes[origins], origins, np.searchsorted(origins, bounds)
 
 
+def _scan_partition(
+    batches: Iterator[pa.RecordBatch], rule: MatchRule, folding: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    if (opening := next(batches, None)) is not None:
+        (stored,) = opening[:1].to_pylist()
+        yield from _scan(chain([opening], batches), _PassageIndex(stored, rule, folding))
+
+
 def _scan(batches: Iterator[pa.RecordBatch], index: _PassageIndex) -> Iterator[pa.RecordBatch]:
     directory = index.directory()
     full = index.rule.passage_chars

@@ -1,5 +1,6 @@
 """All conversations here are made up for the tests."""
 
+import re
 from hashlib import sha256
 from itertools import product
 
@@ -76,5 +77,15 @@ def test_any_text_and_role_is_read_back_across_parts(spark):
     )
 
 
+def test_parts_are_read_back_before_their_conversation_is_brought_together(spark, capsys):
+    events = [(1, turn, turn, "open", "assistant", "text") for turn in range(8)]
+    rendered = chat.render(chat.fold_events(log(spark, events), turns_per_part=2))
+    chat.conversation_digests(rendered).explain()
+    plan = capsys.readouterr().out
+    together, apart = re.split(r"Exchange hashpartitioning\(conv_id#\d+L, \d+\)", plan)
+    for step in ("regexp_extract_all", "regexp_replace", "loss_mask"):
+        assert step in apart and step not in together
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert chat.conversation_digests(chat.render(chat.fold_events(log(spark, [])))).count() == 0

@@ -124,28 +124,31 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     """Read rendered conversations back, and sum each up in lengths and SHA-256 digests.
 
     `turns_sha256` covers the role and text of each turn, each followed by a line break, and
-    `loss_sha256` the text under the mask. A digest is sequential, so the parts of a conversation
-    stream through one task, but they are never held together.
+    `loss_sha256` the text under the mask. Each part is read back where it lies. A digest is
+    sequential, so for it alone the parts of a conversation stream through one task, but they are
+    never held together.
     """
     turns = F.transform(
         parse_turns("formatted"),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
+    parts = rendered.withColumn("turns", turns).select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join("turns", "").alias("transcript"),
+        masked_text(F.col("formatted"), F.col("loss_mask")).alias("trained"),
+        F.length("formatted").alias("formatted_chars"),
+    )
     # Unlike a repartition, a window shuffles only if the parts are not together already.
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy("part"))
-    parts = (
-        rendered.withColumn("number", number)
+    return (
+        parts.withColumn("number", number)
         .sortWithinPartitions("conv_id", "number")
-        .withColumn("turns", turns)
-        .select(
-            F.col("conv_id").cast("long").alias("conv_id"),
-            F.size("turns").alias("n_turns"),
-            F.array_join("turns", "").alias("transcript"),
-            masked_text(F.col("formatted"), F.col("loss_mask")).alias("trained"),
-            F.length("formatted").alias("formatted_chars"),
-        )
+        .drop("part", "number")
+        .withColumn("conv_id", F.col("conv_id").cast("long"))
+        .mapInArrow(_digest_batches, _DIGESTS)
     )
-    return parts.mapInArrow(_digest_batches, _DIGESTS)
 
 
 def _escape(text: str, special: str) -> Column:

@@ -1,8 +1,11 @@
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.corpora import WORD, by_id, documents, prose, with_odd_rows
@@ -55,6 +58,23 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, width, threshold):
     assert result == compare_all_pairs(expected, width, Fraction(threshold))
 
 
+def test_packed_shingles_are_counted_exactly_and_a_common_one_fills_no_shard():
+    draw = random.Random(0)
+    pool = [draw.randrange(-(2**47), 2**47) for _ in range(3000)]
+    sets = [[], *([7, *draw.sample(pool, draw.randrange(4))] for _ in range(2000)), []]
+    batch = pa.record_batch({"doc_id": range(len(sets)), "screened": sets})
+    dealt = pa.Table.from_batches(jaccard._deal_shingles([batch[:1], batch[1:]], 8, 700))
+    shards = [dealt.filter(pc.field("shard") == shard) for shard in dealt["shard"].unique()]
+    counted = Counter()
+    for shard in shards:
+        counted.update(dict(zip(*jaccard._count_shared(shard).to_pydict().values())))
+        assert sum(map(len, shard["holders"].to_pylist() + shard["settled"].to_pylist())) < 8 * 1000
+
+    holders = Counter(shingle for one in sets for shingle in one)
+    assert counted == Counter(n for n, one in enumerate(sets) for s in one if holders[s] > 1)
+    assert dealt.num_rows < 100
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     words = [f"w{number}" for number in range(12)]
     docs = documents(spark, [" ".join(words[:count]) for count in (12, 11, 10, 12)])

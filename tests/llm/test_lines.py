@@ -75,6 +75,21 @@ def test_rewritten_rows_keep_their_columns_and_their_texts_are_shuffled_once(spa
     }
 
 
+def test_the_lines_of_the_inserted_table_are_keyed_once(spark, monkeypatch):
+    keyed, key_lines = [], LineIndex._lines
+
+    def counting(index, texts):
+        keyed.append(texts)
+        return key_lines(index, texts)
+
+    monkeypatch.setattr(LineIndex, "_lines", counting)
+    docs = documents(spark, ["a shared line", "own\na shared line"])
+    index = LineIndex.empty(spark).insert(docs)
+    assert by_id(index.rewrite(docs))[1].text == "own"
+    assert len(keyed) == 1
+    assert by_id(index.rewrite(documents(spark, {1: "a shared line\nnew"})))[1].text == "new"
+
+
 def test_insertions_and_deletions_equal_a_fresh_build(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(lines, "KEYS_PER_SHARD", 100)
     draw = random.Random(0)

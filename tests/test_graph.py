@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import mapping, read_export, write_export
 from tunetally.plans import collaborations
+from tunetally.sources import scratch
 
 NAMES = [f"a{number}" for number in random.Random(3).sample(range(1000), 140)]
 PATH, STAR, RING, TANGLE = NAMES[:40], NAMES[40:80], NAMES[80:87], NAMES[87:135]
@@ -84,3 +85,19 @@ def test_influence_solves_its_equations(spark, source, data_dir, export, which):
     folder = {"shapes": source, "generated": generated, "no collaborations": alone}[which]
     scores = mapping(collaborations.collaboration_influence(spark, folder), "artist_id", "score")
     assert scores == pytest.approx(exact_influence(folder), rel=1e-6)
+
+
+@pytest.mark.parametrize(
+    "job", [collaborations.collaboration_influence, collaborations.collaboration_distance]
+)
+def test_steps_broadcast_neither_edges_nor_values(spark, export, monkeypatch, capsys, job):
+    write = scratch.materialize
+
+    def explain_and_write(rows):
+        rows.explain()
+        return write(rows)
+
+    monkeypatch.setattr(scratch, "materialize", explain_and_write)
+    job(spark, export(artists=[("a1",), ("a2",)], song_credits=[("s1", "a1", "a2")]))
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

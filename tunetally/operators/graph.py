@@ -3,6 +3,9 @@
 All three analyses repeat one step: join each artist's value to their edges, and aggregate what
 arrives at the other end. An edge from every artist to itself carries the value that stays. Several
 steps run between two written tables, and there is no limit on the number of steps.
+
+Steps ask for merge joins. Edges and values look small on disk, so Spark would otherwise collect
+and broadcast them again and again.
 """
 
 import math
@@ -25,7 +28,7 @@ _RANK_STEPS = 10
 
 def invitations(artists: DataFrame, song_credits: DataFrame) -> DataFrame:
     """How often (`weight`) the stored artist `source` had another one, `target`, as a guest."""
-    stored = artists.select("artist_id")
+    stored = artists.select("artist_id").hint("merge")
     return (
         song_credits.where(F.col("artist_id") != F.col("guest_id"))
         .join(stored, "artist_id", "left_semi")
@@ -49,7 +52,7 @@ def _two_way_with_loops(edges: DataFrame) -> DataFrame:
 def _step(state: DataFrame, edges: DataFrame, *values: Column, on: Sequence[str] = ()) -> DataFrame:
     """Send each artist's row along their edges, and aggregate `values` over what arrives."""
     sent = splittable(state, "artist_id").withColumnRenamed("artist_id", "source")
-    arrived = sent.join(edges, ["source", *on])
+    arrived = sent.join(edges.hint("merge"), ["source", *on])
     return arrived.groupBy(F.col("target").alias("artist_id")).agg(*values)
 
 
@@ -157,7 +160,8 @@ def influence(
         blending, error = blending and new_error < error / 2, new_error
         blend = sum(weight * F.col(name) for weight, name in zip(weights, scores[1:]))
         ranks = ranks.select("artist_id", F.greatest(blend, F.lit(1.0)).alias("score"))
-    everyone = artists.join(ranks, "artist_id", "left").select("artist_id", "score").fillna(1.0)
+    scored = artists.join(ranks.hint("merge"), "artist_id", "left")
+    everyone = scored.select("artist_id", "score").fillna(1.0)
     return everyone.withColumn("score", F.col("score") / everyone.agg(F.avg("score")).scalar())
 
 
@@ -178,7 +182,7 @@ def _steadiest_blend(sums: list[float | None], blending: bool) -> tuple[list[flo
 def _outgoing_shares(edges: DataFrame) -> DataFrame:
     """Each edge's share of its source's weight, and a loop with no share for everyone involved."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = edges.join(splittable(totals, "source"), "source").select(
+    shares = edges.join(splittable(totals, "source").hint("merge"), "source").select(
         "source", "target", (F.col("weight") / F.col("total")).alias("share")
     )
     involved = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()

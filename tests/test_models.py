@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, and never see that data."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -10,8 +11,10 @@ import pytest
 from tests.examples import ODD
 from tests.support import at, bag, mapping, play, read_export, rows, slicing_above, song, sql
 from tunetally import Dataset
+from tunetally.operators import recommendations
 from tunetally.plans import models
 from tunetally.plans.common_sql import LOGGED
+from tunetally.sources.scratch import materialize
 
 MAY = datetime(2024, 5, 5)
 
@@ -182,6 +185,42 @@ def test_a_user_who_played_nearly_everything_gets_what_is_left(spark, export):
         )
 
 
+def test_few_candidates_hold_the_best_of_all_songs_by_either_measure(spark):
+    draw, ids = random.Random(0), [f"s{number}" for number in range(300)]
+    genres = {song_id: draw.sample("abcdefgh", draw.randrange(3)) for song_id in ids}
+    odds = [1 / rank for rank in range(1, 301)]
+    lengths = {f"u{number}": 15 for number in range(200)} | {"keen": 250, "avid": 900}
+    heard = {
+        (user, song_id): draw.random() < 0.93
+        for user, length in lengths.items()
+        for song_id in draw.choices(ids, odds, k=length)
+    }
+    listens = [(*pair, earlier) for pair, earlier in heard.items()]
+    links = [(song_id, genre) for song_id in ids for genre in genres[song_id]]
+    options = materialize(
+        recommendations.candidates(
+            spark.createDataFrame(listens, "user_id string, song_id string, earlier boolean"),
+            spark.createDataFrame(links, "song_id string, genre string"),
+            10,
+        )
+    )
+
+    listeners = Counter(song_id for _, song_id, earlier in listens if earlier)
+    reach = Counter(genre for song_id in listeners.elements() for genre in genres[song_id])
+    expected = defaultdict(list)
+    for user in lengths:
+        own = Counter(genre for one in ids if heard.get((user, one)) for genre in genres[one])
+        weights = {g: 1 + own[g] / (10 * (reach[g] / listeners.total())) for g in reach}
+        fame = {one: n for one, n in listeners.items() if not heard.get((user, one))}
+        scores = {one: n * max([1, *map(weights.get, genres[one])]) for one, n in fame.items()}
+        for measure, values in [("score", scores), ("listeners", fame)]:
+            best = enumerate(sorted(values, key=lambda one: (-values[one], one))[:10], 1)
+            expected[measure] += [(user, place, one, (user, one) in heard) for place, one in best]
+    for measure, best in expected.items():
+        assert rows(recommendations.top_songs(options, measure, 10)) == bag(best)
+    assert options.count() < 45 * len(lengths)
+
+
 def test_fraud_flags_a_bot_and_anonymous_clipping_but_not_a_fan(spark, export):
     bot = [("s1", "bot", at(-5 * n), 31 + n % 2) for n in range(300)]
     fan = [("s1", "fan", at(400 * n - 13_000), 200) for n in range(100)]

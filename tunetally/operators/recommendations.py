@@ -4,9 +4,13 @@ A song's score for a user is its number of listeners, times how much more than e
 user leans to the best fitting of its genres. A user who has played n songs of a genre finds their
 best k new ones among the first n + k of its chart, so the exact top k comes from a number of
 candidates that is linear in the plays.
+
+Nearly everyone finds them in the *heads* of the charts, which are a small table. What a user has
+played of a head fits into one number, so their candidates are made and sifted without a shuffle.
+Users who have played most of some head are matched against the whole charts instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetally.functions.dates import Month, add_months, month_start
@@ -21,6 +25,10 @@ _OVERALL = "ALL"
 _PRIOR_SONGS = 10
 # Positions per row when one user's deep reach into a chart is spread over tasks.
 _BLOCK = 1000
+# The positions in the head of a chart: one for each bit of a long.
+_HEAD = 64
+# About how many positions of the heads one task tries, so that its candidates fit into memory.
+_POSITIONS_PER_TASK = 1_000_000
 
 
 def listens(tables: Tables, month: Month) -> DataFrame:
@@ -50,21 +58,17 @@ def candidates(heard: DataFrame, song_genres: DataFrame, count: int) -> DataFram
         F.sum(F.when(F.col("chart") == _OVERALL, F.col("listeners"))),
     )
     shares = entries.groupBy("chart").agg((F.sum("listeners") / audience).alias("share"))
-    return (
-        _positions_to_try(_tastes(played.join(entries, "song_id"), shares), count)
-        .join(materialize(_charts(entries)), ["chart", "position"])
-        .groupBy("user_id", "song_id")
-        .agg(F.max("listeners").alias("listeners"), F.max("weight").alias("weight"))
-        .join(heard, ["user_id", "song_id"], "left")
-        .where(~F.col("earlier").eqNullSafe(True))
-        .select(
-            "user_id",
-            "song_id",
-            "listeners",
-            (F.col("listeners") * F.col("weight")).alias("score"),
-            F.isnotnull("earlier").alias("is_hit"),
-        )
+    charts = materialize(_charts(entries))
+    is_deep = _head_depth(count) > _HEAD
+    tastes, (n_tastes, n_deep) = materialize_and_measure(
+        _tastes(heard.join(charts, "song_id"), shares), F.array(F.count("*"), F.count_if(is_deep))
     )
+    if not n_deep:
+        return _from_heads(tastes, charts, count, n_tastes)
+    avid = materialize(tastes.where(is_deep).select("user_id").distinct())
+    near = _from_heads(tastes.join(avid, "user_id", "left_anti"), charts, count, n_tastes)
+    tastes, heard = (rows.join(avid, "user_id", "left_semi") for rows in (tastes, heard))
+    return near.unionByName(_from_whole_charts(tastes, charts, count, heard))
 
 
 def top_songs(options: DataFrame, measure: str, count: int) -> DataFrame:
@@ -81,22 +85,85 @@ def _charts(entries: DataFrame) -> DataFrame:
     return numbered(entries, ["chart"], order, has_hot_group(entries, ["chart"])).drop("group_size")
 
 
-def _tastes(played: DataFrame, shares: DataFrame) -> DataFrame:
+def _tastes(placed: DataFrame, shares: DataFrame) -> DataFrame:
     """Each user's charts, with the number of its songs they have `heard` and its `weight`.
 
     The weight is the user's count of the genre over its share among all listeners, as if they had
-    also heard `_PRIOR_SONGS` songs picked like everyone's.
+    also heard `_PRIOR_SONGS` songs picked like everyone's. `played` has a bit for each position in
+    the chart's head that they played earlier, and `hits` for each that they only played later.
     """
+    earlier, in_head = F.col("earlier"), F.col("position") <= _HEAD
+    bit = F.expr("shiftleft(1L, position - 1)")
     leaning = 1 + F.col("heard") / (_PRIOR_SONGS * F.col("share"))
     return (
-        played.groupBy("user_id", "chart")
-        .agg(F.count("*").alias("heard"))
+        placed.where(earlier | in_head)
+        .groupBy("user_id", "chart")
+        .agg(
+            F.count_if(earlier).alias("heard"),
+            F.bit_or(F.when(in_head & earlier, bit).otherwise(0)).alias("played"),
+            F.bit_or(F.when(in_head & ~earlier, bit).otherwise(0)).alias("hits"),
+        )
+        .where(F.col("heard") > 0)
         .join(splittable(shares, "chart"), "chart")
         .withColumn("weight", F.when(F.col("chart") == _OVERALL, 1.0).otherwise(leaning))
         .drop("share")
     )
 
 
+def _head_depth(count: int) -> Column:
+    """A position down to which `count` unplayed songs are certain, if it lies in the head."""
+    return F.bit_count("played") + max(count, 1)
+
+
+def _from_heads(tastes: DataFrame, charts: DataFrame, count: int, n_tastes: int) -> DataFrame:
+    """The candidates of users who have `count` unplayed songs in each of their charts' heads.
+
+    Each chart offers that many with at least the score at its depth. A song that scores less than
+    the highest of these floors matters only by its listeners, and so only in the overall chart.
+    """
+    heads = materialize(charts.where(F.col("position") <= _HEAD))
+    partitions = int(tastes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    score, place = F.col("listeners") * F.col("weight"), F.col("position") - 1
+    floor = F.coalesce(F.max(score).over(Window.partitionBy("user_id")), F.lit(0.0))
+    return (
+        tastes.withColumn("position", _head_depth(count))
+        .repartition(max(partitions, n_tastes * count // _POSITIONS_PER_TASK), "user_id")
+        .join(heads, ["chart", "position"], "left")
+        .select(*tastes.columns, "position", floor.alias("floor"))
+        .withColumn("position", F.explode(F.sequence(F.lit(1), "position")))
+        .where(F.getbit("played", place) == 0)
+        .join(heads, ["chart", "position"])
+        .where((score >= F.col("floor")) | (F.col("chart") == _OVERALL))
+        .groupBy("user_id", "song_id")
+        .agg(
+            F.max("listeners").alias("listeners"),
+            F.max(score).alias("score"),
+            F.bool_or(F.getbit("hits", place) == 1).alias("is_hit"),
+        )
+    )
+
+
+def _from_whole_charts(
+    tastes: DataFrame, charts: DataFrame, count: int, heard: DataFrame
+) -> DataFrame:
+    """The candidates of any users, however much of the charts they have played."""
+    return (
+        _positions_to_try(tastes, count)
+        .join(charts, ["chart", "position"])
+        .groupBy("user_id", "song_id")
+        .agg(F.max("listeners").alias("listeners"), F.max("weight").alias("weight"))
+        .join(heard, ["user_id", "song_id"], "left")
+        .where(~F.col("earlier").eqNullSafe(True))
+        .select(
+            "user_id",
+            "song_id",
+            "listeners",
+            (F.col("listeners") * F.col("weight")).alias("score"),
+            F.isnotnull("earlier").alias("is_hit"),
+        )
+    )
+
+
 def _positions_to_try(tastes: DataFrame, count: int) -> DataFrame:
     """One row per user, chart and position, down to where `count` unplayed songs are certain."""
     depth, first = F.col("heard") + count, F.col("first")
